@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from threading import RLock
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.config import CleaningConfig, FeatureConfig
@@ -119,9 +119,11 @@ class TrainingSet:
     def size(self) -> int:
         return self.shards.size
 
-    def sizes(self, splits: Sequence[Split], condition: Column | bool = True) -> list[int]:
-        """How many training rows of each split meet the condition."""
-        return list(self.rows.agg(*[F.count_if(split.trains(self.rows) & condition) for split in splits]).first())
+    def sizes(self, splits: Sequence[Split]) -> list[int]:
+        """The number of training rows of each split."""
+        with self._learning:
+            self._learn_cleaning(splits)
+            return [self._cleaners[split].rows for split in splits]
 
     def preprocessor(self, config: FeatureConfig = FeatureConfig(), split: Split = ALL_ROWS) -> Preprocessor:
         return self.preprocessors([(config, split)])[0]

@@ -2,8 +2,10 @@
 
 import inspect
 import pkgutil
+import re
 from collections.abc import Callable
 from importlib import import_module, resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame
 
@@ -23,7 +25,24 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def _sql_files(folder: Traversable) -> dict[str, str]:
+    return {file.name.removesuffix(".sql"): file.read_text() for file in folder.iterdir() if file.is_file()}
+
+
 def duckdb_statements() -> dict[str, str]:
-    """For each job that SQL can restate, a DuckDB query over the input tables that gives the same rows."""
-    folders = (resources.files(package) / "sql" for package in (plans, streaming))
-    return {file.name.removesuffix(".sql"): file.read_text() for folder in folders for file in folder.iterdir()}
+    """For each job that SQL can restate, a DuckDB query over the input tables that gives the same rows.
+
+    A file may read the tables defined in ``plans/sql/shared``; those that it needs are put in front of it.
+    """
+    shared = _sql_files(resources.files(plans) / "sql" / "shared")
+
+    def needed(sql: str) -> list[str]:
+        named = [word for word in re.findall(r"(?:FROM|JOIN|,)\s+(\w+)", sql) if word in shared]
+        return list(dict.fromkeys(table for name in named for table in (*needed(shared[name]), name)))
+
+    def standalone(sql: str) -> str:
+        tables = ",\n".join(f"{name} AS (\n{shared[name]})" for name in needed(sql))
+        return f"WITH {tables}\nSELECT * FROM (\n{sql})" if tables else sql
+
+    own = _sql_files(resources.files(plans) / "sql") | _sql_files(resources.files(streaming) / "sql")
+    return {name: standalone(sql) for name, sql in sorted(own.items())}

@@ -14,13 +14,13 @@ import numpy as np
 
 from tiercast.features.training_set import EVERY_ROW, TrainingSet
 from tiercast.models.base import Estimator, Fit, Learner
-from tiercast.models.trees import Binning, Ensemble, Growth, GrowthRules, Trees, fit_binnings
+from tiercast.models.trees import BinnedRows, Binning, Ensemble, Growth, GrowthRules, Trees, fit_binnings
 from tiercast.operators.shards import Block
 
 _THRESHOLDS = 8
 
-# Margins are stored with the rows after this many passes; in between, tasks replay the newest trees.
-_PASSES_PER_CHECKPOINT = 6
+# Margins are stored with the rows after this many completed waves; in between, tasks replay the newest trees.
+_WAVES_PER_CHECKPOINT = 6
 
 
 @dataclass(frozen=True, eq=False)
@@ -53,9 +53,9 @@ class _Line:
         wave = Growth.start(count, self.binning, learner.rules(), (self.fit.spec.seed, self.started))
         return replace(self, started=self.started + count, waves=(*self.waves, wave))
 
-    def _margins(self, rows: Block, codes: np.ndarray) -> np.ndarray:
+    def _margins(self, rows: Block, binned: BinnedRows) -> np.ndarray:
         stored = rows.remembered(self.position).astype(float) if self.has_stored else np.zeros(len(rows))
-        return sum((trees.total(codes) for trees in self.unstored), stored)
+        return sum((trees.total(binned) for trees in self.unstored), stored)
 
     def all_margins(self, block: Block) -> np.ndarray:
         return self._margins(*self.binning.examples(self.fit, block, EVERY_ROW))
@@ -63,33 +63,31 @@ class _Line:
     def _residuals(self, targets: np.ndarray, margins: np.ndarray) -> tuple:
         """The negative gradient of the loss, and its curvature."""
         if not self.fit.classifies:
-            return (targets - self.base) / self.scale - margins, 1.0
+            return (targets - self.base) / self.scale - margins, np.ones(len(margins))
         chance = (1 + np.tanh((self.base + margins) / 2)) / 2
         return targets - chance, chance * (1 - chance)
 
     def _leaf_values(self, sums: np.ndarray) -> np.ndarray:
         return self.fit.learner.rate * sums[0] / (sums[1] + self.fit.learner.penalty + 1e-9)
 
-    def _leaf_sums(self, wave: Growth, rows: Block, codes: np.ndarray, targets: np.ndarray, margins: np.ndarray):
+    def _leaf_sums(self, wave: Growth, rows: Block, binned: BinnedRows, margins: np.ndarray) -> np.ndarray:
         """Walk through a full-grown wave, moving ``margins`` by this block's own estimate of each tree's leaves."""
-        width = 2**wave.trees.depth
-        sums = np.empty((2, wave.trees.count, width))
-        for tree, (leaves, counted) in enumerate(zip(wave.trees.leaves(codes) & (width - 1), wave.row_weights(rows))):
-            sums[:, tree] = [np.bincount(leaves, counted * part, width) for part in self._residuals(targets, margins)]
-            margins += self._leaf_values(sums[:, tree]).take(leaves)
+        targets, width = self.fit.targets(rows), 2**wave.trees.depth
+        sums = np.empty((2, width, wave.trees.count))
+        for tree, (leaves, counted) in enumerate(zip(wave.trees.paths(binned).astype(int), wave.row_weights(rows))):
+            pull, weight = self._residuals(targets, margins)
+            sums[..., tree] = np.bincount(leaves, counted * pull, width), np.bincount(leaves, counted * weight, width)
+            margins += self._leaf_values(sums[..., tree])[leaves]
         return sums.reshape(2, -1)
 
-    def _is_full_grown(self, wave: Growth) -> bool:
-        return wave.trees.depth == self.fit.learner.depth
-
     def statistics(self, block: Block) -> tuple:
         """One array per wave, oldest first: leaf sums if it is full-grown, else a histogram."""
-        rows, codes = self.binning.examples(self.fit, block)
-        targets, margins = self.fit.targets(rows), self._margins(rows, codes)
+        rows, binned = self.binning.examples(self.fit, block)
+        targets, margins = self.fit.targets(rows), self._margins(rows, binned)
         return tuple(
-            self._leaf_sums(wave, rows, codes, targets, margins)
-            if self._is_full_grown(wave)
-            else wave.histogram(rows, codes, *self._residuals(targets, margins))
+            self._leaf_sums(wave, rows, binned, margins)
+            if wave.is_full_grown
+            else wave.histogram(rows, binned, *self._residuals(targets, margins))
             for wave in self.waves
         )
 
@@ -97,7 +95,7 @@ class _Line:
         """The trees that this pass completed, and the other waves one level deeper."""
         completed, deeper = [], []
         for wave, total in zip(self.waves, totals):
-            if self._is_full_grown(wave):
+            if wave.is_full_grown:
                 completed.append(replace(wave.trees, values=self._leaf_values(total).astype(np.float32)))
             else:
                 deeper.append(wave.deepen(total))
@@ -118,31 +116,29 @@ class Boosting(Learner):
     feature_share: float = 1.0
     min_leaf: float = 1.0
     penalty: float = 1.0
-    waves: int = 40
+    waves: int = 20
 
     def rules(self) -> GrowthRules:
-        return GrowthRules(_THRESHOLDS, self.min_leaf, self.feature_share, self.row_share, self.penalty)
+        return GrowthRules(self.depth, _THRESHOLDS, self.min_leaf, self.feature_share, self.row_share, self.penalty)
 
     @classmethod
     def fit_all(cls, data: TrainingSet, fits: Sequence[Fit]) -> list[Estimator]:
         binnings = fit_binnings(data, fits)
         lines = [_Line.open(at, fit, binnings[fit.preprocessor], data).with_new_wave() for at, fit in enumerate(fits)]
-        shards, batches, passes = data.shards, [[] for _ in fits], 0
+        shards, batches = data.shards, [[] for _ in fits]
 
         def running() -> list[_Line | None]:
             return [line if line.waves else None for line in lines]
 
         while any(running()):
-            if passes and passes % _PASSES_PER_CHECKPOINT == 0:
+            if any(line and len(line.unstored) >= _WAVES_PER_CHECKPOINT for line in running()):
                 shards = shards.remember(running(), _Line.all_margins)
                 lines = [replace(line, unstored=(), has_stored=True) for line in lines]
             for at, progress in enumerate(shards.total(running(), _Line.statistics, _Line.advance)):
                 if progress:
                     line, (completed, deeper) = lines[at], progress
-                    waves = tuple(replace(wave, binning=line.binning) for wave in deeper)
-                    lines[at] = replace(line, waves=waves, unstored=line.unstored + completed).with_new_wave()
+                    lines[at] = replace(line, waves=deeper, unstored=line.unstored + completed).with_new_wave()
                     batches[at] += completed
-            passes += 1
         return [
             Ensemble(line.binning, tuple(trees), line.base, line.scale, logistic=line.fit.classifies)
             for line, trees in zip(lines, batches)

@@ -26,11 +26,11 @@ PREDICTIONS = (
 )
 
 
-def _trainable(data: TrainingSet, specs: Sequence[ModelSpec], splits: Sequence[Split]) -> list[Split]:
-    """The splits that have training rows. Fails if a model would have to take the log of a non-positive target."""
-    if any(spec.log_target for spec in specs) and (unusable := max(data.sizes(splits, F.col("target") <= 0))):
-        raise ValueError(f"{unusable} training targets are zero or negative and have no log; filter them first")
-    return [split for split, rows in zip(splits, data.sizes(splits)) if rows]
+def _require_logs(data: TrainingSet, fits: Sequence[Fit]) -> None:
+    for fit in {fit.split: fit for fit in fits if fit.spec.log_target}.values():
+        if data.moments(fit.spec.features, fit.split, log_target=False).low[-1] <= 0:
+            unusable = data.rows.where(fit.split.trains(data.rows) & (F.col("target") <= 0)).count()
+            raise ValueError(f"{unusable} training targets are zero or negative and have no log; filter them first")
 
 
 def fit_models(data: TrainingSet, specs: Sequence[ModelSpec], splits: Sequence[Split], smear: bool = True) -> list[Fit]:
@@ -39,13 +39,14 @@ def fit_models(data: TrainingSet, specs: Sequence[ModelSpec], splits: Sequence[S
     Each family trains all its fits together, and the families run side by side. ``smear`` learns the smearing factors
     of log-target models; a score that ignores the level, such as a rank correlation within a fold, can save that pass.
     """
-    splits = _trainable(data, specs, splits)
+    start = time.perf_counter()
+    splits = [split for split, rows in zip(splits, data.sizes(splits)) if rows]
     representations = list(dict.fromkeys(spec.features for spec in specs))
     ordered = sorted(specs, key=lambda spec: representations.index(spec.features))
     requests = [(features, split) for split in splits for features in representations if features]
-    start = time.perf_counter()
     chains = dict(zip(requests, data.preprocessors(requests)))
     planned = [Fit(spec, split, chains.get((spec.features, split))) for split in splits for spec in ordered]
+    _require_logs(data, planned)
 
     def train(family: type[Learner]) -> dict[Fit, Fit]:
         members = [fit for fit in planned if type(fit.learner) is family]

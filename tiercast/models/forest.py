@@ -8,7 +8,7 @@ import numpy as np
 from tiercast.features.training_set import TrainingSet
 from tiercast.models.base import Estimator, Fit, Learner
 from tiercast.models.linear import class_weights
-from tiercast.models.trees import Ensemble, Growth, GrowthRules, fit_binnings
+from tiercast.models.trees import Binning, Ensemble, Growth, GrowthRules, fit_binnings
 from tiercast.operators.shards import Block
 
 _TREES_PER_JOB = 10
@@ -22,21 +22,21 @@ class _Grove:
     fit: Fit
     mean: float
     spread: float
+    binning: Binning
     growth: Growth
 
     @property
     def is_growing(self) -> bool:
-        return self.growth.trees.depth < self.fit.learner.depth and self.growth.splittable.any()
+        return not self.growth.is_full_grown and self.growth.splittable.any()
 
     def histogram(self, block: Block) -> np.ndarray:
-        rows, codes = self.growth.binning.examples(self.fit, block)
+        rows, binned = self.binning.examples(self.fit, block)
         targets = self.fit.targets(rows)
         weight = class_weights(self.mean, True)[targets.astype(int)] if self.fit.learner.balanced else 1.0
-        return self.growth.histogram(rows, codes, weight * (targets - self.mean) / self.spread, weight)
+        return self.growth.histogram(rows, binned, weight * (targets - self.mean) / self.spread, weight)
 
-    def deepen(self, histogram: np.ndarray) -> tuple:
-        deeper = self.growth.deepen(histogram)
-        return deeper.trees, deeper.splittable
+    def deepen(self, histogram: np.ndarray) -> Growth:
+        return self.growth.deepen(histogram)
 
 
 @dataclass(frozen=True)
@@ -55,8 +55,12 @@ class Forest(Learner):
     bootstrap: bool = True
     thresholds: int = 8
 
-    def rules(self) -> GrowthRules:
-        return GrowthRules(self.thresholds, self.min_leaf, self.feature_share, None if self.bootstrap else 1.0)
+    def seedlings(self, binning: Binning, seed: int) -> list[Growth]:
+        """The forest's trees in batches, which are grown as separate jobs."""
+        row_share = None if self.bootstrap else 1.0
+        rules = GrowthRules(self.depth, self.thresholds, self.min_leaf, self.feature_share, row_share)
+        firsts = range(0, self.trees, _TREES_PER_JOB)
+        return [Growth.start(min(_TREES_PER_JOB, self.trees - at), binning, rules, (seed, at)) for at in firsts]
 
     @classmethod
     def single_tree(cls, depth: int) -> "Forest":
@@ -68,28 +72,14 @@ class Forest(Learner):
         binnings = fit_binnings(data, fits)
         targets = [fit.moments(data).take([-1]) for fit in fits]
         growing = [
-            _Grove(
-                owner,
-                fit,
-                target.mean.item(),
-                target.spread.item(),
-                Growth.start(
-                    min(_TREES_PER_JOB, fit.learner.trees - first),
-                    binnings[fit.preprocessor],
-                    fit.learner.rules(),
-                    (fit.spec.seed, first),
-                ),
-            )
+            _Grove(owner, fit, target.mean.item(), target.spread.item(), binnings[fit.preprocessor], growth)
             for owner, (fit, target) in enumerate(zip(fits, targets))
-            for first in range(0, fit.learner.trees, _TREES_PER_JOB)
+            for growth in fit.learner.seedlings(binnings[fit.preprocessor], fit.spec.seed)
         ]
         grown = [[] for _ in fits]
         while growing:
             levels = data.shards.total(growing, _Grove.histogram, _Grove.deepen)
-            deeper = [
-                replace(grove, growth=replace(grove.growth, trees=trees, splittable=splittable))
-                for grove, (trees, splittable) in zip(growing, levels)
-            ]
+            deeper = [replace(grove, growth=growth) for grove, growth in zip(growing, levels)]
             growing = [grove for grove in deeper if grove.is_growing]
             for grove in deeper:
                 if not grove.is_growing:

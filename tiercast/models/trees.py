@@ -7,6 +7,7 @@ histograms, the histograms are summed across the cluster, and the best splits ar
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
@@ -17,17 +18,19 @@ from tiercast.operators.shards import Block
 
 _CODES = 256
 _BINNING_ROWS = 8_192
-_NEVER = _CODES - 1
 
 # Row weights are looked up in a table of this many equally likely entries.
 _WEIGHT_BITS = 10
 _LEVELS = (np.arange(2**_WEIGHT_BITS) + 0.5) / 2**_WEIGHT_BITS
-_POISSON_WEIGHTS = np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(k) for k in range(9)]), _LEVELS) * 1.0
+_POISSON_WEIGHTS = np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(k) for k in range(9)]), _LEVELS)
 
 
 @dataclass(frozen=True, eq=False)
 class Binning:
-    """Cuts every feature into at most 256 codes at its quantiles."""
+    """Up to 255 thresholds per feature, at its quantiles.
+
+    A *cut* is one threshold of one feature. Cuts are numbered from 1, feature by feature; cut 0 sends no row right.
+    """
 
     edges: tuple[np.ndarray, ...]
 
@@ -41,154 +44,185 @@ class Binning:
 
         return cls(tuple(map(edges_of, sample.T)))
 
-    def codes(self, features: np.ndarray) -> np.ndarray:
-        """One row of codes per feature."""
-        return np.array([np.searchsorted(edges, column) for edges, column in zip(self.edges, features.T)], np.uint8)
+    @property
+    def sizes(self) -> np.ndarray:
+        return np.array([len(edges) for edges in self.edges])
 
-    def examples(self, fit: Fit, block: Block, side: str = TRAINED) -> tuple[Block, np.ndarray]:
+    def examples(self, fit: Fit, block: Block, side: str = TRAINED) -> tuple[Block, "BinnedRows"]:
         rows, features = fit.examples(block, side)
-        return rows, rows.reuse(self, lambda: self.codes(features))
+        return rows, rows.reuse(self, lambda: BinnedRows(self, features))
 
 
 def fit_binnings(data: TrainingSet, fits: Sequence[Fit]) -> dict[Preprocessor, Binning]:
     return {chain: Binning.of(sample) for chain, sample in sample_features(data, fits, _BINNING_ROWS).items()}
 
 
+class BinnedRows:
+    """A block as trees see it: per feature, how many thresholds each row exceeds; per cut, a bit for every row."""
+
+    def __init__(self, binning: Binning, features: np.ndarray):
+        self.size = len(features)
+        self.codes = np.array(list(map(np.searchsorted, binning.edges, features.T)), np.uint8)
+        self._flags = self.codes[binning.sizes == 1]
+        exceeds = [row > np.arange(cuts, dtype=np.uint8)[:, None] for row, cuts in zip(self.codes, binning.sizes)]
+        self.goes_right = np.concatenate([np.packbits(bits, axis=1) for bits in (self.codes[:1] < 0, *exceeds)])
+
+    @cached_property
+    def flag_patterns(self) -> tuple[np.ndarray, np.ndarray]:
+        """The combinations of the two-valued features that occur, one per column, and which of them each row has."""
+        keys = (1 << np.arange(len(self._flags))) @ self._flags
+        _, first, pattern = np.unique(keys, return_index=True, return_inverse=True)
+        return self._flags[:, first], pattern
+
+
 @dataclass(frozen=True, eq=False)
 class Trees:
-    """Equally deep trees, stored level by level. Node i has the children 2i and 2i+1 on the next level.
+    """Equally deep trees as the cuts of their nodes, level by level, and the values of the deepest nodes.
 
-    A row goes right if its code exceeds the node's threshold; a node that didn't split sends all rows left.
+    Node i belongs to tree ``i % count``. On a level of w nodes, it has the children i (left) and i + w (right).
     """
 
     count: int
-    features: tuple[np.ndarray, ...] = ()
-    thresholds: tuple[np.ndarray, ...] = ()
-    values: np.ndarray | None = None
+    cuts: tuple[np.ndarray, ...]
+    values: np.ndarray
 
     @property
     def depth(self) -> int:
-        return len(self.features)
+        return len(self.cuts)
 
-    def leaves(self, codes: np.ndarray) -> np.ndarray:
-        """For each tree and row, the node that the row reaches on the deepest level."""
-        size = codes.shape[1]
-        flat, row = codes.ravel(), np.arange(size)
-        nodes = np.repeat(np.arange(self.count), size).reshape(self.count, size)
-        for feature, threshold in zip(self.features, self.thresholds):
-            cells = (feature.astype(np.intp) * size).take(nodes, mode="wrap")
-            cells += row
-            right = flat.take(cells, mode="wrap") > threshold.take(nodes, mode="wrap")
-            nodes += nodes
-            nodes += right
-        return nodes
+    def paths(self, rows: BinnedRows) -> np.ndarray:
+        """For each tree and row, the turns taken as the bits of a number. A node's rows are routed as one bit set."""
+        inside = np.empty((self.count << self.depth, rows.goes_right.shape[1]), np.uint8)
+        inside[: self.count] = 255
+        paths = np.zeros((self.count, rows.size), np.uint16)
+        for level, cuts in enumerate(self.cuts):
+            left, right = inside[: len(cuts)], inside[len(cuts) : 2 * len(cuts)]
+            np.bitwise_and(left, rows.goes_right.take(cuts, axis=0, out=right, mode="clip"), out=right)
+            left ^= right
+            turned = np.bitwise_or.reduce(right.reshape(1 << level, self.count, right.shape[1]))
+            paths |= np.unpackbits(turned, axis=1, count=rows.size) * np.uint16(1 << level)
+        return paths
 
-    def total(self, codes: np.ndarray) -> np.ndarray:
-        return self.values.take(self.leaves(codes)).sum(axis=0, dtype=float)
+    def leaves(self, rows: BinnedRows) -> np.ndarray:
+        return self.paths(rows) * np.intp(self.count) + np.arange(self.count)[:, None]
+
+    def total(self, rows: BinnedRows) -> np.ndarray:
+        return self.values.take(self.leaves(rows), mode="clip").sum(axis=0, dtype=float)
 
 
 @dataclass(frozen=True)
 class GrowthRules:
     """``row_share`` of ``None`` means a bootstrap sample. ``thresholds`` is how many a level tries per feature."""
 
+    depth: int
     thresholds: int
     min_leaf: float
     feature_share: float = 1.0
     row_share: float | None = 1.0
     penalty: float = 0.0
 
+    def __post_init__(self):
+        if not 1 <= self.depth <= 16:
+            raise ValueError("a tree's depth must lie between 1 and 16")
+
 
 @dataclass(frozen=True, eq=False)
 class Growth:
     """Trees under construction. ``splittable`` marks the deepest nodes that hold enough rows to split again.
 
     Each tree and level tries an evenly spaced subset of the thresholds at a random offset. That keeps histograms
-    small, and an ensemble still uses every threshold.
+    small, and an ensemble still uses every threshold. ``sizes`` is the number of thresholds of each feature.
     """
 
     trees: Trees
-    binning: Binning
+    sizes: np.ndarray
     rules: GrowthRules
     seed: tuple[int, ...]
     splittable: np.ndarray
 
     @classmethod
     def start(cls, count: int, binning: Binning, rules: GrowthRules, seed: tuple[int, ...]) -> "Growth":
-        return cls(Trees(count, values=np.zeros(count, np.float32)), binning, rules, seed, np.ones(count, dtype=bool))
+        return cls(Trees(count, (), np.zeros(count, np.float32)), binning.sizes, rules, seed, np.ones(count, bool))
+
+    @property
+    def is_full_grown(self) -> bool:
+        return self.trees.depth == self.rules.depth
 
     def row_weights(self, rows: Block) -> np.ndarray:
         """How often each tree counts each row. It follows from the row's key, so every pass sees the same sample."""
-        if self.rules.row_share == 1:
-            return np.ones((self.trees.count, len(rows)))
-        table = _POISSON_WEIGHTS if self.rules.row_share is None else (_LEVELS < self.rules.row_share) * 1.0
-        multipliers = np.random.default_rng(self.seed).integers(2**32, size=(self.trees.count, 1), dtype=np.uint32) | 1
-        return table.take((multipliers * rows.draws(self.seed[0]).astype(np.uint32)) >> (32 - _WEIGHT_BITS))
+        share, shape = self.rules.row_share, (self.trees.count, 1)
+        if share == 1:
+            return np.ones(shape, np.float32)
+        table = (_POISSON_WEIGHTS if share is None else _LEVELS < share).astype(np.float32)
+        multipliers = np.random.default_rng(self.seed).integers(2**32, size=shape, dtype=np.uint32) | 1
+        return table[(multipliers * rows.draws(self.seed[0]).astype(np.uint32)) >> (32 - _WEIGHT_BITS)]
 
     def _grid(self) -> list[tuple[int, int, int, np.ndarray]]:
-        """Per varying feature: ``(feature, cuts, shift, offsets)``. Its slot is ``(code + offset) >> shift``."""
-        shape = (len(self.binning.edges), self.trees.count)
-        noise = np.random.default_rng([*self.seed, 1, self.trees.depth]).integers(_CODES, size=shape)
+        """Per many-valued feature: ``(feature, cuts, shift, offsets)``. A row's slot is ``code + offset >> shift``."""
+        source = np.random.default_rng([*self.seed, 1, self.trees.depth])
+        noise = source.integers(_CODES, size=(len(self.sizes), self.trees.count), dtype=np.uint16)
         grid = []
-        for feature, edges in enumerate(self.binning.edges):
-            if len(edges):
-                shift = (len(edges) // self.rules.thresholds).bit_length()
-                grid.append((feature, math.ceil(len(edges) / 2**shift), shift, noise[feature] % 2**shift))
+        for feature, size in enumerate(self.sizes.tolist()):
+            if size > 1:
+                shift = (size // self.rules.thresholds).bit_length()
+                grid.append((feature, math.ceil(size / 2**shift), shift, noise[feature] % 2**shift))
         return grid
 
-    def histogram(self, rows: Block, codes: np.ndarray, pull: np.ndarray, weight: np.ndarray | float) -> np.ndarray:
-        """Sums of ``pull`` and ``weight`` per splittable node: over all its rows, then right of each threshold."""
+    def histogram(self, rows: Block, binned: BinnedRows, pull: np.ndarray, weight: np.ndarray | float) -> np.ndarray:
+        """Sums of ``pull`` and ``weight`` per splittable node: over all its rows, then right of each tried cut.
+
+        The two amounts travel as the parts of one complex number, so that one scatter adds both.
+        """
         width = int(self.splittable.sum()) + 1
-        nodes = (np.cumsum(self.splittable) * self.splittable).take(self.trees.leaves(codes), mode="wrap")
-        counted = self.row_weights(rows)
-        amounts, grid = (counted * pull, counted * weight), self._grid()
-        sums = np.empty((2, 1 + sum(cuts for _, cuts, _, _ in grid), width), np.float32)
-        sums[:, 0] = [np.bincount(nodes.ravel(), amount.ravel(), width) for amount in amounts]
-        start = 1
-        for feature, cuts, shift, offsets in grid:
-            if cuts == 1:
-                raised = np.flatnonzero(codes[feature])
-                cells = nodes.take(raised, axis=1).ravel()
-                sums[:, start] = [np.bincount(cells, amount.take(raised, axis=1).ravel(), width) for amount in amounts]
-            else:
-                slots = (codes[feature] + offsets[:, None].astype(np.int32)) >> shift
-                slots *= width
-                cells = (nodes + slots).ravel()
-                for into, amount in zip(sums, amounts):
-                    by_slot = np.bincount(cells, amount.ravel(), (cuts + 1) * width).reshape(cuts + 1, width)
-                    into[start : start + cuts] = np.tri(cuts).T @ by_slot[1:]
-            start += cuts
-        return sums[:, :, 1:]
+        nodes = (np.cumsum(self.splittable) * self.splittable).take(self.trees.leaves(binned), mode="clip")
+        amounts = (self.row_weights(rows) * (pull + 1j * weight).astype(np.complex64)).ravel()
+
+        def sums_right(slots: np.ndarray, slots_right_of_cuts: np.ndarray) -> np.ndarray:
+            by_slot = np.zeros((slots_right_of_cuts.shape[1], width), np.complex64)
+            np.add.at(by_slot.ravel(), (nodes + slots * np.uint32(width)).ravel(), amounts)
+            return slots_right_of_cuts.astype(np.float32) @ by_slot.view(np.float32)
+
+        patterns, pattern = binned.flag_patterns
+        sums = [sums_right(pattern, np.vstack([np.ones(patterns.shape[1]), patterns]))]
+        for feature, cuts, shift, offsets in self._grid():
+            sums.append(sums_right(binned.codes[feature] + offsets[:, None] >> shift, 1 - np.tri(cuts, cuts + 1)))
+        return np.concatenate(sums).reshape(-1, width, 2)[:, 1:].transpose(2, 0, 1).copy()
+
+    def _candidates(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each row of a histogram, its feature and the cut that it stands for in each tree."""
+        before, flags = np.cumsum(self.sizes) - self.sizes, np.flatnonzero(self.sizes == 1)
+        features, cuts = [0, *flags], [np.append(0, before[flags] + 1)[:, None].repeat(self.trees.count, axis=1)]
+        for feature, count, shift, offsets in self._grid():
+            features += [feature] * count
+            cuts.append(before[feature] + (np.arange(1, count + 1)[:, None] << shift) - offsets)
+        return np.array(features), np.concatenate(cuts)
 
     def deepen(self, histogram: np.ndarray) -> "Growth":
         """Split every node where that lowers the loss most, given the histogram of all rows."""
-        rules, trees, grid, at = self.rules, self.trees, self._grid(), np.flatnonzero(self.splittable)
-        # Candidate 0 is not to split: no row goes right, and nothing is gained.
-        features = np.array([0, *(feature for feature, cuts, _, _ in grid for _ in range(cuts))], np.uint16)
-        cut_codes = [(np.arange(1, cuts + 1)[:, None] << shift) - offsets - 1 for _, cuts, shift, offsets in grid]
-        thresholds = np.concatenate([np.full((1, trees.count), _NEVER), *cut_codes])
+        rules, trees, at = self.rules, self.trees, np.flatnonzero(self.splittable)
+        features, cuts = self._candidates()
         right = histogram.copy()
         right[:, 0] = 0
         left = histogram[:, :1] - right
 
         damping = np.float32(rules.penalty + 1e-9)
         merit = left[0] ** 2 / (np.abs(left[1]) + damping) + right[0] ** 2 / (right[1] + damping)
-        enough = np.minimum(left[1], right[1]) >= np.maximum(rules.min_leaf - 1e-3, 1e-5 * histogram[1, 0])
-        gain = np.where(enough, merit - merit[0], 0)
+        enough = np.minimum(left[1], right[1]) >= np.maximum(rules.min_leaf - 1e-3, 1e-4 * histogram[1, 0])
+        gain = (merit - merit[0]) * enough
         if rules.feature_share < 1:
-            luck = np.random.default_rng([*self.seed, 2, trees.depth]).random((len(self.binning.edges), len(at)))
+            # A feature that isn't drawn for a node only counts there if no drawn one can split it.
+            luck = np.random.default_rng([*self.seed, 2, trees.depth]).random((len(self.sizes), len(at)))
             gain *= np.where(luck < rules.feature_share, np.float32(1), np.float32(1e-9))[features]
         best = gain.argmax(axis=0)
 
         level = len(self.splittable)
-        feature, threshold = np.zeros(level, np.uint16), np.full(level, _NEVER, np.uint8)
-        feature[at], threshold[at] = features[best], thresholds[best, at >> trees.depth]
-        values, splittable = np.repeat(trees.values, 2), np.zeros(2 * level, dtype=bool)
-        for side, sums in enumerate((left, right)):
+        chosen, values, splittable = np.zeros(level, np.int32), np.tile(trees.values, 2), np.zeros(2 * level, bool)
+        chosen[at] = cuts[best, at % trees.count]
+        for children, sums in ((at, left), (at + level, right)):
             pull, weight = sums[:, best, np.arange(len(at))]
-            values[2 * at + side] = pull / (weight + damping)
-            splittable[2 * at + side] = weight >= 2 * rules.min_leaf - 1e-3
-        deeper = Trees(trees.count, (*trees.features, feature), (*trees.thresholds, threshold), values)
-        return replace(self, trees=deeper, splittable=splittable)
+            values[children] = pull / (weight + damping)
+            splittable[children] = weight >= 2 * rules.min_leaf - 1e-3
+        return replace(self, trees=Trees(trees.count, (*trees.cuts, chosen), values), splittable=splittable)
 
 
 @dataclass(frozen=True, eq=False)
@@ -203,8 +237,8 @@ class Ensemble(Estimator):
     logistic: bool = False
 
     def output(self, features, rows=None):
-        codes = self.binning.codes(features)
-        total = self.base + self.scale * sum((batch.total(codes) for batch in self.batches), np.zeros(len(features)))
+        binned = BinnedRows(self.binning, features)
+        total = self.base + self.scale * sum((batch.total(binned) for batch in self.batches), np.zeros(len(features)))
         if self.logistic:
             return sigmoid(total)
         return np.clip(total, *self.limits) if self.limits else total

@@ -10,16 +10,17 @@ BROADCAST_ROWS = 200_000
 SALTS = 64
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join each row to the few ``lookup`` rows of its group. ``lookup`` is counted, so it should be materialized.
+def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int | None = None) -> DataFrame:
+    """Join each row to the few ``lookup`` rows of its group.
 
-    A lookup of at most ``broadcast_rows`` rows is broadcast. A larger one is joined with a salt that spreads a hot
-    group over many tasks. Without ``keys``, the single lookup row becomes literals.
+    The lookup is counted unless ``lookup_rows`` gives its size, so it should be materialized. Up to
+    ``BROADCAST_ROWS`` it is broadcast; a larger one is joined with a salt that spreads a hot group over many tasks.
+    Without ``keys``, the single lookup row becomes literals.
     """
     if not keys:
         only = lookup.first()
         return rows.withColumns({field.name: F.lit(only[field.name]).cast(field.dataType) for field in lookup.schema})
-    if lookup.count() <= broadcast_rows:
+    if (lookup.count() if lookup_rows is None else lookup_rows) <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1))))

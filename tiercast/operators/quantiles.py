@@ -76,24 +76,23 @@ def summarize(
             F.count(value).alias("n"), F.percentile_approx(value, probes, _ACCURACY).alias("_bounds"), *aggregates
         )
     )
-    present = rows.where(F.col(value).isNotNull()).select(*groups, value)
+    group_count, largest = summary.agg(F.count("*"), F.coalesce(F.max("n"), F.lit(0))).first()
     steps = (
-        attach(present, summary.select(*groups, "n", "_bounds"), groups)
+        attach(rows.select(*groups, value), summary.select(*groups, "n", "_bounds"), groups, group_count)
         .withColumn("_gap", _pooled(F.col(value), len(levels)))
         .groupBy(*groups, "n", "_gap", F.when(F.col("_gap").isNull(), F.col(value)).alias("_apart"))
-        .agg(F.min(value).alias("_value"), F.count("*").alias("_rows"), F.sum(value).alias("_sum"))
+        .agg(F.min(value).alias("_value"), F.count(value).alias("_rows"), F.sum(value).alias("_sum"))
     )
-    largest = summary.agg(F.max("n")).first()[0] or 0
     if largest * 2 * _REACH * len(levels) > WINDOW_ROWS:
-        steps = with_running_totals(steps, "_value", {"_upto": "_rows"}, groups)
+        ordered = steps.withColumn("_order", F.coalesce("_value", F.lit(0.0)))
+        steps = with_running_totals(ordered, "_order", {"_upto": "_rows"}, groups)
     else:
         steps = steps.withColumn("_upto", F.sum("_rows").over(Window.partitionBy(*groups).orderBy("_value")))
 
     wanted = [_quantile(level, interpolate).alias(name) for name, level in quantiles.items()]
     if top_decile_share:
         wanted.append(_top_decile_share().alias("top_decile_share"))
-    found, summary = steps.groupBy(*groups).agg(*wanted), summary.drop("_bounds")
-    return summary.join(found, list(groups), "left") if groups else attach(found, summary, groups)
+    return attach(steps.groupBy(*groups).agg(*wanted), summary.drop("_bounds"), groups, group_count)
 
 
 def quantile_values(rows: DataFrame, value: str, levels: Sequence[float]) -> list[float]:

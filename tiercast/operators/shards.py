@@ -68,6 +68,7 @@ class Block:
         self._rows = rows
         self._lanes = lanes
         self._columns: dict[str, np.ndarray] = {}
+        self._draws: dict[int, np.ndarray] = {}
         self._reusable = (None, None)
 
     @classmethod
@@ -94,10 +95,12 @@ class Block:
 
     def draws(self, seed: int) -> np.ndarray:
         """64 pseudo-random bits per row that depend on its key and the seed alone (the SplitMix64 finaliser)."""
-        bits = self[KEY].astype(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
-        bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-        bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-        return bits ^ (bits >> 31)
+        if seed not in self._draws:
+            bits = self[KEY].astype(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
+            bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+            bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
+            self._draws[seed] = bits ^ (bits >> 31)
+        return self._draws[seed]
 
     def remembered(self, job: int) -> np.ndarray:
         """What ``Shards.remember`` stored for the job at this position."""
