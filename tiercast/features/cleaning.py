@@ -3,17 +3,19 @@
 Applying a ``Cleaner`` uses no statistic of the rows it is applied to, so a row's result never depends on its batch.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+import math
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import astuple, dataclass, replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tiercast.config import CleaningConfig
-from tiercast.functions.aggregates import sample_skew
-from tiercast.functions.algebra import Algebra, OnColumns
-from tiercast.functions.columns import finite, loyalty, stacked
-from tiercast.operators.quantiles import summarize
+from tiercast.functions.algebra import Algebra, OnArrays, OnColumns
+from tiercast.functions.columns import finite, loyalty
+from tiercast.operators.radix_select import select_quantiles
+from tiercast.operators.shards import Block, Passes, Scans
 from tiercast.schema import COUNT, FIRST, LAST, LOYALTY, MEMBERSHIP, require_columns
 
 INVALID_RECENCY = "flag_invalid_recency"
@@ -71,10 +73,8 @@ class ColumnStatistics:
     high: float | None = None
     skew: float | None = None
 
-    def bounded(self, raw_low: float | None, raw_high: float | None, margin: float) -> "ColumnStatistics":
-        if raw_low is None:
-            return self
-        widening = 1 + margin
+    def bounded(self, raw_low: float, raw_high: float, config: CleaningConfig) -> "ColumnStatistics":
+        widening = 1 + config.outlier_margin
         return replace(self, raw_low=raw_low, raw_high=raw_high, low=raw_low / widening, high=raw_high * widening)
 
 
@@ -135,67 +135,90 @@ class Cleaner:
         return values | {name: ops.where(condition, 1.0, 0.0) for name, condition in flags.items()}
 
 
-def per_fit(rows: DataFrame, conditions: Sequence[Column]) -> DataFrame:
-    """Each row once for every condition that it meets, numbered in ``fit``."""
-    met = F.array(*[F.when(condition, index) for index, condition in enumerate(conditions)])
-    return rows.withColumn("fit", F.explode(met)).where(F.col("fit").isNotNull())
-
-
-def _quantile_bounds(cells: DataFrame, fills: Sequence[Sequence[float]], config: CleaningConfig) -> dict:
-    """Bounds at inner quantiles describe the filled column, so they take a pass after the fills are known."""
-    table = F.array(*[F.array(*[F.lit(fill).cast("double") for fill in of_fit]) for of_fit in fills])
-    complete = cells.withColumn("value", F.coalesce("value", table[F.col("fit")][F.col("position")]))
-    levels = dict(zip(("lowest", "highest"), config.outlier_quantiles))
-    return {(row.fit, row.position): row for row in summarize(complete, "value", ["fit", "position"], levels).collect()}
-
-
-def _column_statistics(name: str, seen, config: CleaningConfig) -> ColumnStatistics:
-    missing = seen.rows - seen.n if seen else 0
-    if name == LOYALTY:
-        commoner = bool(seen and seen.n and seen.mean > 0.5)
-        return ColumnStatistics(missing, None, float(commoner if config.loyalty_fill is None else config.loyalty_fill))
-    if seen is None:
-        return ColumnStatistics()
-    fill = seen.median if config.numeric_fill == "median" else seen.mean
-    return ColumnStatistics(missing, seen.non_positive, fill, skew=seen.skew)
-
-
-def fit_cleaners(rows: DataFrame, config: CleaningConfig, conditions: Sequence[Column]) -> list[Cleaner]:
-    """Fit one cleaner on the ``encoded`` rows that meet each condition, all in the same passes."""
-    values = floored(rows, config) | {LOYALTY: rows[LOYALTY]}
-    pairs = {at: F.struct(value.alias("value"), rows[name].alias("raw")) for at, (name, value) in enumerate(values.items())}
-    invalid = breaks(INVALID_RECENCY, rows) if FIRST in values and LAST in values else F.lit(False)
-    cells = per_fit(rows, conditions).select("fit", invalid.alias("invalid"), stacked(pairs, "position", "cell"))
-    cells = cells.select("fit", "position", "invalid", "cell.*")
-    aggregates = [
-        F.count("*").alias("rows"),
-        F.avg("value").alias("mean"),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
-        F.count_if(F.col("raw") <= 0).alias("non_positive"),
-        F.count_if("invalid").alias("invalid"),
-        sample_skew("raw").alias("skew"),
-    ]
-    summary = summarize(cells, "value", ["fit", "position"], {"median": 0.5}, aggregates)
-    seen = extremes = {(row.fit, row.position): row for row in summary.collect()}
-    learned = [
-        [_column_statistics(name, seen.get((fit, at)), config) for at, name in enumerate(values)]
-        for fit in range(len(conditions))
-    ]
-    if config.outlier_quantiles != (0, 1):
-        extremes = _quantile_bounds(cells, [[column.fill for column in columns] for columns in learned], config)
-
-    cleaners = []
-    for fit, columns in enumerate(learned):
-        for at in range(len(config.numerics)):
-            if found := extremes.get((fit, at)):
-                columns[at] = columns[at].bounded(found.lowest, found.highest, config.outlier_margin)
-        counts = (seen[fit, 0].rows, seen[fit, 0].invalid) if (fit, 0) in seen else ()
-        cleaners.append(Cleaner(config, dict(zip(values, columns)), *counts))
+@dataclass(frozen=True)
+class _Seen:
+    """Counts and sums of one input over some rows. ``powers`` sums the first three powers of the raw values."""
+
+    missing: int = 0
+    present: int = 0
+    non_positive: int = 0
+    total: float = 0.0
+    powers: np.ndarray | float = 0.0
+    lowest: float = math.inf
+    highest: float = -math.inf
+
+    @classmethod
+    def of(cls, raw: np.ndarray, values: np.ndarray) -> "_Seen":
+        known = ~np.isnan(raw)
+        raw, values = raw[known], values[known]
+        with np.errstate(over="ignore", invalid="ignore"):
+            sums = values.sum(), np.array([raw.sum(), raw @ raw, (raw * raw) @ raw])
+        extremes = values.min(initial=math.inf), values.max(initial=-math.inf)
+        return cls(len(known) - len(raw), len(raw), int((raw <= 0).sum()), *sums, *map(float, extremes))
+
+    def __add__(self, other: "_Seen") -> "_Seen":
+        sums = map(operator.add, astuple(self)[:-2], astuple(other)[:-2])
+        return _Seen(*sums, min(self.lowest, other.lowest), max(self.highest, other.highest))
+
+    @property
+    def mean(self) -> float | None:
+        return float(self.total / self.present) if self.present else None
+
+    @property
+    def skew(self) -> float | None:
+        n = self.present
+        if n < 3 or self.lowest == self.highest or not np.isfinite(self.powers).all():
+            return None
+        first, second, third = (self.powers / n).tolist()
+        variance, lean = second - first**2, third - 3 * first * second + 2 * first**3
+        return lean / variance**1.5 * math.sqrt(n * (n - 1)) / (n - 2) if variance > 0 else None
+
+
+def _learned(config: CleaningConfig, survey: tuple | None, medians: Mapping[int, Sequence[float]]) -> Cleaner:
+    invalid_recency, members, *numerics = survey or (0, *[_Seen()] * (len(config.numerics) + 1))
+    columns = {}
+    for position, (name, seen) in enumerate(zip(config.numerics, numerics)):
+        (fill,) = medians.get(position, [seen.mean])
+        statistics = ColumnStatistics(seen.missing, seen.non_positive, fill, skew=seen.skew)
+        columns[name] = statistics.bounded(seen.lowest, seen.highest, config) if seen.present else statistics
+    commoner = members.total > members.present / 2
+    columns[LOYALTY] = ColumnStatistics(
+        members.missing, None, float(commoner if config.loyalty_fill is None else config.loyalty_fill)
+    )
+    return Cleaner(config, columns, members.missing + members.present, invalid_recency)
+
+
+def fit_cleaners(data: Passes, config: CleaningConfig, subsets: Sequence[Callable[[Block], Block]]) -> list[Cleaner]:
+    """Fit one cleaner on each subset of the ``encoded`` rows, all in the same passes."""
+
+    def survey(subset: Callable, block: Block) -> tuple:
+        raw = subset(block)
+        invalid = int(breaks(INVALID_RECENCY, raw).sum()) if {FIRST, LAST} <= set(config.numerics) else 0
+        values = {LOYALTY: raw[LOYALTY]} | floored(raw, config, OnArrays)
+        return invalid, *(_Seen.of(raw[name], value) for name, value in values.items())
+
+    def floored_numerics(subset: Callable, block: Block) -> list[np.ndarray]:
+        return list(floored(subset(block), config, OnArrays).values())
+
+    def filled_numerics(job: tuple[Callable, Cleaner], block: Block) -> list[np.ndarray]:
+        subset, cleaner = job
+        return list(cleaner.filled(subset(block), OnArrays).values())[: len(config.numerics)]
+
+    by_median = config.numeric_fill == "median"
+    medians = select_quantiles(data, subsets, floored_numerics, [0.5]) if by_median else [{}] * len(subsets)
+    cleaners = [_learned(config, *found) for found in zip(data.total(subsets, survey), medians)]
+    if config.outlier_quantiles == (0, 1):
+        return cleaners
+    # Inner quantiles describe the filled column, so they can only be taken once the fills are known.
+    trimmed = select_quantiles(data, list(zip(subsets, cleaners)), filled_numerics, config.outlier_quantiles)
+    for cleaner, quantiles in zip(cleaners, trimmed):
+        for position, extremes in quantiles.items():
+            name = config.numerics[position]
+            cleaner.columns[name] = cleaner.columns[name].bounded(*extremes, config)
     return cleaners
 
 
 def fit_cleaner(rows: DataFrame, config: CleaningConfig = CleaningConfig()) -> Cleaner:
     """Learn the fills and clip bounds from raw customer rows."""
     inputs = rows.select([column.alias(name) for name, column in encoded(rows, config).items()])
-    return fit_cleaners(inputs, config, [F.lit(True)])[0]
+    return fit_cleaners(Scans(inputs), config, [lambda block: block])[0]

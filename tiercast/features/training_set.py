@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from copy import copy
 from dataclasses import dataclass
+from functools import partial
 from threading import RLock
 
 import numpy as np
@@ -64,6 +65,12 @@ ID_FOLDS = tuple(Split(fold) for fold in range(FOLDS))
 HOLDOUT = ID_FOLDS[0]
 
 
+def training_copies(rows: DataFrame, splits: Sequence[Split]) -> DataFrame:
+    """Each row once for every split that learns from it; ``fit`` is that split's position."""
+    positions = F.array(*[F.when(split.trains(rows), position) for position, split in enumerate(splits)])
+    return rows.withColumn("fit", F.explode(positions)).where(F.col("fit").isNotNull())
+
+
 @dataclass(frozen=True)
 class _Expansion:
     """Candidate terms on the training rows of one split."""
@@ -145,7 +152,8 @@ class TrainingSet:
     def _learn_cleaning(self, splits: Sequence[Split]) -> None:
         new = [split for split in dict.fromkeys(splits) if split not in self._cleaners]
         if new:
-            self._cleaners.update(zip(new, fit_cleaners(self.rows, self.cleaning, [s.trains(self.rows) for s in new])))
+            subsets = [partial(split.side, side=TRAINED) for split in new]
+            self._cleaners.update(zip(new, fit_cleaners(self.shards, self.cleaning, subsets)))
 
     def _learn_moments(self, requests: Sequence[tuple[FeatureConfig, Split]]) -> None:
         wanted = {}

@@ -49,7 +49,8 @@ def finite(column: ColumnLike) -> Column:
 
 def loyalty(levels: Sequence[tuple[str, int]] = LOYALTY_LEVELS) -> Column:
     """The membership as 0 or 1; null for a level that isn't known."""
-    return F.coalesce(*[F.when(F.col(MEMBERSHIP) == level, float(code)) for level, code in levels])
+    matches, codes = zip(*[(F.col(MEMBERSHIP) == level, float(code)) for level, code in levels])
+    return first_label(matches, [*codes, None])
 
 
 def whole_division(dividend: ColumnLike, divisor: Column | int) -> Column:
@@ -83,7 +84,8 @@ def rank_bucket(rank: ColumnLike, rows: ColumnLike, buckets: int = 10) -> Column
 
 def first_label(conditions: Sequence[Column], labels: Sequence) -> Column:
     """The label of the first condition that holds; there is one more label for when none does."""
-    return F.coalesce(*[F.when(met, label) for met, label in zip(conditions, labels)], F.lit(labels[-1]))
+    first, *others = zip(conditions, labels)
+    return reduce(lambda chain, branch: chain.when(*branch), others, F.when(*first)).otherwise(labels[-1])
 
 
 def tier_by_rank(

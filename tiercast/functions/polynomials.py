@@ -43,7 +43,8 @@ def terms_column(inputs: Sequence[str], terms: Sequence[Term]) -> Column:
 def polynomial_column(inputs: Sequence[str], weights: Mapping[Term, float]) -> Column:
     """A weighted sum of terms in Horner's form; the empty term is the intercept.
 
-    It takes one multiplication per term, which keeps the generated code small enough for the JIT compiler.
+    Whole-stage code generation would put all terms in one method, too large for the JIT compiler and about ten times
+    slower. Passing the intercept through a lambda gives the projection code of its own, which Spark splits up.
     """
 
     def horner(remaining: Mapping[Term, float]) -> str:
@@ -54,4 +55,5 @@ def polynomial_column(inputs: Sequence[str], weights: Mapping[Term, float]) -> C
         nested = [f"`{inputs[position]}` * ({horner(rest)})" for position, rest in by_first_factor.items()]
         return " + ".join([f"{float(remaining.get((), 0.0))!r}D", *nested])
 
-    return F.expr(horner(weights))
+    intercept = F.transform(F.lit([float(weights.get((), 0.0))]), lambda value: value)[0]
+    return F.coalesce(intercept, F.lit(0.0)) + F.expr(horner({**weights, (): 0.0}))

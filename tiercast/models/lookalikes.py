@@ -75,10 +75,12 @@ def lookalike_predictions(data: TrainingSet, fits: Sequence[Fit], side: str) ->
         "space int, model string, fold int, k int, weighted boolean, log_target boolean, smearing double, "
         "classifies boolean",
     )
+    # Rounding lets equal means tie in a ranking, in whatever order their values were added.
     nearest = F.col("nearest")
+    output = F.when(F.col("weighted"), distance_weighted_value(nearest)).otherwise(F.round(mean_value(nearest), 10))
     return (
         attach(found.join(queries.drop("point", "value").hint("merge"), ["space", "id"]), settings, ["space"])
         .withColumn("nearest", F.slice("neighbours", 1, F.col("k")))
-        .withColumn("output", F.when(F.col("weighted"), distance_weighted_value(nearest)).otherwise(mean_value(nearest)))
+        .withColumn("output", output)
         .select("model", "fold", F.col("id").alias(KEY), "held_out", "actual", "output", _predicted().alias("predicted"))
     )

@@ -7,8 +7,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tiercast.features.cleaning import per_fit
-from tiercast.features.training_set import TrainingSet
+from tiercast.features.training_set import TrainingSet, training_copies
 from tiercast.models.base import Estimator, Fit, Learner
 from tiercast.operators.quantiles import summarize
 from tiercast.operators.shards import Block
@@ -64,7 +63,7 @@ class Naive(Learner):
     @classmethod
     def fit_all(cls, data: TrainingSet, fits: Sequence[Fit]) -> list[Estimator]:
         splits = list(dict.fromkeys(fit.split for fit in fits))
-        rows = per_fit(data.rows, [split.trains(data.rows) for split in splits])
+        rows = training_copies(data.rows, splits)
         means = [F.avg("target").alias("mean"), heuristic_scale("target", F.col(COUNT) * F.col(AOV)).alias("scale")]
         seen = {splits[row.fit]: row for row in summarize(rows, "target", ["fit"], {"median": 0.5}, means).collect()}
         return [fit.learner._from_statistics(seen[fit.split], fit.spec.seed) for fit in fits]

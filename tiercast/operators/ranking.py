@@ -9,7 +9,6 @@ import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -36,6 +35,9 @@ def _sketch_cuts(rows: DataFrame, columns: Sequence[str]) -> list[dict[float, in
 
 
 def _with_range(rows: DataFrame, column: str, splits: Sequence[float], name: str) -> DataFrame:
+    # Imported here because every Python task loads this module, and loading pyspark.ml takes it seconds.
+    from pyspark.ml.feature import Bucketizer
+
     bucketizer = Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol=column, outputCol=name)
     return bucketizer.transform(rows).withColumn(name, F.col(name).cast("int"))
 
@@ -60,26 +62,23 @@ def _rank_one(rows: DataFrame, value: str, groups: Sequence[str], tiebreak: str,
         )
         .withColumn("_before_range", F.min("_before_cell").over(same_range))
     )
-    # The join partitions the rows exactly as the windows need them, so they are shuffled once.
-    placed = rows.drop(GROUP_ROWS).join(offsets.hint("shuffle_hash"), cell)
     inside = Window.partitionBy(*cell)
-    placed = placed.withColumn("_row", F.row_number().over(inside.orderBy(value, tiebreak)))
-    placed = placed.withColumns(
-        {
-            "_first_tie": F.min("_row").over(Window.partitionBy(*cell, value)),
-            "_ties": F.count("*").over(Window.partitionBy(*cell, value)),
-        }
+    local = rows.drop(GROUP_ROWS).withColumn("_row", F.row_number().over(inside.orderBy(value, tiebreak)))
+    local = local.withColumns(
+        {"_first_tie": F.rank().over(inside.orderBy(value)), "_last_tie": F.count("*").over(inside.orderBy(value))}
     )
+    # The join reuses the partitioning of the windows, so the rows are shuffled once.
+    placed = local.join(offsets.hint("shuffle_hash"), cell)
     single_valued = F.col(value_range) % 2 == 1
     below = F.col("_before_range") + F.col("_first_tie") - 1
-    ties = F.when(single_valued, F.col("_range_rows")).otherwise(F.col("_ties"))
+    ties = F.when(single_valued, F.col("_range_rows")).otherwise(F.col("_last_tie") - F.col("_first_tie") + 1)
     rank = F.col("_before_cell") + F.col("_row")
     ranks = {
         f"{value}_rank": rank,
         f"{value}_rank_desc": F.col(GROUP_ROWS) - ties - 2 * below + rank,
         f"{value}_rank_avg": below + (ties + 1) / 2,
     }
-    scaffolding = ("_before_cell", "_before_range", "_range_rows", "_row", "_first_tie", "_ties")
+    scaffolding = ("_before_cell", "_before_range", "_range_rows", "_row", "_first_tie", "_last_tie")
     return placed.withColumns(ranks).drop(value_range, tie_slice, *scaffolding)
 
 

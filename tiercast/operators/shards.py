@@ -172,6 +172,17 @@ def sum_blocks(rows: DataFrame, partial: Callable[[Block], object]):
     return _collect_totals(_merge_level(rows.mapInArrow(scan, _PARTIALS), 1, _FAN_IN)).get(0)
 
 
+@dataclass(frozen=True)
+class Scans:
+    """A table read where it lies, for work that takes too few passes to pay for ``Shards``."""
+
+    rows: DataFrame
+
+    def total(self, jobs: Sequence, partial: Callable) -> list:
+        totals = sum_blocks(self.rows, lambda block: tuple(partial(job, block) for job in jobs))
+        return list(totals or [None] * len(jobs))
+
+
 class _Dealt:
     """Jobs dealt to lanes in turn and packed lane by lane, so that a task unpacks only its own."""
 
@@ -288,3 +299,6 @@ class Shards:
 
         schema = StructType([*kept, *StructType.fromDDL(f"{_MEMORY} array<float>")])
         return replace(self, frame=materialize(self.frame.mapInArrow(scan, schema)))
+
+
+Passes = Scans | Shards

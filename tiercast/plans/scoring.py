@@ -45,9 +45,9 @@ def score_lines(lines: DataFrame, bundle: Bundle, reports: Reports) -> DataFrame
     Files differ in their extra columns, so the output has the customer id and the remark as columns, and any further
     fields, untouched and by name, as JSON in ``other_fields``.
     """
-    accepted = F.col("status") == csv_files.OK
+    headers, accepted = csv_files.file_headers(lines, bundle.input_columns), F.col("status") == csv_files.OK
     texts = {"customer_ref": KEY, "remark": "remark"}
-    scored = bundle.score(csv_files.parse_records(lines, bundle.input_columns)).withColumns(
+    scored = bundle.score(csv_files.parse_records(lines, headers, bundle.input_columns)).withColumns(
         {name: F.when(accepted, F.nullif(csv_files.field_named(field), F.lit(""))) for name, field in texts.items()}
         | {name: F.when(accepted, F.col(name)) for name in (PREDICTED, "tier")}
     )
@@ -60,7 +60,7 @@ def score_lines(lines: DataFrame, bundle: Bundle, reports: Reports) -> DataFrame
         reports.spark,
         lambda: reports.csv("scored_customers", written.drop("status")),
         lambda: reports.table("bad_rows", csv_files.bad_rows(records)),
-        lambda: reports.table("rejected_files", csv_files.rejected_files(lines, bundle.input_columns)),
+        lambda: reports.table("rejected_files", csv_files.rejected_files(headers)),
     )
     return records.select(*result)
 

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiercast.functions.columns import all_of, whole_division
+from tiercast.functions.columns import all_of
+from tiercast.operators.joins import attach
 from tiercast.schema import MEMBERSHIP
 from tiercast.session import materialize
 
@@ -23,9 +24,6 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 
-# A header is copied once per stretch of this many lines, so that one huge file is joined by many tasks.
-_STRETCH_LINES = 100_000
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``(file_name, line_no, line_text)``; a large file is numbered by many tasks."""
@@ -59,13 +57,12 @@ def _fields(line: Column) -> Column:
 
 
 def file_headers(lines: DataFrame, required: Sequence[str]) -> DataFrame:
-    """One row per file: its ``header``, its ``last_line`` and the ``missing_columns`` (null if there are none)."""
-    found = lines.groupBy("file_name").agg(F.max("line_no").alias("last_line"))
-    first_lines = lines.where(F.col("line_no") == 1).select("file_name", _fields(F.col("line_text")).alias("header"))
+    """One row per file: its ``header``, and the ``missing_columns`` (null if there are none)."""
+    first_line = F.when(F.col("line_no") == 1, F.col("line_text")).alias("first_line")
+    files = lines.select("file_name", first_line).distinct().groupBy("file_name")
+    headers = files.agg(_fields(F.max("first_line")).alias("header"))
     absent = F.array_except(F.lit(sorted(required)), F.coalesce("header", F.array()))
-    return found.join(first_lines, "file_name", "left").withColumn(
-        "missing_columns", F.nullif(F.array_join(absent, ","), F.lit(""))
-    )
+    return materialize(headers.withColumn("missing_columns", F.nullif(F.array_join(absent, ","), F.lit(""))))
 
 
 def field_named(name: str) -> Column:
@@ -73,18 +70,14 @@ def field_named(name: str) -> Column:
     return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
 
 
-def parse_records(lines: DataFrame, required: Sequence[str]) -> DataFrame:
+def parse_records(lines: DataFrame, headers: DataFrame, required: Sequence[str]) -> DataFrame:
     """One row per non-empty line after the header, with its ``status``, the ``reason`` for it and its values.
 
     The ``required`` columns are typed, and null unless the status is ok. ``header`` and ``fields`` keep the rest.
     """
-    headers = file_headers(lines, required).withColumn(
-        "stretch", F.explode(F.sequence(F.lit(0), whole_division("last_line", _STRETCH_LINES)))
-    )
+    body = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
     records = (
-        lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-        .withColumn("stretch", whole_division("line_no", _STRETCH_LINES))
-        .join(headers, ["file_name", "stretch"])
+        attach(body, headers, ["file_name"])
         .withColumn("fields", _fields(F.col("line_text")))
         .withColumns({name: field_named(name) for name in required})
         .withColumns({name: F.when(~F.col(name).isin(*MISSING_WORDS), F.col(name)) for name in required})
@@ -113,9 +106,8 @@ def parse_records(lines: DataFrame, required: Sequence[str]) -> DataFrame:
     )
 
 
-def rejected_files(lines: DataFrame, required: Sequence[str]) -> DataFrame:
+def rejected_files(headers: DataFrame) -> DataFrame:
     """The files that lack required columns, and which."""
-    headers = file_headers(lines, required)
     return headers.where(F.col("missing_columns").isNotNull()).select("file_name", "missing_columns")
 
 
