@@ -118,7 +118,9 @@ def roc_auc(labels: pd.Series, chances: pd.Series) -> float:
 
 
 def f1_macro(labels: pd.Series, calls: pd.Series) -> float:
-    return np.mean([2 * ((labels == c) & (calls == c)).sum() / ((labels == c).sum() + (calls == c).sum()) for c in (0, 1)])
+    return np.mean(
+        [2 * ((labels == c) & (calls == c)).sum() / ((labels == c).sum() + (calls == c).sum()) for c in (0, 1)]
+    )
 
 
 def tiers_by_cuts(values, cuts) -> np.ndarray:
@@ -151,9 +153,11 @@ def within_squares(x: np.ndarray, labels) -> float:
 
 def silhouettes(x: np.ndarray, labels) -> np.ndarray:
     member = pd.get_dummies(np.asarray(labels)).to_numpy()
-    sizes, sums = member.sum(axis=0), distances(x, x) @ member
+    sizes = member.sum(axis=0)
+    sums = distances(x, x) @ member
     company = (member * (sizes - 1)).sum(axis=1)
-    own, other = sums[member] / np.maximum(company, 1), np.where(member, np.inf, sums / sizes).min(axis=1)
+    own = sums[member] / np.maximum(company, 1)
+    other = np.where(member, np.inf, sums / sizes).min(axis=1)
     return np.where(company > 0, (other - own) / np.maximum(own, other), 0)
 
 
@@ -169,7 +173,10 @@ def kmeans(x: np.ndarray, k: int, starts: int = 10) -> np.ndarray:
 
 def ward_squares(x: np.ndarray) -> np.ndarray:
     """Element k is the within-cluster sum of squares of the exact hierarchy at k clusters (nearest-neighbour chain)."""
-    means, sizes, chain, costs = x.copy(), np.ones(len(x)), [], []
+    means = x.copy()
+    sizes = np.ones(len(x))
+    chain = []
+    costs = []
     while len(costs) < len(x) - 1:
         chain = chain or [int(sizes.argmax())]
         last = chain[-1]
@@ -189,7 +196,9 @@ def dbscan(x: np.ndarray, ids: np.ndarray, radius: float, min_points: int) -> tu
     """Each point's kind and cluster; ``ids`` must be sorted."""
     gaps = distances(x, x)
     near = gaps <= radius
-    core, cluster, reached = near.sum(axis=1) >= min_points, np.full(len(x), -1), np.zeros(len(x), bool)
+    core = near.sum(axis=1) >= min_points
+    cluster = np.full(len(x), -1)
+    reached = np.zeros(len(x), bool)
     for seed in np.flatnonzero(core):
         frontier = [] if reached[seed] else [seed]
         while len(frontier):

@@ -26,7 +26,9 @@ def test_gate_runs_all_checks_and_writes_every_table(run, customers):
     result = run(gate.gated_validation_run, config=QUICK)
     (found,) = result.table.to_pylist()
     assert [found[name] for name in ("checks", "passed", "skipped", "failed_checks", "exit_code")] == [55, 48, 7, [], 0]
-    assert (found["rows_read"], found["train_rows"] + found["test_rows"]) == (len(customers), len(shop.valued(customers)))
+    assert (found["rows_read"], found["train_rows"] + found["test_rows"]) == (
+        len(customers), len(shop.valued(customers))
+    )
     assert found["test_spearman"] > 0.9
     sizes = {"benchmark": 8, "combined_leaderboard": 10, "search_results": 15, "diagnosis": 10, "learning_curve": 5}
     assert {name: len(result.written(name)) for name in sizes} == sizes
@@ -67,7 +69,8 @@ def test_a_check_that_breaks_fails_without_stopping_the_others(spark):
 )
 def test_optimization_chooses_the_simplest_model_within_one_standard_error(run, job, config):
     models = run(job, config=config).by("complexity", "model")
-    best, chosen = models.loc[models["cv_score"].idxmax()], models[models["chosen"]]
+    best = models.loc[models["cv_score"].idxmax()]
+    chosen = models[models["chosen"]]
     assert_array_equal(models["within_one_se"], models["cv_score"] >= best["cv_score"] - best["standard_error"])
     assert list(chosen.index) == [models["within_one_se"].idxmax()] and chosen.index[0][0] >= 2
     assert list(models["tuned"]) == list(models["best_params"].notna()) and models["tuned"].iloc[-5:].all()
@@ -77,8 +80,10 @@ def test_optimization_chooses_the_simplest_model_within_one_standard_error(run,
 
 
 def test_training_predicts_everyone_and_tiers_the_test_split(run, customers):
-    rows, found = shop.valued(customers), run(training.train_value_model, config=QUICK).by(KEY)
-    train, test = found[found["split"] == "train"], found[found["split"] == "test"]
+    rows = shop.valued(customers)
+    found = run(training.train_value_model, config=QUICK).by(KEY)
+    train = found[found["split"] == "train"]
+    test = found[found["split"] == "test"]
     assert_array_equal(found["actual"], rows[TARGET])
     smearing = (train["actual"] / np.exp(train["predicted_log"])).mean()
     assert_allclose(found["predicted"], smearing * np.exp(found["predicted_log"]))
@@ -89,7 +94,8 @@ def test_training_predicts_everyone_and_tiers_the_test_split(run, customers):
 
 def test_training_leaves_a_bundle_that_serves_the_same_values(run, spark, data_dir):
     result = run(training.train_value_model, config=QUICK)
-    bundle, found = read_bundle(spark, str(result.folder / "bundle.json")), result.by(KEY)
+    bundle = read_bundle(spark, str(result.folder / "bundle.json"))
+    found = result.by(KEY)
     served = bundle.score(valued_customers(spark, data_dir)).toPandas().sort_values(KEY)
     assert_allclose(served["predicted_clv"], found["predicted"])
     assert_allclose(bundle.tier_cuts, found.query("split == 'train'")["predicted"].quantile([0.5, 0.8, 0.95]))
@@ -99,7 +105,8 @@ def test_training_leaves_a_bundle_that_serves_the_same_values(run, spark, data_d
 
 
 def test_retraining_serves_whichever_model_ranks_better(run, customers):
-    rows, found = shop.valued(customers), run(training.retrain_and_promote).by("candidate")
+    rows = shop.valued(customers)
+    found = run(training.retrain_and_promote).by("candidate")
     train, test = brute_force.folds(rows)[0]
     predicted = brute_force.smeared_ridge(train, test)
     expected = [len(test), brute_force.spearman(test[TARGET], predicted), (test[TARGET] - predicted).abs().mean()]
@@ -108,7 +115,8 @@ def test_retraining_serves_whichever_model_ranks_better(run, customers):
 
 
 def test_promotion_keeps_old_bundles_and_a_closed_gate_changes_nothing(spark, data_dir, tmp_path):
-    registry, live = Registry(spark, str(tmp_path / "registry")), live_bundle(spark, data_dir)
+    registry = Registry(spark, str(tmp_path / "registry"))
+    live = live_bundle(spark, data_dir)
     registry.promote(registry.store(replace(live, estimator=Weights(-live.estimator.weights, 6.0))))
     with_constants = RunConfig(features=FeatureConfig(selection="none"))
     with pytest.raises(GateClosed, match="no feature is constant"):
@@ -123,7 +131,9 @@ def test_the_deployed_scorer_passes_every_variant(run):
     found = run(robustness.transform_robustness_checks).by("variant")
     assert len(found) == 11 and found["passed"].all() and found.loc["absent_column", "finite_rows"] == 0
     means = found["mean_predicted"]
-    assert list(means[["zero_count", "absurd_count"]]) == pytest.approx(list(means[["negative_count", "count_at_bound"]]))
+    assert list(means[["zero_count", "absurd_count"]]) == pytest.approx(
+        list(means[["negative_count", "count_at_bound"]])
+    )
     assert means["zero_count"] < means["original"] < means["absurd_count"]
 
 

@@ -15,7 +15,8 @@ from tiercast.schema import AOV, COUNT, FIRST, KEY, LAST, NUMERICS, TARGET
 def polynomial_fit(columns: list[str], degree: int, alpha: float):
     def model(train: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
         known, new = (brute_force.products(side[columns].to_numpy(), degree) for side in (train, rows))
-        x, new = brute_force.standardise(known, known), brute_force.standardise(known, new)
+        x = brute_force.standardise(known, known)
+        new = brute_force.standardise(known, new)
         return brute_force.ridge(x, train[TARGET].to_numpy(), alpha, new)
 
     return model
@@ -52,13 +53,16 @@ def test_elasticities(run, logged, residuals):
 
 
 def test_elasticities_are_withheld_when_the_fit_is_not_unique(spark, tmp_path):
-    shop.make_customers(200).assign(loyalty_program_membership="Enrolled").to_parquet(tmp_path / "customer_summary.parquet")
+    shop.make_customers(200).assign(loyalty_program_membership="Enrolled").to_parquet(
+        tmp_path / "customer_summary.parquet"
+    )
     rows = exploration.value_elasticities(spark, str(tmp_path)).collect()
     assert len(rows) == 7 and all(row.n > 0 and row.coefficient is None and row.r2 is None for row in rows)
 
 
 def test_qq_points(run, residuals):
-    found, n = run(exploration.residual_qq_points).by("place"), len(residuals)
+    found = run(exploration.residual_qq_points).by("place")
+    n = len(residuals)
     positions = [1 - 0.5 ** (1 / n), *((np.arange(2, n) - 0.3175) / (n + 0.365)), 0.5 ** (1 / n)]
     assert_allclose(found["residual"], np.sort(residuals), atol=1e-9)
     assert_allclose([NormalDist().cdf(z) for z in found["normal_quantile"]], positions, atol=1e-9)
@@ -69,8 +73,10 @@ def test_loyalty_effect_is_welchs_test_on_out_of_fold_residuals(run, logged):
     for degree, alpha in ((1, 0), (3, 0.01)):
         left = logged[TARGET] - brute_force.out_of_fold(logged, polynomial_fit(list(NUMERICS), degree, alpha))
         groups = left.groupby(logged["loyalty"])
-        gap, errors = groups.mean().diff().iloc[1], groups.var() / groups.size()
-        t, dof = gap / np.sqrt(errors.sum()), errors.sum() ** 2 / (errors**2 / (groups.size() - 1)).sum()
+        gap = groups.mean().diff().iloc[1]
+        errors = groups.var() / groups.size()
+        t = gap / np.sqrt(errors.sum())
+        dof = errors.sum() ** 2 / (errors**2 / (groups.size() - 1)).sum()
         assert_allclose(found.loc[degree], [gap, np.expm1(gap), t, dof, brute_force.t_tail(t, dof)], 1e-6, 1e-12)
 
 
@@ -91,7 +97,8 @@ def buyers(data_dir: str) -> pd.DataFrame:
 
 
 def test_each_cohort_gets_its_own_ridge(run, data_dir):
-    found, rows = run(order_log.cohort_value_models).by("cohort"), buyers(data_dir)
+    found = run(order_log.cohort_value_models).by("cohort")
+    rows = buyers(data_dir)
     acquired = pd.Timestamp(order_log.CUTOFF) - pd.to_timedelta(rows[FIRST], "D")
     cohorts = rows.groupby(acquired.dt.to_period("Q").dt.start_time.dt.date)
     assert len(found) == len(cohorts)
@@ -99,9 +106,13 @@ def test_each_cohort_gets_its_own_ridge(run, data_dir):
         usable = members[(members[AOV] > 0) & (members["holdout_spend"] > 0)]
         model = [np.nan] * 6
         if len(usable) >= 2:
-            x, y = np.log(usable[[COUNT, AOV, LAST]].to_numpy()), np.log(usable["holdout_spend"].to_numpy())
-            weights, fitted = brute_force.ridge_weights(x, y, 1), brute_force.ridge(x, y, 1, x)
-            model = [y.mean() - x.mean(axis=0) @ weights, *weights, np.exp(y - fitted).mean(), brute_force.r2(y, fitted)]
+            x = np.log(usable[[COUNT, AOV, LAST]].to_numpy())
+            y = np.log(usable["holdout_spend"].to_numpy())
+            weights = brute_force.ridge_weights(x, y, 1)
+            fitted = brute_force.ridge(x, y, 1, x)
+            model = [
+                y.mean() - x.mean(axis=0) @ weights, *weights, np.exp(y - fitted).mean(), brute_force.r2(y, fitted)
+            ]
         assert_allclose(found.loc[cohort], [len(members), len(usable), *model], rtol=1e-8)
 
 

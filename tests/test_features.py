@@ -18,7 +18,8 @@ from tiercast.sources.tables import valued_customers
 
 
 def test_prepared_features_come_from_the_train_split_alone(run, customers):
-    found, rows = run(preparation.prepare_training_data).by(KEY), shop.valued(customers)
+    found = run(preparation.prepare_training_data).by(KEY)
+    rows = shop.valued(customers)
     _, expected = brute_force.features(rows[found["split"] == "train"], rows)
     assert_allclose(np.stack(found["features"]), expected, atol=1e-8)
     assert_allclose(found["log_target"], np.log(rows[TARGET]))
@@ -26,7 +27,8 @@ def test_prepared_features_come_from_the_train_split_alone(run, customers):
 
 def test_preparation_saves_a_preprocessor_that_repeats_its_output(run, spark, data_dir):
     result = run(preparation.prepare_training_data)
-    reloaded, rows = storage.load(spark, str(result.folder / "preprocessor.json")), valued_customers(spark, data_dir)
+    reloaded = storage.load(spark, str(result.folder / "preprocessor.json"))
+    rows = valued_customers(spark, data_dir)
     again = reloaded.transform(rows).orderBy(KEY).select("features").toArrow()["features"].to_numpy()
     assert_array_equal(np.stack(again), np.stack(result.by(KEY)["features"]))
     assert result.report("validation_report")["passed"] == 8
@@ -136,30 +138,38 @@ def inflation(columns: pd.DataFrame) -> pd.Series:
 
 
 def test_correlation_pruning(run, customers):
-    cubic, found = terms(customers, 3), run(feature_selection.select_by_correlation).by("term")
+    cubic = terms(customers, 3)
+    found = run(feature_selection.select_by_correlation).by("term")
     likeness, kept = cubic.corr().abs(), []
     for term in cubic:
         original = next((other for other in kept if likeness.loc[term, other] >= 0.999), None)
         kept += [term] * (original is None)
-        assert (found.loc[term, "outcome"], found.loc[term, "duplicate_of"]) == ("correlated" if original else "kept", original)
+        assert (found.loc[term, "outcome"], found.loc[term, "duplicate_of"]) == (
+            "correlated" if original else "kept", original
+        )
         assert original is None or found.loc[term, "abs_correlation"] == pytest.approx(likeness.loc[term, original])
 
 
 def test_mutual_information(run, customers):
-    cubic, value = terms(customers, 3), shop.complete(customers)[TARGET]
+    cubic = terms(customers, 3)
+    value = shop.complete(customers)[TARGET]
 
     def information(column: pd.Series) -> float:
-        joint = pd.crosstab(*[(side.rank(method="min") - 1) * 10 // len(side) for side in (column, value)], normalize=True)
+        joint = pd.crosstab(
+            *[(side.rank(method="min") - 1) * 10 // len(side) for side in (column, value)], normalize=True
+        )
         ratio = (joint / np.outer(joint.sum(axis=1), joint.sum())).where(joint > 0, 1)
         return (joint * np.log(ratio)).to_numpy().sum()
 
-    found, expected = run(feature_selection.select_by_mutual_information).by("term").loc[cubic.columns], cubic.apply(information)
+    found = run(feature_selection.select_by_mutual_information).by("term").loc[cubic.columns]
+    expected = cubic.apply(information)
     assert_allclose(found["information"], expected, atol=1e-9)
     assert_array_equal(found["kept"], expected.round(9).rank(method="first", ascending=False) <= 59)
 
 
 def test_ridge_weights(run, customers):
-    cubic, y = terms(customers, 3), np.log(shop.complete(customers)[TARGET].to_numpy())
+    cubic = terms(customers, 3)
+    y = np.log(shop.complete(customers)[TARGET].to_numpy())
     expected = np.abs(brute_force.ridge_weights(brute_force.standardise(cubic.to_numpy(), cubic.to_numpy()), y, 1))
     found = run(feature_selection.select_by_ridge_weight).by("term").loc[cubic.columns]
     assert_allclose(found["abs_weight"], expected, atol=1e-9)
@@ -167,7 +177,8 @@ def test_ridge_weights(run, customers):
 
 
 def test_vif_elimination(run, customers):
-    remaining, found = terms(customers, 2), run(feature_selection.select_by_vif).by("term")
+    remaining = terms(customers, 2)
+    found = run(feature_selection.select_by_vif).by("term")
     for step in range(1, 51):
         factors = inflation(remaining)
         if factors.max() <= 6:
@@ -180,7 +191,8 @@ def test_vif_elimination(run, customers):
 
 
 def test_feature_report(run, customers):
-    quadratic, value = terms(customers, 2), shop.complete(customers)[TARGET]
+    quadratic = terms(customers, 2)
+    value = shop.complete(customers)[TARGET]
     found = run(feature_selection.feature_report).by("term").loc[quadratic.columns]
     assert_allclose(found["std"], quadratic.std(ddof=0))
     assert_allclose(found["share_zero"], (quadratic == 0).mean())
@@ -189,7 +201,8 @@ def test_feature_report(run, customers):
 
 
 def test_feature_sets(run, customers):
-    rows, found = shop.complete(customers), run(feature_selection.compare_feature_sets).by("feature_set")
+    rows = shop.complete(customers)
+    found = run(feature_selection.compare_feature_sets).by("feature_set")
     assert (found["forest_r2"] > 0.8).all()
     for name, derived in FEATURE_SETS.items():
         assert found.loc[name, "n_features"] == brute_force.features(rows, rows, derived=derived)[0].shape[1]
@@ -197,7 +210,8 @@ def test_feature_sets(run, customers):
 
 
 def test_only_the_span_and_the_lapse_add_rank(run, customers):
-    rows, found = shop.measured(customers), run(feature_selection.log_space_rank_test).by("feature")
+    rows = shop.measured(customers)
+    found = run(feature_selection.log_space_rank_test).by("feature")
     columns = brute_force.engineered(rows)
     columns = columns[(columns.drop(columns="is_lapsed") > 0.001).all(axis=1)]
     assert found["as_claimed"].all() and (found["n"] == len(columns)).all()

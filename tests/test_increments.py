@@ -19,7 +19,8 @@ from tiercast.streaming.runner import UpsertSink, drain, read_stream
 
 
 def test_nightly_scores_survive_late_repeated_and_broken_increments(spark, data_dir, tmp_path):
-    bundle, table = live_bundle(spark, data_dir), current_values(spark, str(tmp_path))
+    bundle = live_bundle(spark, data_dir)
+    table = current_values(spark, str(tmp_path))
     early, late = increments(read_table(spark, data_dir, "scoring_batches"), 2)
     with pytest.raises(MissingColumnsError, match=AOV):
         upsert_scores([late, early.drop(AOV)], bundle, table)
@@ -39,8 +40,10 @@ def test_a_keyed_table_compacts_and_ignores_unfinished_writes(spark, tmp_path):
 
 
 def test_a_stream_that_dies_after_writing_neither_loses_nor_doubles_a_line(spark, data_dir, tmp_path, monkeypatch):
-    landing, sink = str(tmp_path / "landing"), UpsertSink(spark, str(tmp_path / "summary"), [KEY])
-    lines, upsert = read_table(spark, data_dir, "purchase_lines"), KeyedTable.upsert
+    landing = str(tmp_path / "landing")
+    sink = UpsertSink(spark, str(tmp_path / "summary"), [KEY])
+    lines = read_table(spark, data_dir, "purchase_lines")
+    upsert = KeyedTable.upsert
 
     def deliver(rows) -> None:
         rows.write.mode("append").parquet(landing)
@@ -65,7 +68,8 @@ def test_a_stream_refuses_to_start_without_an_input_column(spark, data_dir, tmp_
 
 
 def test_schema_changes_are_named(spark, data_dir):
-    rows, cleaner = read_table(spark, data_dir, "scoring_batches"), live_bundle(spark, data_dir).cleaner
+    rows = read_table(spark, data_dir, "scoring_batches")
+    cleaner = live_bundle(spark, data_dir).cleaner
     assert schema_changes(rows, cleaner) == []
     changed = rows.drop(COUNT).withColumn(AOV, F.col(AOV).cast("string"))
     assert schema_changes(changed, cleaner) == [f"{COUNT} is absent, not double", f"{AOV} is string, not double"]

@@ -23,7 +23,8 @@ from tiercast.sources.tables import read_table, valued_customers
 
 
 def test_polynomial_ridge(run, customers):
-    rows, found = shop.valued(customers), run(value_models.polynomial_ridge_model).by(KEY)
+    rows = shop.valued(customers)
+    found = run(value_models.polynomial_ridge_model).by(KEY)
     train = rows[rows["fold"] != 0]
     assert_array_equal(found["held_out"], rows["fold"] == 0)
     assert_allclose(found["predicted_log"], brute_force.log_ridge(train, rows), atol=1e-6)
@@ -37,28 +38,41 @@ def test_polynomial_ridge(run, customers):
 )
 def test_flexible_models_beat_the_heuristic_and_a_line_on_held_out_rows(run, customers, job):
     rows, found = shop.valued(customers), run(job).by(KEY)
-    train, test = rows[~found["held_out"]], rows[found["held_out"]]
-    logs, actual = found["predicted_log"], np.log(test[TARGET])
+    train = rows[~found["held_out"]]
+    test = rows[found["held_out"]]
+    logs = found["predicted_log"]
+    actual = np.log(test[TARGET])
     assert_allclose(found["predicted"], np.exp(logs) * (train[TARGET] / np.exp(logs[train.index])).mean())
     line = brute_force.r2(actual, brute_force.log_ridge(train, test, 0, degree=1))
     assert brute_force.r2(actual, logs[test.index]) > max(0.9, line)
-    assert brute_force.spearman(actual, logs[test.index]) > brute_force.spearman(actual, brute_force.heuristic(train, test))
+    assert brute_force.spearman(actual, logs[test.index]) > brute_force.spearman(
+        actual, brute_force.heuristic(train, test)
+    )
 
 
 def test_network_learns_the_unlogged_value(run, customers):
-    rows, found = shop.valued(customers), run(value_models.neural_value_model).by(KEY)
-    test, predicted = rows[found["held_out"]], found["predicted"][found["held_out"]]
+    rows = shop.valued(customers)
+    found = run(value_models.neural_value_model).by(KEY)
+    test = rows[found["held_out"]]
+    predicted = found["predicted"][found["held_out"]]
     assert brute_force.r2(test[TARGET], predicted) > 0.85
-    assert brute_force.spearman(test[TARGET], predicted) > brute_force.spearman(test[TARGET], brute_force.heuristic(rows, test))
+    assert brute_force.spearman(test[TARGET], predicted) > brute_force.spearman(
+        test[TARGET], brute_force.heuristic(rows, test)
+    )
 
 
 def test_held_out_targets_and_row_order_change_no_prediction(spark, data_dir):
-    learners = [Forest(trees=10, depth=3), Boosting(trees=6, depth=2, waves=2), KernelSvr(landmarks=20), Network(max_epochs=30)]
-    specs = [ModelSpec(str(at), learner, FeatureConfig(degree=1), log_target=True) for at, learner in enumerate(learners)]
+    learners = [
+        Forest(trees=10, depth=3), Boosting(trees=6, depth=2, waves=2), KernelSvr(landmarks=20), Network(max_epochs=30)
+    ]
+    specs = [
+        ModelSpec(str(at), learner, FeatureConfig(degree=1), log_target=True) for at, learner in enumerate(learners)
+    ]
     rows = valued_customers(spark, data_dir)
     tampered = rows.withColumn(TARGET, F.when(id_fold() == 0, 1e6).otherwise(F.col(TARGET))).repartition(5)
     once, again = (
-        holdout_predictions(TrainingSet(frame), specs).toPandas().sort_values(["model", KEY]) for frame in (rows, tampered)
+        holdout_predictions(TrainingSet(frame), specs).toPandas().sort_values(["model", KEY])
+        for frame in (rows, tampered)
     )
     assert_allclose(once["output"], again["output"], rtol=1e-9)
 
@@ -87,7 +101,8 @@ def test_a_single_tree_finds_the_splits_of_exhaustive_search(spark):
 
 
 def test_approximate_neighbours_are_nearly_all_true_ones(run, customers):
-    rows, found = shop.complete(customers), run(value_models.approximate_neighbours).by(KEY)
+    rows = shop.complete(customers)
+    found = run(value_models.approximate_neighbours).by(KEY)
     raw = np.c_[np.log(rows[list(NUMERICS)]), rows[["loyalty", "flag"]]]
     x = brute_force.standardise(raw, raw)
     gaps = brute_force.distances(x, x)
@@ -101,7 +116,8 @@ def test_approximate_neighbours_are_nearly_all_true_ones(run, customers):
 
 
 def test_logistic_model_is_at_the_optimum_of_its_penalised_loss(run, customers):
-    rows, found = shop.labelled(customers), run(churn_models.churn_logistic_model).by(KEY)
+    rows = shop.labelled(customers)
+    found = run(churn_models.churn_logistic_model).by(KEY)
     train = rows[rows["fold"] != 0]
     x, everyone = brute_force.features(train, rows, degree=1)
     errors = train["churned"] - found["probability"][train.index]
@@ -119,7 +135,9 @@ def test_advanced_churn_models_on_held_out_rows(run, customers, model):
 
 
 def test_the_task_follows_from_the_target(spark):
-    rows = spark.range(50).selectExpr("id", "id % 20 AS few", "id / 7 AS value", "id % 2 * 1D AS flag", "string(id) AS text")
+    rows = spark.range(50).selectExpr(
+        "id", "id % 20 AS few", "id / 7 AS value", "id % 2 * 1D AS flag", "string(id) AS text"
+    )
     assert [infer_task(rows, target) for target in rows.columns] == [REGRESSION, CLASSIFICATION] * 2 + [CLASSIFICATION]
     assert infer_task(rows, None) == CLUSTERING and infer_task(rows, "few", REGRESSION) == REGRESSION
 

@@ -19,7 +19,8 @@ coarse_points = arrays(float, st.tuples(st.integers(2, 60), st.just(3)), element
 @quickly
 @given(coarse_points, st.integers(0, 5))
 def test_a_ball_reaches_every_box_that_holds_a_point_inside_it(points, radius):
-    boxes, meets = Boxes(points, 4), np.zeros((len(points), len(points)), bool)
+    boxes = Boxes(points, 4)
+    meets = np.zeros((len(points), len(points)), bool)
     members = dict(boxes.homes(points))
     for box, visitors in [*members.items(), *boxes.within_reach(points, np.full(len(points), radius**2))]:
         assert not meets[np.ix_(visitors, members[box])].any()

@@ -23,7 +23,9 @@ def skewed() -> pd.DataFrame:
     random = np.random.default_rng(1)
     values = np.where(random.random(12_000) < 1 / 3, 2.5, random.normal(size=12_000).round(3) * 10)
     values[:6] = [0.0, -0.0, 1e300, -1e300, 2.5, np.nextafter(2.5, 3)]
-    rows = pd.DataFrame({"group": ["large"] * 12_000 + ["constant"] * 500 + ["single"], "value": [*values, *[7.0] * 501]})
+    rows = pd.DataFrame(
+        {"group": ["large"] * 12_000 + ["constant"] * 500 + ["single"], "value": [*values, *[7.0] * 501]}
+    )
     return rows.assign(customer_id=random.permutation(len(rows)) - 50).sort_values("customer_id", ignore_index=True)
 
 
@@ -40,14 +42,18 @@ def test_ranking_a_constant_column_is_spread_over_all_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "8")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    ranked = with_ranks(session.range(20_000).select(F.col("id").alias("customer_id"), F.lit(1.0).alias("value")), ["value"])
+    ranked = with_ranks(
+        session.range(20_000).select(F.col("id").alias("customer_id"), F.lit(1.0).alias("value")), ["value"]
+    )
     loads = ranked.groupBy(F.spark_partition_id().alias("task")).agg(F.count_if(F.col("value_rank") > 0)).collect()
     assert max(rows for _, rows in loads) < 20_000 / 3
 
 
 def test_random_positions_ignore_the_partitioning(spark, skewed):
     rows = spark.createDataFrame(skewed)
-    once, again = (with_random_position(frame).toPandas().sort_values("position") for frame in (rows, rows.repartition(7)))
+    once, again = (
+        with_random_position(frame).toPandas().sort_values("position") for frame in (rows, rows.repartition(7))
+    )
     assert_array_equal(once["position"], np.arange(len(skewed)) + 1)
     assert_array_equal(once["customer_id"], again["customer_id"])
 
@@ -72,7 +78,10 @@ def test_neighbours_are_exact_among_many_equal_points(spark):
     random = np.random.default_rng(2)
     x = np.column_stack([random.normal(size=(2400, 3)).round(1), random.integers(2, size=2400)])
     x[::3], x[1] = x[0], 1e9
-    rows = spark.createDataFrame([(0, at, point, 0.0) for at, point in enumerate(x.tolist())], "space int, id long, point array<double>, value double")
+    rows = spark.createDataFrame(
+        [(0, at, point, 0.0) for at, point in enumerate(x.tolist())],
+        "space int, id long, point array<double>, value double",
+    )
     found = sorted(nearest_neighbours(rows, rows, 7).select("id", "neighbours.id").collect())
     assert_array_equal([ids for _, ids in found], np.argsort(brute_force.distances(x, x), axis=1, kind="stable")[:, :7])
 
@@ -91,7 +100,9 @@ def test_totals_of_many_shards_merge_in_several_levels(spark, monkeypatch):
     shards = Shards.of(spark.range(1_000).toDF("customer_id"))
     assert shards.count >= 40
     jobs = [1, None, 2]
-    assert shards.total(jobs, lambda power, block: (block["customer_id"] ** power).sum()) == [499_500, None, 332_833_500]
+    assert shards.total(jobs, lambda power, block: (block["customer_id"] ** power).sum()) == [
+        499_500, None, 332_833_500
+    ]
     assert shards.total(jobs, lambda _, block: len(block), lambda job, rows: job * rows) == [1_000, None, 2_000]
 
 
@@ -107,7 +118,9 @@ def test_t_distribution(spark):
 def test_regression_metrics_of_perfect_reversed_constant_and_single_predictions(spark):
     models = {"perfect": lambda y: y, "reversed": lambda y: -y, "constant": lambda y: 5.0}
     rows = [(name, y, float(y), float(model(y))) for name, model in models.items() for y in range(1, 21)]
-    predictions = spark.createDataFrame([*rows, ("single", 1, 4.0, 2.0)], "model string, customer_id long, actual double, predicted double")
+    predictions = spark.createDataFrame(
+        [*rows, ("single", 1, 4.0, 2.0)], "model string, customer_id long, actual double, predicted double"
+    )
     board = {row.model: row for row in regression_scorecard(predictions).collect()}
     assert board["perfect"][2:] == pytest.approx((1, 1, 39 / 210, 39 / 210, 0, 0, 1, 1, 0))
     assert (board["reversed"].spearman, board["reversed"].norm_gini, board["reversed"].r2_log) == (-1, -1, None)

@@ -19,7 +19,8 @@ def is_unrelated(left, right) -> bool:
 
 
 def test_split_takes_a_fifth_of_every_value_decile(run, customers):
-    values, result = shop.valued(customers)[TARGET], run(resampling.stratified_split)
+    values = shop.valued(customers)[TARGET]
+    result = run(resampling.stratified_split)
     found = result.by(KEY)
     edges = np.unique(np.quantile(values, np.arange(11) / 10).round(9))
     assert_array_equal(found["stratum"], np.maximum(1, np.searchsorted(edges, values)))
@@ -36,7 +37,8 @@ def test_split_reports_both_sides(run, customers):
 
 
 def test_folds_are_even_overall_and_in_every_stratum(run, customers):
-    found, values = run(resampling.stratified_folds).by("scheme", KEY), shop.valued(customers)[TARGET]
+    found = run(resampling.stratified_folds).by("scheme", KEY)
+    values = shop.valued(customers)[TARGET]
     deciles = np.ceil(10 * (values.rank(method="first") - 1) / (len(values) - 1)).clip(lower=1)
     assert_array_equal(found.loc["value", "stratum"], deciles)
     for scheme in ("value", "class"):

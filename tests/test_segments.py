@@ -25,12 +25,15 @@ def test_kmeans(run, points):
     own = brute_force.centroids(points, found["segment"])
     assert list(found["segment"].unique()) == [1, 2, 3, 4]
     assert_allclose(found["distance"], np.linalg.norm(points - own, axis=1))
-    assert (found["distance"] <= brute_force.distances(points, np.unique(own, axis=0)).min(axis=1) + 1e-9).mean() > 0.995
+    assert (
+        found["distance"] <= brute_force.distances(points, np.unique(own, axis=0)).min(axis=1) + 1e-9
+    ).mean() > 0.995
     assert (found["distance"] ** 2).sum() <= 1.01 * brute_force.within_squares(points, brute_force.kmeans(points, 4))
 
 
 def test_ward_cuts_nest_and_are_as_tight_as_the_exact_hierarchy(run, points):
-    found, exact = run(segmentation.ward_segments).by(KEY), brute_force.ward_squares(points)
+    found = run(segmentation.ward_segments).by(KEY)
+    exact = brute_force.ward_squares(points)
     assert len(found.drop_duplicates()) == 8 and len(found[["segment_2", "segment_4"]].drop_duplicates()) == 4
     for k in (2, 4, 8):
         assert list(found[f"segment_{k}"].unique()) == list(range(1, k + 1))
@@ -42,7 +45,8 @@ def test_mixture_has_converged(run, points):
     shares = np.stack(found["memberships"])
 
     def weighted_density(weights: np.ndarray) -> np.ndarray:
-        centred, covariance = points - np.average(points, 0, weights), np.cov(points.T, aweights=weights, ddof=0)
+        centred = points - np.average(points, 0, weights)
+        covariance = np.cov(points.T, aweights=weights, ddof=0)
         exponent = ((centred @ np.linalg.inv(covariance)) * centred).sum(axis=1)
         return weights.mean() * np.exp(-exponent / 2) / np.sqrt(np.linalg.det(2 * np.pi * covariance))
 
@@ -76,8 +80,12 @@ def test_density_segments_of_a_spiral_with_a_heap_of_equal_points(spark):
 
 def dispersion(x: np.ndarray, labels: np.ndarray) -> pd.DataFrame:
     gaps = pd.Series(np.linalg.norm(x - brute_force.centroids(x, labels), axis=1)).groupby(labels)
-    centres, scatter, k = pd.DataFrame(x).groupby(labels).mean().to_numpy(), gaps.mean().to_numpy(), len(gaps)
-    worst = ((scatter[:, None] + scatter) / (brute_force.distances(centres, centres) + np.diag([np.inf] * k))).max(axis=1)
+    centres = pd.DataFrame(x).groupby(labels).mean().to_numpy()
+    scatter = gaps.mean().to_numpy()
+    k = len(gaps)
+    worst = (
+        (scatter[:, None] + scatter) / (brute_force.distances(centres, centres) + np.diag([np.inf] * k))
+    ).max(axis=1)
     within = brute_force.within_squares(x, labels)
     ratio = (x.var(axis=0).sum() * len(x) - within) / (k - 1) / (within / (len(x) - k))
     indices = {"scatter": scatter, "worst_ratio": worst, "davies_bouldin": worst.mean(), "calinski_harabasz": ratio}
@@ -86,9 +94,11 @@ def dispersion(x: np.ndarray, labels: np.ndarray) -> pd.DataFrame:
 
 def test_indices_of_the_marketing_segments(run, customers):
     rows = shop.measured(customers).dropna(subset="segment")
-    x, labels = brute_force.points(rows), rows["segment"].to_numpy()
+    x = brute_force.points(rows)
+    labels = rows["segment"].to_numpy()
     assert_allclose(run(segmentation.segment_dispersion_indices).by("segment"), dispersion(x, labels), atol=1e-9)
-    found, exact = run(segmentation.segment_silhouette).by("segment"), pd.Series(brute_force.silhouettes(x, labels))
+    found = run(segmentation.segment_silhouette).by("segment")
+    exact = pd.Series(brute_force.silhouettes(x, labels))
     assert_allclose(found["silhouette"], exact.groupby(labels).mean(), atol=0.007)
     assert_allclose(found["overall_silhouette"], exact.mean(), atol=0.005)
 
@@ -100,8 +110,11 @@ def test_indices_are_exact_for_small_segments_that_need_several_broadcasts(spark
     rows = [(0, at, int(label), point) for at, (label, point) in enumerate(zip(labels, x.tolist()))]
     labelled = spark.createDataFrame(rows, f"labelling int, {KEY} long, segment long, point array<double>")
     found = Segmentations(labelled, 2, broadcast_points=120).silhouettes().toPandas().sort_values("segment")
-    assert_allclose(found["silhouette"], pd.Series(brute_force.silhouettes(x, labels)).groupby(labels).mean(), atol=1e-6)
-    found, expected = Segmentations(labelled, 2, broadcast_points=40).dispersion().toPandas(), dispersion(x, labels)
+    assert_allclose(
+        found["silhouette"], pd.Series(brute_force.silhouettes(x, labels)).groupby(labels).mean(), atol=1e-6
+    )
+    found = Segmentations(labelled, 2, broadcast_points=40).dispersion().toPandas()
+    expected = dispersion(x, labels)
     assert_allclose(found.sort_values("segment")[expected.columns], expected, atol=1e-9)
 
 

@@ -34,7 +34,8 @@ def test_a_search_rejects_unknown_names_before_reading_anything():
 
 
 def test_grid(run, customers):
-    grid, folds = run(tuning.grid_validation_curve).by("degree", "alpha"), brute_force.folds(shop.valued(customers))
+    grid = run(tuning.grid_validation_curve).by("degree", "alpha")
+    folds = brute_force.folds(shop.valued(customers))
     assert len(grid) == 18 and list(grid.index[grid["best"]]) == [grid["cv_score"].round(9).idxmax()]
     for degree, alpha in ((1, 100.0), (3, 0.001)):
         scores = [[ridge_spearman(train, rows, alpha, degree) for rows in (train, own)] for train, own in folds]
@@ -42,7 +43,8 @@ def test_grid(run, customers):
 
 
 def test_halving_keeps_the_best_third(run, customers):
-    rows, found = shop.valued(customers), run(tuning.halving_search).by("round_no", "place")
+    rows = shop.valued(customers)
+    found = run(tuning.halving_search).by("round_no", "place")
     for stage, (candidates, one_in) in enumerate(zip((27, 9, 3, 1), (27, 9, 3, 1)), 1):
         tried = found.loc[stage]
         assert len(tried) == candidates and (tried["rows_used"] == math.ceil(len(rows) / one_in)).all()
@@ -54,7 +56,8 @@ def test_halving_keeps_the_best_third(run, customers):
 
 
 def test_fit_diagnosis(run, customers):
-    rows, found = shop.valued(customers), run(tuning.fit_diagnosis).by("model")
+    rows = shop.valued(customers)
+    found = run(tuning.fit_diagnosis).by("model")
     models = {
         "mean": lambda train, own: np.full(len(own), train[TARGET].mean()),
         "heuristic": brute_force.heuristic,
@@ -63,13 +66,16 @@ def test_fit_diagnosis(run, customers):
         "poly_ridge": brute_force.smeared_ridge,
     }
     for name, model in models.items():
-        scores = [brute_force.spearman(rows[TARGET], p) for p in (model(rows, rows), brute_force.out_of_fold(rows, model))]
+        scores = [
+            brute_force.spearman(rows[TARGET], p) for p in (model(rows, rows), brute_force.out_of_fold(rows, model))
+        ]
         assert_allclose(list(found.loc[name].iloc[:2]), scores, atol=1e-6)
     assert (found.loc["mean", "verdict"], found.loc["linear_log", "verdict"]) == ("underfitting", "balanced")
 
 
 def test_learning_curve(run, customers):
-    folds, found = brute_force.folds(shop.valued(customers)), run(tuning.learning_curve).by("train_percent")
+    folds = brute_force.folds(shop.valued(customers))
+    found = run(tuning.learning_curve).by("train_percent")
     assert list(found.index) == [20, 40, 60, 80, 100]
     for percent, point in found.iterrows():
         size = percent * min(len(train) for train, _ in folds) // 100
@@ -79,7 +85,8 @@ def test_learning_curve(run, customers):
 
 
 def test_drop_column_importance(run, customers):
-    rows, found = shop.valued(customers), run(tuning.drop_column_importance).by("column_name")
+    rows = shop.valued(customers)
+    found = run(tuning.drop_column_importance).by("column_name")
     full = brute_force.fold_r2(rows).mean()
     assert len(found) == 6
     for column in (AOV, FIRST, MEMBERSHIP):
@@ -96,7 +103,8 @@ def test_permutation_importance(run):
 
 
 def test_shuffled_targets_collapse_the_score(run, customers):
-    rows, (found,) = shop.valued(customers), run(tuning.label_shuffle_leakage_test).table.to_pylist()
+    rows = shop.valued(customers)
+    (found,) = run(tuning.label_shuffle_leakage_test).table.to_pylist()
     for degree in (1, 2, 3):
         assert found[f"width_{degree}"] == brute_force.features(rows, rows, degree)[0].shape[1]
     assert found["cv_r2"] == pytest.approx(brute_force.fold_r2(rows).mean(), abs=1e-7)

@@ -131,7 +131,9 @@ class Cleaner:
         if self.config.outlier_policy == "flag":
             flags |= {f"outlier_{name}": outside for name, outside in self.outside_bounds(values).items()}
         if self.config.outlier_policy == "clip":
-            values |= {name: ops.at_most(ops.at_least(values[name], low), high) for name, (low, high) in self.bounds.items()}
+            values |= {
+                name: ops.at_most(ops.at_least(values[name], low), high) for name, (low, high) in self.bounds.items()
+            }
         return values | {name: ops.where(condition, 1.0, 0.0) for name, condition in flags.items()}
 
 
@@ -170,12 +172,13 @@ class _Seen:
         if n < 3 or self.lowest == self.highest or not np.isfinite(self.powers).all():
             return None
         first, second, third = (self.powers / n).tolist()
-        variance, lean = second - first**2, third - 3 * first * second + 2 * first**3
+        variance = second - first**2
+        lean = third - 3 * first * second + 2 * first**3
         return lean / variance**1.5 * math.sqrt(n * (n - 1)) / (n - 2) if variance > 0 else None
 
 
-def _learned(config: CleaningConfig, survey: tuple | None, medians: Mapping[int, Sequence[float]]) -> Cleaner:
-    invalid_recency, members, *numerics = survey or (0, *[_Seen()] * (len(config.numerics) + 1))
+def _learned(config: CleaningConfig, observed: tuple | None, medians: Mapping[int, Sequence[float]]) -> Cleaner:
+    invalid_recency, members, *numerics = observed or (0, *[_Seen()] * (len(config.numerics) + 1))
     columns = {}
     for position, (name, seen) in enumerate(zip(config.numerics, numerics)):
         (fill,) = medians.get(position, [seen.mean])
@@ -191,7 +194,7 @@ def _learned(config: CleaningConfig, survey: tuple | None, medians: Mapping[int,
 def fit_cleaners(data: Passes, config: CleaningConfig, subsets: Sequence[Callable[[Block], Block]]) -> list[Cleaner]:
     """Fit one cleaner on each subset of the ``encoded`` rows, all in the same passes."""
 
-    def survey(subset: Callable, block: Block) -> tuple:
+    def observe(subset: Callable, block: Block) -> tuple:
         raw = subset(block)
         invalid = int(breaks(INVALID_RECENCY, raw).sum()) if {FIRST, LAST} <= set(config.numerics) else 0
         values = {LOYALTY: raw[LOYALTY]} | floored(raw, config, OnArrays)
@@ -206,7 +209,7 @@ def fit_cleaners(data: Passes, config: CleaningConfig, subsets: Sequence[Callabl
 
     by_median = config.numeric_fill == "median"
     medians = select_quantiles(data, subsets, floored_numerics, [0.5]) if by_median else [{}] * len(subsets)
-    cleaners = [_learned(config, *found) for found in zip(data.total(subsets, survey), medians)]
+    cleaners = [_learned(config, *found) for found in zip(data.total(subsets, observe), medians)]
     if config.outlier_quantiles == (0, 1):
         return cleaners
     # Inner quantiles describe the filled column, so they can only be taken once the fills are known.

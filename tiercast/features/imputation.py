@@ -37,7 +37,9 @@ def neighbour_fills(
     choice becomes a space of one exact neighbour search, and a cell takes the best of its spaces. A cell without any
     donor takes the column's mean.
     """
-    spark, width, k = rows.sparkSession, len(config.numerics), config.fill_neighbours
+    spark = rows.sparkSession
+    width = len(config.numerics)
+    k = config.fill_neighbours
     takers = _patterned(rows, config, key).where(F.col("pattern") != 2**width - 1)
     givers = _patterned(donors, config, KEY)
     patterns = [sorted(row.pattern for row in side.select("pattern").distinct().collect()) for side in (takers, givers)]
@@ -51,7 +53,8 @@ def neighbour_fills(
     asked = report_table(spark, [(space, *choice) for choice, space in spaces.items()], layout)
     offered = report_table(spark, [(spaces[choice], giver, *choice[1:]) for choice, giver in offers], layout)
 
-    point, value = _shared_coordinates(width), F.col("values")[F.col("position")].alias("value")
+    point = _shared_coordinates(width)
+    value = F.col("values")[F.col("position")].alias("value")
     found = nearest_neighbours(
         attach(takers, asked, ["pattern"]).select("space", "id", point),
         attach(givers, offered, ["pattern"]).select("space", "id", point, value),

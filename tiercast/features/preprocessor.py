@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.config import FeatureConfig
 from tiercast.features.cleaning import Cleaner, encoded
 from tiercast.features.derived import DERIVED, buildable, derive
 from tiercast.features.selection import Selection

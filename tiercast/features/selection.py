@@ -53,7 +53,8 @@ class Selection:
 def near_duplicates(moments: Moments, threshold: float) -> dict[int, tuple[int, float]]:
     """For each column that repeats an earlier kept one: the earliest such column, and their absolute correlation."""
     likeness = np.minimum(np.abs(moments.correlation()), 1.0)
-    standing, found = np.zeros(len(likeness), dtype=bool), {}
+    standing = np.zeros(len(likeness), dtype=bool)
+    found = {}
     for column in np.flatnonzero(moments.varies):
         originals = np.flatnonzero(standing & (likeness[column] >= threshold))
         if len(originals):
@@ -80,7 +81,9 @@ def eliminate_by_vif(moments: Moments, threshold: float) -> tuple[dict[int, floa
 
     Returns the dropped columns in order and the remaining ones, each with its last factor.
     """
-    correlation, remaining, dropped = moments.correlation(), np.flatnonzero(moments.varies).tolist(), {}
+    correlation = moments.correlation()
+    remaining = np.flatnonzero(moments.varies).tolist()
+    dropped = {}
     while True:
         factors = inflation_factors(correlation[np.ix_(remaining, remaining)])
         if len(remaining) <= 2 or len(dropped) == MAX_VIF_DROPS or factors.max() <= threshold:
@@ -139,7 +142,8 @@ def select_features(
     width, strategy = len(names), config.selection
     if strategy in ("mutual_info", "model") and len(moments.mean) == width:
         strategy = "variance"
-    features, count = moments.take(range(width)), config.select_k or max(1, width // 2)
+    features = moments.take(range(width))
+    count = config.select_k or max(1, width // 2)
     varying = np.flatnonzero(features.varies).tolist()
     match strategy:
         case "variance":

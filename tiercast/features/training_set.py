@@ -82,7 +82,8 @@ class _Expansion:
     def with_targets(self, block: Block) -> np.ndarray:
         """The terms, then the target and its log."""
         rows = self.split.side(block, TRAINED)
-        values, target = self.inputs.values(rows, OnArrays), rows["target"]
+        values = self.inputs.values(rows, OnArrays)
+        target = rows["target"]
         logged = np.log(np.where(target > 0, target, 1.0))
         return expand([*values, target, logged], [*self.terms, (len(values),), (len(values) + 1,)])
 
@@ -115,7 +116,10 @@ class TrainingSet:
     def afresh(self) -> "TrainingSet":
         """The same rows with nothing learned yet, to time a fit or to see whether it repeats."""
         twin = copy(self)
-        twin._cleaners, twin._expansions, twin._fitted, twin._learning = {}, {}, {}, RLock()
+        twin._cleaners = {}
+        twin._expansions = {}
+        twin._fitted = {}
+        twin._learning = RLock()
         return twin
 
     @property
@@ -158,7 +162,8 @@ class TrainingSet:
     def _learn_moments(self, requests: Sequence[tuple[FeatureConfig, Split]]) -> None:
         wanted = {}
         for config, split in sorted(requests, key=lambda request: request[0].degree):
-            key, inputs = (split, config.derived, config.log), Inputs(self._cleaners[split], config.derived, config.log)
+            key = (split, config.derived, config.log)
+            inputs = Inputs(self._cleaners[split], config.derived, config.log)
             terms = all_terms(len(inputs.sources()), config.degree)
             if key not in self._expansions or len(self._expansions[key][0].terms) < len(terms):
                 wanted[key] = _Expansion(split, inputs, terms)
@@ -176,7 +181,8 @@ class TrainingSet:
         usable = {at for at, raw in enumerate(widest.inputs.sources().values()) if set(raw).isdisjoint(config.without)}
         offered = [at for at, term in enumerate(widest.terms) if len(term) <= config.degree and usable.issuperset(term)]
         candidates = _Expansion(split, widest.inputs, [widest.terms[at] for at in offered])
-        target, log_target = len(widest.terms), len(widest.terms) + 1
+        target = len(widest.terms)
+        log_target = len(widest.terms) + 1
         selection = select_features(
             widest.inputs.term_names(candidates.terms),
             moments.take([*offered, log_target if moments.low[target] > 0 else target]),

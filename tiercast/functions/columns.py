@@ -95,7 +95,8 @@ def tier_by_rank(
     labels: Sequence[str] = TIER_LABELS,
 ) -> Column:
     """The tier of an ascending rank among ``rows`` customers."""
-    passed, steps = (as_column(rank) - 1) * 100, as_column(rows) - 1
+    passed = (as_column(rank) - 1) * 100
+    steps = as_column(rows) - 1
     return first_label([passed <= steps * percentile for percentile in percentiles], labels)
 
 

@@ -8,7 +8,8 @@ import numpy as np
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The matrix of squared distances by one matrix product: fast, and exact only up to rounding."""
-    ones_left, ones_right = np.ones(len(left)), np.ones(len(right))
+    ones_left = np.ones(len(left))
+    ones_right = np.ones(len(right))
     lifted_left = np.column_stack([left, np.einsum("ij,ij->i", left, left), ones_left])
     lifted_right = np.column_stack([-2 * right, ones_right, np.einsum("ij,ij->i", right, right)])
     squares = lifted_left @ lifted_right.T
@@ -32,7 +33,9 @@ def screened_distances(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray,
 
 def spread_out(points: np.ndarray, count: int, seed) -> np.ndarray:
     """Up to ``count`` distinct points, each drawn by its squared distance from those before it (k-means++)."""
-    random, chosen, gaps = np.random.default_rng(seed), [], np.ones(len(points))
+    random = np.random.default_rng(seed)
+    chosen = []
+    gaps = np.ones(len(points))
     while len(chosen) < count and gaps.any():
         running = np.cumsum(gaps)
         chosen.append(int(np.searchsorted(running, random.random() * running[-1], side="right")))
@@ -71,10 +74,12 @@ class Boxes:
             worth = -((points - middle) * (lower - share)).sum(axis=0) * np.minimum(share, 1 - share)
             axis = int(worth.argmax())
             if worth[axis] > 0:
-                below, above = points[lower[:, axis]], points[~lower[:, axis]]
+                below = points[lower[:, axis]]
+                above = points[~lower[:, axis]]
                 top, bottom = below[:, axis].max(), above[:, axis].min()
                 at = min(top + (bottom - top) / 2, np.nextafter(bottom, -np.inf))
-                first, sides = self.count, (self._divide(below, capacity), self._divide(above, capacity))
+                first = self.count
+                sides = (self._divide(below, capacity), self._divide(above, capacity))
                 return _Cut(axis, float(at), *sides, slice(first, self.count))
         self.count += 1
         return self.count - 1
@@ -105,7 +110,9 @@ class Boxes:
             node, near, gaps, foreign = pending.pop()
             if has_business:
                 staying = has_business(near, node.boxes if isinstance(node, _Cut) else slice(node, node + 1))
-                near, gaps, foreign = near[staying], gaps[staying], foreign[staying]
+                near = near[staying]
+                gaps = gaps[staying]
+                foreign = foreign[staying]
             if not isinstance(node, _Cut):
                 if foreign.any():
                     yield node, near[foreign]

@@ -72,7 +72,8 @@ class _Line:
 
     def _leaf_sums(self, wave: Growth, rows: Block, binned: BinnedRows, margins: np.ndarray) -> np.ndarray:
         """Walk through a full-grown wave, moving ``margins`` by this block's own estimate of each tree's leaves."""
-        targets, width = self.fit.targets(rows), 2**wave.trees.depth
+        targets = self.fit.targets(rows)
+        width = 2**wave.trees.depth
         sums = np.empty((2, width, wave.trees.count))
         for tree, (leaves, counted) in enumerate(zip(wave.trees.paths(binned).astype(int), wave.row_weights(rows))):
             pull, weight = self._residuals(targets, margins)
@@ -83,7 +84,8 @@ class _Line:
     def statistics(self, block: Block) -> tuple:
         """One array per wave, oldest first: leaf sums if it is full-grown, else a histogram."""
         rows, binned = self.binning.examples(self.fit, block)
-        targets, margins = self.fit.targets(rows), self._margins(rows, binned)
+        targets = self.fit.targets(rows)
+        margins = self._margins(rows, binned)
         return tuple(
             self._leaf_sums(wave, rows, binned, margins)
             if wave.is_full_grown

@@ -90,7 +90,9 @@ class Bundle:
         }
         config = CleaningConfig(numerics=tuple(columns), missing_indicators=False)
         cleaner = Cleaner(config, columns | {LOYALTY: ColumnStatistics(fill=row.loyalty_fill)})
-        centre, spread, weights = (np.array([term[name] for term in row.terms]) for name in ("mean", "spread", "weight"))
+        centre, spread, weights = (
+            np.array([term[name] for term in row.terms]) for name in ("mean", "spread", "weight")
+        )
         terms = tuple(term_from_powers(term.powers) for term in row.terms)
         scores = ("train_top_decile_share", "test_spearman", "test_decile_mape", "heuristic_spearman")
         return cls(

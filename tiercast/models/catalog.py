@@ -76,7 +76,9 @@ def task_models(task: str, features: FeatureConfig = FeatureConfig(), seed: int
 
 def value_candidates(features: FeatureConfig = FeatureConfig(), seed: int = SEED) -> list[ModelSpec]:
     """The contenders for the deployed model, all of the log value, each on the representation that suits it."""
-    model, logs, raw = partial(ModelSpec, log_target=True, seed=seed), features.first_order(), features.for_trees()
+    model = partial(ModelSpec, log_target=True, seed=seed)
+    logs = features.first_order()
+    raw = features.for_trees()
     return [
         model("linear_raw", Ridge(0.0), replace(logs, log=False)),
         model("linear_log", Ridge(0.0), logs),

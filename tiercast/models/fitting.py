@@ -50,7 +50,8 @@ def fit_models(data: TrainingSet, specs: Sequence[ModelSpec], splits: Sequence[S
 
     def train(family: type[Learner]) -> dict[Fit, Fit]:
         members = [fit for fit in planned if type(fit.learner) is family]
-        estimators, seconds = family.fit_all(data, members), time.perf_counter() - start
+        estimators = family.fit_all(data, members)
+        seconds = time.perf_counter() - start
         return {fit: replace(fit, estimator=found, seconds=seconds) for fit, found in zip(members, estimators)}
 
     families = dict.fromkeys(type(fit.learner) for fit in planned)

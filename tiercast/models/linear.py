@@ -71,14 +71,19 @@ class _Newton:
     @classmethod
     def start(cls, data: TrainingSet, fit: Fit) -> "_Newton":
         share = fit.moments(data).mean[-1]
-        weights, one_class = class_weights(share, fit.learner.balanced), share in (0, 1)
-        odds = (2 * share - 1) * _CERTAIN_MARGIN if one_class else np.log(share * weights[1] / ((1 - share) * weights[0]))
+        weights = class_weights(share, fit.learner.balanced)
+        one_class = share in (0, 1)
+        odds = (2 * share - 1) * _CERTAIN_MARGIN if one_class else np.log(
+            share * weights[1] / ((1 - share) * weights[0])
+        )
         return cls(fit, weights, np.append(np.zeros(fit.preprocessor.width), odds), one_class)
 
     def derivatives(self, block: Block) -> tuple:
         rows, features = self.fit.examples(block)
-        design, labels = np.column_stack([features, np.ones(len(rows))]), rows["target"]
-        margin, weights = design @ self.coefficients, self.row_weights[labels.astype(int)]
+        design = np.column_stack([features, np.ones(len(rows))])
+        labels = rows["target"]
+        margin = design @ self.coefficients
+        weights = self.row_weights[labels.astype(int)]
         chance = sigmoid(margin)
         loss = weights @ (np.logaddexp(0.0, margin) - labels * margin)
         return loss, design.T @ (weights * (chance - labels)), (design.T * (weights * chance * (1 - chance))) @ design

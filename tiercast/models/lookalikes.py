@@ -82,5 +82,7 @@ def lookalike_predictions(data: TrainingSet, fits: Sequence[Fit], side: str) ->
         attach(found.join(queries.drop("point", "value").hint("merge"), ["space", "id"]), settings, ["space"])
         .withColumn("nearest", F.slice("neighbours", 1, F.col("k")))
         .withColumn("output", output)
-        .select("model", "fold", F.col("id").alias(KEY), "held_out", "actual", "output", _predicted().alias("predicted"))
+        .select(
+            "model", "fold", F.col("id").alias(KEY), "held_out", "actual", "output", _predicted().alias("predicted")
+        )
     )

@@ -73,9 +73,11 @@ class _Descent:
 
     @classmethod
     def start(cls, data: TrainingSet, fit: Fit) -> "_Descent":
-        sizes, random = (fit.preprocessor.width, *fit.learner.hidden, 1), np.random.default_rng(fit.spec.seed)
+        sizes = (fit.preprocessor.width, *fit.learner.hidden, 1)
+        random = np.random.default_rng(fit.spec.seed)
         drawn = [random.uniform(-1, 1, (a + 1) * b) * math.sqrt(6 / (a + b)) for a, b in pairwise(sizes)]
-        parameters, target = np.concatenate(drawn).astype(np.float32), fit.moments(data).take([-1])
+        parameters = np.concatenate(drawn).astype(np.float32)
+        target = fit.moments(data).take([-1])
         base, scale = (0.0, 1.0) if fit.classifies else (target.mean.item(), target.spread.item())
         steps_per_epoch = math.ceil(target.rows / data.shards.count / _BATCH_ROWS)
         layers = Layers(sizes, parameters, base, scale, fit.classifies)
@@ -100,9 +102,12 @@ class _Descent:
         random = np.random.default_rng([self.fit.spec.seed, self.epochs])
         cuts = math.ceil(len(targets) / _BATCH_ROWS)
         batches = [b for _ in range(self.next_epochs) for b in np.array_split(random.permutation(len(targets)), cuts)]
-        parameters, squares = self.layers.parameters.copy(), self.squared_gradients.copy()
+        parameters = self.layers.parameters.copy()
+        squares = self.squared_gradients.copy()
         gradient, velocity, settled = (np.zeros_like(parameters) for _ in range(3))
-        layers, gradient_views, warm_up = self.layers.views(parameters), self.layers.views(gradient), len(batches) // 2
+        layers = self.layers.views(parameters)
+        gradient_views = self.layers.views(gradient)
+        warm_up = len(batches) // 2
         for step, batch in enumerate(batches, 1):
             self._gradient(layers, gradient_views, features[batch], targets[batch])
             # The small constants keep the weights of dead units from decaying into slow subnormal floats.
@@ -121,9 +126,11 @@ class _Descent:
         features = np.ascontiguousarray(features, np.float32)
         targets = ((self.fit.targets(rows) - self.layers.base) / self.layers.scale).astype(np.float32)
         aside = rows.draws(self.fit.spec.seed) % _SET_ASIDE_ONE_IN == 0
-        margins, expected = self.layers.margins(features[aside]), targets[aside]
+        margins = self.layers.margins(features[aside])
+        expected = targets[aside]
         losses = np.logaddexp(0, margins) - expected * margins if self.layers.logistic else (margins - expected) ** 2
-        checked, trained = (losses.sum(dtype=float), len(losses)), int((~aside).sum())
+        checked = (losses.sum(dtype=float), len(losses))
+        trained = int((~aside).sum())
         if not trained:
             return checked, None
         result = self._descend(features[~aside], targets[~aside])

@@ -17,12 +17,16 @@ _REPEATS = 3
 
 
 def _one_column_per_repeat(rows: DataFrame, plan: DataFrame, repeats: int) -> DataFrame:
-    columns = [F.max(F.when(F.col("repeat_no") == no, F.col("fold"))).alias(f"fold_{no}") for no in range(1, repeats + 1)]
+    columns = [
+        F.max(F.when(F.col("repeat_no") == no, F.col("fold"))).alias(f"fold_{no}") for no in range(1, repeats + 1)
+    ]
     return rows.join(plan.groupBy(KEY).agg(*columns), KEY)
 
 
 def _assign(rows: DataFrame, target: str, task: str, config: RunConfig) -> tuple[DataFrame, list[Split]]:
-    count, seed, folds = config.folds, config.seed, range(1, config.folds + 1)
+    count = config.folds
+    seed = config.seed
+    folds = range(1, config.folds + 1)
     match config.fold_scheme:
         case "kfold":
             rows = splits.with_folds(rows, count, seed)
@@ -52,7 +56,8 @@ def lay_out_folds(rows: DataFrame, target: str, task: str, config: RunConfig) ->
     rows, chosen = _assign(rows.drop("fold", "stratum"), target, task, config)
     carry = sorted({split.column for split in chosen} - {"fold"})
     if config.search_method == "halving":
-        rows, carry = with_random_position(materialize(rows), config.seed + 1), [*carry, "position"]
+        rows = with_random_position(materialize(rows), config.seed + 1)
+        carry = [*carry, "position"]
     return TrainingSet(materialize(rows), target, config.cleaning, carry), chosen
 
 
@@ -63,6 +68,8 @@ def fold_report(data: TrainingSet, chosen: list[Split], task: str) -> DataFrame:
         for split in chosen
     )
     describe = splits.majority_shares if task == CLASSIFICATION else splits.value_shares
-    trained = F.create_map(*[F.lit(item) for pair in zip((s.number for s in chosen), data.sizes(chosen)) for item in pair])
+    trained = F.create_map(
+        *[F.lit(item) for pair in zip((s.number for s in chosen), data.sizes(chosen)) for item in pair]
+    )
     report = splits.with_fold_sizes(describe(held_out, "target"))
     return report.withColumn("train_rows", trained[F.col("fold")].cast("long"))

@@ -140,7 +140,8 @@ def run_halving(data: TrainingSet, trials: Sequence[Trial], splits: Sequence[Spl
 
     ``data`` must carry a random ``position``. Returns every trial once per stage that it reached.
     """
-    stages, field_size = 1, max(Counter(trial.model for trial in trials).values())
+    stages = 1
+    field_size = max(Counter(trial.model for trial in trials).values())
     while HALVING_FACTOR**stages <= field_size:
         stages += 1
     history = []

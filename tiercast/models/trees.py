@@ -96,7 +96,8 @@ class Trees:
         inside[: self.count] = 255
         paths = np.zeros((self.count, rows.size), np.uint16)
         for level, cuts in enumerate(self.cuts):
-            left, right = inside[: len(cuts)], inside[len(cuts) : 2 * len(cuts)]
+            left = inside[: len(cuts)]
+            right = inside[len(cuts) : 2 * len(cuts)]
             np.bitwise_and(left, rows.goes_right.take(cuts, axis=0, out=right, mode="clip"), out=right)
             left ^= right
             turned = np.bitwise_or.reduce(right.reshape(1 << level, self.count, right.shape[1]))
@@ -150,7 +151,8 @@ class Growth:
 
     def row_weights(self, rows: Block) -> np.ndarray:
         """How often each tree counts each row. It follows from the row's key, so every pass sees the same sample."""
-        share, shape = self.rules.row_share, (self.trees.count, 1)
+        share = self.rules.row_share
+        shape = (self.trees.count, 1)
         if share == 1:
             return np.ones(shape, np.float32)
         table = (_POISSON_WEIGHTS if share is None else _LEVELS < share).astype(np.float32)
@@ -190,8 +192,10 @@ class Growth:
 
     def _candidates(self) -> tuple[np.ndarray, np.ndarray]:
         """For each row of a histogram, its feature and the cut that it stands for in each tree."""
-        before, flags = np.cumsum(self.sizes) - self.sizes, np.flatnonzero(self.sizes == 1)
-        features, cuts = [0, *flags], [np.append(0, before[flags] + 1)[:, None].repeat(self.trees.count, axis=1)]
+        before = np.cumsum(self.sizes) - self.sizes
+        flags = np.flatnonzero(self.sizes == 1)
+        features = [0, *flags]
+        cuts = [np.append(0, before[flags] + 1)[:, None].repeat(self.trees.count, axis=1)]
         for feature, count, shift, offsets in self._grid():
             features += [feature] * count
             cuts.append(before[feature] + (np.arange(1, count + 1)[:, None] << shift) - offsets)
@@ -199,7 +203,9 @@ class Growth:
 
     def deepen(self, histogram: np.ndarray) -> "Growth":
         """Split every node where that lowers the loss most, given the histogram of all rows."""
-        rules, trees, at = self.rules, self.trees, np.flatnonzero(self.splittable)
+        rules = self.rules
+        trees = self.trees
+        at = np.flatnonzero(self.splittable)
         features, cuts = self._candidates()
         right = histogram.copy()
         right[:, 0] = 0
@@ -216,7 +222,9 @@ class Growth:
         best = gain.argmax(axis=0)
 
         level = len(self.splittable)
-        chosen, values, splittable = np.zeros(level, np.int32), np.tile(trees.values, 2), np.zeros(2 * level, bool)
+        chosen = np.zeros(level, np.int32)
+        values = np.tile(trees.values, 2)
+        splittable = np.zeros(2 * level, bool)
         chosen[at] = cuts[best, at % trees.count]
         for children, sums in ((at, left), (at + level, right)):
             pull, weight = sums[:, best, np.arange(len(at))]

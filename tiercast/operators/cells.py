@@ -40,7 +40,8 @@ class Cells:
         spark = points.sparkSession
         ship_package(spark)
         sizes = dict(points.groupBy("space").count().collect())
-        total, self._cores = sum(sizes.values()), spark.sparkContext.defaultParallelism
+        total = sum(sizes.values())
+        self._cores = spark.sparkContext.defaultParallelism
         smallest = int(spark.conf.get(MIN_CELL_ROWS_SETTING, str(_MIN_CELL_ROWS)))
         self._task_rows = min(MAX_CELL_ROWS, 2 * max(smallest, total // self._cores))
         cell_rows = max(self._task_rows // 2, math.ceil(total / _MAX_CELLS))
@@ -84,7 +85,9 @@ class Cells:
         if unlike is None:
             return self._route(rows, lambda _, boxes, block: boxes.within_reach(block["point"], block["ball"]))
         ranges = {space: np.zeros((boxes.count, 2), np.int64) for space, boxes in self._boxes.value.items()}
-        for space, cell, *extremes in self.residents.groupBy("space", "cell").agg(F.min(unlike), F.max(unlike)).collect():
+        for space, cell, *extremes in self.residents.groupBy("space", "cell").agg(
+            F.min(unlike), F.max(unlike)
+        ).collect():
             ranges[space][cell] = extremes
 
         def visits(space: int, boxes: Boxes, block: Block) -> Iterator:
@@ -102,7 +105,8 @@ class Cells:
         Either side of a crowded cell is cut into slices of bounded size, and each slice of one side meets each of
         the other. So a visitor may appear in the results of several tasks.
         """
-        visitors, cell = materialize(visitors), ["space", "cell"]
+        visitors = materialize(visitors)
+        cell = ["space", "cell"]
         guests = materialize(visitors.groupBy(*cell).agg(F.count("*").alias("guests")))
         guest_rows = min(self._task_rows, (guests.agg(F.sum("guests")).first()[0] or 0) // self._cores + 1_000)
         plan = materialize(
@@ -112,7 +116,8 @@ class Cells:
                 ceil_division(F.col("hosts"), self._task_rows).alias("resident_slices"),
             )
         )
-        keys, tasks = [*cell, "visitor_slice", "resident_slice"], 2 * shuffle_width(visitors.sparkSession)
+        keys = [*cell, "visitor_slice", "resident_slice"]
+        tasks = 2 * shuffle_width(visitors.sparkSession)
 
         def sliced(rows: DataFrame, own: str, other: str):
             dealt = attach(rows, plan, cell).withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")))

@@ -80,7 +80,9 @@ def paired_comparison(board: DataFrame, fold_scores: DataFrame, metric: str, dec
     ``decimals``, so that equal scores don't differ by noise.
     """
     simple_score = F.when(F.col("kind") == "model", F.col(metric))
-    challengers = board.withColumn("rival", over_board(_of_best(F.struct("model", metric, "fit_seconds"), simple_score)))
+    challengers = board.withColumn(
+        "rival", over_board(_of_best(F.struct("model", metric, "fit_seconds"), simple_score))
+    )
     challengers = challengers.where(F.col("kind") == "advanced").select(
         "model",
         F.col("rival.model").alias("reference_model"),
@@ -158,7 +160,8 @@ def signed_rank_table(fold_scores: DataFrame) -> DataFrame:
             _rank_sum_distribution(F.collect_list("doubled_rank")).alias("chances"),
         )
     )
-    observed, testable = F.col("observed"), F.col("folds") > 0
+    observed = F.col("observed")
+    testable = F.col("folds") > 0
     at_most = F.aggregate(F.slice("chances", 1, observed + 1), F.lit(0.0), lambda total, chance: total + chance)
     at_least = 1 - at_most + F.col("chances")[observed]
     return ranked.where(F.col("shared_folds") >= 2).select(

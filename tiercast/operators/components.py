@@ -47,7 +47,9 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     ship_package(edges.sparkSession)
     merges = []
     while True:
-        ordered = edges.select("space", F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
+        ordered = edges.select(
+            "space", F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
+        )
         edges = materialize(ordered.where(F.col("left") != F.col("right")).distinct())
         if edges.count() <= task_edges:
             break

@@ -39,5 +39,7 @@ def schema_changes(rows: DataFrame, cleaner: Cleaner) -> list[str]:
     found = dict(rows.dtypes)
     expected = dict.fromkeys(cleaner.config.numerics, "double") | {MEMBERSHIP: "string"}
     return [
-        f"{name} is {found.get(name, 'absent')}, not {kind}" for name, kind in expected.items() if found.get(name) != kind
+        f"{name} is {found.get(name, 'absent')}, not {kind}"
+        for name, kind in expected.items()
+        if found.get(name) != kind
     ]

@@ -49,7 +49,8 @@ def _centred(rank: str) -> Column:
 
 def rank_correlation(left: str, right: str) -> Column:
     """Spearman's correlation, as an aggregate over the output of ``with_ranks``."""
-    x, y = _centred(f"{left}_rank_avg"), _centred(f"{right}_rank_avg")
+    x = _centred(f"{left}_rank_avg")
+    y = _centred(f"{right}_rank_avg")
     return F.try_divide(F.sum(x * y), F.sqrt(F.sum(x * x) * F.sum(y * y)))
 
 
@@ -116,7 +117,8 @@ def with_place(board: DataFrame, metric: str) -> DataFrame:
 def calibration_table(predictions: DataFrame, groups: Sequence[str] = ("model",)) -> DataFrame:
     """Mean outcome against mean prediction in each decile of the predictions."""
     ranked = with_ranks(predictions.select(*groups, KEY, "actual", "predicted"), ["predicted"], groups)
-    mean_actual, mean_predicted = F.avg("actual"), F.avg("predicted")
+    mean_actual = F.avg("actual")
+    mean_predicted = F.avg("predicted")
     return ranked.groupBy(*groups, rank_bucket("predicted_rank", GROUP_ROWS).alias("decile")).agg(
         F.count("*").alias("customers"),
         mean_actual.alias("mean_actual"),
@@ -188,7 +190,9 @@ def _probability_metrics(predictions: DataFrame, groups: Sequence[str]) -> DataF
         .withColumn("descending", -F.col("probability"))
     )
     called = with_running_totals(thresholds, "descending", {"hits": "positives", "false_alarms": "negatives"}, groups)
-    positives, negatives, hits = F.col("positives"), F.col("negatives"), F.col("hits")
+    positives = F.col("positives")
+    negatives = F.col("negatives")
+    hits = F.col("hits")
     chance = F.least(F.greatest("probability", F.lit(_PROBABILITY_MARGIN)), F.lit(1 - _PROBABILITY_MARGIN))
     surprise = -F.sum(positives * F.log(chance) + negatives * F.log(1 - chance))
     return called.groupBy(*groups).agg(

@@ -37,7 +37,8 @@ class Moments:
         return cls(0, zeros, np.zeros((columns, columns)), zeros, zeros)
 
     def __add__(self, other: "Moments") -> "Moments":
-        rows, gap = self.rows + other.rows, other.mean - self.mean
+        rows = self.rows + other.rows
+        gap = other.mean - self.mean
         return Moments(
             rows,
             self.mean + gap * (other.rows / rows),
@@ -76,7 +77,8 @@ class Moments:
         Without a penalty, the shortest of the equally good solutions is returned.
         """
         scale = self.varies[:-1] / (spread if alpha else self.spread[:-1])
-        system, right = self.scatter[:-1, :-1] * np.outer(scale, scale), self.scatter[:-1, -1] * scale
+        system = self.scatter[:-1, :-1] * np.outer(scale, scale)
+        right = self.scatter[:-1, -1] * scale
         if alpha:
             return np.linalg.solve(system + alpha * np.eye(len(right)), right)
         return np.linalg.pinv(system, RANK_TOLERANCE, hermitian=True) @ right * scale * spread
@@ -88,7 +90,9 @@ class Moments:
     def squared_error(self, slopes: np.ndarray, intercept: float) -> float:
         """The summed squared error, on these rows, of a linear prediction of the last column."""
         residual = np.append(-slopes, 1.0)
-        return float(max(residual @ self.scatter @ residual, 0.0) + self.rows * (self.intercept(slopes) - intercept) ** 2)
+        return float(
+            max(residual @ self.scatter @ residual, 0.0) + self.rows * (self.intercept(slopes) - intercept) ** 2
+        )
 
     def r_squared(self, slopes: np.ndarray, intercept: float) -> float:
         return 1 - self.squared_error(slopes, intercept) / self.scatter[-1, -1] if self.varies[-1] else np.nan
@@ -103,7 +107,9 @@ def _design(block: Block, inputs: Sequence[str], terms: Sequence[Term], outcome:
 def term_moments(rows: DataFrame, inputs: Sequence[str], terms: Sequence[Term], outcome: str | None = None) -> Moments:
     """The moments of polynomial terms of ``inputs``, followed by the ``outcome``, from one scan."""
     outcomes = [outcome] if outcome else []
-    found = sum_blocks(rows.select(*inputs, *outcomes), lambda block: Moments.of(_design(block, inputs, terms, outcome)))
+    found = sum_blocks(
+        rows.select(*inputs, *outcomes), lambda block: Moments.of(_design(block, inputs, terms, outcome))
+    )
     return found or Moments.empty(len(terms) + len(outcomes))
 
 

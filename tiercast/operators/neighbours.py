@@ -38,9 +38,12 @@ class _Shortlists:
             asking = askers[start : start + _MATRIX_ROWS]
             squares, error = screened_distances(self.queries[asking], self.points[members])
             hopeful = squares.min(axis=1) - error <= self.bounds[asking]
-            asking, squares, error = asking[hopeful], squares[hopeful], error[hopeful, None]
+            asking = asking[hopeful]
+            squares = squares[hopeful]
+            error = error[hopeful, None]
             known = np.partition(np.hstack([self.smallest[asking], squares + error]), self.k - 1, axis=1)
-            self.smallest[asking], self.bounds[asking] = known[:, : self.k], known[:, self.k - 1]
+            self.smallest[asking] = known[:, : self.k]
+            self.bounds[asking] = known[:, self.k - 1]
             row, column = np.nonzero(squares <= self.bounds[asking, None] + error)
             self._pairs.append((asking[row], members[column], squares[row, column] - error[row, 0]))
 
@@ -58,7 +61,9 @@ class _Shortlists:
 def _search_cell(visitors: pa.Table, residents: pa.Table, k: int, scales: Mapping[int, float], reach: float):
     points, ids, values = (to_numpy(residents[name]) for name in ("point", "id", "value"))
     boxes = Boxes(points, max(_BOX_ROWS, 4 * k))
-    members, scale, results = dict(boxes.homes(points)), scales.get(residents["space"][0].as_py(), 1.0), []
+    members = dict(boxes.homes(points))
+    scale = scales.get(residents["space"][0].as_py(), 1.0)
+    results = []
     for start in range(0, len(visitors), _QUERIES_AT_ONCE):
         some = visitors.slice(start, _QUERIES_AT_ONCE)
         lists = _Shortlists(to_numpy(some["point"]), points, to_numpy(some["limit"]), k)
@@ -102,7 +107,9 @@ def nearest_neighbours(
     search = partial(_search_cell, k=k, scales=scales, reach=reach)
 
     def squared(distance: Column) -> Column:
-        scale = F.create_map(*[F.lit(item) for pair in scales.items() for item in pair])[F.col("space")] if scales else 1
+        scale = F.create_map(
+            *[F.lit(item) for pair in scales.items() for item in pair]
+        )[F.col("space")] if scales else 1
         return distance * distance * (1 + 1e-12) / scale
 
     asking = queries.select("space", "id", "point", squared(F.lit(within)).alias("limit"))

@@ -104,7 +104,9 @@ def _category_diversity(lines: DataFrame, catalog: DataFrame, cutoff: date) -> D
 
 def _membership(events: DataFrame, cutoff: date) -> DataFrame:
     stated = events.where(F.col("membership").isNotNull() & (F.col("changed_at") < midnight(cutoff)))
-    newest = latest_per_key(stated.select(KEY, "changed_at", "event_id", "membership"), [KEY], ["changed_at", "event_id"])
+    newest = latest_per_key(
+        stated.select(KEY, "changed_at", "event_id", "membership"), [KEY], ["changed_at", "event_id"]
+    )
     return newest.select(KEY, F.col("membership").alias(MEMBERSHIP))
 
 

@@ -59,7 +59,8 @@ class _Target:
     def narrow(self, buckets: _Buckets) -> "_Target":
         at = int(np.searchsorted(np.cumsum(buckets.counts), self.rank, side="right"))
         self.rank -= int(buckets.counts[:at].sum())
-        self.low, self.high = float(buckets.lows[at]), float(buckets.highs[at])
+        self.low = float(buckets.lows[at])
+        self.high = float(buckets.highs[at])
         return self
 
 
@@ -85,7 +86,11 @@ def select_quantiles(
         return below, above, float(position % 1)
 
     wanted = [
-        {at: [neighbours(at, found, level) for level in levels] for at, found in enumerate(counted or ()) if found.counts.size}
+        {
+            at: [neighbours(at, found, level) for level in levels]
+            for at, found in enumerate(counted or ())
+            if found.counts.size
+        }
         for counted in data.total(jobs, count_all)
     ]
     targets = [[target for column in of_job.values() for *pair, _ in column for target in pair] for of_job in wanted]
@@ -99,6 +104,9 @@ def select_quantiles(
             for target in of_job:
                 target.narrow(counted[own.index(target.span)])
     return [
-        {at: [below.low + (above.low - below.low) * part for below, above, part in column] for at, column in of_job.items()}
+        {
+            at: [below.low + (above.low - below.low) * part for below, above, part in column]
+            for at, column in of_job.items()
+        }
         for of_job in wanted
     ]

@@ -48,9 +48,11 @@ def _before(size: str, window: WindowSpec) -> Column:
 
 
 def _rank_one(rows: DataFrame, value: str, groups: Sequence[str], tiebreak: str, sizes: DataFrame) -> DataFrame:
-    value_range, tie_slice = f"_{value}_range", f"_{value}_slice"
+    value_range = f"_{value}_range"
+    tie_slice = f"_{value}_slice"
     cell = [*groups, value_range, tie_slice]
-    group, same_range = Window.partitionBy(*groups), Window.partitionBy(*groups, value_range)
+    group = Window.partitionBy(*groups)
+    same_range = Window.partitionBy(*groups, value_range)
     offsets = (
         sizes.groupBy(*cell)
         .agg(F.count("*").alias("_rows"))
@@ -106,7 +108,9 @@ def with_ranks(rows: DataFrame, values: Sequence[str], groups: Sequence[str] = (
     return ranked
 
 
-def with_running_totals(rows: DataFrame, order: str, totals: Mapping[str, str], groups: Sequence[str] = ()) -> DataFrame:
+def with_running_totals(
+    rows: DataFrame, order: str, totals: Mapping[str, str], groups: Sequence[str] = ()
+) -> DataFrame:
     """Add, for each ``name: column`` of ``totals``, the column's sum up to and including the row.
 
     The finite values of ``order`` must be distinct within a group, as they are after grouping by them.
@@ -134,7 +138,8 @@ def with_random_position(
     bits = _range_count(rows).bit_length()
     rows = rows.withColumn("_draw", seeded_hash(seed, *groups, key))
     rows = rows.withColumn("_range", F.shiftright("_draw", 64 - bits))
-    cell, group = [*groups, *strata, "_range"], Window.partitionBy(*groups)
+    cell = [*groups, *strata, "_range"]
+    group = Window.partitionBy(*groups)
     offsets = (
         rows.groupBy(*cell)
         .agg(F.count("*").alias("_rows"))

@@ -227,7 +227,8 @@ class Shards:
     def of(cls, rows: DataFrame) -> "Shards":
         spark = rows.sparkSession
         ship_package(spark)
-        size, cores = rows.count(), spark.sparkContext.defaultParallelism
+        size = rows.count()
+        cores = spark.sparkContext.defaultParallelism
         smallest = int(spark.conf.get(MIN_SHARD_ROWS_SETTING, str(_MIN_SHARD_ROWS)))
         needed = max(1, math.ceil(size / MAX_SHARD_ROWS), min(cores, size // smallest))
         lanes = max(1, cores // needed)
@@ -254,7 +255,8 @@ class Shards:
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             mine, pieces = dealt.open(batches, block_rows)
-            part, indices = TaskContext.get().partitionId() // dealt.lanes, list(mine)
+            part = TaskContext.get().partitionId() // dealt.lanes
+            indices = list(mine)
             for start in range(0, len(indices), _JOBS_IN_MEMORY):
                 totals = dict.fromkeys(indices[start : start + _JOBS_IN_MEMORY])
                 for piece in pieces:
@@ -273,7 +275,8 @@ class Shards:
 
     def emit(self, jobs: Sequence, produce: Callable, schema: str) -> DataFrame:
         """The rows that ``produce(job, block)`` gives, as columns by name, for every job and block."""
-        dealt, struct = _Dealt(jobs, self.lanes), StructType.fromDDL(schema)
+        dealt = _Dealt(jobs, self.lanes)
+        struct = StructType.fromDDL(schema)
         arrow_schema = to_arrow_schema(struct)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -286,13 +289,15 @@ class Shards:
 
     def remember(self, jobs: Sequence, compute: Callable) -> "Shards":
         """Store one number per job and row, ``compute(job, block)``, for later passes to read."""
-        dealt, slots = _Dealt(jobs, self.lanes), math.ceil(len(jobs) / self.lanes)
+        dealt = _Dealt(jobs, self.lanes)
+        slots = math.ceil(len(jobs) / self.lanes)
         kept = self.frame.drop(_MEMORY).schema
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             mine, pieces = dealt.open(batches, BLOCK_ROWS)
             for piece in pieces:
-                block, memory = Block.of(piece, dealt.lanes), np.zeros((len(piece), slots), np.float32)
+                block = Block.of(piece, dealt.lanes)
+                memory = np.zeros((len(piece), slots), np.float32)
                 for index, job in mine.items():
                     memory[:, index // dealt.lanes] = compute(job, block)
                 yield from piece.select(kept.names).append_column(_MEMORY, to_arrow(memory)).to_batches()

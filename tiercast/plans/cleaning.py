@@ -21,7 +21,8 @@ AGGRESSIVE = CleaningConfig(
 
 def fit_cleaning_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn each input's fill and clip bounds from the training rows, save them, and report the problems seen."""
-    reports, cleaner = Reports(spark, "fit_cleaning_statistics", output_dir), fit_cleaner(valued_customers(spark, data_dir))
+    reports = Reports(spark, "fit_cleaning_statistics", output_dir)
+    cleaner = fit_cleaner(valued_customers(spark, data_dir))
     storage.save(spark, reports.path("cleaner.json"), cleaner)
     reports.json("quality_report", cleaner)
     return report_table(
@@ -41,7 +42,8 @@ def clean_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = snapshots(spark, data_dir, *INPUTS)
     cleaner = fit_cleaner(valued_customers(spark, data_dir))
     raw = encoded(rows, cleaner.config)
-    cleaned, outside = cleaner.clean(raw), cleaner.outside_bounds(cleaner.filled(raw))
+    cleaned = cleaner.clean(raw)
+    outside = cleaner.outside_bounds(cleaner.filled(raw))
     return rows.select(
         "snapshot_id",
         *[cleaned[name].alias(name) for name in NUMERICS],
@@ -54,8 +56,10 @@ def clean_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_and_winsorize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean aggressively: repair impossible recency, flag odd counts, fill with means and trim the tails."""
     rows = read_table(spark, data_dir, "customer_summary")
-    cleaner, raw = fit_cleaner(rows, AGGRESSIVE), encoded(rows, AGGRESSIVE)
-    cleaned, outside = cleaner.clean(raw), cleaner.outside_bounds(cleaner.filled(raw))
+    cleaner = fit_cleaner(rows, AGGRESSIVE)
+    raw = encoded(rows, AGGRESSIVE)
+    cleaned = cleaner.clean(raw)
+    outside = cleaner.outside_bounds(cleaner.filled(raw))
     counts = rows.agg(F.count("*"), *[F.count_if(condition).alias(name) for name, condition in outside.items()]).first()
     report = {name: {"bounds": bounds, "out_of_range": counts[name]} for name, bounds in cleaner.bounds.items()}
     Reports(spark, "repair_and_winsorize", output_dir).json("outliers", report)

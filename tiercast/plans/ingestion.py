@@ -31,4 +31,6 @@ def ingest_customer_files(spark: SparkSession, data_dir: str, output_dir: str |
     One row per non-empty line after the header. A file that lacks a required column is rejected whole. A line with
     broken quoting, the wrong number of fields or an unreadable number is a bad row. Only ok rows carry values.
     """
-    return ingest_lines(read_table(spark, data_dir, "upload_lines"), Reports(spark, "ingest_customer_files", output_dir))
+    return ingest_lines(
+        read_table(spark, data_dir, "upload_lines"), Reports(spark, "ingest_customer_files", output_dir)
+    )

@@ -23,7 +23,9 @@ def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each batch's numerics with training, and alert on clipping, a moved median, flipped skew or new gaps."""
     cleaner = live_bundle(spark, data_dir).cleaner
     clipped = drift.clipped_columns(cleaner)
-    pairs = {at: F.struct(finite(name).alias("value"), clipped[name].alias("clipped")) for at, name in enumerate(NUMERICS)}
+    pairs = {
+        at: F.struct(finite(name).alias("value"), clipped[name].alias("clipped")) for at, name in enumerate(NUMERICS)
+    }
     rows = materialize(snapshots(spark, data_dir, "batch_date", *NUMERICS).drop("snapshot_id"))
     cells = rows.select("batch_date", stacked(pairs, "position", "cell")).select("batch_date", "position", "cell.*")
     aggregates = [
@@ -37,7 +39,8 @@ def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.lit(list(values))[F.col("position")]
 
     trained = [cleaner.columns[name] for name in NUMERICS]
-    missing, shift = F.col("rows") - F.col("n"), F.try_divide("median", per_numeric(c.fill for c in trained)) - 1
+    missing = F.col("rows") - F.col("n")
+    shift = F.try_divide("median", per_numeric(c.fill for c in trained)) - 1
     return seen.select(
         "batch_date",
         per_numeric(NUMERICS).alias("column_name"),
@@ -94,7 +97,9 @@ def _weekly_accuracy(spark: SparkSession, data_dir: str, bundle: Bundle) -> Data
     reported = read_table(spark, data_dir, "realized_values").where(is_finite("actual_value"))
     outcomes = latest_per_key(reported, ["snapshot_id"], ["observed_at", "report_id"])
     labelled = scored_snapshots(spark, data_dir, bundle).join(outcomes, "snapshot_id")
-    labelled = labelled.select(_week_start(), "snapshot_id", F.col("actual_value").alias("actual"), F.col(PREDICTED).alias("predicted"))
+    labelled = labelled.select(
+        _week_start(), "snapshot_id", F.col("actual_value").alias("actual"), F.col(PREDICTED).alias("predicted")
+    )
     known, spearman = bundle.scores, F.col("spearman")
     return regression_scorecard(labelled, ["week_start"], "snapshot_id").select(
         "week_start",
@@ -119,7 +124,8 @@ def retrain_triggers(spark: SparkSession, data_dir: str, output_dir: str | None
 
     A changed input schema is a reason of its own. It is reported first, since it may make the rest impossible.
     """
-    reports, bundle = Reports(spark, "retrain_triggers", output_dir), live_bundle(spark, data_dir)
+    reports = Reports(spark, "retrain_triggers", output_dir)
+    bundle = live_bundle(spark, data_dir)
     changes = drift.schema_changes(spark.read.parquet(f"{data_dir}/scoring_batches.parquet"), bundle.cleaner)
     reports.json("schema_trigger", {"retrain": bool(changes), "schema_changes": changes})
 

@@ -45,7 +45,9 @@ def _labelled_histories(spark: SparkSession, data_dir: str, *cutoffs: date) -> D
 
 def _with_inputs(histories: DataFrame, data_dir: str, cutoff: date) -> DataFrame:
     tables = ("purchase_lines", "product_catalog", "loyalty_events")
-    return orders.with_model_inputs(histories, *(read_table(histories.sparkSession, data_dir, t) for t in tables), cutoff)
+    return orders.with_model_inputs(
+        histories, *(read_table(histories.sparkSession, data_dir, t) for t in tables), cutoff
+    )
 
 
 def summarize_purchase_log(
@@ -101,14 +103,20 @@ def rfm_decile_scores(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF)
     return ranked.select(*buyers.columns, *scores).withColumn("rfm_score", sum(map(F.col, scored_by)))
 
 
-def rolling_origin_baselines(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = ROLLING_CUTOFFS) -> DataFrame:
+def rolling_origin_baselines(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = ROLLING_CUTOFFS
+) -> DataFrame:
     """Score the naive forecasts of next year's spend at several cut-offs, so that no single lucky window decides.
 
     The log is read once for all cut-offs. Buyers are ranked a second time among themselves.
     """
     forecasts = {"persistence": "past_year_spend", "first_order": "first_order_value", "last_order": "last_order_value"}
-    as_rows = stacked({name: F.col(column).cast("double") for name, column in forecasts.items()}, "baseline", "predicted")
-    rows = _labelled_histories(spark, data_dir, *cutoffs).select("cutoff", KEY, F.col("holdout_spend").alias("actual"), as_rows)
+    as_rows = stacked(
+        {name: F.col(column).cast("double") for name, column in forecasts.items()}, "baseline", "predicted"
+    )
+    rows = _labelled_histories(spark, data_dir, *cutoffs).select(
+        "cutoff", KEY, F.col("holdout_spend").alias("actual"), as_rows
+    )
     circles = F.when(F.col("actual") > 0, F.lit([False, True])).otherwise(F.lit([False]))
     groups = ["cutoff", "baseline", "buyers_only"]
     scores = (

@@ -48,7 +48,8 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out three independent five-fold plans and five shuffle splits, for decisions that rest on small gaps."""
-    customers, columns = valued_customers(spark, data_dir).select(KEY), ("repeat_no", KEY, "fold")
+    customers = valued_customers(spark, data_dir).select(KEY)
+    columns = ("repeat_no", KEY, "fold")
     repeated = splits.repeated_folds(customers).select(F.lit("repeated").alias("scheme"), *columns)
     return repeated.union(splits.shuffle_splits(customers).select(F.lit("shuffle"), *columns))
 

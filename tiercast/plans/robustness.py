@@ -20,7 +20,8 @@ _TOLERANCE = 1e-9
 
 def _measured(scored: Callable[[], DataFrame], expected: Callable[[], DataFrame] | None = None) -> tuple:
     """The finite predictions' count and mean, and whether all are finite and equal to those ``expected``."""
-    rows, sound = scored().select(_ROW, finite(PREDICTED).alias("found")), F.col("found").isNotNull()
+    rows = scored().select(_ROW, finite(PREDICTED).alias("found"))
+    sound = F.col("found").isNotNull()
     if expected:
         rows = rows.join(expected().select(_ROW, PREDICTED), _ROW, "full")
         sound = holds(F.abs(F.col("found") - F.col(PREDICTED)) <= _TOLERANCE * F.abs(PREDICTED))
@@ -48,7 +49,8 @@ def transform_robustness_checks(spark: SparkSession, data_dir: str, output_dir:
     Layout and a reloaded bundle must change nothing, dirty values must stay finite, an absurd count must score as
     the clip bound does, and an absent column must be refused by name. A failing variant never stops the others.
     """
-    reports, bundle = Reports(spark, "transform_robustness_checks", output_dir), live_bundle(spark, data_dir)
+    reports = Reports(spark, "transform_robustness_checks", output_dir)
+    bundle = live_bundle(spark, data_dir)
     rows = materialize(snapshots(spark, data_dir, *INPUTS))
     original = materialize(bundle.score(rows).select(_ROW, PREDICTED))
 

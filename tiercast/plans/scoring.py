@@ -45,7 +45,8 @@ def score_lines(lines: DataFrame, bundle: Bundle, reports: Reports) -> DataFrame
     Files differ in their extra columns, so the output has the customer id and the remark as columns, and any further
     fields, untouched and by name, as JSON in ``other_fields``.
     """
-    headers, accepted = csv_files.file_headers(lines, bundle.input_columns), F.col("status") == csv_files.OK
+    headers = csv_files.file_headers(lines, bundle.input_columns)
+    accepted = F.col("status") == csv_files.OK
     texts = {"customer_ref": KEY, "remark": "remark"}
     scored = bundle.score(csv_files.parse_records(lines, headers, bundle.input_columns)).withColumns(
         {name: F.when(accepted, F.nullif(csv_files.field_named(field), F.lit(""))) for name, field in texts.items()}
@@ -80,7 +81,9 @@ def upsert_scores(arrivals: Iterable[DataFrame], bundle: Bundle, table: KeyedTab
     kept = (KEY, *_SNAPSHOT_ORDER, "batch_date")
     for increment in arrivals:
         identified = require_columns(increment, (*kept, *bundle.input_columns)).where(F.col(KEY).isNotNull())
-        scored = bundle.score(identified).select(*kept, PREDICTED, "tier", F.lit(bundle.bundle_id).cast("long").alias("bundle_id"))
+        scored = bundle.score(identified).select(
+            *kept, PREDICTED, "tier", F.lit(bundle.bundle_id).cast("long").alias("bundle_id")
+        )
         table.upsert(latest_per_key(scored, [KEY], _SNAPSHOT_ORDER))
 
 
@@ -88,13 +91,17 @@ def current_values(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, [KEY], _SNAPSHOT_ORDER)
 
 
-def nightly_score_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, parts: int = 3) -> DataFrame:
+def nightly_score_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, parts: int = 3
+) -> DataFrame:
     """Keep a table of every customer's current value and tier, merging the extracts in order of arrival.
 
     Running it again on the same ``output_dir``, also after a stop, gives the same table.
     """
     table = current_values(spark, Reports(spark, "nightly_score_upsert", output_dir).path("current_values"))
-    upsert_scores(increments(read_table(spark, data_dir, "scoring_batches"), parts), live_bundle(spark, data_dir), table)
+    upsert_scores(
+        increments(read_table(spark, data_dir, "scoring_batches"), parts), live_bundle(spark, data_dir), table
+    )
     return table.read().select(KEY, "snapshot_id", "batch_date", PREDICTED, "tier", "bundle_id")
 
 

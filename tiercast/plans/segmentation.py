@@ -54,7 +54,8 @@ def kmeans_segments(spark: SparkSession, data_dir: str, k: int = SEGMENTS) -> Da
 
 def ward_segments(spark: SparkSession, data_dir: str, cuts: tuple[int, ...] = (2, 4, 8)) -> DataFrame:
     """Build a nested hierarchy of segments by minimum-variance merging, and cut it at several levels."""
-    points, names = Shards.of(_points(spark, data_dir)), [f"segment_{k}" for k in cuts]
+    points = Shards.of(_points(spark, data_dir))
+    names = [f"segment_{k}" for k in cuts]
     levels = numbered_by_lowest_id(points, fit_ward(points, cuts))
 
     def produce(job: list[Centres], block: Block) -> dict:
@@ -69,7 +70,9 @@ def mixture_segments(spark: SparkSession, data_dir: str, k: int = SEGMENTS) -> D
 
     def produce(mixture: Mixture, block: Block) -> dict:
         shares, log_density = mixture.posterior(block["point"])
-        return {KEY: block[KEY], "segment": shares.argmax(axis=1) + 1, "memberships": shares, "log_density": log_density}
+        return {
+            KEY: block[KEY], "segment": shares.argmax(axis=1) + 1, "memberships": shares, "log_density": log_density
+        }
 
     schema = f"{KEY} bigint, segment int, memberships array<double>, log_density double"
     return points.emit(fit_mixtures(points, [(k, "full", None)]), produce, schema)
@@ -95,17 +98,21 @@ def segment_dispersion_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much closer customers are to their own marketing segment than to the next one."""
-    return _marketing_segments(spark, data_dir).silhouettes().select("segment", "customers", "silhouette", "overall_silhouette")
+    return _marketing_segments(spark, data_dir).silhouettes().select(
+        "segment", "customers", "silhouette", "overall_silhouette"
+    )
 
 
 def _scored_trials(spark: SparkSession, trials: list[tuple], label) -> DataFrame:
     """The trials of one method with their silhouettes. If the method breaks, they stay, unscored, with the error."""
     layout = "labelling int, model string, trial int, k int, radius double, min_points int"
-    listed, error = report_table(spark, [(position, *trial) for position, trial in enumerate(trials)], layout), None
+    listed = report_table(spark, [(position, *trial) for position, trial in enumerate(trials)], layout)
+    error = None
     try:
         scores = materialize(Segmentations(label()).overall_silhouettes().drop("n"))
     except (ValueError, PythonException) as failure:
-        scores, error = report_table(spark, [], "labelling int, n_clusters int, silhouette double"), repr(failure)
+        scores = report_table(spark, [], "labelling int, n_clusters int, silhouette double")
+        error = repr(failure)
     return listed.join(scores, "labelling", "left").drop("labelling").withColumn("error", F.lit(error).cast("string"))
 
 
@@ -113,7 +120,8 @@ def cluster_count_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, density_draws: int = 15
 ) -> DataFrame:
     """Search each clustering method's settings, above all the number of segments, by silhouette."""
-    points, source = Shards.of(_points(spark, data_dir)), random.Random(SEED)
+    points = Shards.of(_points(spark, data_dir))
+    source = random.Random(SEED)
     densities = [(DENSITY_RADIUS.draw(source), DENSITY_MIN_POINTS.draw(source)) for _ in range(density_draws)]
     mixtures = [(k, form, None) for form in COVARIANCE_FORMS for k in MIXTURE_COUNTS]
 
@@ -143,7 +151,8 @@ def cluster_count_search(
 
 def cluster_stability(spark: SparkSession, data_dir: str, subsamples: int = 5, k: int = SEGMENTS) -> DataFrame:
     """Refit k-means and the mixture on random 80% subsamples, to tell real structure from an accident of the sample."""
-    points, numbers = _points(spark, data_dir), list(range(1, subsamples + 1))
+    points = _points(spark, data_dir)
+    numbers = list(range(1, subsamples + 1))
     subsets = [f"in_subsample_{number}" for number in numbers]
     draws = with_random_position(points.select(KEY, F.explode(F.lit(numbers)).alias("subsample")), groups=["subsample"])
     drawn = F.col("position") <= whole_division(F.col(GROUP_ROWS) * 4, 5)

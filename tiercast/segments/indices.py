@@ -35,7 +35,9 @@ def _mean_distance(points: np.ndarray, anchors: pa.StructArray, mean_square: np.
     weights = to_numpy(anchors.field("weight"))
     squares = squared_distances(points, to_numpy(anchors.field("point")))
     sampled_square = squares @ weights / weights.sum()
-    correction = np.sqrt(np.divide(mean_square, sampled_square, out=np.zeros(len(points)), where=sampled_square > 1e-12))
+    correction = np.sqrt(
+        np.divide(mean_square, sampled_square, out=np.zeros(len(points)), where=sampled_square > 1e-12)
+    )
     return np.sqrt(squares, out=squares) @ weights / weights.sum() * correction
 
 
@@ -57,7 +59,8 @@ def _own_and_next(rows: pa.RecordBatch, segments: pa.Table) -> list[np.ndarray]:
 
 
 def _worst_ratio(rows: pa.RecordBatch, segments: pa.Table) -> list[np.ndarray]:
-    centroids, scatters = to_numpy(segments["centroid"]), to_numpy(segments["scatter"])
+    centroids = to_numpy(segments["centroid"])
+    scatters = to_numpy(segments["scatter"])
     worst = np.empty(len(rows))
     for row, (centroid, scatter) in enumerate(zip(to_numpy(rows["centroid"]), to_numpy(rows["scatter"]))):
         gaps = np.sqrt(paired_squared_distances(centroids, centroid))
@@ -68,7 +71,8 @@ def _worst_ratio(rows: pa.RecordBatch, segments: pa.Table) -> list[np.ndarray]:
 
 def _measure(rows: DataFrame, segments: pa.Table, compute: Callable, keep: list[str], results: str) -> DataFrame:
     """``compute(rows, segments of their labelling)`` for all rows, against one broadcast batch of segments."""
-    shared, added = rows.sparkSession.sparkContext.broadcast(segments), StructType.fromDDL(results)
+    shared = rows.sparkSession.sparkContext.broadcast(segments)
+    added = StructType.fromDDL(results)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +94,8 @@ class Segmentations:
 
     def __init__(self, labelled: DataFrame, dimensions: int = len(NUMERICS), broadcast_points: int = BROADCAST_POINTS):
         ship_package(labelled.sparkSession)
-        self._axes, self._broadcast_points = range(dimensions), broadcast_points
+        self._axes = range(dimensions)
+        self._broadcast_points = broadcast_points
         labelled = materialize(labelled.select(*_SEGMENT, KEY, "point"))
         coordinates = [F.col("point")[axis] for axis in self._axes]
         self.profiles = materialize(
@@ -145,10 +150,13 @@ class Segmentations:
             closest = [F.min("own").alias("own"), F.min("next").alias("next")]
             distances = union_all(map(materialize, parts)).groupBy(keep).agg(*closest)
 
-        own, other = F.try_divide(F.col("own") * customers, customers - 1), F.col("next")
+        own = F.try_divide(F.col("own") * customers, customers - 1)
+        other = F.col("next")
         silhouette = F.coalesce(F.try_divide(other - own, F.greatest(own, other)), F.lit(0.0))
         segments = distances.groupBy(*_SEGMENT, "customers").agg(F.avg(silhouette).alias("silhouette"))
-        judged = self._with_overall(segments, overall_silhouette=F.sum(customers * F.col("silhouette")) / F.sum(customers))
+        judged = self._with_overall(
+            segments, overall_silhouette=F.sum(customers * F.col("silhouette")) / F.sum(customers)
+        )
         return judged.withColumn("silhouette", F.when(F.col("defined"), F.col("silhouette"))).drop("defined")
 
     def dispersion(self) -> DataFrame:
@@ -161,7 +169,9 @@ class Segmentations:
         ]
         worst = union_all(parts).groupBy(_SEGMENT).agg(F.max(finite("ratio")).alias("worst_ratio"))
 
-        size, k, n = F.col("customers"), F.count("*"), F.sum("customers")
+        size = F.col("customers")
+        k = F.count("*")
+        n = F.sum("customers")
         centres = [F.col("centroid")[axis] for axis in self._axes]
         between = sum(F.sum(size * centre * centre) - F.pow(F.sum(size * centre), 2) / n for centre in centres)
         within = F.sum(size * F.col("variance"))

@@ -32,7 +32,8 @@ class Centres:
 
     def tally(self, points: np.ndarray) -> tuple:
         """Per centre, the count and the sum of its nearest points; and the total squared distance."""
-        squares, k = squared_distances(points, self.positions), len(self.positions)
+        squares = squared_distances(points, self.positions)
+        k = len(self.positions)
         nearest = squares.argmin(axis=1)
         sums = np.column_stack([np.bincount(nearest, coordinate, k) for coordinate in points.T])
         return np.bincount(nearest, minlength=k), sums, squares[np.arange(len(points)), nearest].sum()

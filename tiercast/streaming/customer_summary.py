@@ -33,7 +33,9 @@ def running_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def stream_customer_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None, parts: int = 3) -> DataFrame:
+def stream_customer_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, parts: int = 3
+) -> DataFrame:
     """Stream the order log into a stored summary of every buyer. Each line counts once, however late it comes."""
     reports = Reports(spark, "stream_customer_summary", output_dir)
     sink = UpsertSink(spark, reports.path("customer_summary"), [KEY])

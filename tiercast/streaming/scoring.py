@@ -48,15 +48,21 @@ def hourly_drift(snapshots: DataFrame, bundle: Bundle) -> DataFrame:
 
 def stream_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None, parts: int = 3) -> DataFrame:
     """Score snapshots as they arrive, and append each to a stored table exactly once."""
-    reports, bundle = Reports(spark, "stream_scoring", output_dir), live_bundle(spark, data_dir)
-    log, sink = read_table(spark, data_dir, "scoring_batches"), reports.path("scored_snapshots")
+    reports = Reports(spark, "stream_scoring", output_dir)
+    bundle = live_bundle(spark, data_dir)
+    log = read_table(spark, data_dir, "scoring_batches")
+    sink = reports.path("scored_snapshots")
     replay(log, "scoring_batches", lambda stream: append_to(scored_once(stream, bundle), sink), reports.folder, parts)
     return spark.read.parquet(sink)
 
 
-def stream_drift_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None, parts: int = 3) -> DataFrame:
+def stream_drift_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, parts: int = 3
+) -> DataFrame:
     """Watch input and prediction drift in hourly event-time windows, upserting each window that changes."""
-    reports, bundle = Reports(spark, "stream_drift_windows", output_dir), live_bundle(spark, data_dir)
-    log, sink = read_table(spark, data_dir, "scoring_batches"), UpsertSink(spark, reports.path("drift_windows"), _WINDOW)
+    reports = Reports(spark, "stream_drift_windows", output_dir)
+    bundle = live_bundle(spark, data_dir)
+    log = read_table(spark, data_dir, "scoring_batches")
+    sink = UpsertSink(spark, reports.path("drift_windows"), _WINDOW)
     replay(log, "scoring_batches", lambda stream: sink.writer(hourly_drift(stream, bundle)), reports.folder, parts)
     return sink.read()
