@@ -63,7 +63,7 @@ def make_customers(count: int = 2800, seed: int = 7) -> pd.DataFrame:
     data_columns = [*NUMERICS, MEMBERSHIP, TARGET]
     rows.loc[100:139, data_columns] = [1.2, 44.0, 340.0, 120.0, 0.1, "Not Enrolled", 110.0]
     rows.loc[140, list(NUMERICS)] = np.nan
-    rows.loc[141, [*NUMERICS, "segment"]] = [400.0, 900.0, 9.0, 300.0, 0.9, "house"]
+    rows.loc[141, [*NUMERICS, TARGET, "segment"]] = [400.0, 900.0, 9.0, 300.0, 0.9, np.nan, "house"]
     return rows
 
 

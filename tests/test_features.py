@@ -14,7 +14,8 @@ from tiercast.operators.moments import Moments
 from tiercast.plans import cleaning, feature_selection, preparation
 from tiercast.schema import AOV, COUNT, FIRST, KEY, NUMERICS, TARGET, MissingColumnsError
 from tiercast.sources.files import to_plain
-from tiercast.sources.tables import valued_customers
+from tiercast.sources.reports import Reports
+from tiercast.sources.tables import complete_customers, valued_customers
 
 
 def test_prepared_features_come_from_the_train_split_alone(run, customers):
@@ -167,6 +168,14 @@ def test_mutual_information(run, customers):
     assert_array_equal(found["kept"], expected.round(9).rank(method="first", ascending=False) <= 59)
 
 
+def test_without_a_target_only_constants_are_dropped(spark, data_dir, tmp_path):
+    members = complete_customers(spark, data_dir).where("loyalty = 1").drop(TARGET)
+    report = feature_selection.Expansion(members, 1).select(
+        "mutual_info", Reports(spark, "select", str(tmp_path))
+    ).report()
+    assert report["dropped"] == ["0000010"] and "needs a target" in report["note"]
+
+
 def test_ridge_weights(run, customers):
     cubic = terms(customers, 3)
     y = np.log(shop.complete(customers)[TARGET].to_numpy())

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tiercast.config import FeatureConfig
 from tiercast.operators.moments import Moments
-from tiercast.operators.quantiles import summarize
-from tiercast.operators.shards import Block, sum_blocks
+from tiercast.operators.radix_select import select_quantiles
+from tiercast.operators.shards import Block, Passes
 
 BINS = 10
 MAX_VIF_DROPS = 50
@@ -32,15 +32,18 @@ class Selection:
     def kept_names(self) -> list[str]:
         return [self.offered[position] for position in self.kept]
 
+    @property
+    def mask(self) -> list[bool]:
+        return np.isin(np.arange(len(self.offered)), self.kept).tolist()
+
     def report(self) -> dict:
-        kept = set(self.kept)
-        dropped = [name for position, name in enumerate(self.offered) if position not in kept]
+        dropped = [name for name, stays in zip(self.offered, self.mask) if not stays]
         fell_back = self.strategy != self.requested
         return {
             "strategy": self.strategy,
             "note": f"{self.requested} needs a target, so only constants were dropped" if fell_back else None,
             "columns_in": len(self.offered),
-            "columns_out": len(kept),
+            "columns_out": len(self.kept),
             "columns_dropped": len(dropped),
             "dropped": dropped,
         }
@@ -107,25 +110,22 @@ def ridge_strengths(moments: Moments) -> np.ndarray:
     return np.abs(moments.ridge(1.0, moments.spread[:-1]))
 
 
-def mutual_information(rows: DataFrame, width: int, target: str) -> np.ndarray:
-    """The information, in nats, that each element of ``features`` shares with the target, both cut into deciles.
+def mutual_information(data: Passes, design: Callable[[Block], np.ndarray], width: int) -> np.ndarray:
+    """The information, in nats, that each of ``width`` columns shares with the target, both cut into deciles.
 
-    The decile edges of all columns are exact order statistics; one more scan counts the joint frequencies.
+    ``design(block)`` gives the columns and then the target. The decile edges are exact order statistics of all rows;
+    one more pass counts the joint frequencies.
     """
-    wide = rows.select(F.array_append("features", F.col(target)).alias("values"))
-    deciles = {f"edge_{step}": step / BINS for step in range(1, BINS)}
-    long = wide.select(F.posexplode("values").alias("position", "value"))
-    found = summarize(long, "value", ["position"], deciles, interpolate=False).collect()
-    if not found:
+    levels = [step / BINS for step in range(1, BINS)]
+    (edges,) = select_quantiles(data, [design], lambda job, block: job(block).T, levels, interpolate=False)
+    if not edges:
         return np.zeros(width)
-    edges = np.array([[row[name] for name in deciles] for row in sorted(found, key=lambda row: row.position)])
 
-    def joint_counts(block: Block) -> np.ndarray:
-        bins = sum((block["values"] > edge).astype(np.int8) for edge in edges.T)
-        cells = (np.arange(width) * BINS + bins[:, :-1]) * BINS + bins[:, -1:]
-        return np.bincount(cells.ravel(), minlength=width * BINS * BINS).reshape(width, BINS, BINS)
+    def joint_counts(job: Callable, block: Block) -> np.ndarray:
+        bins = [np.searchsorted(edges[position], values) for position, values in enumerate(job(block).T)]
+        return np.array([np.bincount(own * BINS + bins[width], minlength=BINS * BINS) for own in bins[:width]], float)
 
-    joint = sum_blocks(wide, joint_counts).astype(float)
+    joint = data.total([design], joint_counts)[0].reshape(width, BINS, BINS)
     total = joint[0].sum()
     independent = joint.sum(axis=2, keepdims=True) * joint.sum(axis=1, keepdims=True)
     ratio = np.divide(joint * total, independent, out=np.ones_like(joint), where=joint > 0)

@@ -187,18 +187,10 @@ class TrainingSet:
             widest.inputs.term_names(candidates.terms),
             moments.take([*offered, log_target if moments.low[target] > 0 else target]),
             config,
-            lambda: self._information(candidates),
+            lambda: mutual_information(self.shards, candidates.with_targets, len(offered)),
         )
         kept = [offered[position] for position in selection.kept]
         chosen = moments.take(kept)
         centre, spread = (chosen.mean, chosen.spread) if config.scale else (np.zeros(len(kept)), np.ones(len(kept)))
         preprocessor = Preprocessor(widest.inputs, tuple(widest.terms[at] for at in kept), centre, spread, selection)
         return preprocessor, moments.take([*kept, target, log_target])
-
-    def _information(self, candidates: _Expansion) -> np.ndarray:
-        def produce(expansion: _Expansion, block: Block) -> dict:
-            values = expansion.with_targets(block)
-            return {"features": values[:, :-2] + 0.0, "target": values[:, -2]}
-
-        rows = self.shards.emit([candidates], produce, "features array<double>, target double")
-        return mutual_information(rows, len(candidates.terms), "target")

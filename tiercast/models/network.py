@@ -136,7 +136,7 @@ class _Descent:
         result = self._descend(features[~aside], targets[~aside])
         return checked, (*(trained * np.asarray(part, float) for part in result), trained)
 
-    def judge(self, summed_loss: float, rows: int) -> bool:
+    def record(self, summed_loss: float, rows: int) -> bool:
         """Record the loss of the shared weights and say whether they are the best so far."""
         loss = summed_loss / max(rows, 1)
         self.stalled = 0 if loss < self.best_loss - _IMPROVEMENT else self.stalled + 1
@@ -166,7 +166,7 @@ class Network(Learner):
         while active:
             results = data.shards.total(list(active.values()), _Descent.work, block_rows=2 * MAX_SHARD_ROWS)
             for (at, descent), (checked, progress) in zip(list(active.items()), results):
-                if descent.judge(*checked):
+                if descent.record(*checked):
                     best[at] = descent.layers
                 if progress and descent.next_epochs and descent.stalled < _PATIENCE:
                     descent.adopt(*progress)

@@ -6,22 +6,22 @@ to the cells that their search radius touches.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tiercast.functions.columns import ceil_division, seeded_hash
+from tiercast.functions.columns import seeded_hash
 from tiercast.functions.geometry import Boxes
 from tiercast.operators.joins import attach
 from tiercast.operators.shards import Block, to_numpy
 from tiercast.schema import SEED
 from tiercast.session import materialize, ship_package, shuffle_width
+from tiercast.sources.reports import report_table
 
 # A task meets at most MAX_CELL_ROWS residents and as many visitors. Cells are cut smaller to occupy the cluster,
 # down to the session setting. The number of cells, and with it the sample that draws them, is bounded.
@@ -31,6 +31,23 @@ MIN_CELL_ROWS_SETTING = "spark.tiercast.minCellRows"
 _MIN_CELL_ROWS = 16_000
 _MAX_CELLS = 32_768
 _SAMPLE_PER_CELL = 64
+_CELL = ["space", "cell"]
+
+
+def _rows_per_cell(rows: DataFrame) -> dict[tuple[int, int], int]:
+    return {(space, cell): count for space, cell, count in rows.groupBy(_CELL).count().collect()}
+
+
+def _draw_boxes(points: DataFrame, sizes: dict[int, int], cell_rows: int) -> dict[int, Boxes]:
+    """Divide each space that has more than ``cell_rows`` points, going by a sample of them."""
+    boxes = dict.fromkeys(sizes, Boxes(np.empty((0, 0)), _SAMPLE_PER_CELL))
+    if large := [space for space, size in sizes.items() if size > cell_rows]:
+        drawn = F.pmod(seeded_hash(SEED, "space", "id"), F.lit(cell_rows)) < _SAMPLE_PER_CELL
+        chosen = points.where(drawn & F.col("space").isin(large)).select("space", "id", "point")
+        sample = Block.of(chosen.toArrow().sort_by("id"))
+        for space in np.unique(sample["space"]).tolist():
+            boxes[space] = Boxes(sample["point"][sample["space"] == space], _SAMPLE_PER_CELL)
+    return boxes
 
 
 class Cells:
@@ -45,16 +62,14 @@ class Cells:
         smallest = int(spark.conf.get(MIN_CELL_ROWS_SETTING, str(_MIN_CELL_ROWS)))
         self._task_rows = min(MAX_CELL_ROWS, 2 * max(smallest, total // self._cores))
         cell_rows = max(self._task_rows // 2, math.ceil(total / _MAX_CELLS))
-
-        samples = defaultdict(list)
-        if divided := [space for space, size in sizes.items() if size > cell_rows]:
-            drawn = F.pmod(seeded_hash(SEED, "space", "id"), F.lit(cell_rows)) < _SAMPLE_PER_CELL
-            for row in points.where(drawn & F.col("space").isin(divided)).select("space", "point").collect():
-                samples[row.space].append(row.point)
-        boxes = {space: Boxes(np.array(sorted(samples[space])), _SAMPLE_PER_CELL) for space in sizes}
+        boxes = _draw_boxes(points, sizes, cell_rows)
         self.is_divided = any(of_space.count > 1 for of_space in boxes.values())
         self._boxes = spark.sparkContext.broadcast(boxes)
-        self.residents = materialize(self.at_home(points)) if self.is_divided else self.at_home(points)
+        self.residents = self.at_home(points)
+        self._hosts = {(space, 0): size for space, size in sizes.items()}
+        if self.is_divided:
+            self.residents = materialize(self.residents)
+            self._hosts = _rows_per_cell(self.residents)
 
     def _route(self, rows: DataFrame, visits: Callable[[int, Boxes, Block], Iterator]) -> DataFrame:
         """Copy rows to the cells that ``visits(space, boxes, rows)`` names, as ``(cell, positions)``."""
@@ -85,9 +100,8 @@ class Cells:
         if unlike is None:
             return self._route(rows, lambda _, boxes, block: boxes.within_reach(block["point"], block["ball"]))
         ranges = {space: np.zeros((boxes.count, 2), np.int64) for space, boxes in self._boxes.value.items()}
-        for space, cell, *extremes in self.residents.groupBy("space", "cell").agg(
-            F.min(unlike), F.max(unlike)
-        ).collect():
+        present = self.residents.groupBy(_CELL).agg(F.min(unlike), F.max(unlike))
+        for space, cell, *extremes in present.collect():
             ranges[space][cell] = extremes
 
         def visits(space: int, boxes: Boxes, block: Block) -> Iterator:
@@ -106,21 +120,19 @@ class Cells:
         the other. So a visitor may appear in the results of several tasks.
         """
         visitors = materialize(visitors)
-        cell = ["space", "cell"]
-        guests = materialize(visitors.groupBy(*cell).agg(F.count("*").alias("guests")))
-        guest_rows = min(self._task_rows, (guests.agg(F.sum("guests")).first()[0] or 0) // self._cores + 1_000)
-        plan = materialize(
-            guests.join(self.residents.groupBy(*cell).agg(F.count("*").alias("hosts")), cell).select(
-                *cell,
-                ceil_division(F.col("guests"), guest_rows).alias("visitor_slices"),
-                ceil_division(F.col("hosts"), self._task_rows).alias("resident_slices"),
-            )
-        )
-        keys = [*cell, "visitor_slice", "resident_slice"]
+        guests = {cell: count for cell, count in _rows_per_cell(visitors).items() if cell in self._hosts}
+        guest_rows = min(self._task_rows, sum(guests.values()) // self._cores + 1_000)
+        slices = [
+            (*cell, math.ceil(count / guest_rows), math.ceil(self._hosts[cell] / self._task_rows))
+            for cell, count in guests.items()
+        ]
+        layout = "space int, cell int, visitor_slices bigint, resident_slices bigint"
+        plan = report_table(visitors.sparkSession, slices, layout)
+        keys = [*_CELL, "visitor_slice", "resident_slice"]
         tasks = 2 * shuffle_width(visitors.sparkSession)
 
-        def sliced(rows: DataFrame, own: str, other: str):
-            dealt = attach(rows, plan, cell).withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")))
+        def sliced(rows: DataFrame, own: str, other: str) -> GroupedData:
+            dealt = attach(rows, plan, _CELL, len(slices)).withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")))
             copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)))
             fresh = [F.col(name).alias(name) for name in (*rows.columns, "visitor_slice", "resident_slice")]
             return copied.select(fresh).repartition(tasks, *keys).groupBy(*keys)

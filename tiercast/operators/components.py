@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tiercast.functions.columns import seeded_hash
 from tiercast.operators.joins import attach
 from tiercast.operators.shards import to_numpy
-from tiercast.session import materialize, ship_package
+from tiercast.session import materialize, ship_package, stored
 
 TASK_EDGES = 2_000_000
 
@@ -57,13 +57,13 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         tail_to_head = (seeded_hash(len(merges), "left") < 0) & (seeded_hash(len(merges), "right") >= 0)
         hooks = both_ways.where(tail_to_head).groupBy("space", F.col("left").alias("node"))
         merges.append(materialize(hooks.agg(F.min("right").alias("component"))))
-        edges = relabelled(relabelled(edges, "left", merges[-1]), "right", merges[-1])
+        edges = stored(relabelled(relabelled(edges, "left", merges[-1]), "right", merges[-1]))
 
     found = materialize(edges.groupBy("space").applyInArrow(_settle, "space int, node bigint, component bigint"))
     if not merges:
         return found
     for hooks in reversed(merges):
-        found = materialize(found.unionByName(relabelled(hooks, "component", found)))
+        found = stored(found.unionByName(relabelled(hooks, "component", found)))
     found = found.union(found.select("space", "component", "component")).distinct()
     lowest = materialize(found.groupBy("space", "component").agg(F.min("node").alias("lowest")))
     return attach(found, lowest, ["space", "component"]).select("space", "node", F.col("lowest").alias("component"))

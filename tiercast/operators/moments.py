@@ -98,7 +98,8 @@ class Moments:
         return 1 - self.squared_error(slopes, intercept) / self.scatter[-1, -1] if self.varies[-1] else np.nan
 
 
-def _design(block: Block, inputs: Sequence[str], terms: Sequence[Term], outcome: str | None) -> np.ndarray:
+def design(block: Block, inputs: Sequence[str], terms: Sequence[Term], outcome: str | None) -> np.ndarray:
+    """The terms of a block, followed by the ``outcome`` if there is one."""
     if outcome is None:
         return expand([block[name] for name in inputs], terms)
     return expand([block[name] for name in (*inputs, outcome)], [*terms, (len(inputs),)])
@@ -108,7 +109,7 @@ def term_moments(rows: DataFrame, inputs: Sequence[str], terms: Sequence[Term],
     """The moments of polynomial terms of ``inputs``, followed by the ``outcome``, from one scan."""
     outcomes = [outcome] if outcome else []
     found = sum_blocks(
-        rows.select(*inputs, *outcomes), lambda block: Moments.of(_design(block, inputs, terms, outcome))
+        rows.select(*inputs, *outcomes), lambda block: Moments.of(design(block, inputs, terms, outcome))
     )
     return found or Moments.empty(len(terms) + len(outcomes))
 
@@ -119,7 +120,7 @@ def fold_moments(
     """The same for each value of ``fold`` that has rows. Adding up the others gives a fold's training moments."""
 
     def by_fold(block: Block) -> tuple:
-        return tuple(Moments.of(_design(block.where(block["fold"] == fold), inputs, terms, outcome)) for fold in folds)
+        return tuple(Moments.of(design(block.where(block["fold"] == fold), inputs, terms, outcome)) for fold in folds)
 
     found = sum_blocks(rows.select(*inputs, outcome, "fold"), by_fold) or ()
     return {fold: moments for fold, moments in zip(folds, found) if moments}

@@ -37,11 +37,9 @@ def _order_statistic(rank: Column) -> Column:
     return F.min(F.when(F.col("_upto") >= rank, F.col("_value")))
 
 
-def _quantile(level: float, interpolate: bool) -> Column:
+def _quantile(level: float) -> Column:
     """Positions are computed in integers, so that a quantile that falls on a value equals it."""
     share = Fraction(level).limit_denominator(10**6)
-    if not interpolate:
-        return _order_statistic(ceil_division(F.col("n") * share.numerator, share.denominator))
     scaled = (F.col("n") - 1) * share.numerator
     lower = _order_statistic(whole_division(scaled, share.denominator) + 1)
     upper = _order_statistic(ceil_division(scaled, share.denominator) + 1)
@@ -60,13 +58,11 @@ def summarize(
     quantiles: Mapping[str, float] | None = None,
     aggregates: Sequence[Column] = (),
     top_decile_share: bool = False,
-    interpolate: bool = True,
 ) -> DataFrame:
     """One row per group: ``n`` non-null values, the ``aggregates``, and the exact ``quantiles`` by name.
 
-    ``value`` must be finite or null, and ``groups`` not null. Without ``interpolate``, a quantile is the smallest
-    value that the given share of the rows doesn't exceed. ``top_decile_share`` adds the part of the total that the
-    largest tenth of the values holds.
+    ``value`` must be finite or null, and ``groups`` not null. Quantiles are interpolated linearly.
+    ``top_decile_share`` adds the part of the total that the largest tenth of the values holds.
     """
     quantiles = quantiles or {}
     levels = sorted({*quantiles.values(), *([0.9] if top_decile_share else [])})
@@ -89,7 +85,7 @@ def summarize(
     else:
         steps = steps.withColumn("_upto", F.sum("_rows").over(Window.partitionBy(*groups).orderBy("_value")))
 
-    wanted = [_quantile(level, interpolate).alias(name) for name, level in quantiles.items()]
+    wanted = [_quantile(level).alias(name) for name, level in quantiles.items()]
     if top_decile_share:
         wanted.append(_top_decile_share().alias("top_decile_share"))
     return attach(steps.groupBy(*groups).agg(*wanted), summary.drop("_bounds"), groups, group_count)

@@ -1,6 +1,6 @@
 """Exact quantiles of many overlapping sets of rows, such as the training sides of all folds, in shared passes.
 
-Positive doubles sort like their bit patterns. A pass counts the values by their leading bits; the next looks only at
+Doubles with the same leading bits form an interval. A pass counts the values by these bits; the next looks only at
 the bucket that holds the wanted rank and counts by more bits. Two passes usually suffice and four always do, and the
 counts of a pass are bounded by the bits that it adds, not by the rows.
 """
@@ -9,6 +9,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import chain
 
 import numpy as np
 
@@ -33,7 +34,7 @@ class _Buckets:
 
     @classmethod
     def of(cls, values: np.ndarray, low: float, high: float, ignored_bits: int) -> "_Buckets":
-        inside = np.sort(values[(values >= low) & (values <= high)])
+        inside = np.sort(values[(values >= low) & (values <= high)] + 0.0)
         return cls._gathered(ignored_bits, np.ones(len(inside), np.int64), inside, inside)
 
     def __add__(self, other: "_Buckets") -> "_Buckets":
@@ -49,7 +50,7 @@ class _Target:
 
     column: int
     rank: int
-    low: float = 0.0
+    low: float = -math.inf
     high: float = math.inf
 
     @property
@@ -64,49 +65,67 @@ class _Target:
         return self
 
 
-def select_quantiles(
-    data: Passes, jobs: Sequence, columns: Callable[[object, Block], Sequence[np.ndarray]], levels: Sequence[float]
-) -> list[dict[int, list[float]]]:
-    """Per job and column position, the interpolated quantiles of ``columns(job, block)``.
+@dataclass(frozen=True)
+class _Quantile:
+    """Lies ``part`` of the way from one order statistic to the next."""
 
-    Values must be positive or NaN. A column without any value has no entry.
-    """
+    below: _Target
+    above: _Target
+    part: float
 
-    def count_all(job, block: Block) -> tuple:
-        return tuple(_Buckets.of(values, 0.0, math.inf, _IGNORED_BITS[0]) for values in columns(job, block))
+    @classmethod
+    def locate(cls, column: int, buckets: _Buckets, level: float, interpolate: bool) -> "_Quantile":
+        rows = int(buckets.counts.sum())
+        share = Fraction(level).limit_denominator(10**6)
+        position = (rows - 1) * share if interpolate else max(math.ceil(rows * share) - 1, 0)
+        below, above = (_Target(column, rank).narrow(buckets) for rank in (math.floor(position), math.ceil(position)))
+        return cls(below, above, float(position % 1))
 
-    def count_spans(request: tuple, block: Block) -> tuple:
+    @property
+    def value(self) -> float:
+        return self.below.low + (self.above.low - self.below.low) * self.part
+
+
+def _resolve(data: Passes, jobs: Sequence, columns: Callable, targets: list[list[_Target]]) -> None:
+    """Narrow each job's targets, pass by pass, until all are down to one value."""
+
+    def count(request: tuple, block: Block) -> tuple:
         job, spans, ignored_bits = request
         values = columns(job, block)
         return tuple(_Buckets.of(values[column], low, high, ignored_bits) for column, low, high in spans)
 
-    def neighbours(column: int, buckets: _Buckets, level: float) -> tuple[_Target, _Target, float]:
-        position = (int(buckets.counts.sum()) - 1) * Fraction(level).limit_denominator(10**6)
-        below, above = (_Target(column, rank).narrow(buckets) for rank in (math.floor(position), math.ceil(position)))
-        return below, above, float(position % 1)
-
-    wanted = [
-        {
-            at: [neighbours(at, found, level) for level in levels]
-            for at, found in enumerate(counted or ())
-            if found.counts.size
-        }
-        for counted in data.total(jobs, count_all)
-    ]
-    targets = [[target for column in of_job.values() for *pair, _ in column for target in pair] for of_job in wanted]
     for ignored_bits in _IGNORED_BITS[1:]:
         targets = [[target for target in of_job if target.low < target.high] for of_job in targets]
         if not any(targets):
-            break
+            return
         spans = [list(dict.fromkeys(target.span for target in of_job)) for of_job in targets]
         requests = [(job, own, ignored_bits) for job, own in zip(jobs, spans)]
-        for of_job, own, counted in zip(targets, spans, data.total(requests, count_spans)):
+        for of_job, own, counted in zip(targets, spans, data.total(requests, count)):
+            buckets = dict(zip(own, counted))
             for target in of_job:
-                target.narrow(counted[own.index(target.span)])
-    return [
+                target.narrow(buckets[target.span])
+
+
+def select_quantiles(
+    data: Passes, jobs: Sequence, columns: Callable, levels: Sequence[float], interpolate: bool = True
+) -> list[dict[int, list[float]]]:
+    """Per job and column position, the quantiles of the vectors that ``columns(job, block)`` gives.
+
+    NaN is skipped, and a column without any value has no entry. Without ``interpolate``, a quantile is the smallest
+    value that the given share of the rows doesn't exceed.
+    """
+
+    def count(job, block: Block) -> tuple:
+        return tuple(_Buckets.of(values, -math.inf, math.inf, _IGNORED_BITS[0]) for values in columns(job, block))
+
+    wanted = [
         {
-            at: [below.low + (above.low - below.low) * part for below, above, part in column]
-            for at, column in of_job.items()
+            column: [_Quantile.locate(column, buckets, level, interpolate) for level in levels]
+            for column, buckets in enumerate(counted or ())
+            if buckets.counts.size
         }
-        for of_job in wanted
+        for counted in data.total(jobs, count)
     ]
+    ends = [[end for found in chain(*of_job.values()) for end in (found.below, found.above)] for of_job in wanted]
+    _resolve(data, jobs, columns, ends)
+    return [{column: [found.value for found in own] for column, own in of_job.items()} for of_job in wanted]

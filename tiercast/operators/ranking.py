@@ -1,8 +1,8 @@
 """Exact ranks and running totals in which no task ever sorts a whole group.
 
-A quantile sketch cuts the values into ranges of about equal size. Rows are sorted inside their range only, and the
-row counts of the earlier ranges turn these local positions into global ones. The sketch decides the balance of the
-tasks, never the result.
+A sample of bounded size cuts the values into ranges of about equal size. Rows are sorted inside their range only, and
+the row counts of the earlier ranges turn these local positions into global ones. The sample decides the balance of
+the tasks, never the result.
 """
 
 import math
@@ -19,19 +19,26 @@ from tiercast.session import materialize, shuffle_width
 GROUP_ROWS = "group_rows"
 
 _RANGES_PER_TASK = 4
+_MAX_RANGES = 32_768
+_SAMPLE_PER_RANGE = 16
 
 
 def _range_count(rows: DataFrame) -> int:
-    return _RANGES_PER_TASK * shuffle_width(rows.sparkSession)
+    return min(_RANGES_PER_TASK * shuffle_width(rows.sparkSession), _MAX_RANGES)
 
 
-def _sketch_cuts(rows: DataFrame, columns: Sequence[str]) -> list[dict[float, int]]:
+def _sample_cuts(rows: DataFrame, columns: Sequence[str]) -> list[dict[float, int]]:
     """Per column, the ascending values at which to cut, each with the number of ranges that its rows would fill."""
     ranges = _range_count(rows)
-    levels = F.expr(f"array({', '.join(f'{step / ranges!r}D' for step in range(1, ranges))})")
-    sketches = rows.agg(*[F.percentile_approx(F.col(name).cast("double"), levels, 4 * ranges) for name in columns])
-    found = [Counter(cut + 0.0 for cut in sketch or [0.0]) for sketch in sketches.first()]
-    return [{cut: fills for cut, fills in cuts.items() if math.nextafter(cut, math.inf) not in cuts} for cuts in found]
+    share = min(1.0, _SAMPLE_PER_RANGE * ranges / max(rows.count(), 1))
+    sample = rows.select(*columns).sample(share, SEED).collect() or [[0] * len(columns)]
+
+    def cuts_of(values: Sequence) -> dict[float, int]:
+        ordered = sorted(float(value) + 0.0 for value in values)
+        fills = Counter(ordered[step * len(ordered) // ranges] for step in range(1, ranges))
+        return {cut: count for cut, count in fills.items() if math.nextafter(cut, math.inf) not in fills}
+
+    return list(map(cuts_of, zip(*sample)))
 
 
 def _with_range(rows: DataFrame, column: str, splits: Sequence[float], name: str) -> DataFrame:
@@ -94,7 +101,7 @@ def with_ranks(rows: DataFrame, values: Sequence[str], groups: Sequence[str] = (
     So even a constant column is spread over all tasks.
     """
     rows = materialize(rows)
-    *value_cuts, key_cuts = _sketch_cuts(rows, [*values, tiebreak])
+    *value_cuts, key_cuts = _sample_cuts(rows, [*values, tiebreak])
     cells = _with_range(rows, tiebreak, list(key_cuts), "_key_range")
     for value, cuts in zip(values, value_cuts):
         splits = [edge for cut in cuts for edge in (cut, math.nextafter(cut, math.inf))]
@@ -116,7 +123,7 @@ def with_running_totals(
     The finite values of ``order`` must be distinct within a group, as they are after grouping by them.
     """
     rows = materialize(rows)
-    (cuts,) = _sketch_cuts(rows, [order])
+    (cuts,) = _sample_cuts(rows, [order])
     rows = _with_range(rows, order, list(cuts), "_range")
     cell = [*groups, "_range"]
     sizes = rows.groupBy(*cell).agg(*[F.sum(column).alias(name) for name, column in totals.items()])
@@ -133,7 +140,7 @@ def with_random_position(
     """Add ``position``, a seeded permutation of 1 to ``group_rows`` that differs from group to group.
 
     With ``strata``, the rows of a stratum take consecutive positions. The order comes from a hash of the unique
-    ``key``, whose leading bits are ranges of equal size without any sketch.
+    ``key``, whose leading bits are ranges of equal size without any sample.
     """
     bits = _range_count(rows).bit_length()
     rows = rows.withColumn("_draw", seeded_hash(seed, *groups, key))

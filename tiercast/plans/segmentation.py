@@ -38,7 +38,7 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str, k: int = SEGMENTS) -> DataFrame:
-    """Divide customers into compact segments, the best of ten starts, with each one's distance to its segment's mean."""
+    """Divide customers into compact segments, the best of ten starts; ``distance`` is to the segment's mean."""
     points = Shards.of(_points(spark, data_dir))
     (centres,) = numbered_by_lowest_id(points, fit_kmeans(points, [(k, None)]))
     ((counts, sums, _),) = points.total([centres], lambda job, block: job.tally(block["point"]))

@@ -1,5 +1,6 @@
 WITH ranked AS (
-    SELECT target, row_number() OVER (ORDER BY target DESC) AS place, count(*) OVER () AS n, sum(target) OVER () AS total
+    SELECT target, row_number() OVER (ORDER BY target DESC) AS place, count(*) OVER () AS n,
+           sum(target) OVER () AS total
     FROM customers WHERE target IS NOT NULL
 )
 SELECT share::INT AS top_percent, count(*) AS customers, sum(target) AS cumulative_value, min(target) AS lowest_value,

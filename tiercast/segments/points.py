@@ -50,7 +50,10 @@ def sample_points(points: Shards, subsets: Sequence[str | None], size: int, seed
         return Sample.of(size, rows.draws(seed), rows["point"])
 
     distinct = list(dict.fromkeys(subsets))
-    return dict(zip(distinct, points.total([(subset,) for subset in distinct], draw, lambda _, sample: sample.rows)))
+    samples = points.total([(subset,) for subset in distinct], draw, lambda _, sample: sample.rows)
+    if any(sample is None or not len(sample) for sample in samples):
+        raise ValueError("there are no points to segment")
+    return dict(zip(distinct, samples))
 
 
 def label_points(points: Shards, labellers: Sequence[Labeller], subsets: Mapping[int, str] | None = None) -> DataFrame:

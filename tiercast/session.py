@@ -59,6 +59,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table.
+
+    A checkpoint keeps the size estimate of its plan, which a loop of joins would multiply without end.
+    """
+    path = fresh_folder(frame.sparkSession, "step")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is configured to have."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

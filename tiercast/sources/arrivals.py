@@ -1,15 +1,19 @@
 """A stored log, cut back into the increments in which it arrived."""
 
-import math
-from itertools import pairwise
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def increments(log: DataFrame, parts: int, arrival: str = "arrived_at") -> list[DataFrame]:
-    """Up to ``parts`` consecutive stretches of arrival days, of about equal size, that together hold every row once."""
-    day = F.unix_date(F.to_date(arrival))
-    ends = log.agg(F.percentile_approx(day, [part / parts for part in range(1, parts + 1)], 100)).first()[0] or []
-    edges = [-math.inf, *sorted(set(ends))[:-1], math.inf]
-    return [log.where((day > after) & (day <= upto)) for after, upto in pairwise(edges)]
+    """Up to ``parts`` consecutive stretches of arrival days, of about equal size, that together hold every row once.
+
+    Each is a plain range of the arrival time, so its scan skips the files of the other stretches.
+    """
+    shares = [part / parts for part in range(parts)]
+    first_days = log.agg(F.percentile_approx(F.to_date(arrival), shares, 100)).first()[0] or []
+    stretches = []
+    for day in sorted(set(first_days))[1:]:
+        earlier = F.col(arrival) < F.lit(day).cast(log.schema[arrival].dataType)
+        stretches.append(log.where(earlier))
+        log = log.where(~earlier)
+    return [*stretches, log]

@@ -11,11 +11,11 @@ from tiercast.session import fresh_folder
 from tiercast.sources import files
 
 
-def report_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def report_table(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str) -> DataFrame:
     """A DataFrame of a few fitted figures, such as one row per model. Undefined numbers become nulls."""
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, files.to_plain(tuple(row)), strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    records = [row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(files.to_plain(records), to_arrow_schema(struct)), struct)
 
 
 class Reports:
@@ -31,10 +31,10 @@ class Reports:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def table(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a Parquet table and return the stored copy, so that later steps don't compute it again."""
-        frame.write.parquet(self.path(name), partitionBy=partition_by)
-        return self.spark.read.schema(frame.schema).parquet(self.path(name)).select(frame.columns)
+        frame.write.parquet(self.path(name))
+        return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def csv(self, name: str, frame: DataFrame) -> None:
         """Write CSV files with a header, doubled inner quotes and untouched white space."""

@@ -53,10 +53,14 @@ def measured_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "customer_summary").where(all_of(map(is_positive, NUMERICS)))
 
 
+def encoded_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measured customers with a known membership, which is added as ``loyalty``."""
+    return measured_customers(spark, data_dir).withColumn(LOYALTY, loyalty()).where(F.col(LOYALTY).isNotNull())
+
+
 def complete_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers that need no cleaning at all, with their membership encoded as ``loyalty``."""
-    encoded = measured_customers(spark, data_dir).withColumn(LOYALTY, loyalty())
-    return encoded.where(is_positive(TARGET) & F.col(LOYALTY).isNotNull())
+    """Customers that need no cleaning at all, in their inputs or their target."""
+    return encoded_customers(spark, data_dir).where(is_positive(TARGET))
 
 
 def churn_customers(spark: SparkSession, data_dir: str) -> DataFrame:
