@@ -56,8 +56,8 @@ def features(train, rows, degree=3, log=True, without=None, derived=()) -> tuple
 
 
 def ridge_weights(x: np.ndarray, y: np.ndarray, alpha: float) -> np.ndarray:
-    stacked = np.vstack([x - x.mean(axis=0), np.sqrt(alpha) * np.eye(x.shape[1])])
-    return np.linalg.lstsq(stacked, np.r_[y - y.mean(), np.zeros(x.shape[1])])[0]
+    x, y = x - x.mean(axis=0), y - y.mean()
+    return np.linalg.solve(x.T @ x + alpha * np.eye(x.shape[1]), x.T @ y) if alpha else np.linalg.lstsq(x, y)[0]
 
 
 def ridge(x: np.ndarray, y: np.ndarray, alpha: float, new: np.ndarray) -> np.ndarray:

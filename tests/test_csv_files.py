@@ -60,7 +60,8 @@ def test_scoring_files_needs_no_target_and_carries_extra_columns(spark, data_dir
     typed = spark.createDataFrame([(3.0, 50.0, 200.0, float("nan"), 0.2, "Paused")], INPUTS)
     assert good[2:] == ("ok", None, ' say "hi", ', *bundle.score(typed).first()[-2:])
     assert bad[2:] == ("bad_row", None, None, None, None)
-    (written,) = pd.concat(map(pd.read_csv, (tmp_path / "scored_customers").glob("*.csv"))).to_dict("records")
+    parts = map(pd.read_csv, (tmp_path / "scored_customers").glob("*.csv"))
+    (written,) = (record for part in parts for record in part.to_dict("records"))
     assert written["remark"] == good.remark and written[MEMBERSHIP] == "Paused" and "north" in written["other_fields"]
 
 

@@ -6,8 +6,9 @@ import pytest
 from numpy.testing import assert_allclose
 
 from tests import brute_force, shop
-from tests.comparing import run_duckdb
+from tests.comparing import assert_same_rows, run_duckdb
 from tiercast.jobs import duckdb_statements
+from tiercast.models.bundle import live_bundle
 from tiercast.plans import exploration, order_log, profiling
 from tiercast.schema import AOV, COUNT, FIRST, KEY, LAST, NUMERICS, TARGET
 
@@ -68,6 +69,13 @@ def test_qq_points(run, residuals):
     assert_allclose([NormalDist().cdf(z) for z in found["normal_quantile"]], positions, atol=1e-9)
 
 
+def test_residuals_by_fitted_value(run, logged, residuals):
+    ranks = (logged[TARGET] - residuals).round(10).rank(method="first")
+    deciles = residuals.groupby(np.ceil(10 * (ranks - 1) / (len(ranks) - 1)).clip(lower=1))
+    found = run(exploration.residuals_by_fitted_value).by("decile")[["customers", "mean_residual", "residual_std"]]
+    assert_allclose(found, np.c_[deciles.size(), deciles.mean(), deciles.std(ddof=0)], atol=1e-9)
+
+
 def test_loyalty_effect_is_welchs_test_on_out_of_fold_residuals(run, logged):
     found = run(exploration.loyalty_residual_effect).by("degree")
     for degree, alpha in ((1, 0), (3, 0.01)):
@@ -96,6 +104,11 @@ def buyers(data_dir: str) -> pd.DataFrame:
     return inputs.merge(outcomes).set_index(KEY).sort_index()
 
 
+def test_scoring_the_log_equals_scoring_its_summary(run, spark, data_dir):
+    summary = spark.createDataFrame(run_duckdb(duckdb_statements()["summarize_purchase_log"], data_dir))
+    assert_same_rows(run(order_log.score_purchase_log).table, live_bundle(spark, data_dir).score(summary).toArrow())
+
+
 def test_each_cohort_gets_its_own_ridge(run, data_dir):
     found = run(order_log.cohort_value_models).by("cohort")
     rows = buyers(data_dir)

@@ -7,7 +7,6 @@ from numpy.testing import assert_array_equal
 
 from tests import brute_force, shop
 from tiercast.config import RunConfig
-from tiercast.models.base import REGRESSION
 from tiercast.models.schemes import fold_report, lay_out_folds
 from tiercast.plans import resampling
 from tiercast.schema import FIRST, KEY, TARGET
@@ -68,12 +67,12 @@ def test_filtering_delivers_the_kept_rows_and_counts_the_rest(run, customers):
 @pytest.mark.parametrize(("scheme", "count"), [("kfold", 3), ("repeated", 9), ("shuffle", 3), ("timeseries", 3)])
 def test_fold_schemes_never_validate_on_a_training_row(spark, data_dir, scheme, count):
     config = RunConfig(fold_scheme=scheme, folds=3)
-    data, splits = lay_out_folds(valued_customers(spark, data_dir), TARGET, REGRESSION, config)
+    data, splits = lay_out_folds(valued_customers(spark, data_dir), TARGET, config)
     rows = data.rows.toPandas()
     assert len({split.number for split in splits}) == count
     assert not any((split.trains(rows) & split.holds_out(rows)).any() for split in splits)
     assert np.ptp([split.holds_out(rows).sum() for split in splits]) <= 1
     if scheme == "timeseries":
         assert all(rows[s.trains(rows)][FIRST].min() >= rows[s.holds_out(rows)][FIRST].max() for s in splits)
-        report = fold_report(data, splits, REGRESSION).orderBy("fold").collect()
+        report = fold_report(data, splits).orderBy("fold").collect()
         assert [row.train_rows for row in report] == [split.trains(rows).sum() for split in splits]

@@ -109,6 +109,7 @@ class RunConfig:
     fold_scheme: str = "auto"
     search_method: str = "random"
     search_draws: int = 15
+    tune_advanced: bool = False
     finalist_draws: tuple[tuple[str, int], ...] = (("poly_ridge", 25), ("random_forest", 25), ("boosting", 30))
     permutation_repeats: int = 30
     skip: tuple[str, ...] = ()

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiercast.config import require_choice
 from tiercast.features.cleaning import Cleaner, encoded
 from tiercast.features.derived import DERIVED, buildable, derive
 from tiercast.features.selection import Selection
@@ -90,6 +91,13 @@ class Preprocessor:
         """Add ``features`` to raw rows. Other columns pass through; an absent input column is an error."""
         return rows.withColumn("features", self.batch_column(rows, np.asarray, "array<double>"))
 
+    def with_inputs(self, rows: DataFrame, until: str = "log") -> DataFrame:
+        """Stop the chain after 'clean', 'derive' or 'log', and show its columns in place of the raw ones."""
+        require_choice("step", until, ("clean", "derive", "log"))
+        derived = () if until == "clean" else self.inputs.derived
+        steps = Inputs(self.cleaner, derived, self.inputs.log and until == "log")
+        return rows.withColumns(dict(zip(steps.sources(), steps.values(encoded(rows, self.cleaner.config)))))
+
     def with_weighted_sum(self, rows: DataFrame, name: str, weights: np.ndarray, intercept: float) -> DataFrame:
         """Add a linear function of the features as plain column arithmetic that never leaves the JVM."""
         slopes = weights / self.spread

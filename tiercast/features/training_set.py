@@ -93,7 +93,8 @@ class TrainingSet:
 
     Whatever has been learned about a split is kept: representations share its cleaning statistics, and lower degrees
     and dropped columns are read off the moments of the widest expansion. Without a ``fold`` column, the fold is the
-    customer id modulo five. ``carry`` names further columns that splits refer to.
+    customer id modulo five. ``carry`` names further columns that splits refer to. With ``classes``, the target is the
+    position of its label among them.
     """
 
     def __init__(
@@ -102,13 +103,20 @@ class TrainingSet:
         target: str = TARGET,
         cleaning: CleaningConfig = CleaningConfig(),
         carry: Sequence[str] = (),
+        classes: Sequence = (),
     ):
+        outcome = F.array_position(F.lit(list(classes)), F.col(target)) - 1 if classes else F.col(target)
         inputs = [column.alias(name) for name, column in encoded(rows, cleaning).items()]
         fold = F.col("fold") if "fold" in rows.columns else id_fold().alias("fold")
         self.cleaning = cleaning
-        self.shards = Shards.of(rows.select(KEY, *inputs, F.col(target).cast("double").alias("target"), fold, *carry))
+        self.classes = classes
+        self.shards = Shards.of(rows.select(KEY, *inputs, outcome.cast("double").alias("target"), fold, *carry))
         self.rows = self.shards.rows
+        self._forget()
+
+    def _forget(self) -> None:
         self._cleaners: dict[Split, Cleaner] = {}
+        self._class_counts: dict[Split, np.ndarray] = {}
         self._expansions: dict[tuple, tuple[_Expansion, Moments]] = {}
         self._fitted: dict[tuple[FeatureConfig, Split], tuple[Preprocessor, Moments]] = {}
         self._learning = RLock()
@@ -116,10 +124,7 @@ class TrainingSet:
     def afresh(self) -> "TrainingSet":
         """The same rows with nothing learned yet, to time a fit or to see whether it repeats."""
         twin = copy(self)
-        twin._cleaners = {}
-        twin._expansions = {}
-        twin._fitted = {}
-        twin._learning = RLock()
+        twin._forget()
         return twin
 
     @property
@@ -136,6 +141,18 @@ class TrainingSet:
             self._learn_cleaning(splits)
             return [self._cleaners[split].rows for split in splits]
 
+    def class_counts(self, splits: Sequence[Split]) -> list[np.ndarray]:
+        """The number of training rows of each class, per split. Without ``classes``, the labels are 0 and 1."""
+        classes = max(len(self.classes), 2)
+
+        def count(split: Split, block: Block) -> np.ndarray:
+            return (split.side(block, TRAINED)["target"] == np.arange(classes)[:, None]).sum(axis=1)
+
+        with self._learning:
+            if new := [split for split in dict.fromkeys(splits) if split not in self._class_counts]:
+                self._class_counts.update(zip(new, self.shards.total(new, count)))
+            return [self._class_counts[split] for split in splits]
+
     def preprocessor(self, config: FeatureConfig = FeatureConfig(), split: Split = ALL_ROWS) -> Preprocessor:
         return self.preprocessors([(config, split)])[0]
 

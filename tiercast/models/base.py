@@ -28,10 +28,10 @@ class Estimator(ABC):
 
     @abstractmethod
     def output(self, features: np.ndarray | None, rows: Block | None = None) -> np.ndarray:
-        """Per row, the fitted quantity: the target, its log, or the chance of class 1."""
+        """Per row, the fitted quantity: the target, its log, or the chance of the positive class."""
 
     def decide(self, chance: np.ndarray, rows: Block) -> np.ndarray:
-        """The class that a classifier predicts."""
+        """1 where a classifier calls the row positive, else 0."""
         return (chance > 0.5).astype(float)
 
 
@@ -73,7 +73,7 @@ class ModelSpec:
 
 @dataclass(frozen=True, eq=False)
 class Fit:
-    """One model on one split.
+    """One model on one split. A classifier's fit tells the ``positive`` class from all the others.
 
     Training fills in the ``estimator``, the ``smearing`` factor of a log target, and the wall-clock ``seconds`` of
     the passes that this fit took part in.
@@ -82,6 +82,7 @@ class Fit:
     spec: ModelSpec
     split: Split
     preprocessor: Preprocessor | None
+    positive: int = 1
     estimator: Estimator | None = None
     smearing: float = 1.0
     seconds: float = 0.0
@@ -104,11 +105,20 @@ class Fit:
         return block.reuse((self.preprocessor, self.split, side), compute)
 
     def targets(self, rows: Block) -> np.ndarray:
+        if self.classifies:
+            return (rows["target"] == self.positive).astype(float)
         return np.log(rows["target"]) if self.spec.log_target else rows["target"]
 
     def moments(self, data: TrainingSet) -> Moments:
         return data.moments(self.spec.features, self.split, self.spec.log_target)
 
+    def target_moments(self, data: TrainingSet) -> Moments:
+        """The moments of ``targets`` over the training rows."""
+        if not self.classifies:
+            return self.moments(data).take([-1])
+        (counts,) = data.class_counts([self.split])
+        return Moments.of_flag(int(counts[self.positive]), int(counts.sum()))
+
     def predicted(self, output: np.ndarray, rows: Block) -> np.ndarray:
         """The estimator's output as a class, or in the target's units."""
         if self.classifies:

@@ -39,7 +39,7 @@ class _Line:
 
     @classmethod
     def open(cls, position: int, fit: Fit, binning: Binning, data: TrainingSet) -> "_Line":
-        target = fit.moments(data).take([-1])
+        target = fit.target_moments(data)
         if not fit.classifies:
             return cls(position, fit, binning, target.mean.item(), target.spread.item())
         share = min(max(target.mean.item(), 1e-9), 1 - 1e-9)

@@ -15,7 +15,7 @@ from tiercast.models.forest import Forest
 from tiercast.models.kernel import KernelSvr
 from tiercast.models.linear import Logistic, Ridge
 from tiercast.models.lookalikes import Lookalikes
-from tiercast.models.naive import Naive
+from tiercast.models.naive import ClassRule, ValueRule
 from tiercast.models.network import Network
 from tiercast.models.search import Choice, Integers, LogUniform, Space, Uniform
 from tiercast.operators.metrics import CLASSIFICATION_METRICS, CLUSTERING_METRICS, REGRESSION_METRICS
@@ -26,7 +26,9 @@ TASK_METRICS = {REGRESSION: REGRESSION_METRICS, CLASSIFICATION: CLASSIFICATION_M
 # The model of each task that knows nothing; lift is measured from its score.
 FLOOR_MODELS = {REGRESSION: "mean", CLASSIFICATION: "stratified_random", CLUSTERING: "random_labels"}
 
-_MAX_CLASSES = 20
+# An integer target with more values than the first is a quantity; no classifier takes more than the second.
+_INTEGER_CLASSES = 20
+_MAX_CLASSES = 100
 
 
 def infer_task(rows: DataFrame, target: str | None, task: str | None = None) -> str:
@@ -39,11 +41,21 @@ def infer_task(rows: DataFrame, target: str | None, task: str | None = None) ->
     kind = rows.schema[target].dataType
     if not isinstance(kind, NumericType):
         return CLASSIFICATION
-    classes = _MAX_CLASSES if isinstance(kind, IntegralType) else 2
+    classes = _INTEGER_CLASSES if isinstance(kind, IntegralType) else 2
     values = rows.select(finite(target).alias("value")).dropna().distinct()
     return CLASSIFICATION if values.limit(classes + 1).count() <= classes else REGRESSION
 
 
+def class_labels(rows: DataFrame, target: str, task: str) -> list:
+    """The sorted labels of a classification; none for another task."""
+    if task != CLASSIFICATION:
+        return []
+    labels = [label for (label,) in rows.select(target).distinct().take(_MAX_CLASSES + 1)]
+    if len(labels) > _MAX_CLASSES or None in labels:
+        raise ValueError(f"{target} must have a label on every row, and at most {_MAX_CLASSES} different ones")
+    return sorted(labels)
+
+
 def task_models(task: str, features: FeatureConfig = FeatureConfig(), seed: int = SEED) -> list[ModelSpec]:
     """The naive, simple and advanced models of a supervised task, simplest first, on first-order features."""
     require_choice("supervised task", task, (REGRESSION, CLASSIFICATION))
@@ -51,18 +63,18 @@ def task_models(task: str, features: FeatureConfig = FeatureConfig(), seed: int
     model = partial(ModelSpec, features=features.first_order(), task=task, seed=seed)
     if task == REGRESSION:
         simplest = [
-            naive("mean", Naive("mean")),
-            naive("median", Naive("median")),
-            naive("heuristic", Naive("heuristic"), complexity=1),
+            naive("mean", ValueRule("mean")),
+            naive("median", ValueRule("median")),
+            naive("heuristic", ValueRule("heuristic"), complexity=1),
             model("linear", Ridge(0.0), complexity=2),
             model("linear_log", Ridge(0.0), log_target=True, complexity=2),
             model("ridge_log", Ridge(1.0), log_target=True, complexity=3),
         ]
     else:
         simplest = [
-            naive("most_frequent", Naive("most_frequent")),
-            naive("stratified_random", Naive("stratified")),
-            naive("uniform_random", Naive("uniform")),
+            naive("most_frequent", ClassRule("most_frequent")),
+            naive("stratified_random", ClassRule("stratified")),
+            naive("uniform_random", ClassRule("uniform")),
             model("logistic", Logistic(), complexity=2),
         ]
     return [

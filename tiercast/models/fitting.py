@@ -5,6 +5,7 @@ from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,8 +22,9 @@ from tiercast.schema import KEY
 from tiercast.session import concurrently
 from tiercast.sources.reports import report_table
 
-PREDICTIONS = (
-    f"model string, fold int, {KEY} bigint, held_out boolean, actual double, output double, predicted double"
+_PREDICTIONS = (
+    f"model string, fold int, positive int, {KEY} bigint, held_out boolean, actual double, output double, "
+    "predicted double"
 )
 
 
@@ -45,7 +47,12 @@ def fit_models(data: TrainingSet, specs: Sequence[ModelSpec], splits: Sequence[S
     ordered = sorted(specs, key=lambda spec: representations.index(spec.features))
     requests = [(features, split) for split in splits for features in representations if features]
     chains = dict(zip(requests, data.preprocessors(requests)))
-    planned = [Fit(spec, split, chains.get((spec.features, split))) for split in splits for spec in ordered]
+    positives = range(len(data.classes)) if len(data.classes) > 2 else [1]
+    planned = [
+        Fit(spec, split, chains.get((spec.features, split)), positive)
+        for split, spec, positive in product(splits, ordered, positives)
+    ]
+    data.class_counts([fit.split for fit in planned if fit.classifies])
     _require_logs(data, planned)
 
     def train(family: type[Learner]) -> dict[Fit, Fit]:
@@ -81,6 +88,7 @@ def predict(data: TrainingSet, fits: Sequence[Fit], side: str = HELD_OUT) -> Dat
     """The predictions of every fit for one side of its split, as a long table.
 
     ``output`` is what the estimator gives (a value, its log or a chance); ``predicted`` is the value or the class.
+    With more than two classes there is one fit per class, and a row takes the class with the highest chance.
     """
 
     def produce(fit: Fit, block: Block) -> dict:
@@ -89,6 +97,7 @@ def predict(data: TrainingSet, fits: Sequence[Fit], side: str = HELD_OUT) -> Dat
         return {
             "model": fit.spec.name,
             "fold": fit.split.number,
+            "positive": fit.positive,
             KEY: rows[KEY],
             "held_out": fit.split.holds_out(rows),
             "actual": rows["target"],
@@ -98,10 +107,16 @@ def predict(data: TrainingSet, fits: Sequence[Fit], side: str = HELD_OUT) -> Dat
 
     searching = [fit for fit in fits if isinstance(fit.estimator, TrainingRows)]
     direct = [fit for fit in fits if fit not in searching]
-    parts = [data.shards.emit(direct, produce, PREDICTIONS)] if direct else []
+    parts = [data.shards.emit(direct, produce, _PREDICTIONS)] if direct else []
     if searching:
         parts.append(lookalike_predictions(data, searching, side))
-    return union_all(parts) if parts else report_table(data.spark, [], PREDICTIONS)
+    predictions = union_all(parts) if parts else report_table(data.spark, [], _PREDICTIONS)
+    if len(data.classes) <= 2:
+        return predictions.drop("positive")
+    likeliest = F.min_by("positive", F.struct(-F.col("output"), "positive")).cast("double")
+    return predictions.groupBy("model", "fold", KEY, "held_out", "actual").agg(
+        F.max("output").alias("output"), likeliest.alias("predicted")
+    )
 
 
 def holdout_predictions(data: TrainingSet, specs: Sequence[ModelSpec]) -> DataFrame:

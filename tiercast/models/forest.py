@@ -70,7 +70,7 @@ class Forest(Learner):
     @classmethod
     def fit_all(cls, data: TrainingSet, fits: Sequence[Fit]) -> list[Estimator]:
         binnings = fit_binnings(data, fits)
-        targets = [fit.moments(data).take([-1]) for fit in fits]
+        targets = [fit.target_moments(data) for fit in fits]
         growing = [
             _Grove(owner, fit, target.mean.item(), target.spread.item(), binnings[fit.preprocessor], growth)
             for owner, (fit, target) in enumerate(zip(fits, targets))

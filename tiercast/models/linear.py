@@ -11,7 +11,7 @@ from tiercast.operators.shards import Block
 
 _NEWTON_STEPS = 50
 _NEWTON_TOLERANCE = 1e-6
-_CERTAIN_MARGIN = 40.0
+_NO_SHARE = 1e-18
 
 
 @dataclass(frozen=True, eq=False)
@@ -70,18 +70,16 @@ class _Newton:
 
     @classmethod
     def start(cls, data: TrainingSet, fit: Fit) -> "_Newton":
-        share = fit.moments(data).mean[-1]
+        share = fit.target_moments(data).mean.item()
         weights = class_weights(share, fit.learner.balanced)
-        one_class = share in (0, 1)
-        odds = (2 * share - 1) * _CERTAIN_MARGIN if one_class else np.log(
-            share * weights[1] / ((1 - share) * weights[0])
-        )
-        return cls(fit, weights, np.append(np.zeros(fit.preprocessor.width), odds), one_class)
+        negative, positive = np.maximum(weights * [1 - share, share], _NO_SHARE)
+        coefficients = np.append(np.zeros(fit.preprocessor.width), np.log(positive / negative))
+        return cls(fit, weights, coefficients, converged=share in (0, 1))
 
     def derivatives(self, block: Block) -> tuple:
         rows, features = self.fit.examples(block)
         design = np.column_stack([features, np.ones(len(rows))])
-        labels = rows["target"]
+        labels = self.fit.targets(rows)
         margin = design @ self.coefficients
         weights = self.row_weights[labels.astype(int)]
         chance = sigmoid(margin)

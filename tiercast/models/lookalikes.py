@@ -1,8 +1,8 @@
 """Nearest-neighbour models. The training rows are the model, so predicting is a distributed neighbour search."""
 
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +41,8 @@ def _as_points(data: TrainingSet, fits: Sequence[Fit], side: str) -> DataFrame:
     def produce(job: tuple[int, Fit], block: Block) -> dict:
         space, fit = job
         rows, features = fit.examples(block, side)
-        known = {"value": fit.targets(rows), "actual": rows["target"], "held_out": fit.split.holds_out(rows)}
+        value = rows["target"] if fit.classifies else fit.targets(rows)
+        known = {"value": value, "actual": rows["target"], "held_out": fit.split.holds_out(rows)}
         return {"space": space, "id": rows[KEY], "point": features, **known}
 
     jobs = [(space, replace(fit, estimator=None)) for space, fit in enumerate(fits)]
@@ -49,10 +50,27 @@ def _as_points(data: TrainingSet, fits: Sequence[Fit], side: str) -> DataFrame:
     return data.shards.emit(jobs, produce, schema)
 
 
-def _predicted() -> Column:
-    output = F.col("output")
-    in_units = F.when(F.col("log_target"), F.exp(output) * F.col("smearing")).otherwise(output)
-    return F.when(F.col("classifies"), (output > 0.5).cast("double")).otherwise(in_units)
+def _settings(data: TrainingSet, spaces: Iterable[Sequence[Fit]]) -> DataFrame:
+    """One row per fit, saying how it turns the neighbours found in its space into a prediction."""
+    rows = [
+        {
+            "space": space,
+            "model": fit.spec.name,
+            "fold": fit.split.number,
+            "positive": fit.positive,
+            "log_target": fit.spec.log_target,
+            "smearing": fit.smearing,
+            **asdict(fit.learner),
+        }
+        for space, sharing in enumerate(spaces)
+        for fit in sharing
+    ]
+    schema = "space int, model string, fold int, positive int, log_target boolean, smearing double"
+    return report_table(data.spark, rows, f"{schema}, k int, weighted boolean")
+
+
+def _vote(near: Column) -> Column:
+    return near.withField("value", (near["value"] == F.col("positive")).cast("double"))
 
 
 def lookalike_predictions(data: TrainingSet, fits: Sequence[Fit], side: str) -> DataFrame:
@@ -64,25 +82,21 @@ def lookalike_predictions(data: TrainingSet, fits: Sequence[Fit], side: str) ->
     queries = materialize(_as_points(data, leaders, side))
     points = _as_points(leaders[0].estimator.data, leaders, TRAINED)
     found = nearest_neighbours(queries, points, max(fit.learner.k for fit in fits))
-    settings = report_table(
-        data.spark,
-        [
-            (space, fit.spec.name, fit.split.number, fit.learner.k, fit.learner.weighted)
-            + (fit.spec.log_target, fit.smearing, fit.classifies)
-            for space, sharing in enumerate(spaces.values())
-            for fit in sharing
-        ],
-        "space int, model string, fold int, k int, weighted boolean, log_target boolean, smearing double, "
-        "classifies boolean",
-    )
+    asked = found.join(queries.drop("point", "value").hint("merge"), ["space", "id"])
+
+    chosen = F.slice("neighbours", 1, F.col("k"))
+    nearest, output = F.col("nearest"), F.col("output")
+    if fits[0].classifies:
+        chosen = F.transform(chosen, _vote)
+        predicted = (output > 0.5).cast("double")
+    else:
+        predicted = F.when(F.col("log_target"), F.exp(output) * F.col("smearing")).otherwise(output)
     # Rounding lets equal means tie in a ranking, in whatever order their values were added.
-    nearest = F.col("nearest")
-    output = F.when(F.col("weighted"), distance_weighted_value(nearest)).otherwise(F.round(mean_value(nearest), 10))
+    mean = F.when(F.col("weighted"), distance_weighted_value(nearest)).otherwise(F.round(mean_value(nearest), 10))
     return (
-        attach(found.join(queries.drop("point", "value").hint("merge"), ["space", "id"]), settings, ["space"])
-        .withColumn("nearest", F.slice("neighbours", 1, F.col("k")))
-        .withColumn("output", output)
-        .select(
-            "model", "fold", F.col("id").alias(KEY), "held_out", "actual", "output", _predicted().alias("predicted")
-        )
+        attach(asked, _settings(data, spaces.values()), ["space"], len(fits))
+        .withColumn("nearest", chosen)
+        .withColumn("output", mean)
+        .withColumns({KEY: F.col("id"), "predicted": predicted})
+        .select("model", "fold", "positive", KEY, "held_out", "actual", "output", "predicted")
     )

@@ -4,21 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from tiercast.features.training_set import TrainingSet, training_copies
+from tiercast.features.training_set import TRAINED, Split, TrainingSet
 from tiercast.models.base import Estimator, Fit, Learner
-from tiercast.operators.quantiles import summarize
+from tiercast.operators.radix_select import select_quantiles
 from tiercast.operators.shards import Block
 from tiercast.schema import AOV, COUNT
 
 
-def heuristic_scale(target: str, spend: Column) -> Column:
-    """The factor that brings purchases times order value to the target's mean; 1 if there is none."""
-    return F.coalesce(F.try_divide(F.avg(target), F.avg(spend)), F.lit(1.0))
-
-
 @dataclass(frozen=True)
 class Constant(Estimator):
     value: float
@@ -41,39 +34,63 @@ class ScaledSpend(Estimator):
 
 @dataclass(frozen=True)
 class CoinToss(Estimator):
-    """Predicts class 1 with a fixed chance. If ``confident``, it reports its toss as a certainty."""
+    """Calls a row positive if its random draw lies in ``[low, high)``. Without a ``chance``, it claims certainty."""
 
-    chance: float
-    confident: bool
+    low: float
+    high: float
     seed: int
+    chance: float | None = None
 
     def output(self, features, rows=None):
-        return self.decide(None, rows) if self.confident else np.full(len(rows), self.chance)
+        return self.decide(None, rows) if self.chance is None else np.full(len(rows), self.chance)
 
     def decide(self, chance, rows: Block):
-        return (rows.draws(self.seed) / 2.0**64 < self.chance).astype(float)
+        draws = (rows.draws(self.seed) >> 11) / 2.0**53
+        return ((draws >= self.low) & (draws < self.high)).astype(float)
 
 
 @dataclass(frozen=True)
-class Naive(Learner):
-    """``rule`` is mean, median or heuristic for values; most_frequent, stratified or uniform for classes."""
+class ValueRule(Learner):
+    """``rule`` is mean, median or heuristic."""
 
     rule: str
 
     @classmethod
     def fit_all(cls, data: TrainingSet, fits: Sequence[Fit]) -> list[Estimator]:
+        def sums(split: Split, block: Block) -> np.ndarray:
+            rows = split.side(block, TRAINED)
+            spend = rows[COUNT] * rows[AOV]
+            return np.array([rows["target"].sum(), len(rows), np.nansum(spend), np.isfinite(spend).sum()])
+
         splits = list(dict.fromkeys(fit.split for fit in fits))
-        rows = training_copies(data.rows, splits)
-        means = [F.avg("target").alias("mean"), heuristic_scale("target", F.col(COUNT) * F.col(AOV)).alias("scale")]
-        seen = {splits[row.fit]: row for row in summarize(rows, "target", ["fit"], {"median": 0.5}, means).collect()}
-        return [fit.learner._from_statistics(seen[fit.split], fit.spec.seed) for fit in fits]
-
-    def _from_statistics(self, seen, seed: int) -> Estimator:
-        return {
-            "mean": Constant(seen.mean),
-            "median": Constant(seen.median),
-            "heuristic": ScaledSpend(seen.scale, seen.mean),
-            "most_frequent": Constant(float(seen.mean > 0.5)),
-            "stratified": CoinToss(seen.mean, True, seed),
-            "uniform": CoinToss(0.5, False, seed + 1),
-        }[self.rule]
+        medians = select_quantiles(
+            data.shards, splits, lambda split, block: [split.side(block, TRAINED)["target"]], [0.5]
+        )
+        rules = {}
+        for split, (value, rows, spend, spenders), middle in zip(splits, data.shards.total(splits, sums), medians):
+            mean = float(value / rows)
+            scale = float(mean / (spend / spenders)) if spend else 1.0
+            rules[split] = {
+                "mean": Constant(mean), "median": Constant(*middle[0]), "heuristic": ScaledSpend(scale, mean)
+            }
+        return [rules[fit.split][fit.learner.rule] for fit in fits]
+
+
+@dataclass(frozen=True)
+class ClassRule(Learner):
+    """``rule`` is most_frequent, stratified (a draw by the training shares) or uniform."""
+
+    rule: str
+
+    @classmethod
+    def fit_all(cls, data: TrainingSet, fits: Sequence[Fit]) -> list[Estimator]:
+        counted = data.class_counts([fit.split for fit in fits])
+        return [fit.learner._from_counts(counts, fit) for fit, counts in zip(fits, counted)]
+
+    def _from_counts(self, counts: np.ndarray, fit: Fit) -> Estimator:
+        if self.rule == "most_frequent":
+            return Constant(float(counts.argmax() == fit.positive))
+        weights = counts if self.rule == "stratified" else np.ones(len(counts))
+        low, high = (float(weights[:end].sum() / weights.sum()) for end in (fit.positive, fit.positive + 1))
+        even_odds = self.rule == "uniform" and len(counts) == 2
+        return CoinToss(low, high, fit.spec.seed, 0.5 if even_odds else None)

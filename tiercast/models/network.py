@@ -77,7 +77,7 @@ class _Descent:
         random = np.random.default_rng(fit.spec.seed)
         drawn = [random.uniform(-1, 1, (a + 1) * b) * math.sqrt(6 / (a + b)) for a, b in pairwise(sizes)]
         parameters = np.concatenate(drawn).astype(np.float32)
-        target = fit.moments(data).take([-1])
+        target = fit.target_moments(data)
         base, scale = (0.0, 1.0) if fit.classifies else (target.mean.item(), target.spread.item())
         steps_per_epoch = math.ceil(target.rows / data.shards.count / _BATCH_ROWS)
         layers = Layers(sizes, parameters, base, scale, fit.classifies)

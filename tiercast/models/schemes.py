@@ -1,17 +1,19 @@
 """Cross-validation schemes: which rows each fit learns from and is scored on."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.config import RunConfig
 from tiercast.features.training_set import Split, TrainingSet
 from tiercast.functions.columns import finite
-from tiercast.models.base import CLASSIFICATION
 from tiercast.operators import splits
 from tiercast.operators.joins import union_all
 from tiercast.operators.ranking import with_random_position
 from tiercast.schema import FIRST, KEY
 from tiercast.session import materialize
+from tiercast.sources.reports import report_table
 
 _REPEATS = 3
 
@@ -23,7 +25,7 @@ def _one_column_per_repeat(rows: DataFrame, plan: DataFrame, repeats: int) -> Da
     return rows.join(plan.groupBy(KEY).agg(*columns), KEY)
 
 
-def _assign(rows: DataFrame, target: str, task: str, config: RunConfig) -> tuple[DataFrame, list[Split]]:
+def _assign(rows: DataFrame, target: str, config: RunConfig, by_class: bool) -> tuple[DataFrame, list[Split]]:
     count = config.folds
     seed = config.seed
     folds = range(1, config.folds + 1)
@@ -40,36 +42,36 @@ def _assign(rows: DataFrame, target: str, task: str, config: RunConfig) -> tuple
         case "timeseries":
             dated = rows.withColumn("acquired", -F.coalesce(finite(FIRST), F.lit(0.0)))
             return splits.with_time_folds(dated, "acquired", KEY, count), [Split(f, expanding=True) for f in folds]
-        case _ if task == CLASSIFICATION:
+        case _ if by_class:
             rows = splits.with_folds(rows, count, seed, strata=[target])
         case _:
             rows = splits.with_value_folds(rows, count, seed, target)
     return rows, [Split(fold) for fold in folds]
 
 
-def lay_out_folds(rows: DataFrame, target: str, task: str, config: RunConfig) -> tuple[TrainingSet, list[Split]]:
-    """Apply ``config.fold_scheme``.
+def lay_out_folds(
+    rows: DataFrame, target: str, config: RunConfig, classes: Sequence = ()
+) -> tuple[TrainingSet, list[Split]]:
+    """Apply ``config.fold_scheme``; a classification names its ``classes``.
 
     'auto' and 'stratified' balance the classes or the value deciles, so that fold scores differ because of the model
     and not the draw. 'timeseries' validates on customers acquired later than those learned from.
     """
-    rows, chosen = _assign(rows.drop("fold", "stratum"), target, task, config)
+    rows, chosen = _assign(rows.drop("fold", "stratum"), target, config, bool(classes))
     carry = sorted({split.column for split in chosen} - {"fold"})
     if config.search_method == "halving":
         rows = with_random_position(materialize(rows), config.seed + 1)
         carry = [*carry, "position"]
-    return TrainingSet(materialize(rows), target, config.cleaning, carry), chosen
+    return TrainingSet(materialize(rows), target, config.cleaning, carry, classes), chosen
 
 
-def fold_report(data: TrainingSet, chosen: list[Split], task: str) -> DataFrame:
+def fold_report(data: TrainingSet, chosen: list[Split]) -> DataFrame:
     """What each validation fold received: its size, and its majority share or its median and tail."""
     held_out = union_all(
         data.rows.where(split.holds_out(data.rows)).select(F.lit(split.number).alias("fold"), "target")
         for split in chosen
     )
-    describe = splits.majority_shares if task == CLASSIFICATION else splits.value_shares
-    trained = F.create_map(
-        *[F.lit(item) for pair in zip((s.number for s in chosen), data.sizes(chosen)) for item in pair]
-    )
-    report = splits.with_fold_sizes(describe(held_out, "target"))
-    return report.withColumn("train_rows", trained[F.col("fold")].cast("long"))
+    describe = splits.majority_shares if data.classes else splits.value_shares
+    sizes = zip((split.number for split in chosen), data.sizes(chosen))
+    trained = report_table(data.spark, sizes, "fold int, train_rows bigint")
+    return trained.join(splits.with_fold_sizes(describe(held_out, "target")).drop("train_rows"), "fold")

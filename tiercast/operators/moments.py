@@ -31,6 +31,12 @@ class Moments:
         centred = matrix - mean
         return cls(len(matrix), mean, centred.T @ centred, matrix.min(axis=0), matrix.max(axis=0))
 
+    @classmethod
+    def of_flag(cls, ones: int, rows: int) -> "Moments":
+        """The moments of a single 0/1 column."""
+        share = np.array([ones / rows])
+        return cls(rows, share, np.diag(rows * share * (1 - share)), np.floor(share), np.ceil(share))
+
     @classmethod
     def empty(cls, columns: int) -> "Moments":
         zeros = np.zeros(columns)

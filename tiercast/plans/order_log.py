@@ -11,6 +11,7 @@ from tiercast.features.training_set import TrainingSet
 from tiercast.functions.aggregates import mean_absolute_error, r_squared, smearing_factor
 from tiercast.functions.columns import rank_bucket, stacked
 from tiercast.models.base import CLASSIFICATION, LARGEST_LOG, ModelSpec
+from tiercast.models.bundle import live_bundle
 from tiercast.models.fitting import fit_one
 from tiercast.models.linear import Logistic, Ridge
 from tiercast.operators import orders
@@ -58,6 +59,12 @@ def summarize_purchase_log(
     return Reports(spark, "summarize_purchase_log", output_dir).table("customer_inputs", summary)
 
 
+def score_purchase_log(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Go from the raw order log to every buyer's predicted value and tier under the live bundle, as of a cut-off."""
+    inputs = _with_inputs(_histories(spark, data_dir, cutoff), data_dir, cutoff).select(KEY, *INPUTS)
+    return live_bundle(spark, data_dir).score(inputs)
+
+
 def repeat_purchase_summary(spark: SparkSession, data_dir: str, end: date = END_OF_OBSERVATION) -> DataFrame:
     """Compress each order history into the four repeat-purchase inputs: frequency, age, recency and monetary value.
 
