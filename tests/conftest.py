@@ -20,7 +20,6 @@ def spark():
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "3",
-        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.ui.showConsoleProgress": "false",
         MIN_SHARD_ROWS_SETTING: "1000",
         MIN_CELL_ROWS_SETTING: "400",

@@ -19,10 +19,12 @@ from tiercast.operators.shards import MAX_SHARD_ROWS, Block
 _BATCH_ROWS = 200
 _STEPS_PER_PASS = 150
 _SET_ASIDE_ONE_IN = 10
-_PATIENCE = 3
-_IMPROVEMENT = 1e-4
 _MOMENTUM, _MEMORY = 0.9, 0.999
 
+# Training stops when this many passes together have not lowered the loss on the rows set aside by this share.
+_PATIENCE = 3
+_IMPROVEMENT = 0.03
+
 
 @dataclass(frozen=True, eq=False)
 class Layers(Estimator):
@@ -53,8 +55,11 @@ class Layers(Estimator):
 def _activations(layers: Sequence[tuple[np.ndarray, np.ndarray]], features: np.ndarray) -> list[np.ndarray]:
     found = [features]
     for depth, (weights, biases) in enumerate(layers, 1):
-        signal = found[-1] @ weights + biases
-        found.append(signal if depth == len(layers) else np.maximum(signal, 0, out=signal))
+        signal = found[-1] @ weights
+        signal += biases
+        if depth < len(layers):
+            signal *= signal > 0
+        found.append(signal)
     return found
 
 
@@ -69,6 +74,7 @@ class _Descent:
     epochs: int = 0
     steps: float = 0.0
     best_loss: float = math.inf
+    loss_to_beat: float = math.inf
     stalled: int = 0
 
     @classmethod
@@ -91,11 +97,14 @@ class _Descent:
         """Write the gradient of one batch's penalised mean loss ``into`` the views of a vector."""
         *signals, output = _activations(layers, features)
         error = ((sigmoid(output) if self.layers.logistic else output) - targets[:, None]) / len(targets)
+        ones = np.ones_like(targets)
         for signal, (weights, _), (by_weight, by_bias) in reversed(list(zip(signals, layers, into))):
-            by_weight[:] = signal.T @ error + self.fit.learner.penalty / len(targets) * weights
-            by_bias[:] = error.sum(axis=0)
+            np.dot(signal.T, error, out=by_weight)
+            np.dot(ones, error, out=by_bias)
+            by_weight += self.fit.learner.penalty / len(targets) * weights
             if signal is not features:
-                error = (error @ weights.T) * (signal > 0)
+                error = np.dot(error, weights.T)
+                error *= signal > 0
 
     def _descend(self, features: np.ndarray, targets: np.ndarray) -> tuple:
         """Adam steps on one shard. The mean of the later iterates is returned, as it is steadier than the last."""
@@ -139,7 +148,10 @@ class _Descent:
     def record(self, summed_loss: float, rows: int) -> bool:
         """Record the loss of the shared weights and say whether they are the best so far."""
         loss = summed_loss / max(rows, 1)
-        self.stalled = 0 if loss < self.best_loss - _IMPROVEMENT else self.stalled + 1
+        self.stalled += 1
+        if loss < self.loss_to_beat:
+            self.stalled = 0
+            self.loss_to_beat = loss * (1 - _IMPROVEMENT)
         self.best_loss = min(self.best_loss, loss)
         return loss == self.best_loss
 
