@@ -1,6 +1,8 @@
 import inspect
 import json
 import os
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -19,6 +21,7 @@ def spark():
     """Shards and cells are cut far smaller than usual, so that small tables take the same paths as large ones."""
     settings = {
         "spark.driver.memory": "6g",
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
         MIN_SHARD_ROWS_SETTING: "1000",
@@ -61,18 +64,31 @@ class Result:
         return pd.read_parquet(self.folder / name)
 
 
-@pytest.fixture(scope="session")
-def run(spark, data_dir, tmp_path_factory):
-    """Runs a job on the test shop, once per set of options."""
-    results = {}
+class JobRunner:
+    """Runs jobs on the test shop, each once per set of options."""
+
+    def __init__(self, spark, data_dir: str, scratch: Path):
+        self.spark = spark
+        self.data_dir = data_dir
+        self.scratch = scratch
+        self._results = {}
 
-    def run_job(job, **options) -> Result:
+    def __call__(self, job, **options) -> Result:
         key = (job, *options.items())
-        if key not in results:
-            folder = tmp_path_factory.mktemp(job.__name__)
+        if key not in self._results:
+            folder = self.scratch / f"{job.__name__}-{uuid.uuid4().hex}"
             if "output_dir" in inspect.signature(job).parameters:
                 options["output_dir"] = str(folder)
-            results[key] = Result(job(spark, data_dir, **options).toArrow(), folder)
-        return results[key]
+            self._results[key] = Result(job(self.spark, self.data_dir, **options).toArrow(), folder)
+        return self._results[key]
+
+    def ahead(self, jobs, **options) -> None:
+        """Run jobs side by side, as small ones mostly wait. One that fails is run again by its own test."""
+        with ThreadPoolExecutor(4) as pool:
+            for job in jobs:
+                pool.submit(self, job, **options)
 
-    return run_job
+
+@pytest.fixture(scope="session")
+def run(spark, data_dir, tmp_path_factory) -> JobRunner:
+    return JobRunner(spark, data_dir, tmp_path_factory.mktemp("outputs"))

@@ -13,7 +13,7 @@ from tiercast import cli
 from tiercast.config import FeatureConfig, RunConfig
 from tiercast.models.bundle import Registry, live_bundle, read_bundle
 from tiercast.models.linear import Weights
-from tiercast.plans import gate, ladders, optimization, robustness, study, training
+from tiercast.plans import gate, ladders, optimization, promotion, robustness, study, training
 from tiercast.schema import DATA_COLUMNS, KEY, TARGET
 from tiercast.sources.tables import valued_customers
 from tiercast.validation.checks import FAILED, PASSED, SKIPPED, CheckGroup, GateClosed, NotApplicable
@@ -106,7 +106,7 @@ def test_training_leaves_a_bundle_that_serves_the_same_values(run, spark, data_d
 
 def test_retraining_serves_whichever_model_ranks_better(run, customers):
     rows = shop.valued(customers)
-    found = run(training.retrain_and_promote).by("candidate")
+    found = run(promotion.retrain_and_promote).by("candidate")
     train, test = brute_force.folds(rows)[0]
     predicted = brute_force.smeared_ridge(train, test)
     expected = [len(test), brute_force.spearman(test[TARGET], predicted), (test[TARGET] - predicted).abs().mean()]
@@ -120,9 +120,9 @@ def test_promotion_keeps_old_bundles_and_a_closed_gate_changes_nothing(spark, da
     registry.promote(registry.store(replace(live, estimator=Weights(-live.estimator.weights, 6.0))))
     with_constants = RunConfig(features=FeatureConfig(selection="none"))
     with pytest.raises(GateClosed, match="no feature is constant"):
-        training.retrain_and_promote(spark, data_dir, config=with_constants, registry_dir=registry.folder)
+        promotion.retrain_and_promote(spark, data_dir, config=with_constants, registry_dir=registry.folder)
     assert registry.serving().bundle_id == live.bundle_id
-    training.retrain_and_promote(spark, data_dir, registry_dir=registry.folder)
+    promotion.retrain_and_promote(spark, data_dir, registry_dir=registry.folder)
     assert registry.serving().bundle_id == live.bundle_id + 1
     assert len(list((tmp_path / "registry" / "bundles").glob("bundle-*.json"))) == 2
 

@@ -59,7 +59,7 @@ def neighbour_fills(
         attach(takers, asked, ["pattern"]).select("space", "id", point),
         attach(givers, offered, ["pattern"]).select("space", "id", point, value),
         k,
-        scales={space: width / shared.bit_count() for (_, _, shared), space in spaces.items()},
+        scales=[width / shared.bit_count() for _, _, shared in spaces],
     )
     nearest = attach(found, asked, ["space"]).groupBy("id", "position").agg(merged_neighbours(k))
 

@@ -16,6 +16,7 @@ from tiercast.functions.polynomials import term_from_powers
 from tiercast.models import storage
 from tiercast.models.base import LARGEST_LOG, Estimator, Fit
 from tiercast.models.linear import Weights
+from tiercast.operators.metrics import REGRESSION_METRICS
 from tiercast.operators.quantiles import summarize
 from tiercast.schema import LOYALTY, TARGET, TIER_LABELS, TIER_PERCENTILES
 from tiercast.session import materialize
@@ -65,8 +66,10 @@ class Bundle:
         valued = self.with_log_prediction(rows, "_log").withColumn(PREDICTED, self.value("_log"))
         return valued.withColumn("tier", self.tier()).drop("_log")
 
-    def with_scores(self, **scores: float | None) -> "Bundle":
-        return replace(self, scores=self.scores | scores)
+    def with_scorecard(self, test: Row, heuristic: Row) -> "Bundle":
+        """Record the held-out metrics, and the heuristic's ranking, which monitoring compares against."""
+        held_out = {f"test_{metric}": test[metric] for metric in REGRESSION_METRICS}
+        return replace(self, scores=self.scores | held_out | {"heuristic_spearman": heuristic.spearman})
 
     @classmethod
     def from_fit(cls, fit: Fit, train: DataFrame, bundle_id: int = 0) -> "Bundle":
@@ -76,8 +79,8 @@ class Bundle:
         bundle = replace(bundle, smearing=logs.agg(smearing_factor("predicted_log", TARGET)).first()[0])
         cuts = {f"cut_{percentile}": percentile / 100 for percentile in TIER_PERCENTILES}
         seen = summarize(logs.select(bundle.value().alias("value")), "value", (), cuts, top_decile_share=True).first()
-        bundle = replace(bundle, tier_cuts=tuple(seen[name] for name in cuts))
-        return bundle.with_scores(train_top_decile_share=seen.top_decile_share)
+        scores = {"train_top_decile_share": seen.top_decile_share}
+        return replace(bundle, tier_cuts=tuple(seen[name] for name in cuts), scores=scores)
 
     @classmethod
     def from_row(cls, row: Row) -> "Bundle":
@@ -90,9 +93,7 @@ class Bundle:
         }
         config = CleaningConfig(numerics=tuple(columns), missing_indicators=False)
         cleaner = Cleaner(config, columns | {LOYALTY: ColumnStatistics(fill=row.loyalty_fill)})
-        centre, spread, weights = (
-            np.array([term[name] for term in row.terms]) for name in ("mean", "spread", "weight")
-        )
+        centre, spread, weights = np.array([(term.mean, term.spread, term.weight) for term in row.terms]).T
         terms = tuple(term_from_powers(term.powers) for term in row.terms)
         scores = ("train_top_decile_share", "test_spearman", "test_decile_mape", "heuristic_spearman")
         return cls(

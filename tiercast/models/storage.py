@@ -42,11 +42,16 @@ def decode(stored):
     return stored
 
 
-def save(spark: SparkSession, path: str, fitted) -> str:
-    """Write a cleaner, a preprocessor or a bundle to a new file, and return its path."""
+def save(spark: SparkSession, path: str, fitted) -> None:
+    """Write a cleaner, a selection, a preprocessor or a bundle to a new file."""
     files.write_json(spark, path, encode(fitted))
-    return path
 
 
 def load(spark: SparkSession, path: str):
     return decode(files.read_json(spark, path))
+
+
+def saved_and_reloaded(spark: SparkSession, path: str, fitted):
+    """Save an object and return the stored one, so that a job's results come from what later jobs will load."""
+    save(spark, path, fitted)
+    return load(spark, path)

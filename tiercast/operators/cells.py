@@ -129,7 +129,8 @@ class Cells:
         layout = "space int, cell int, visitor_slices bigint, resident_slices bigint"
         plan = report_table(visitors.sparkSession, slices, layout)
         keys = [*_CELL, "visitor_slice", "resident_slice"]
-        tasks = 2 * shuffle_width(visitors.sparkSession)
+        meetings = sum(left * right for *_, left, right in slices)
+        tasks = max(1, 2 * min(meetings, shuffle_width(visitors.sparkSession)))
 
         def sliced(rows: DataFrame, own: str, other: str) -> GroupedData:
             dealt = attach(rows, plan, _CELL, len(slices)).withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")))

@@ -96,9 +96,8 @@ class Moments:
     def squared_error(self, slopes: np.ndarray, intercept: float) -> float:
         """The summed squared error, on these rows, of a linear prediction of the last column."""
         residual = np.append(-slopes, 1.0)
-        return float(
-            max(residual @ self.scatter @ residual, 0.0) + self.rows * (self.intercept(slopes) - intercept) ** 2
-        )
+        bias = self.intercept(slopes) - intercept
+        return float(max(residual @ self.scatter @ residual, 0.0) + self.rows * bias**2)
 
     def r_squared(self, slopes: np.ndarray, intercept: float) -> float:
         return 1 - self.squared_error(slopes, intercept) / self.scatter[-1, -1] if self.varies[-1] else np.nan

@@ -5,7 +5,7 @@ that this bound reaches. Inside a task the same two steps are repeated on small
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiercast.functions.columns import seeded_hash
 from tiercast.functions.geometry import Boxes, paired_squared_distances, screened_distances
 from tiercast.operators.cells import Cells
 from tiercast.operators.shards import to_numpy
@@ -58,11 +59,11 @@ class _Shortlists:
         return query[best], point[best], distance[best]
 
 
-def _search_cell(visitors: pa.Table, residents: pa.Table, k: int, scales: Mapping[int, float], reach: float):
+def _search_cell(visitors: pa.Table, residents: pa.Table, k: int, scales: Sequence[float], reach: float):
     points, ids, values = (to_numpy(residents[name]) for name in ("point", "id", "value"))
     boxes = Boxes(points, max(_BOX_ROWS, 4 * k))
     members = dict(boxes.homes(points))
-    scale = scales.get(residents["space"][0].as_py(), 1.0)
+    scale = scales[residents["space"][0].as_py()] if scales else 1.0
     results = []
     for start in range(0, len(visitors), _QUERIES_AT_ONCE):
         some = visitors.slice(start, _QUERIES_AT_ONCE)
@@ -88,7 +89,7 @@ def nearest_neighbours(
     queries: DataFrame,
     points: DataFrame,
     k: int,
-    scales: Mapping[int, float] | None = None,
+    scales: Sequence[float] = (),
     within: float = math.inf,
     reach: float = 1.0,
 ) -> DataFrame:
@@ -99,17 +100,16 @@ def nearest_neighbours(
     beyond ``within`` need not be reported. A ``reach`` below 1 makes the search approximate: it skips the cells and
     boxes that are farther than this share of the best distance found at home.
     """
-    scales = dict(scales or {})
     # Of a group of equal points, only the k lowest ids can ever be chosen. Spark applies this limit before the shuffle.
-    among_equals = F.row_number().over(Window.partitionBy("space", "point").orderBy("id"))
+    # The groups go by a 128-bit hash, since sorting by the arrays themselves is many times slower.
+    fingerprint = [seeded_hash(seed, "space", "point") for seed in (1, 2)]
+    among_equals = F.row_number().over(Window.partitionBy(*fingerprint).orderBy("id"))
     eligible = points.withColumn("_place", among_equals).where(F.col("_place") <= k)
     cells = Cells(materialize(eligible.select("space", "id", "point", "value")))
     search = partial(_search_cell, k=k, scales=scales, reach=reach)
 
     def squared(distance: Column) -> Column:
-        scale = F.create_map(
-            *[F.lit(item) for pair in scales.items() for item in pair]
-        )[F.col("space")] if scales else 1
+        scale = F.lit(list(scales))[F.col("space")] if scales else 1.0
         return distance * distance * (1 + 1e-12) / scale
 
     asking = queries.select("space", "id", "point", squared(F.lit(within)).alias("limit"))

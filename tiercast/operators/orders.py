@@ -42,8 +42,24 @@ def date_of_micros(micros: str) -> Column:
     return F.date_from_unix_date(whole_division(F.col(micros) - F.pmod(micros, F.lit(day)), day).cast("int"))
 
 
-def year_after(day: date) -> date:
-    return day.replace(year=day.year + 1, day=min(day.day, 28) if day.month == 2 else day.day)
+def years_later(day: date, years: int = 1) -> date:
+    """The same day of another year; 29 February becomes the 28th."""
+    return day.replace(year=day.year + years, day=min(day.day, 28) if day.month == 2 else day.day)
+
+
+def _order_as_of(cutoff: date) -> list[Column]:
+    """Aggregates of one order's lines, as they stood at a cut-off and in the years before and after it."""
+    booked, amount = F.col("booked_at"), F.col("amount")
+    past = booked < midnight(cutoff)
+    purchase_time = F.when(past & (amount > 0), booked)
+    return [
+        F.lit(cutoff).alias("cutoff"),
+        F.min(purchase_time).alias("ordered_at"),
+        F.max(purchase_time).alias("last_line_at"),
+        F.sum(F.when(past, amount)).alias("value"),
+        F.sum(F.when(past & (booked >= midnight(years_later(cutoff, -1))), amount)).alias("past_year"),
+        F.sum(F.when(~past & (booked < midnight(years_later(cutoff))), amount)).alias("next_year"),
+    ]
 
 
 def purchase_histories(lines: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
@@ -52,21 +68,12 @@ def purchase_histories(lines: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     Only ``holdout_spend``, the net spend in the twelve months from the cut-off, sees later lines. Aggregates that a
     caller doesn't select are pruned from the plan.
     """
-    cutoff = F.lit(cutoffs[0]) if len(cutoffs) == 1 else F.explode(F.lit(list(cutoffs)))
-    booked, amount = F.col("booked_at"), F.col("amount")
-    past = booked < midnight(F.col("cutoff"))
-    orders = (
-        lines.withColumn("cutoff", cutoff)
-        .where(booked < midnight(F.add_months("cutoff", 12)))
-        .groupBy("cutoff", KEY, F.when(past, F.col("order_id")).alias("order_id"))
-        .agg(
-            F.min(F.when(past & (amount > 0), booked)).alias("ordered_at"),
-            F.max(F.when(past & (amount > 0), booked)).alias("last_line_at"),
-            F.sum(F.when(past, amount)).alias("value"),
-            F.sum(F.when(past & (booked >= midnight(F.add_months("cutoff", -12))), amount)).alias("past_year"),
-            F.sum(F.when(~past, amount)).alias("next_year"),
-        )
-    )
+    by_order = lines.groupBy(KEY, "order_id")
+    if len(cutoffs) == 1:
+        orders = by_order.agg(*_order_as_of(*cutoffs))
+    else:
+        versions = F.array(*[F.struct(_order_as_of(cutoff)) for cutoff in cutoffs])
+        orders = by_order.agg(versions.alias("versions")).select(KEY, "order_id", F.inline("versions"))
     in_order_of_time = F.when(F.col("ordered_at").isNotNull(), F.struct("ordered_at", "order_id"))
     histories = orders.groupBy("cutoff", KEY).agg(
         F.count("ordered_at").alias("order_count"),

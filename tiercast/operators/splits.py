@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.functions.columns import ceil_division, rank_bucket, whole_division
+from tiercast.functions.columns import ceil_division, id_fold, rank_bucket, whole_division
 from tiercast.operators.comparison import over_board
 from tiercast.operators.quantiles import quantile_values, summarize
 from tiercast.operators.ranking import GROUP_ROWS, with_random_position, with_ranks
@@ -51,6 +51,11 @@ def with_split(
     return lined_up.select(*binned.columns, F.when(is_test, TEST).otherwise(TRAIN).alias("split"))
 
 
+def with_id_split(rows: DataFrame) -> DataFrame:
+    """Add a ``split`` that holds out every fifth customer id, so that a customer keeps their side from run to run."""
+    return rows.withColumn("split", F.when(id_fold() == 0, TEST).otherwise(TRAIN))
+
+
 def with_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED, strata: Sequence[str] = ()) -> DataFrame:
     """Add a random ``fold`` from 1. Sizes differ by at most one, overall and inside each of the ``strata``."""
     return with_random_position(rows, seed, strata=strata).select(*rows.columns, _dealt_fold(folds).alias("fold"))

@@ -81,8 +81,8 @@ def transform_new_customers(spark: SparkSession, data_dir: str, output_dir: str
     """Fit and save the whole feature chain on the training table, then apply the reloaded one to every snapshot."""
     rows = snapshots(spark, data_dir, *INPUTS)
     path = Reports(spark, "transform_new_customers", output_dir).path("preprocessor.json")
-    storage.save(spark, path, TrainingSet(valued_customers(spark, data_dir)).preprocessor())
-    return storage.load(spark, path).transform(rows).select("snapshot_id", "features")
+    fitted = TrainingSet(valued_customers(spark, data_dir)).preprocessor()
+    return storage.saved_and_reloaded(spark, path, fitted).transform(rows).select("snapshot_id", "features")
 
 
 def derived_features(spark: SparkSession, data_dir: str, wanted: str | list[str] = "all") -> DataFrame:

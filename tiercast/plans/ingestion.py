@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tiercast.schema import DATA_COLUMNS
 from tiercast.session import concurrently, materialize
-from tiercast.sources.csv_files import OK, bad_rows, file_headers, parse_records, rejected_files
+from tiercast.sources.csv_files import LAYOUT, OK, bad_rows, file_headers, parse_records, rejected_files
 from tiercast.sources.reports import Reports
 from tiercast.sources.tables import read_table
 
@@ -13,8 +13,7 @@ from tiercast.sources.tables import read_table
 def ingest_lines(lines: DataFrame, reports: Reports) -> DataFrame:
     """Validate lines of training CSV files; write the typed rows, the bad rows and the rejected files apart."""
     headers = file_headers(lines, DATA_COLUMNS)
-    parsed = parse_records(lines, headers, DATA_COLUMNS).drop("header", "fields")
-    records = materialize(parsed.withColumn("line_text", F.when(F.col("status") != OK, F.col("line_text"))))
+    records = materialize(parse_records(lines, headers, DATA_COLUMNS).drop(*LAYOUT))
     accepted = records.where(F.col("status") == OK).select("file_name", "line_no", *DATA_COLUMNS)
     concurrently(
         lines.sparkSession,

@@ -46,7 +46,7 @@ def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         per_numeric(NUMERICS).alias("column_name"),
         F.col("rows").alias("n"),
         missing.alias("missing"),
-        *("clipped_share", "median", "skew"),
+        "clipped_share", "median", "skew",
         shift.alias("median_shift"),
         (F.col("clipped_share") > drift.CLIPPED_SHARE).alias("clip_alert"),
         holds(F.abs(shift) > drift.MEDIAN_SHIFT).alias("median_alert"),
@@ -81,7 +81,7 @@ def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     tiered = scored.withColumn("tier_no", bundle.tier_number())
     batches = summarize(tiered, PREDICTED, ["batch_date"], {"median_predicted": 0.5}, aggregates, top_decile_share=True)
     return batches.select(
-        *("batch_date", "n", "median_predicted", "mean_predicted", "total_predicted"),
+        "batch_date", "n", "median_predicted", "mean_predicted", "total_predicted",
         F.try_divide("median_predicted", F.lit(bundle.tier_cuts[0])).alias("median_ratio"),
         "top_decile_share",
         F.try_divide("top_decile_share", F.lit(bundle.scores["train_top_decile_share"])).alias("concentration_ratio"),
@@ -104,7 +104,7 @@ def _weekly_accuracy(spark: SparkSession, data_dir: str, bundle: Bundle) -> Data
     return regression_scorecard(labelled, ["week_start"], "snapshot_id").select(
         "week_start",
         F.col("n").alias("labelled"),
-        *("spearman", "norm_gini", "decile_mape"),
+        "spearman", "norm_gini", "decile_mape",
         (spearman - known["test_spearman"]).alias("spearman_change"),
         holds(spearman < known["heuristic_spearman"]).alias("ranking_alert"),
         holds(F.col("decile_mape") >= drift.CALIBRATION_GROWTH * known["test_decile_mape"]).alias("calibration_alert"),

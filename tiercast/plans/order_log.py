@@ -39,7 +39,7 @@ def _histories(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
 
 def _labelled_histories(spark: SparkSession, data_dir: str, *cutoffs: date) -> DataFrame:
     """Purchase histories with the ``holdout_spend`` of the following year."""
-    lines = orders.attributed_lines(read_table(spark, data_dir, "purchase_lines"), orders.year_after(max(cutoffs)))
+    lines = orders.attributed_lines(read_table(spark, data_dir, "purchase_lines"), orders.years_later(max(cutoffs)))
     histories = orders.purchase_histories(lines, cutoffs)
     return histories.withColumn("holdout_spend", F.col("holdout_spend").cast("double"))
 
@@ -175,7 +175,7 @@ def two_stage_value_model(
 
     Both stages learn from the customers of an earlier cut-off and the year after it, so the forecast is out of time.
     """
-    if orders.year_after(trained_at) > cutoff:
+    if orders.years_later(trained_at) > cutoff:
         raise ValueError("the training year must end by the cut-off")
 
     def customers_at(day: date) -> DataFrame:

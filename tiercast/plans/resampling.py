@@ -61,6 +61,6 @@ def fold_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     majorities = splits.majority_shares(labelled, CHURNED).drop("val_rows")
     folds = splits.with_fold_sizes(splits.value_shares(customers)).join(majorities, "fold", "left")
     return folds.select(
-        *("fold", "train_rows", "val_rows", "median_value", "top_decile_share", "majority_share"),
-        *("sizes_even", "tail_balanced"),
+        "fold", "train_rows", "val_rows", "median_value", "top_decile_share", "majority_share",
+        "sizes_even", "tail_balanced",
     )

@@ -67,7 +67,7 @@ def transform_robustness_checks(spark: SparkSession, data_dir: str, output_dir:
         return bundle.score(materialize(rows.select(rows.columns[::-1]).orderBy(seeded_hash(SEED, _ROW))))
 
     def reloaded() -> DataFrame:
-        return storage.load(spark, storage.save(spark, reports.path("bundle.json"), bundle)).score(rows)
+        return storage.saved_and_reloaded(spark, reports.path("bundle.json"), bundle).score(rows)
 
     at_bound = with_count(bundle.cleaner.columns[COUNT].high)
     variants = {

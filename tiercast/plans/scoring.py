@@ -45,25 +45,23 @@ def score_lines(lines: DataFrame, bundle: Bundle, reports: Reports) -> DataFrame
     Files differ in their extra columns, so the output has the customer id and the remark as columns, and any further
     fields, untouched and by name, as JSON in ``other_fields``.
     """
-    headers = csv_files.file_headers(lines, bundle.input_columns)
+    carried = {"customer_ref": KEY, "remark": "remark"}
+    headers = csv_files.file_headers(lines, bundle.input_columns, list(carried.values()))
+    scored = bundle.score(csv_files.parse_records(lines, headers, bundle.input_columns))
+
     accepted = F.col("status") == csv_files.OK
-    texts = {"customer_ref": KEY, "remark": "remark"}
-    scored = bundle.score(csv_files.parse_records(lines, headers, bundle.input_columns)).withColumns(
-        {name: F.when(accepted, F.nullif(csv_files.field_named(field), F.lit(""))) for name, field in texts.items()}
-        | {name: F.when(accepted, F.col(name)) for name in (PREDICTED, "tier")}
-    )
-    records = materialize(scored)
-    result = ("file_name", "line_no", "status", *texts, PREDICTED, "tier")
-    fields = F.arrays_zip(F.col("header").alias("name"), F.col("fields").alias("text"))
-    others = F.filter(fields, lambda field: ~field["name"].isin(*bundle.input_columns, *texts.values()))
-    written = records.where(accepted).select(*result, *bundle.input_columns, F.to_json(others).alias("other_fields"))
+    outputs = {name: F.nullif(csv_files.field_named(field), F.lit("")) for name, field in carried.items()}
+    outputs |= {PREDICTED: F.col(PREDICTED), "tier": F.col("tier"), "other_fields": csv_files.other_fields()}
+    withheld = scored.withColumns({name: F.when(accepted, value) for name, value in outputs.items()})
+    records = materialize(withheld.drop(*csv_files.LAYOUT))
+    written = records.where(accepted).select("file_name", "line_no", *bundle.input_columns, *outputs)
     concurrently(
         reports.spark,
-        lambda: reports.csv("scored_customers", written.drop("status")),
+        lambda: reports.csv("scored_customers", written),
         lambda: reports.table("bad_rows", csv_files.bad_rows(records)),
         lambda: reports.table("rejected_files", csv_files.rejected_files(headers)),
     )
-    return records.select(*result)
+    return records.select("file_name", "line_no", "status", *carried, PREDICTED, "tier")
 
 
 def score_customer_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -70,9 +70,8 @@ def mixture_segments(spark: SparkSession, data_dir: str, k: int = SEGMENTS) -> D
 
     def produce(mixture: Mixture, block: Block) -> dict:
         shares, log_density = mixture.posterior(block["point"])
-        return {
-            KEY: block[KEY], "segment": shares.argmax(axis=1) + 1, "memberships": shares, "log_density": log_density
-        }
+        likeliest = shares.argmax(axis=1) + 1
+        return {KEY: block[KEY], "segment": likeliest, "memberships": shares, "log_density": log_density}
 
     schema = f"{KEY} bigint, segment int, memberships array<double>, log_density double"
     return points.emit(fit_mixtures(points, [(k, "full", None)]), produce, schema)
@@ -91,16 +90,15 @@ def _marketing_segments(spark: SparkSession, data_dir: str) -> Segmentations:
 
 
 def segment_dispersion_indices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge marketing's segments by how tight they are and how far apart they lie."""
+    """Rate marketing's segments by how tight they are and how far apart they lie."""
     columns = ("segment", "customers", "scatter", "worst_ratio", "davies_bouldin", "calinski_harabasz")
     return _marketing_segments(spark, data_dir).dispersion().select(*columns)
 
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much closer customers are to their own marketing segment than to the next one."""
-    return _marketing_segments(spark, data_dir).silhouettes().select(
-        "segment", "customers", "silhouette", "overall_silhouette"
-    )
+    silhouettes = _marketing_segments(spark, data_dir).silhouettes()
+    return silhouettes.select("segment", "customers", "silhouette", "overall_silhouette")
 
 
 def _scored_trials(spark: SparkSession, trials: list[tuple], label) -> DataFrame:

@@ -1 +1 @@
-"""Customer segmentation methods and the indices that judge them."""
+"""Customer segmentation methods and the indices that rate them."""

@@ -62,8 +62,7 @@ def label_points(points: Shards, labellers: Sequence[Labeller], subsets: Mapping
     def produce(job: tuple[int, Labeller], block: Block) -> dict:
         position, labeller = job
         rows = members(block, (subsets or {}).get(position))
-        return {
-            "labelling": position, KEY: rows[KEY], "segment": labeller.labels(rows["point"]), "point": rows["point"]
-        }
+        segments = labeller.labels(rows["point"])
+        return {"labelling": position, KEY: rows[KEY], "segment": segments, "point": rows["point"]}
 
     return points.emit(list(enumerate(labellers)), produce, LABELLED)

@@ -31,6 +31,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     builder = SparkSession.builder.appName("tiercast").config(map=recommended | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

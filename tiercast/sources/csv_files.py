@@ -16,6 +16,7 @@ from tiercast.schema import MEMBERSHIP
 from tiercast.session import materialize
 
 OK, BAD_ROW, REJECTED_FILE = "ok", "bad_row", "rejected_file"
+LAYOUT = ("fields", "positions", "others")
 
 # Field contents that mean "no value".
 MISSING_WORDS = ("", "NA", "N/A", "NaN", "null")
@@ -56,24 +57,48 @@ def _fields(line: Column) -> Column:
     )
 
 
-def file_headers(lines: DataFrame, required: Sequence[str]) -> DataFrame:
-    """One row per file: its ``header``, and the ``missing_columns`` (null if there are none)."""
+def file_headers(lines: DataFrame, required: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
+    """One row per file with its ``missing_columns`` (null if there are none) and its layout.
+
+    The layout is the header's ``width``, the ``positions`` of the required and optional names where they first occur,
+    and the names and positions of all ``others``.
+    """
     first_line = F.when(F.col("line_no") == 1, F.col("line_text")).alias("first_line")
     files = lines.select("file_name", first_line).distinct().groupBy("file_name")
-    headers = files.agg(_fields(F.max("first_line")).alias("header"))
+    known = (*required, *optional)
     absent = F.array_except(F.lit(sorted(required)), F.coalesce("header", F.array()))
-    return materialize(headers.withColumn("missing_columns", F.nullif(F.array_join(absent, ","), F.lit(""))))
+    entries = F.transform("header", lambda name, at: F.struct(name.alias("name"), at.alias("position")))
+    positions = [(F.array_position("header", name) - 1).cast("int").alias(name) for name in known]
+    return materialize(
+        files.agg(_fields(F.max("first_line")).alias("header")).select(
+            "file_name",
+            F.nullif(F.array_join(absent, ","), F.lit("")).alias("missing_columns"),
+            F.size("header").alias("width"),
+            F.struct(positions).alias("positions"),
+            F.filter(entries, lambda entry: ~entry["name"].isin(*known)).alias("others"),
+        )
+    )
 
 
 def field_named(name: str) -> Column:
-    """In a parsed record, the text under the first header entry called ``name``; null if there is none."""
-    return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
+    """In a parsed record, the text of a required or optional column; null if the file doesn't have it."""
+    return F.get("fields", F.col("positions")[name])
+
+
+def other_fields() -> Column:
+    """In a parsed record, the names and texts of all further columns as JSON; null if the file has none."""
+
+    def filled(entry: Column) -> Column:
+        return F.struct(entry["name"].alias("name"), F.get("fields", entry["position"]).alias("text"))
+
+    return F.when(F.size("others") > 0, F.to_json(F.transform("others", filled)))
 
 
 def parse_records(lines: DataFrame, headers: DataFrame, required: Sequence[str]) -> DataFrame:
     """One row per non-empty line after the header, with its ``status``, the ``reason`` for it and its values.
 
-    The ``required`` columns are typed, and null unless the status is ok. ``header`` and ``fields`` keep the rest.
+    The ``required`` columns are typed, and null unless the status is ok; otherwise ``line_text`` keeps the line.
+    The ``LAYOUT`` columns serve ``field_named`` and ``other_fields``.
     """
     body = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
     records = (
@@ -88,7 +113,7 @@ def parse_records(lines: DataFrame, headers: DataFrame, required: Sequence[str])
     reason = (
         F.when(rejected, "required columns are absent")
         .when(F.col("fields").isNull(), "broken quoting")
-        .when(F.size("fields") != F.size("header"), "wrong number of fields")
+        .when(F.size("fields") != F.col("width"), "wrong number of fields")
         .when(~readable, "unreadable number")
     )
     accepted = F.col("reason").isNull()
@@ -100,9 +125,8 @@ def parse_records(lines: DataFrame, headers: DataFrame, required: Sequence[str])
         "missing_columns",
         *[F.when(accepted, value).alias(name) for name, value in values.items()],
         "reason",
-        "line_text",
-        "header",
-        "fields",
+        F.when(~accepted, F.col("line_text")).alias("line_text"),
+        *LAYOUT,
     )
 
 
