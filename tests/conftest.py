@@ -27,7 +27,7 @@ def spark():
         MIN_SHARD_ROWS_SETTING: "1000",
         MIN_CELL_ROWS_SETTING: "400",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -82,13 +82,21 @@ class JobRunner:
             self._results[key] = Result(job(self.spark, self.data_dir, **options).toArrow(), folder)
         return self._results[key]
 
-    def ahead(self, jobs, **options) -> None:
-        """Run jobs side by side, as small ones mostly wait. One that fails is run again by its own test."""
+    def ahead(self, jobs: dict) -> None:
+        """Run jobs with their options side by side. One that fails is run again, and reported, by its own test."""
         with ThreadPoolExecutor(4) as pool:
-            for job in jobs:
+            for job, options in jobs.items():
                 pool.submit(self, job, **options)
 
 
 @pytest.fixture(scope="session")
 def run(spark, data_dir, tmp_path_factory) -> JobRunner:
     return JobRunner(spark, data_dir, tmp_path_factory.mktemp("outputs"))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def run_ahead(request):
+    """Small jobs mostly wait, so a module's ``JOBS`` are started together, unless only a few tests are selected."""
+    selected = sum(item.module is request.module for item in request.session.items)
+    if selected > 3 and hasattr(request.module, "JOBS"):
+        request.getfixturevalue("run").ahead(request.module.JOBS)

@@ -19,8 +19,19 @@ from tiercast.sources.tables import valued_customers
 from tiercast.validation.checks import FAILED, PASSED, SKIPPED, CheckGroup, GateClosed, NotApplicable
 
 QUICK = RunConfig(search_draws=2, finalist_draws=(("poly_ridge", 4), ("random_forest", 1), ("boosting", 1)))
+HALVING = RunConfig(search_draws=3, search_method="halving", folds=3)
 DATA_ONLY = ("baselines", "optimization")
 
+JOBS = {
+    gate.gated_validation_run: {"config": QUICK},
+    optimization.optimize_and_select_model: {"config": HALVING},
+    training.train_value_model: {"config": QUICK},
+    optimization.optimize_churn_classifier: {"config": QUICK},
+    study.exploratory_study: {},
+    ladders.model_cost_benchmark: {"repeats": 1},
+    promotion.retrain_and_promote: {},
+}
+
 
 def test_gate_runs_all_checks_and_writes_every_table(run, customers):
     result = run(gate.gated_validation_run, config=QUICK)
@@ -60,15 +71,9 @@ def test_a_check_that_breaks_fails_without_stopping_the_others(spark):
     assert [check.status for check in Group().run(spark)] == [FAILED, SKIPPED, PASSED]
 
 
-@pytest.mark.parametrize(
-    ("job", "config"),
-    [
-        (optimization.optimize_and_select_model, RunConfig(search_draws=3, search_method="halving", folds=3)),
-        (optimization.optimize_churn_classifier, QUICK),
-    ],
-)
-def test_optimization_chooses_the_simplest_model_within_one_standard_error(run, job, config):
-    models = run(job, config=config).by("complexity", "model")
+@pytest.mark.parametrize("job", [optimization.optimize_and_select_model, optimization.optimize_churn_classifier])
+def test_optimization_chooses_the_simplest_model_within_one_standard_error(run, job):
+    models = run(job, **JOBS[job]).by("complexity", "model")
     best = models.loc[models["cv_score"].idxmax()]
     chosen = models[models["chosen"]]
     assert_array_equal(models["within_one_se"], models["cv_score"] >= best["cv_score"] - best["standard_error"])

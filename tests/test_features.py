@@ -17,6 +17,14 @@ from tiercast.sources.files import to_plain
 from tiercast.sources.reports import Reports
 from tiercast.sources.tables import complete_customers, valued_customers
 
+JOBS = {
+    feature_selection.compare_feature_sets: {},
+    preparation.prepare_training_data: {},
+    feature_selection.feature_report: {},
+    feature_selection.select_by_mutual_information: {},
+    cleaning.transform_new_customers: {},
+}
+
 
 def test_prepared_features_come_from_the_train_split_alone(run, customers):
     found = run(preparation.prepare_training_data).by(KEY)

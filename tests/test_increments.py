@@ -15,7 +15,8 @@ from tiercast.sources.arrivals import increments
 from tiercast.sources.keyed_table import KeyedTable
 from tiercast.sources.tables import read_table
 from tiercast.streaming.customer_summary import running_summary
-from tiercast.streaming.runner import UpsertSink, drain, read_stream
+from tiercast.streaming.runner import UpsertSink, drain, read_stream, replay
+from tiercast.streaming.scoring import hourly_drift
 
 
 def test_nightly_scores_survive_late_repeated_and_broken_increments(spark, data_dir, tmp_path):
@@ -61,6 +62,14 @@ def test_a_stream_that_dies_after_writing_neither_loses_nor_doubles_a_line(spark
     assert_same_rows(sink.read().where("order_count > 0").toArrow(), expected)
 
 
+def test_a_horizon_longer_than_any_repeat_changes_nothing(spark, data_dir, tmp_path):
+    bundle = live_bundle(spark, data_dir)
+    sink = UpsertSink(spark, str(tmp_path / "windows"), ["window_date", "window_hour"])
+    log = read_table(spark, data_dir, "scoring_batches")
+    replay(log, "scoring_batches", lambda rows: sink.writer(hourly_drift(rows, bundle, "7 days")), str(tmp_path), 2)
+    assert_same_rows(sink.read().toArrow(), run_duckdb(duckdb_statements()["stream_drift_windows"], data_dir))
+
+
 def test_a_stream_refuses_to_start_without_an_input_column(spark, data_dir, tmp_path):
     read_table(spark, data_dir, "scoring_batches").drop(COUNT).write.parquet(str(tmp_path / "landing"))
     with pytest.raises(MissingColumnsError, match=COUNT):

@@ -21,6 +21,17 @@ from tiercast.plans import churn_models, value_models
 from tiercast.schema import KEY, MEMBERSHIP, NUMERICS, TARGET
 from tiercast.sources.tables import read_table, valued_customers
 
+JOBS = {
+    churn_models.churn_advanced_models: {},
+    value_models.boosted_value_model: {},
+    value_models.random_forest_value_model: {},
+    value_models.neural_value_model: {},
+    value_models.kernel_value_model: {},
+    value_models.polynomial_ridge_model: {},
+    value_models.approximate_neighbours: {},
+    churn_models.churn_logistic_model: {},
+}
+
 
 def test_polynomial_ridge(run, customers):
     rows = shop.valued(customers)

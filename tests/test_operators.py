@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -106,6 +107,15 @@ def test_totals_of_many_shards_merge_in_several_levels(spark, monkeypatch):
     assert shards.total(jobs, lambda _, block: len(block), lambda job, rows: job * rows) == [1_000, None, 2_000]
 
 
+def test_a_pass_survives_failed_tasks_without_counting_twice(spark):
+    def flaky(_, block):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+        return len(block)
+
+    assert Shards.of(spark.range(3_000).toDF("customer_id")).total(["rows"], flaky) == [3_000]
+
+
 def test_t_distribution(spark):
     cases = [(t, dof) for t in (0.0, 0.3, -2.1, 9.0) for dof in (1, 2, 3, 4, 9, 14)]
     expected = [brute_force.t_tail(*case) for case in cases]

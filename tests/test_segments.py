@@ -9,6 +9,18 @@ from tiercast.schema import KEY
 from tiercast.segments.density import density_labels
 from tiercast.segments.indices import Segmentations
 
+JOBS = {
+    segmentation.cluster_count_search: {},
+    segmentation.density_segments: {},
+    segmentation.cluster_stability: {},
+    ladders.baseline_ladder_clustering: {},
+    segmentation.kmeans_segments: {},
+    segmentation.ward_segments: {},
+    segmentation.mixture_segments: {},
+    segmentation.segment_silhouette: {},
+    segmentation.segment_dispersion_indices: {},
+}
+
 
 @pytest.fixture(scope="module")
 def points(customers) -> np.ndarray:

@@ -12,6 +12,17 @@ from tiercast.models.catalog import poly_ridge
 from tiercast.plans import tuning
 from tiercast.schema import AOV, FIRST, MEMBERSHIP, TARGET
 
+JOBS = {
+    tuning.fit_diagnosis: {},
+    tuning.halving_search: {},
+    tuning.grid_validation_curve: {},
+    tuning.random_search: {},
+    tuning.learning_curve: {},
+    tuning.permutation_importance: {},
+    tuning.label_shuffle_leakage_test: {},
+    tuning.drop_column_importance: {},
+}
+
 
 def ridge_spearman(train, rows, alpha, degree) -> float:
     return brute_force.spearman(rows[TARGET], brute_force.log_ridge(train, rows, alpha, degree=int(degree)))

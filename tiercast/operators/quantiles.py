@@ -16,9 +16,9 @@ from tiercast.operators.joins import attach
 from tiercast.operators.ranking import with_running_totals
 from tiercast.session import materialize
 
-# The sketch errs by at most 1/_ACCURACY of the rows; a bracket reaches three times as far on both sides.
+# The sketch errs by at most 1/_ACCURACY of the rows; a bracket reaches five times as far on both sides.
 _ACCURACY = 2_000
-_REACH = 3 / _ACCURACY
+_REACH = 5 / _ACCURACY
 
 # Brackets with more rows than this are accumulated by many tasks.
 WINDOW_ROWS = 2_000_000
@@ -34,7 +34,9 @@ def _pooled(value: Column, brackets: int) -> Column:
 
 
 def _order_statistic(rank: Column) -> Column:
-    return F.min(F.when(F.col("_upto") >= rank, F.col("_value")))
+    """The value at a rank. Should a sketch ever break its guarantee, this fails and doesn't return a pooled value."""
+    value = F.when(F.col("_gap").isNull(), F.col("_value")).otherwise(F.raise_error("a quantile missed its bracket"))
+    return F.min(F.when(rank.between(F.col("_upto") - F.col("_rows") + 1, F.col("_upto")), value))
 
 
 def _quantile(level: float) -> Column:

@@ -7,10 +7,10 @@ from tiercast.operators.orders import is_attributed
 from tiercast.schema import KEY
 from tiercast.sources.reports import Reports
 from tiercast.sources.tables import read_table
-from tiercast.streaming.runner import UpsertSink, replay
+from tiercast.streaming.runner import UpsertSink, once_each, replay
 
 
-def running_summary(lines: DataFrame) -> DataFrame:
+def running_summary(lines: DataFrame, horizon: str | None = None) -> DataFrame:
     """A streaming aggregate per customer, with a fixed-size state however many orders the customer has.
 
     A line states up to two facts: that it exists, and, if it is a purchase, that its order does. Each fact passes one
@@ -19,10 +19,10 @@ def running_summary(lines: DataFrame) -> DataFrame:
     line = F.struct(F.lit(False).alias("is_order"), F.col("line_id").alias("fact_id"))
     order = F.struct(F.lit(True).alias("is_order"), F.col("order_id").alias("fact_id"))
     stated = F.when(F.col("amount") > 0, F.array(line, order)).otherwise(F.array(line))
-    facts = lines.where(is_attributed()).select(KEY, "amount", F.to_date("booked_at").alias("day"), F.inline(stated))
-    purchase_day = F.when(~F.col("is_order") & (F.col("amount") > 0), F.col("day"))
+    facts = lines.where(is_attributed()).select(KEY, "amount", "booked_at", "arrived_at", F.inline(stated))
+    purchase_day = F.when(~F.col("is_order") & (F.col("amount") > 0), F.to_date("booked_at"))
     return (
-        facts.dropDuplicates([KEY, "is_order", "fact_id"])
+        once_each(facts, [KEY, "is_order", "fact_id"], horizon)
         .groupBy(KEY)
         .agg(
             F.count_if("is_order").alias("order_count"),

@@ -1,7 +1,7 @@
 """Running the streams: the source, the two sinks, and the replay of a stored log.
 
-Repeats may come any time later, so the streams remember every id and set no watermark. Give them the RocksDB state
-store, as ``build_session`` does, to keep that state off the heap.
+Repeats may come any time later, so by default the streams remember every id. Give them the RocksDB state store, as
+``build_session`` does, to keep that state off the heap, or name a horizon after which an id is forgotten.
 """
 
 from collections.abc import Callable, Sequence
@@ -28,6 +28,18 @@ def read_stream(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(landing_dir)
 
 
+def once_each(stream: DataFrame, key: Sequence[str], horizon: str | None = None) -> DataFrame:
+    """Drop repeats from a stream that has ``arrived_at``.
+
+    A ``horizon`` such as '30 days' bounds the state, for a source that promises to repeat nothing later than that.
+    The watermark is on arrival, so a row is never dropped for describing something old.
+    """
+    if horizon is None:
+        return stream.drop("arrived_at").dropDuplicates(list(key))
+    zoned = stream.withColumn("arrived_at", F.col("arrived_at").cast("timestamp"))
+    return zoned.withWatermark("arrived_at", horizon).dropDuplicatesWithinWatermark(list(key)).drop("arrived_at")
+
+
 def drain(writer: DataStreamWriter, checkpoint_dir: str) -> None:
     """Process everything that has arrived since the checkpoint, then stop."""
     writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()

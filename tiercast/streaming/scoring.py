@@ -8,21 +8,22 @@ from tiercast.operators import drift
 from tiercast.schema import KEY
 from tiercast.sources.reports import Reports
 from tiercast.sources.tables import read_table
-from tiercast.streaming.runner import UpsertSink, append_to, replay
+from tiercast.streaming.runner import UpsertSink, append_to, once_each, replay
 
 _WINDOW = ("window_date", "window_hour")
 
 
-def scored_once(snapshots: DataFrame, bundle: Bundle) -> DataFrame:
+def scored_once(snapshots: DataFrame, bundle: Bundle, horizon: str | None = None) -> DataFrame:
     """Each snapshot of a stream once, scored by the same expressions as in a batch."""
-    scored = bundle.score(snapshots).select("snapshot_id", KEY, "batch_date", PREDICTED, "tier")
-    return scored.dropDuplicates(["snapshot_id"]).withColumn("bundle_id", F.lit(bundle.bundle_id).cast("long"))
+    scored = bundle.score(snapshots).select("snapshot_id", KEY, "batch_date", PREDICTED, "tier", "arrived_at")
+    return once_each(scored, ["snapshot_id"], horizon).withColumn("bundle_id", F.lit(bundle.bundle_id).cast("long"))
 
 
-def hourly_drift(snapshots: DataFrame, bundle: Bundle) -> DataFrame:
+def hourly_drift(snapshots: DataFrame, bundle: Bundle, horizon: str | None = None) -> DataFrame:
     """A streaming aggregate of drift signs per clock hour of extraction. Late rows reopen their hour."""
     signs = bundle.score(snapshots).select(
         "snapshot_id",
+        "arrived_at",
         F.to_date("extracted_at").alias("window_date"),
         F.hour("extracted_at").alias("window_hour"),
         drift.is_clipped(bundle.cleaner).alias("clipped"),
@@ -31,7 +32,7 @@ def hourly_drift(snapshots: DataFrame, bundle: Bundle) -> DataFrame:
         PREDICTED,
     )
     windows = (
-        signs.dropDuplicates(["snapshot_id"])
+        once_each(signs, ["snapshot_id"], horizon)
         .groupBy(*_WINDOW)
         .agg(
             F.count("*").alias("n"),
