@@ -104,6 +104,11 @@ def dispersion(x: np.ndarray, labels: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"customers": gaps.size(), **indices})
 
 
+def as_labelling(spark, x: np.ndarray, labels: np.ndarray):
+    rows = [(0, at, int(label), point) for at, (label, point) in enumerate(zip(labels, x.tolist()))]
+    return spark.createDataFrame(rows, f"labelling int, {KEY} long, segment long, point array<double>")
+
+
 def test_indices_of_the_marketing_segments(run, customers):
     rows = shop.measured(customers).dropna(subset="segment")
     x = brute_force.points(rows)
@@ -115,12 +120,21 @@ def test_indices_of_the_marketing_segments(run, customers):
     assert_allclose(found["overall_silhouette"], exact.mean(), atol=0.005)
 
 
+def test_a_few_anchors_stand_in_for_large_segments_with_outliers(spark):
+    random = np.random.default_rng(8)
+    labels = np.arange(3000) % 2
+    x = random.standard_t(3, size=(3000, 2)) + 3 * labels[:, None]
+    x[:4] *= 300
+    found = Segmentations(as_labelling(spark, x, labels), 2).silhouettes().toPandas().sort_values("segment")
+    exact = pd.Series(brute_force.silhouettes(x, labels)).groupby(labels).mean()
+    assert_allclose(found["silhouette"], exact, atol=0.02)
+
+
 def test_indices_are_exact_for_small_segments_that_need_several_broadcasts(spark):
     random = np.random.default_rng(6)
     labels = np.r_[random.integers(60, size=299), 60]
     x = random.normal(size=(61, 2))[labels] * 5 + random.normal(size=(300, 2))
-    rows = [(0, at, int(label), point) for at, (label, point) in enumerate(zip(labels, x.tolist()))]
-    labelled = spark.createDataFrame(rows, f"labelling int, {KEY} long, segment long, point array<double>")
+    labelled = as_labelling(spark, x, labels)
     found = Segmentations(labelled, 2, broadcast_points=120).silhouettes().toPandas().sort_values("segment")
     assert_allclose(
         found["silhouette"], pd.Series(brute_force.silhouettes(x, labels)).groupby(labels).mean(), atol=1e-6

@@ -3,9 +3,10 @@
 import argparse
 import inspect
 import sys
-import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tiercast.config import config_from_dict
@@ -54,7 +55,7 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace, reports: Report
         options["registry_dir"] = arguments.registry
     if refused := sorted(options.keys() - accepted.keys()):
         raise ValueError(f"{arguments.job} takes no {', '.join(refused)}")
-    return reports.table(f"result-{uuid.uuid4().hex[:8]}", job(spark, arguments.data, **options))
+    return reports.table(f"result-{datetime.now(UTC):%Y%m%dT%H%M%S}", job(spark, arguments.data, **options))
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -76,7 +77,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result = score_lines(read_lines(spark, arguments.input), read_bundle(spark, arguments.bundle), reports)
         else:
             result = score_table(spark, arguments.input, arguments.bundle, reports.folder)
-    except (GateClosed, ValueError) as refusal:
+    except (GateClosed, ValueError, FileExistsError, AnalysisException) as refusal:
         print(f"stopped: {refusal}", file=sys.stderr)
         return 1
     result.show()

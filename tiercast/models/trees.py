@@ -19,6 +19,10 @@ from tiercast.operators.shards import Block
 _CODES = 256
 _BINNING_ROWS = 8_192
 
+# Features share a histogram as long as it has no more slots than this, and keeps this many rows per cell.
+_SHARED_SLOTS = 1_024
+_ROWS_PER_CELL = 3
+
 # Row weights are looked up in a table of this many equally likely entries.
 _WEIGHT_BITS = 10
 _LEVELS = (np.arange(2**_WEIGHT_BITS) + 0.5) / 2**_WEIGHT_BITS
@@ -72,7 +76,7 @@ class BinnedRows:
         """The combinations of the two-valued features that occur, one per column, and which of them each row has."""
         keys = (1 << np.arange(len(self._flags))) @ self._flags
         _, first, pattern = np.unique(keys, return_index=True, return_inverse=True)
-        return self._flags[:, first], pattern
+        return self._flags[:, first], pattern.astype(np.uint16)
 
 
 @dataclass(frozen=True, eq=False)
@@ -111,6 +115,28 @@ class Trees:
         return self.values.take(self.leaves(rows), mode="clip").sum(axis=0, dtype=float)
 
 
+@dataclass(frozen=True, eq=False)
+class _Slots:
+    """The slot of each row (per tree, where trees differ), and for each cut the slots that lie right of it."""
+
+    of_row: np.ndarray
+    right_of_cut: np.ndarray
+
+    @property
+    def count(self) -> int:
+        return self.right_of_cut.shape[1]
+
+    def crossed(self, other: "_Slots") -> "_Slots":
+        """Slots for all combinations of both, so that one scatter serves the cuts of several features."""
+        sides = [self.right_of_cut.repeat(other.count, axis=1), np.tile(other.right_of_cut, self.count)]
+        return _Slots(self.of_row * other.count + other.of_row, np.vstack(sides))
+
+    def sums_right(self, nodes: np.ndarray, width: int, amounts: np.ndarray) -> np.ndarray:
+        by_slot = np.zeros((self.count, width), np.complex64)
+        np.add.at(by_slot.ravel(), (nodes + self.of_row * np.uint32(width)).ravel(), amounts)
+        return self.right_of_cut.astype(np.float32) @ by_slot.view(np.float32)
+
+
 @dataclass(frozen=True)
 class GrowthRules:
     """``row_share`` of ``None`` means a bootstrap sample. ``thresholds`` is how many a level tries per feature."""
@@ -157,7 +183,8 @@ class Growth:
             return np.ones(shape, np.float32)
         table = (_POISSON_WEIGHTS if share is None else _LEVELS < share).astype(np.float32)
         multipliers = np.random.default_rng(self.seed).integers(2**32, size=shape, dtype=np.uint32) | 1
-        return table[(multipliers * rows.draws(self.seed[0]).astype(np.uint32)) >> (32 - _WEIGHT_BITS)]
+        picks = (multipliers * rows.draws(self.seed[0]).astype(np.uint32)) >> (32 - _WEIGHT_BITS)
+        return table.take(picks, mode="clip")
 
     def _grid(self) -> list[tuple[int, int, int, np.ndarray]]:
         """Per many-valued feature: ``(feature, cuts, shift, offsets)``. A row's slot is ``code + offset >> shift``."""
@@ -178,16 +205,14 @@ class Growth:
         width = int(self.splittable.sum()) + 1
         nodes = (np.cumsum(self.splittable) * self.splittable).take(self.trees.leaves(binned), mode="clip")
         amounts = (self.row_weights(rows) * (pull + 1j * weight).astype(np.complex64)).ravel()
-
-        def sums_right(slots: np.ndarray, slots_right_of_cuts: np.ndarray) -> np.ndarray:
-            by_slot = np.zeros((slots_right_of_cuts.shape[1], width), np.complex64)
-            np.add.at(by_slot.ravel(), (nodes + slots * np.uint32(width)).ravel(), amounts)
-            return slots_right_of_cuts.astype(np.float32) @ by_slot.view(np.float32)
-
         patterns, pattern = binned.flag_patterns
-        sums = [sums_right(pattern, np.vstack([np.ones(patterns.shape[1]), patterns]))]
+        groupings = [_Slots(pattern, np.vstack([np.ones(patterns.shape[1]), patterns]))]
         for feature, cuts, shift, offsets in self._grid():
-            sums.append(sums_right(binned.codes[feature] + offsets[:, None] >> shift, 1 - np.tri(cuts, cuts + 1)))
+            own = _Slots(binned.codes[feature] + offsets[:, None] >> shift, 1 - np.tri(cuts, cuts + 1))
+            if groupings[-1].count * own.count <= min(_SHARED_SLOTS, amounts.size / width / _ROWS_PER_CELL):
+                own = groupings.pop().crossed(own)
+            groupings.append(own)
+        sums = [slots.sums_right(nodes, width, amounts) for slots in groupings]
         return np.concatenate(sums).reshape(-1, width, 2)[:, 1:].transpose(2, 0, 1).copy()
 
     def _candidates(self) -> tuple[np.ndarray, np.ndarray]:

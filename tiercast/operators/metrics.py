@@ -70,10 +70,13 @@ def spearman(
 
 def _decile_mape() -> Column:
     """The mean relative error of the deciles that have rows; null if one of them has no value at all."""
-    in_decile = [F.col("decile") == decile for decile in range(1, 11)]
-    gaps = F.array_compact(F.array(*[F.sum(F.when(met, F.col("predicted") - F.col("actual"))) for met in in_decile]))
-    totals = F.array_compact(F.array(*[F.sum(F.when(met, F.col("actual"))) for met in in_decile]))
-    errors = F.zip_with(gaps, totals, lambda gap, total: F.try_divide(F.abs(gap), total))
+
+    def by_decile(amount: str) -> Column:
+        sums = (f"sum({amount}) FILTER (WHERE decile = {decile})" for decile in range(1, 11))
+        return F.expr(f"array_compact(array({', '.join(sums)}))")
+
+    totals = by_decile("actual")
+    errors = F.zip_with(by_decile("predicted - actual"), totals, lambda gap, total: F.try_divide(F.abs(gap), total))
     return F.try_divide(F.aggregate(errors, F.lit(0.0), lambda total, error: total + error), F.size(totals))
 
 

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiercast.functions.columns import ceil_division, top_decile_size, whole_division
+from tiercast.functions.columns import top_decile_size
 from tiercast.operators.joins import attach
 from tiercast.operators.ranking import with_running_totals
 from tiercast.session import materialize
@@ -24,28 +24,27 @@ _REACH = 5 / _ACCURACY
 WINDOW_ROWS = 2_000_000
 
 
-def _pooled(value: Column, brackets: int) -> Column:
+def _pooled(value: str, brackets: int) -> Column:
     """A key shared by all values of one gap between brackets; null for values that must stay apart."""
-    bounds = [F.col("_bounds")[index] for index in range(2 * brackets)]
-    gap = F.when(F.col("n") <= _ACCURACY, F.lit(None))
-    for index in range(brackets):
-        gap = gap.when(value < bounds[2 * index], index).when(value <= bounds[2 * index + 1], F.lit(None))
-    return gap.otherwise(brackets)
+    branches = (
+        f"WHEN `{value}` < _bounds[{2 * index}] THEN {index} WHEN `{value}` <= _bounds[{2 * index + 1}] THEN NULL"
+        for index in range(brackets)
+    )
+    return F.expr(f"CASE WHEN n <= {_ACCURACY} THEN NULL {' '.join(branches)} ELSE {brackets} END")
 
 
-def _order_statistic(rank: Column) -> Column:
-    """The value at a rank. Should a sketch ever break its guarantee, this fails and doesn't return a pooled value."""
-    value = F.when(F.col("_gap").isNull(), F.col("_value")).otherwise(F.raise_error("a quantile missed its bracket"))
-    return F.min(F.when(rank.between(F.col("_upto") - F.col("_rows") + 1, F.col("_upto")), value))
+def _order_statistic(offset: str) -> str:
+    """SQL for the value with ``offset`` others before it. It fails if a sketch ever breaks its guarantee."""
+    value = "if(_gap IS NULL, _value, raise_error('a quantile missed its bracket'))"
+    return f"min(CASE WHEN _upto - _rows <= {offset} AND {offset} < _upto THEN {value} END)"
 
 
 def _quantile(level: float) -> Column:
     """Positions are computed in integers, so that a quantile that falls on a value equals it."""
-    share = Fraction(level).limit_denominator(10**6)
-    scaled = (F.col("n") - 1) * share.numerator
-    lower = _order_statistic(whole_division(scaled, share.denominator) + 1)
-    upper = _order_statistic(ceil_division(scaled, share.denominator) + 1)
-    return lower + (upper - lower) * (F.max(scaled % share.denominator) / share.denominator)
+    part, whole = Fraction(level).limit_denominator(10**6).as_integer_ratio()
+    lower = _order_statistic(f"(n - 1) * {part} div {whole}")
+    upper = _order_statistic(f"((n - 1) * {part} + {whole - 1}) div {whole}")
+    return F.expr(f"{lower} + ({upper} - {lower}) * ((max(n) - 1) * {part} % {whole} / {whole})")
 
 
 def _top_decile_share() -> Column:
@@ -77,7 +76,7 @@ def summarize(
     group_count, largest = summary.agg(F.count("*"), F.coalesce(F.max("n"), F.lit(0))).first()
     steps = (
         attach(rows.select(*groups, value), summary.select(*groups, "n", "_bounds"), groups, group_count)
-        .withColumn("_gap", _pooled(F.col(value), len(levels)))
+        .withColumn("_gap", _pooled(value, len(levels)))
         .groupBy(*groups, "n", "_gap", F.when(F.col("_gap").isNull(), F.col(value)).alias("_apart"))
         .agg(F.min(value).alias("_value"), F.count(value).alias("_rows"), F.sum(value).alias("_sum"))
     )

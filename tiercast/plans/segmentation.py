@@ -95,9 +95,9 @@ def segment_dispersion_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     return _marketing_segments(spark, data_dir).dispersion().select(*columns)
 
 
-def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_silhouette(spark: SparkSession, data_dir: str, anchors: int = 2_048) -> DataFrame:
     """Measure how much closer customers are to their own marketing segment than to the next one."""
-    silhouettes = _marketing_segments(spark, data_dir).silhouettes()
+    silhouettes = _marketing_segments(spark, data_dir).silhouettes(anchors)
     return silhouettes.select("segment", "customers", "silhouette", "overall_silhouette")
 
 

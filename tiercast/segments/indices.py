@@ -26,19 +26,23 @@ _SEGMENT = ["labelling", "segment"]
 _MATRIX_CELLS = 2_000_000
 
 
-def _mean_distance(points: np.ndarray, anchors: pa.StructArray, mean_square: np.ndarray) -> np.ndarray:
-    """The mean distance to a segment, from its weighted anchors.
+def _calibrated_weights(anchors: list[dict], centroid: list[float], totals: list[float]) -> list[float]:
+    """Adjust sampling weights until the anchors reproduce what is known exactly about their whole segment.
 
-    The mean *squared* distance is known exactly from the segment's centroid and variance. Scaling by how far the
-    anchors miss that removes nearly all sampling error.
+    That is its centroid and its ``totals`` of 1, of the distance and of the squared distance to the centroid. This
+    regression estimator removes most of the sampling error from any mean distance. A certain anchor keeps weight 1.
     """
-    weights = to_numpy(anchors.field("weight"))
-    squares = squared_distances(points, to_numpy(anchors.field("point")))
-    sampled_square = squares @ weights / weights.sum()
-    correction = np.sqrt(
-        np.divide(mean_square, sampled_square, out=np.zeros(len(points)), where=sampled_square > 1e-12)
-    )
-    return np.sqrt(squares, out=squares) @ weights / weights.sum() * correction
+    weights = np.array([anchor["weight"] for anchor in anchors])
+    offsets = np.array([anchor["point"] for anchor in anchors]) - centroid
+    known = np.column_stack([np.linalg.norm(offsets, axis=1)[:, None] ** [0, 1, 2], offsets])
+    leeway = known.T * weights * (weights - 1)
+    shortfall = np.concatenate([totals, np.zeros(len(centroid))]) - weights @ known
+    return ((weights + np.linalg.lstsq(leeway @ known, shortfall)[0] @ leeway) / totals[0]).tolist()
+
+
+def _calibrate(*columns: pa.Array) -> pa.Array:
+    weights = map(_calibrated_weights, *(column.to_pylist() for column in columns))
+    return pa.array(list(weights), pa.list_(pa.float64()))
 
 
 def _own_and_next(rows: pa.RecordBatch, segments: pa.Table) -> list[np.ndarray]:
@@ -54,7 +58,8 @@ def _own_and_next(rows: pa.RecordBatch, segments: pa.Table) -> list[np.ndarray]:
     means = np.full(lower.shape, np.inf)
     for segment in np.flatnonzero(needed.any(axis=0)):
         at = needed[:, segment]
-        means[at, segment] = _mean_distance(points[at], segments["anchors"][segment].values, upper[at, segment])
+        anchors, weights = (to_numpy(segments[name][segment].values) for name in ("anchors", "weights"))
+        means[at, segment] = np.sqrt(squared_distances(points[at], anchors)) @ weights
     return [np.where(is_own, means, np.inf).min(axis=1), np.where(is_own, np.inf, means).min(axis=1)]
 
 
@@ -127,19 +132,29 @@ class Segmentations:
         )
         return attach(segments, overall, ["labelling"])
 
-    def silhouettes(self) -> DataFrame:
+    def _anchored(self, anchors: int) -> DataFrame:
+        """Each segment with about that many ``anchors`` and their ``weights``, which add up to 1."""
+        customers, squared = F.col("customers"), F.col("squared_distance")
+        importance = (1 + F.coalesce(F.try_divide(squared, "variance"), F.lit(1.0))) / 2
+        chance = F.when(customers <= anchors, 1.0).otherwise(F.least(anchors * importance / customers, F.lit(1.0)))
+        drawn = F.shiftrightunsigned(seeded_hash(SEED, KEY), 11) / 2.0**53 < chance
+        segments = self.members.groupBy(_SEGMENT).agg(
+            F.sort_array(F.collect_list(F.when(drawn, F.struct((1 / chance).alias("weight"), "point")))).alias("drawn"),
+            F.array(F.count("*"), F.sum(F.sqrt(squared)), F.sum(squared)).alias("totals"),
+            F.first("centroid").alias("centroid"),
+            F.first("variance").alias("variance"),
+        )
+        weights = F.arrow_udf(_calibrate, "array<double>")("drawn", "centroid", "totals")
+        return segments.withColumns({"weights": weights, "anchors": F.col("drawn.point")}).drop("drawn", "totals")
+
+    def silhouettes(self, anchors: int = ANCHORS) -> DataFrame:
         """Per segment, the mean ``silhouette`` of its points and the ``overall_silhouette`` of its labelling.
 
-        Every point is scored. Segments of up to ``ANCHORS`` points enter whole, which is exact. A larger one is
+        Every point is scored. Segments of up to ``anchors`` points enter whole, which is exact. A larger one is
         represented by about that many, drawn with a bias towards its outliers and weighted to undo it.
         """
         customers = F.col("customers")
-        importance = (1 + F.coalesce(F.try_divide("squared_distance", "variance"), F.lit(1.0))) / 2
-        chance = F.when(customers <= ANCHORS, 1.0).otherwise(F.least(ANCHORS * importance / customers, F.lit(1.0)))
-        drawn = self.members.where(F.shiftrightunsigned(seeded_hash(SEED, KEY), 11) / 2.0**53 < chance)
-        listed = F.sort_array(F.collect_list(F.struct((1 / chance).alias("weight"), "point")))
-        anchored = materialize(drawn.groupBy(*_SEGMENT, "centroid", "variance").agg(listed.alias("anchors")))
-
+        anchored = materialize(self._anchored(anchors))
         keep = [*_SEGMENT, KEY, "customers"]
         batches = self._batches(anchored, anchored.agg(F.sum(F.size("anchors"))).first()[0] or 0)
         points = self.members.select(*keep, "point")
