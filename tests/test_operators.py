@@ -14,8 +14,9 @@ from tiercast.operators.comparison import choose_within_one_se, fold_spread, pai
 from tiercast.operators.components import connected_components
 from tiercast.operators.metrics import classifier_scorecard, regression_scorecard
 from tiercast.operators.neighbours import nearest_neighbours
+from tiercast.operators.radix_select import select_quantiles
 from tiercast.operators.ranking import with_random_position, with_ranks
-from tiercast.operators.shards import Shards
+from tiercast.operators.shards import Scans, Shards
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +76,14 @@ def test_quantiles_are_exact(spark, skewed, monkeypatch, beyond_the_limits):
     assert found.loc["empty", "n"] == 0 and found.loc["empty"].drop("n").isna().all()
 
 
+def test_radix_selection_is_exact_down_to_the_last_bit(spark, skewed):
+    rows = skewed.assign(close=1 + np.finfo(float).eps * (skewed["customer_id"] % 1000), gone=np.nan)
+    names, levels = ["value", "close", "gone"], [0.0, 0.001, 0.3, 0.5, 1.0]
+    data = Scans(spark.createDataFrame(rows[names]))
+    (found,) = select_quantiles(data, [names], lambda job, block: [block[n] for n in job], levels, interpolate=False)
+    assert found == {at: list(np.quantile(rows[names[at]], levels, method="inverted_cdf")) for at in (0, 1)}
+
+
 def test_neighbours_are_exact_among_many_equal_points(spark):
     random = np.random.default_rng(2)
     x = np.column_stack([random.normal(size=(2400, 3)).round(1), random.integers(2, size=2400)])

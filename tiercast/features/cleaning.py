@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from tiercast.config import CleaningConfig
 from tiercast.functions.algebra import Algebra, OnArrays, OnColumns
 from tiercast.functions.columns import finite, loyalty
+from tiercast.operators.blocks import Block
 from tiercast.operators.radix_select import select_quantiles
-from tiercast.operators.shards import Block, Passes, Scans
+from tiercast.operators.shards import Passes, Scans
 from tiercast.schema import COUNT, FIRST, LAST, LOYALTY, MEMBERSHIP, require_columns
 
 INVALID_RECENCY = "flag_invalid_recency"

@@ -15,7 +15,7 @@ from tiercast.features.derived import DERIVED, buildable, derive
 from tiercast.features.selection import Selection
 from tiercast.functions.algebra import Algebra, OnArrays, OnColumns
 from tiercast.functions.polynomials import Term, expand, polynomial_column
-from tiercast.operators.shards import to_arrow, to_numpy
+from tiercast.operators.blocks import to_arrow, to_numpy
 from tiercast.session import ship_package
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.config import FeatureConfig
+from tiercast.operators.blocks import Block
 from tiercast.operators.moments import Moments
 from tiercast.operators.radix_select import select_quantiles
-from tiercast.operators.shards import Block, Passes
+from tiercast.operators.shards import Passes
 
 BINS = 10
 MAX_VIF_DROPS = 50

@@ -17,8 +17,9 @@ from tiercast.features.selection import mutual_information, select_features
 from tiercast.functions.algebra import OnArrays
 from tiercast.functions.columns import id_fold
 from tiercast.functions.polynomials import Term, all_terms, expand
+from tiercast.operators.blocks import Block
 from tiercast.operators.moments import Moments
-from tiercast.operators.shards import Block, Shards
+from tiercast.operators.shards import Shards
 from tiercast.schema import FOLDS, KEY, TARGET
 
 TRAINED, HELD_OUT, EVERY_ROW = "trained", "held_out", "every_row"
@@ -177,6 +178,7 @@ class TrainingSet:
             self._cleaners.update(zip(new, fit_cleaners(self.shards, self.cleaning, subsets)))
 
     def _learn_moments(self, requests: Sequence[tuple[FeatureConfig, Split]]) -> None:
+        """Sum, in one pass, the widest expansion that the requests need of each split and set of inputs."""
         wanted = {}
         for config, split in sorted(requests, key=lambda request: request[0].degree):
             key = (split, config.derived, config.log)
@@ -194,6 +196,7 @@ class TrainingSet:
                 self._expansions[key] = expansion, moments or Moments.empty(len(expansion.terms) + 2)
 
     def _assemble(self, config: FeatureConfig, split: Split) -> tuple[Preprocessor, Moments]:
+        """Select and scale one representation's terms from the moments of the widest expansion."""
         widest, moments = self._expansions[split, config.derived, config.log]
         usable = {at for at, raw in enumerate(widest.inputs.sources().values()) if set(raw).isdisjoint(config.without)}
         offered = [at for at, term in enumerate(widest.terms) if len(term) <= config.degree and usable.issuperset(term)]

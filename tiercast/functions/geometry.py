@@ -46,6 +46,8 @@ def spread_out(points: np.ndarray, count: int, seed) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Cut:
+    """A plane, what lies on its sides (a further cut or the number of a box), and all the boxes under it."""
+
     axis: int
     at: float
     below: "_Cut | int"
@@ -66,11 +68,12 @@ class Boxes:
 
     def _divide(self, points: np.ndarray, capacity: int) -> _Cut | int:
         if len(points) > capacity:
-            # A cut is worth more the more evenly it divides and the farther apart it leaves the two sides.
+            # On each axis, the points at the median join the side that makes the halves more even.
             middle = np.partition(points, len(points) // 2, axis=0)[len(points) // 2]
             under, upto = points < middle, points <= middle
             lower = np.where(under.mean(axis=0) >= 1 - upto.mean(axis=0), under, upto)
             share = lower.mean(axis=0)
+            # A cut is worth more the more evenly it divides and the farther apart it leaves the two sides.
             worth = -((points - middle) * (lower - share)).sum(axis=0) * np.minimum(share, 1 - share)
             axis = int(worth.argmax())
             if worth[axis] > 0:

@@ -9,8 +9,8 @@ import numpy as np
 from tiercast.config import FeatureConfig, require_choice
 from tiercast.features.preprocessor import Preprocessor
 from tiercast.features.training_set import TRAINED, Split, TrainingSet
+from tiercast.operators.blocks import Block, Sample
 from tiercast.operators.moments import Moments
-from tiercast.operators.shards import Block, Sample
 from tiercast.schema import SEED
 
 REGRESSION, CLASSIFICATION, CLUSTERING = "regression", "classification", "clustering"

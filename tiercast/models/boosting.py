@@ -15,7 +15,7 @@ import numpy as np
 from tiercast.features.training_set import EVERY_ROW, TrainingSet
 from tiercast.models.base import Estimator, Fit, Learner
 from tiercast.models.trees import BinnedRows, Binning, Ensemble, Growth, GrowthRules, Trees, fit_binnings
-from tiercast.operators.shards import Block
+from tiercast.operators.blocks import Block
 
 _THRESHOLDS = 8
 

@@ -15,9 +15,9 @@ from tiercast.features.training_set import ALL_ROWS, EVERY_ROW, HELD_OUT, HOLDOU
 from tiercast.functions.aggregates import r_squared, smearing_factor
 from tiercast.models.base import Fit, Learner, ModelSpec
 from tiercast.models.lookalikes import TrainingRows, lookalike_predictions
+from tiercast.operators.blocks import Block
 from tiercast.operators.joins import union_all
 from tiercast.operators.metrics import label_metrics, spearman
-from tiercast.operators.shards import Block
 from tiercast.schema import KEY
 from tiercast.session import concurrently
 from tiercast.sources.reports import report_table

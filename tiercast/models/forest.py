@@ -9,7 +9,7 @@ from tiercast.features.training_set import TrainingSet
 from tiercast.models.base import Estimator, Fit, Learner
 from tiercast.models.linear import class_weights
 from tiercast.models.trees import Binning, Ensemble, Growth, GrowthRules, fit_binnings
-from tiercast.operators.shards import Block
+from tiercast.operators.blocks import Block
 
 _TREES_PER_JOB = 10
 

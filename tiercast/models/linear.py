@@ -7,7 +7,7 @@ import numpy as np
 
 from tiercast.features.training_set import TrainingSet
 from tiercast.models.base import Estimator, Fit, Learner, sigmoid
-from tiercast.operators.shards import Block
+from tiercast.operators.blocks import Block
 
 _NEWTON_STEPS = 50
 _NEWTON_TOLERANCE = 1e-6

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tiercast.features.training_set import TRAINED, TrainingSet
 from tiercast.models.base import Estimator, Fit, Learner
+from tiercast.operators.blocks import Block
 from tiercast.operators.joins import attach
 from tiercast.operators.neighbours import distance_weighted_value, mean_value, nearest_neighbours
-from tiercast.operators.shards import Block
 from tiercast.schema import KEY
 from tiercast.session import materialize
 from tiercast.sources.reports import report_table
@@ -19,6 +19,8 @@ from tiercast.sources.reports import report_table
 
 @dataclass(frozen=True, eq=False)
 class TrainingRows(Estimator):
+    """All that a neighbour model learns."""
+
     data: TrainingSet
 
     def output(self, features, rows=None):

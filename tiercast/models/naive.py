@@ -7,13 +7,15 @@ import numpy as np
 
 from tiercast.features.training_set import TRAINED, Split, TrainingSet
 from tiercast.models.base import Estimator, Fit, Learner
+from tiercast.operators.blocks import Block
 from tiercast.operators.radix_select import select_quantiles
-from tiercast.operators.shards import Block
 from tiercast.schema import AOV, COUNT
 
 
 @dataclass(frozen=True)
 class Constant(Estimator):
+    """The same output for every row."""
+
     value: float
 
     def output(self, features, rows=None):

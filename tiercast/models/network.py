@@ -14,7 +14,8 @@ import numpy as np
 
 from tiercast.features.training_set import TrainingSet
 from tiercast.models.base import Estimator, Fit, Learner, sigmoid
-from tiercast.operators.shards import MAX_SHARD_ROWS, Block
+from tiercast.operators.blocks import Block
+from tiercast.operators.shards import MAX_SHARD_ROWS
 
 _BATCH_ROWS = 200
 _STEPS_PER_PASS = 150

@@ -26,6 +26,7 @@ def _one_column_per_repeat(rows: DataFrame, plan: DataFrame, repeats: int) -> Da
 
 
 def _assign(rows: DataFrame, target: str, config: RunConfig, by_class: bool) -> tuple[DataFrame, list[Split]]:
+    """The rows with the fold columns of the scheme, and the splits that read them."""
     count = config.folds
     seed = config.seed
     folds = range(1, config.folds + 1)

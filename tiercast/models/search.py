@@ -56,6 +56,8 @@ class Uniform:
 
 
 class LogUniform(Uniform):
+    """A positive number for which every order of magnitude is equally likely."""
+
     def at(self, share: float) -> float:
         return self.low * (self.high / self.low) ** share
 

@@ -26,6 +26,7 @@ def encode(value):
 
 
 def decode(stored):
+    """The inverse of ``encode``; lists come back as tuples."""
     match stored:
         case {"class": path, "fields": content}:
             module, _, name = path.rpartition(".")

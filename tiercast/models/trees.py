@@ -14,7 +14,7 @@ import numpy as np
 from tiercast.features.preprocessor import Preprocessor
 from tiercast.features.training_set import TRAINED, TrainingSet
 from tiercast.models.base import Estimator, Fit, sample_features, sigmoid
-from tiercast.operators.shards import Block
+from tiercast.operators.blocks import Block
 
 _CODES = 256
 _BINNING_ROWS = 8_192

@@ -17,8 +17,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tiercast.functions.columns import seeded_hash
 from tiercast.functions.geometry import Boxes
+from tiercast.operators.blocks import Block, to_numpy
 from tiercast.operators.joins import attach
-from tiercast.operators.shards import Block, to_numpy
 from tiercast.schema import SEED
 from tiercast.session import materialize, ship_package, shuffle_width
 from tiercast.sources.reports import report_table

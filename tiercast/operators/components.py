@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.functions.columns import seeded_hash
+from tiercast.operators.blocks import to_numpy
 from tiercast.operators.joins import attach
-from tiercast.operators.shards import to_numpy
 from tiercast.session import materialize, ship_package, stored
 
 TASK_EDGES = 2_000_000

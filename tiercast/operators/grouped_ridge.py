@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.operators.shards import to_arrow, to_numpy
+from tiercast.operators.blocks import to_arrow, to_numpy
 from tiercast.session import ship_package
 
 

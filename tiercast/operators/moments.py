@@ -7,7 +7,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tiercast.functions.polynomials import Term, expand
-from tiercast.operators.shards import Block, sum_blocks
+from tiercast.operators.blocks import Block
+from tiercast.operators.shards import sum_blocks
 
 # A direction whose variance is this small a part of the largest is treated as absent.
 RANK_TOLERANCE = 1e-12

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tiercast.functions.columns import seeded_hash
 from tiercast.functions.geometry import Boxes, paired_squared_distances, screened_distances
+from tiercast.operators.blocks import to_numpy
 from tiercast.operators.cells import Cells
-from tiercast.operators.shards import to_numpy
 from tiercast.session import materialize
 
 _FOUND = "space int, id bigint, point array<double>, neighbours array<struct<distance:double,id:bigint,value:double>>"
@@ -35,6 +35,7 @@ class _Shortlists:
         self._pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
 
     def compare(self, askers: np.ndarray, members: np.ndarray) -> None:
+        """Screen some queries against one box. Rounding errors only ever widen the shortlist."""
         for start in range(0, len(askers), _MATRIX_ROWS):
             asking = askers[start : start + _MATRIX_ROWS]
             squares, error = screened_distances(self.queries[asking], self.points[members])
@@ -59,7 +60,8 @@ class _Shortlists:
         return query[best], point[best], distance[best]
 
 
-def _search_cell(visitors: pa.Table, residents: pa.Table, k: int, scales: Sequence[float], reach: float):
+def _search_cell(visitors: pa.Table, residents: pa.Table, k: int, scales: Sequence[float], reach: float) -> pa.Table:
+    """Each visitor's k nearest residents, as far as they lie within its squared ``limit``."""
     points, ids, values = (to_numpy(residents[name]) for name in ("point", "id", "value"))
     boxes = Boxes(points, max(_BOX_ROWS, 4 * k))
     members = dict(boxes.homes(points))

@@ -1,8 +1,8 @@
 """Exact quantiles of many overlapping sets of rows, such as the training sides of all folds, in shared passes.
 
 Doubles with the same leading bits form an interval. A pass counts the values by these bits; the next looks only at
-the bucket that holds the wanted rank and counts by more bits. Two passes usually suffice and four always do, and the
-counts of a pass are bounded by the bits that it adds, not by the rows.
+the bucket that holds the wanted rank and counts by more bits. Two or three passes usually suffice, and the counts of
+a pass are bounded by the bits that it adds, not by the rows.
 """
 
 import math
@@ -13,9 +13,13 @@ from itertools import chain
 
 import numpy as np
 
-from tiercast.operators.shards import Block, Passes
+from tiercast.operators.blocks import Block
+from tiercast.operators.shards import Passes
 
-_IGNORED_BITS = (46, 30, 14, 0)
+# The first pass has 64 buckets per power of two. Each later one shares about this many among all that it looks into.
+_FIRST_IGNORED_BITS = 46
+_BUCKETS_PER_PASS = 2**18
+_MIN_ADDED_BITS = 6
 
 
 @dataclass(frozen=True)
@@ -94,11 +98,11 @@ def _resolve(data: Passes, jobs: Sequence, columns: Callable, targets: list[list
         values = columns(job, block)
         return tuple(_Buckets.of(values[column], low, high, ignored_bits) for column, low, high in spans)
 
-    for ignored_bits in _IGNORED_BITS[1:]:
-        targets = [[target for target in of_job if target.low < target.high] for of_job in targets]
-        if not any(targets):
-            return
+    ignored_bits = _FIRST_IGNORED_BITS
+    while any(targets := [[target for target in of_job if target.low < target.high] for of_job in targets]):
         spans = [list(dict.fromkeys(target.span for target in of_job)) for of_job in targets]
+        affordable_bits = int(math.log2(_BUCKETS_PER_PASS / sum(map(len, spans))))
+        ignored_bits = max(0, ignored_bits - max(affordable_bits, _MIN_ADDED_BITS))
         requests = [(job, own, ignored_bits) for job, own in zip(jobs, spans)]
         for of_job, own, counted in zip(targets, spans, data.total(requests, count)):
             buckets = dict(zip(own, counted))
@@ -116,7 +120,7 @@ def select_quantiles(
     """
 
     def count(job, block: Block) -> tuple:
-        return tuple(_Buckets.of(values, -math.inf, math.inf, _IGNORED_BITS[0]) for values in columns(job, block))
+        return tuple(_Buckets.of(values, -math.inf, math.inf, _FIRST_IGNORED_BITS) for values in columns(job, block))
 
     wanted = [
         {

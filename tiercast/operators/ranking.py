@@ -55,6 +55,7 @@ def _before(size: str, window: WindowSpec) -> Column:
 
 
 def _rank_one(rows: DataFrame, value: str, groups: Sequence[str], tiebreak: str, sizes: DataFrame) -> DataFrame:
+    """Add the ranks of one value. ``sizes`` is the same rows before any shuffle, which is cheaper to count."""
     value_range = f"_{value}_range"
     tie_slice = f"_{value}_slice"
     cell = [*groups, value_range, tie_slice]

@@ -8,7 +8,7 @@ one does, and only totals, whose size follows the model and not the data, leave
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import groupby
@@ -21,114 +21,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tiercast.operators.blocks import MEMORY, Block, add, record_batch, to_arrow
 from tiercast.schema import KEY
 from tiercast.session import materialize, ship_package, shuffle_width
 
-# A shard has at most MAX_SHARD_ROWS rows. Shards are cut smaller to occupy the cluster, down to the session setting.
+# Shards have up to about MAX_SHARD_ROWS rows. They are cut smaller to occupy the cluster, down to the session setting.
 MAX_SHARD_ROWS = 200_000
 MIN_SHARD_ROWS_SETTING = "spark.tiercast.minShardRows"
 BLOCK_ROWS = 8_192
 
 _MIN_SHARD_ROWS = 10_000
+_MAX_LANES = 32
 _JOBS_IN_MEMORY = 16
-_FAN_IN = 32
 _PARTIALS = "job int, part int, payload binary"
-_MEMORY = "_memory"
-
-
-def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A vector with NaN for null, or a matrix if the column holds arrays of one length."""
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    if pa.types.is_list(column.type):
-        return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-    return column.to_numpy(zero_copy_only=False)
-
-
-def to_arrow(values: np.ndarray) -> pa.Array:
-    if values.ndim == 1:
-        return pa.array(values)
-    offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
-    return pa.ListArray.from_arrays(offsets, pa.array(values.ravel()))
-
-
-def record_batch(columns: Mapping[str, object], schema: pa.Schema) -> pa.RecordBatch:
-    """Rows from vectors and matrices; a scalar is repeated on every row."""
-    rows = next(len(values) for values in columns.values() if isinstance(values, np.ndarray))
-    given = (columns[name] for name in schema.names)
-    arrays = [to_arrow(values) if isinstance(values, np.ndarray) else pa.repeat(values, rows) for values in given]
-    return pa.RecordBatch.from_arrays([array.cast(kind) for array, kind in zip(arrays, schema.types)], schema=schema)
-
-
-class Block:
-    """Some rows of a task, read by column name as NumPy arrays."""
-
-    def __init__(self, read: Callable[[str], np.ndarray], rows: int, lanes: int = 1):
-        self._read = read
-        self._rows = rows
-        self._lanes = lanes
-        self._columns: dict[str, np.ndarray] = {}
-        self._draws: dict[int, np.ndarray] = {}
-        self._reusable = (None, None)
-
-    @classmethod
-    def of(cls, batch: pa.RecordBatch | pa.Table, lanes: int = 1) -> "Block":
-        return cls(lambda name: to_numpy(batch[name]), batch.num_rows, lanes)
-
-    def __len__(self) -> int:
-        return self._rows
-
-    def __getitem__(self, name: str) -> np.ndarray:
-        if name not in self._columns:
-            self._columns[name] = self._read(name)
-        return self._columns[name]
-
-    def where(self, mask: np.ndarray) -> "Block":
-        read = self._read
-        return Block(lambda name: read(name)[mask], int(mask.sum()), self._lanes)
 
-    def reuse(self, key, compute: Callable[[], object]):
-        """``compute()``, or the previous result if it had the same key: neighbouring jobs often need the same."""
-        if self._reusable[0] != key:
-            self._reusable = (key, compute())
-        return self._reusable[1]
-
-    def draws(self, seed: int) -> np.ndarray:
-        """64 pseudo-random bits per row that depend on its key and the seed alone (the SplitMix64 finaliser)."""
-        if seed not in self._draws:
-            bits = self[KEY].astype(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
-            bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-            bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-            self._draws[seed] = bits ^ (bits >> 31)
-        return self._draws[seed]
-
-    def remembered(self, job: int) -> np.ndarray:
-        """What ``Shards.remember`` stored for the job at this position."""
-        return self[_MEMORY][:, job // self._lanes]
-
-
-@dataclass(frozen=True)
-class Sample:
-    """A uniform sample of fixed size that adds up: it keeps the rows with the lowest draws."""
-
-    size: int
-    draws: np.ndarray
-    rows: np.ndarray
-
-    @classmethod
-    def of(cls, size: int, draws: np.ndarray, rows: np.ndarray) -> "Sample":
-        lowest = np.argsort(draws, kind="stable")[:size]
-        return cls(size, draws[lowest], rows[lowest])
-
-    def __add__(self, other: "Sample") -> "Sample":
-        return Sample.of(self.size, np.concatenate([self.draws, other.draws]), np.concatenate([self.rows, other.rows]))
-
-
-def add(left, right):
-    """Sum partial results: tuples element by element, ``None`` as nothing, all else by ``+``."""
-    if left is None or right is None:
-        return right if left is None else left
-    return tuple(map(add, left, right)) if isinstance(left, tuple) else left + right
+# Partial results are merged this many at a time on the executors, until few enough per job are left to be fetched.
+_FAN_IN = 32
+_FETCHED_PARTS = 8
 
 
 def _partial_row(job: int, part: int, value) -> pa.RecordBatch:
@@ -169,7 +78,7 @@ def sum_blocks(rows: DataFrame, partial: Callable[[Block], object]):
         if total is not None:
             yield _partial_row(0, TaskContext.get().partitionId(), total)
 
-    return _collect_totals(_merge_level(rows.mapInArrow(scan, _PARTIALS), 1, _FAN_IN)).get(0)
+    return _collect_totals(_merge_level(rows.mapInArrow(scan, _PARTIALS), 1, _FETCHED_PARTS)).get(0)
 
 
 @dataclass(frozen=True)
@@ -210,6 +119,14 @@ class _Dealt:
         return self.of_lane(shard["lane"][0].as_py()), [shard.slice(at, size) for at in range(0, len(shard), size)]
 
 
+def _layout(size: int, cores: int, smallest: int) -> tuple[int, int]:
+    """The numbers of shards and lanes. Shards are rounded up so that no core idles through a last wave of tasks."""
+    needed = max(1, math.ceil(size / MAX_SHARD_ROWS), min(cores, size // smallest))
+    lanes = min(max(1, cores // needed), _MAX_LANES)
+    wave = cores // lanes
+    return min(math.ceil(needed / wave) * wave, 2 * needed), lanes
+
+
 @dataclass(frozen=True)
 class Shards:
     """A table laid out for repeated passes: checkpointed, and hashed by customer into shards of bounded size.
@@ -228,11 +145,8 @@ class Shards:
         spark = rows.sparkSession
         ship_package(spark)
         size = rows.count()
-        cores = spark.sparkContext.defaultParallelism
         smallest = int(spark.conf.get(MIN_SHARD_ROWS_SETTING, str(_MIN_SHARD_ROWS)))
-        needed = max(1, math.ceil(size / MAX_SHARD_ROWS), min(cores, size // smallest))
-        lanes = max(1, cores // needed)
-        count = max(needed, cores // lanes)
+        count, lanes = _layout(size, spark.sparkContext.defaultParallelism, smallest)
         copies = rows.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         partition = F.pmod(F.xxhash64(KEY), F.lit(count)).cast("int") * lanes + F.col("lane")
         frame = materialize(copies.repartitionById(count * lanes, partition).sortWithinPartitions(KEY))
@@ -267,7 +181,7 @@ class Shards:
                     yield _partial_row(index, part, conclude_in_scan(index, total) if conclude_in_scan else total)
 
         partials = self.frame.mapInArrow(scan, _PARTIALS)
-        while parts > (1 if finish else _FAN_IN):
+        while parts > (1 if finish else _FETCHED_PARTS):
             parts = math.ceil(parts / _FAN_IN)
             partials = _merge_level(partials, len(jobs), parts, conclude if parts == 1 else None)
         totals = _collect_totals(partials)
@@ -291,7 +205,7 @@ class Shards:
         """Store one number per job and row, ``compute(job, block)``, for later passes to read."""
         dealt = _Dealt(jobs, self.lanes)
         slots = math.ceil(len(jobs) / self.lanes)
-        kept = self.frame.drop(_MEMORY).schema
+        kept = self.frame.drop(MEMORY).schema
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             mine, pieces = dealt.open(batches, BLOCK_ROWS)
@@ -300,9 +214,9 @@ class Shards:
                 memory = np.zeros((len(piece), slots), np.float32)
                 for index, job in mine.items():
                     memory[:, index // dealt.lanes] = compute(job, block)
-                yield from piece.select(kept.names).append_column(_MEMORY, to_arrow(memory)).to_batches()
+                yield from piece.select(kept.names).append_column(MEMORY, to_arrow(memory)).to_batches()
 
-        schema = StructType([*kept, *StructType.fromDDL(f"{_MEMORY} array<float>")])
+        schema = StructType([*kept, *StructType.fromDDL(f"{MEMORY} array<float>")])
         return replace(self, frame=materialize(self.frame.mapInArrow(scan, schema)))
 
 

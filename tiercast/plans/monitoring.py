@@ -94,6 +94,7 @@ def _week_start() -> Column:
 
 
 def _weekly_accuracy(spark: SparkSession, data_dir: str, bundle: Bundle) -> DataFrame:
+    """Per week of batches, the metrics of the snapshots that have an outcome, and the two alerts."""
     reported = read_table(spark, data_dir, "realized_values").where(is_finite("actual_value"))
     outcomes = latest_per_key(reported, ["snapshot_id"], ["observed_at", "report_id"])
     labelled = scored_snapshots(spark, data_dir, bundle).join(outcomes, "snapshot_id")

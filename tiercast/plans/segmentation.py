@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tiercast.functions.columns import whole_division
 from tiercast.functions.geometry import paired_squared_distances
 from tiercast.models.search import Integers, Uniform
+from tiercast.operators.blocks import Block
 from tiercast.operators.joins import union_all
 from tiercast.operators.ranking import GROUP_ROWS, with_random_position
-from tiercast.operators.shards import Block, Shards
+from tiercast.operators.shards import Shards
 from tiercast.schema import KEY, SEED
 from tiercast.segments.density import density_labels
 from tiercast.segments.indices import Segmentations

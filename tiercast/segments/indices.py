@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from tiercast.functions.columns import finite, seeded_hash
 from tiercast.functions.geometry import paired_squared_distances, squared_distances
+from tiercast.operators.blocks import to_numpy
 from tiercast.operators.joins import attach, union_all
-from tiercast.operators.shards import to_numpy
 from tiercast.schema import KEY, NUMERICS, SEED
 from tiercast.segments.points import squared_distance
 from tiercast.session import materialize, ship_package

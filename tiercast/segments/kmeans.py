@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tiercast.functions.geometry import spread_out, squared_distances
-from tiercast.operators.shards import Block, Shards
+from tiercast.operators.blocks import Block
+from tiercast.operators.shards import Shards
 from tiercast.schema import KEY, SEED
 from tiercast.segments.points import label_points, members, sample_points
 
@@ -53,6 +54,8 @@ def starting_centres(sample: np.ndarray, k: int, seed) -> Centres:
 
 @dataclass
 class _Start:
+    """Lloyd's iteration from one starting position."""
+
     subset: str | None
     centres: Centres
     cost: float = math.inf

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.functions.aggregates import varies
-from tiercast.operators.shards import Block, Sample, Shards
+from tiercast.operators.blocks import Block, Sample
+from tiercast.operators.shards import Shards
 from tiercast.schema import KEY, NUMERICS, SEED
 
 # Points with a segment each. One table holds many labellings, so that they are judged in the same passes.
@@ -16,6 +17,8 @@ LABELLED = f"labelling int, {KEY} bigint, segment bigint, point array<double>"
 
 
 class Labeller(Protocol):
+    """A fitted segmentation that can label any point."""
+
     def labels(self, points: np.ndarray) -> np.ndarray: ...
 
 
