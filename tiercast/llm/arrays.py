@@ -4,11 +4,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def offsets_of(lengths) -> np.ndarray:
     """Where lists of these lengths begin in a flat array, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    # Arrow's running sum is several times faster than NumPy's.
+    offsets[1:] = pc.cumulative_sum(np.asarray(lengths, np.int64)).to_numpy()
+    return offsets
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -26,6 +30,11 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def hashed(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Spread 64-bit integers evenly over ``bits`` bits, by multiplication with the golden ratio."""
+    return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).view(np.int64)
+
+
 def bounded_slices(offsets: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices of lists, each with at most ``limit`` elements in all or with a single longer list."""
     start = 0

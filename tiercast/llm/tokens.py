@@ -1,6 +1,7 @@
-"""Subword ids from a ``tokenizers`` vocabulary file, with each distinct word encoded only once per worker."""
+"""Subword ids from a ``tokenizers`` vocabulary file. Each worker caches the ids of the words that it has seen."""
 
 import os
+import re
 from functools import lru_cache
 from pathlib import Path
 
@@ -12,13 +13,20 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tiercast.llm.arrays import as_blobs, as_lists, from_blobs, offsets_of, ranges
+from tiercast.llm.arrays import as_blobs, as_lists, from_blobs, hashed, offsets_of, ranges
+from tiercast.llm.text import slices
 
 END_ID = 0
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_REMEMBERED_WORDS = 1_500_000
-_WORDS_PER_CALL = 256
+_SLOT_BITS = 21
+_CACHED_IDS = 8_000_000
+_SLICE_BYTES = 1 << 19
+_CACHED_BYTES = 15
+_WORDS_PER_CALL = 4096
+# A space and Latin or Cyrillic letters. No token joins two such words, so a run of them needs no splitting.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
+_WORDS_PER_RUN = 32
 # In UTF-8, the last byte but one of every white space character beyond ASCII is one of these.
 _IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
@@ -40,69 +48,93 @@ def _word_bounds(bounds: np.ndarray, content: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def _word_keys(cuts: np.ndarray, content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two integers that hold a word's length and its first 15 bytes, and so tell all words up to that length apart."""
+    eights = np.ndarray(len(content) + 8, "<u8", np.pad(content, (0, 16)), strides=1)
+    sizes = np.minimum(np.diff(cuts), _CACHED_BYTES + 1)
+    masks = np.array([(1 << 8 * min(max(size, 0), 8)) - 1 for size in range(-8, _CACHED_BYTES + 1)], np.uint64)
+    heads = eights[cuts[:-1]] & masks[8:].take(sizes, mode="clip")
+    tails = eights[8:][cuts[:-1]] & masks[: _CACHED_BYTES + 1].take(sizes, mode="clip")
+    return heads.view(np.int64), tails.view(np.int64) | sizes << 56
+
+
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
     reaching = any(
-        token.lstrip or token.rstrip or token.single_word or not token.content.isascii() or {*" \n,."} & {*token.content}
+        token.lstrip or token.rstrip or token.single_word or not re.fullmatch(r"<[\w|/]+>", token.content, re.ASCII)
         for token in tokenizer.get_added_tokens_decoder().values()
     )
     return plain and tokenizer.normalizer is None and not reaching
 
 
+def _ids(tokenizer: Tokenizer, inputs: list, is_pretokenized: bool = False) -> pa.ListArray:
+    found = tokenizer.encode_batch_fast(inputs, is_pretokenized=is_pretokenized, add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in found], pa.list_(pa.int32()))
+
+
 class _Encoder:
-    """Gives exactly the tokenizer's ids. Byte-level vocabularies go word by word through a bounded memory."""
+    """Gives exactly the tokenizer's ids. Byte-level vocabularies go word by word through a bounded cache."""
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core, so further threads would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _splits_at_words(self.tokenizer)
+        self.unsplit = Tokenizer(self.tokenizer.model)
+        self.unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         spellings = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         self.token_bytes = np.array([len(spelling or "") for spelling in spellings])
-        self.words = pa.array([], pa.string())
-        self.offsets = np.zeros(1, np.int64)
-        self.ids = np.zeros(0, np.int32)
-
-    def _ask(self, inputs: list, is_pretokenized: bool) -> pa.ListArray:
-        found = self.tokenizer.encode_batch_fast(inputs, is_pretokenized=is_pretokenized, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in found], pa.list_(pa.int32()))
-
-    def _learn(self, words: pa.Array) -> None:
-        spelled = words.to_numpy(zero_copy_only=False).tolist()
-        calls = ([spelled[at : at + _WORDS_PER_CALL]] for at in range(0, len(spelled), _WORDS_PER_CALL))
-        ids = np.concatenate([self._ask(call, True).values.to_numpy() for call in calls])
-        ends = np.searchsorted(offsets_of(self.token_bytes[ids]), from_blobs(words)[0][1:])
-        self.words = pa.concat_arrays([self.words, words])
-        self.offsets = np.concatenate([self.offsets, len(self.ids) + ends])
-        self.ids = np.concatenate([self.ids, ids])
-
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """Where distinct words are remembered. A full memory keeps its older half, which has the frequent words."""
-        while len(self.words) > _REMEMBERED_WORDS or len(self.ids) > 8 * _REMEMBERED_WORDS:
-            self.words = self.words[: len(self.words) // 2]
-            self.offsets = self.offsets[: len(self.words) + 1]
-            self.ids = self.ids[: self.offsets[-1]]
-        entries = np.full(len(words) + 1, -1)
-        entries[pc.index_in(self.words, words).fill_null(-1).to_numpy()] = np.arange(len(self.words))
-        new = np.flatnonzero(entries[:-1] < 0)
-        if len(new):
-            entries[new] = len(self.words) + np.arange(len(new))
-            self._learn(words.take(new))
-        return entries[:-1]
+        self._forget(0)
+
+    def _forget(self, room: int) -> None:
+        """Empty the cache. A slot holds the key of a word, and the start and number of its ids in ``self.ids``."""
+        self.slots = np.zeros((1 << _SLOT_BITS, 4), np.int64)
+        self.ids = np.empty(max(_CACHED_IDS, room), np.int32)
+        self.used = 0
+
+    def _ask(self, words: pa.Array, plain: bool) -> np.ndarray:
+        """The ids of some words, one after the other."""
+        if not plain:
+            return _ids(self.tokenizer, [words.to_numpy(zero_copy_only=False).tolist()], True).values.to_numpy()
+        bounds, content = from_blobs(words)
+        runs = as_blobs(np.append(bounds[:-1:_WORDS_PER_RUN], bounds[-1]), content, pa.string())
+        return _ids(self.unsplit, runs.to_pylist()).values.to_numpy()
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Append the ids of some words to ``self.ids``, and give the start and number of each word's."""
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        kinds = {False: words.filter(~plain), True: words.filter(plain)}
+        calls = ((kind, at) for kind, some in kinds.items() for at in range(0, len(some), _WORDS_PER_CALL))
+        ids = np.concatenate([self._ask(kinds[kind][at : at + _WORDS_PER_CALL], kind) for kind, at in calls])
+        bounds = np.searchsorted(offsets_of(self.token_bytes[ids]), from_blobs(pa.concat_arrays(kinds.values()))[0])
+        places = np.empty((len(words), 2), np.int64)
+        places[np.argsort(plain, kind="stable")] = np.column_stack([self.used + bounds[:-1], np.diff(bounds)])
+        self.ids[self.used : self.used + len(ids)] = ids
+        self.used += len(ids)
+        return places
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self.by_word:
-            return self._ask(texts.to_pylist(), False)
+            return _ids(self.tokenizer, texts.to_pylist())
         bounds, content = from_blobs(texts)
+        if self.used + len(content) > len(self.ids):
+            self._forget(len(content))
         cuts = _word_bounds(bounds, content)
-        words = as_blobs(cuts, content, pa.string()).dictionary_encode()
-        entries = self._entries(words.dictionary)
-        starts = self.offsets[entries]
-        which = words.indices.to_numpy()
-        lengths = (self.offsets[entries + 1] - starts).take(which)
-        ids = self.ids.take(ranges(starts.take(which), lengths))
-        return as_lists(offsets_of(lengths)[np.searchsorted(cuts, bounds)], ids)
+        heads, tails = _word_keys(cuts, content)
+        slots = hashed(hashed(heads, 56) ^ tails, _SLOT_BITS)
+        entries = self.slots.take(slots, axis=0)
+        missed = np.flatnonzero((entries[:, 0] != heads) | (entries[:, 1] != tails))
+        if len(missed):
+            words = as_blobs(cuts, content, pa.string()).take(missed).dictionary_encode()
+            places = self._learn(words.dictionary).take(words.indices.to_numpy(), axis=0)
+            entries[missed] = np.column_stack([heads[missed], tails[missed], places])
+            short = missed[tails[missed] >> 56 <= _CACHED_BYTES]
+            self.slots[slots[short]] = entries[short]
+        counts = entries[:, 3].copy()
+        return as_lists(offsets_of(counts)[np.searchsorted(cuts, bounds)], self.ids.take(ranges(entries[:, 2], counts)))
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)
@@ -123,7 +155,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets and little-endian unsigned 32-bit ids of ``texts``, each followed by the end id."""
-        found = _encoder(self._definition.value).encode(texts)
+        found = pa.concat_arrays(map(_encoder(self._definition.value).encode, slices(texts, _SLICE_BYTES)))
         offsets = found.offsets.to_numpy()
         ids = np.insert(found.values.to_numpy(), offsets[1:], self.end_id)
         return offsets + np.arange(len(offsets)), ids.astype("<u4")
