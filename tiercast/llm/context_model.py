@@ -11,14 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tiercast.llm.arrays import offsets_of, run_starts
+from tiercast.llm.arrays import hashed, offsets_of, run_starts
 
 ID_BITS = 20
 ESCAPE = -1
 UNIFORM_STATE = 0
 
 _DISCOUNT = 0.75
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_MIN_SIGHTINGS = 16
 
 
 def last_ids(grams: np.ndarray, count: int) -> np.ndarray:
@@ -35,19 +35,27 @@ class _Counts:
     shorter: np.ndarray
 
 
-def _count_orders(trigrams: np.ndarray) -> list[_Counts]:
-    """Orders 0, 1 and 2. A lower order is only asked after an escape, so it counts distinct contexts, not ids."""
-    ordered = np.sort(trigrams, axis=None)
+def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    ordered = np.sort(grams, axis=None)
     starts = run_starts(ordered)
-    grams = ordered[starts]
-    counts = np.diff(starts, append=len(ordered))
-    orders = []
-    for length in (2, 1):
-        tails, shorter, tail_counts = np.unique(last_ids(grams, length), return_inverse=True, return_counts=True)
-        orders.insert(0, _Counts(grams, counts, shorter))
-        grams = tails
-        counts = tail_counts
-    return [_Counts(grams, counts, grams), *orders]
+    return ordered.take(starts), np.diff(starts, append=len(ordered))
+
+
+def _count_orders(history: np.ndarray) -> list[_Counts]:
+    """Orders 0, 1 and 2. A lower order is only asked after an escape, so it counts distinct contexts, not ids.
+
+    A pair of ids becomes a context once it has been seen often enough to predict better than its last id alone.
+    """
+    trigrams, counts = _distinct(history)
+    bigrams, bigram_counts = _distinct(last_ids(trigrams, 2))
+    ids, id_counts = _distinct(last_ids(bigrams, 1))
+    orders = [_Counts(ids, id_counts, ids), _Counts(bigrams, bigram_counts, np.searchsorted(ids, last_ids(bigrams, 1)))]
+    starts = run_starts(trigrams >> ID_BITS)
+    trusted = np.repeat(np.add.reduceat(counts, starts) >= _MIN_SIGHTINGS, np.diff(starts, append=len(trigrams)))
+    if trusted.any():
+        trigrams = trigrams[trusted]
+        orders.append(_Counts(trigrams, counts[trusted], np.searchsorted(bigrams, last_ids(trigrams, 2))))
+    return orders
 
 
 class ContextModel:
@@ -83,7 +91,8 @@ class ContextModel:
             fallback = home[order.shorter[starts]]
             home = self._states + state
             self._add_states(starts, last_ids(order.grams, 1), widths, following, escape_widths, fallback)
-            self._after = (order.grams, following)
+            if level == 1:
+                self._after_pair = (order.grams, following)
         self.entries, self.totals, self._sizes = map(np.concatenate, zip(*self._parts))
         self.escapes = np.cumsum(self._sizes) - 1
 
@@ -106,8 +115,8 @@ class ContextModel:
 
     def states_after(self, trigrams: np.ndarray) -> np.ndarray:
         """The longest known context after each of these trigrams, which the model was learned from."""
-        grams, following = self._after
-        return following[np.searchsorted(grams, trigrams)]
+        pairs, following = self._after_pair
+        return following[np.searchsorted(pairs, last_ids(trigrams, 2))]
 
 
 class EntryByPoint:
@@ -136,14 +145,11 @@ class EntryById:
         self._table = np.zeros(1 << self._bits, np.int32)
         learned = np.flatnonzero(self._keys >> ID_BITS > UNIFORM_STATE)
         by_width = learned[np.argsort(np.minimum(model.entries[learned, 1], 255).astype(np.uint8), kind="stable")]
-        self._table.put(self._slots(self._keys[by_width]), by_width)
-
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return (keys.view(np.uint64) * _GOLDEN_RATIO >> np.uint64(64 - self._bits)).view(np.int64)
+        self._table.put(hashed(self._keys[by_width], self._bits), by_width)
 
     def __call__(self, states: np.ndarray, ids: np.ndarray) -> np.ndarray:
         keys = states << ID_BITS | ids
-        entries = self._table.take(self._slots(keys)).astype(np.int64)
+        entries = self._table.take(hashed(keys, self._bits)).astype(np.int64)
         missed = np.flatnonzero(self._keys.take(entries) != keys)
         states = states[missed]
         entries[missed] = np.where(states == UNIFORM_STATE, ids[missed], self._escapes[states])
