@@ -17,6 +17,9 @@ BATCH_WINDOWS = 128
 
 _MAX_SCORE = 25
 _MAX_LOGIT = 80
+_MOMENTUM = 0.9
+_MEMORY = 0.99
+_CACHE_LINE = 64
 
 
 @dataclass(frozen=True)
@@ -66,15 +69,46 @@ def _row_sums(matrix: np.ndarray) -> np.ndarray:
     return (matrix.reshape(-1, columns) @ np.ones(columns, matrix.dtype)).reshape(*matrix.shape[:-1], 1)
 
 
-def _blocks(matrix: np.ndarray) -> np.ndarray:
+def _blocks(matrix: np.ndarray, rows: int = 256) -> np.ndarray:
     """The rows in blocks that are small enough for BLAS to multiply without repacking them."""
-    return matrix.reshape(-1, math.gcd(len(matrix), 256), matrix.shape[1])
+    return matrix.reshape(-1, math.gcd(len(matrix), rows), matrix.shape[1])
 
 
 def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return (_blocks(rows) @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
 
 
+def _aligned(rows: int, columns: int, dtype) -> np.ndarray:
+    """A work matrix that starts on a cache line, where vector instructions run a quarter faster."""
+    buffer = np.empty(rows * columns + _CACHE_LINE, dtype)
+    return buffer[-buffer.ctypes.data % _CACHE_LINE // buffer.itemsize :][: rows * columns].reshape(rows, columns)
+
+
+class _Adam:
+    """Adam's running moments, updated in place."""
+
+    def __init__(self, weights: np.ndarray):
+        self.mean = np.zeros_like(weights)
+        self.square = np.zeros_like(weights)
+        self.steps = 0
+
+    def step(self, gradient: np.ndarray, rate: float) -> np.ndarray:
+        """What to subtract from the weights. It overwrites ``gradient``."""
+        self.steps += 1
+        # The offset keeps the moments of unused embeddings from decaying into slow subnormal numbers.
+        gradient += 1e-12
+        self.mean *= _MOMENTUM
+        self.mean += gradient
+        self.square *= _MEMORY
+        self.square += np.square(gradient, out=gradient)
+        np.sqrt(self.square, out=gradient)
+        gradient += 1e-3
+        np.divide(self.mean, gradient, out=gradient)
+        mean_share, square_share = ((1 - decay) / (1 - decay**self.steps) for decay in (_MOMENTUM, _MEMORY))
+        gradient *= rate * mean_share / math.sqrt(square_share)
+        return gradient
+
+
 class AttentionModel:
     """The model for a vocabulary whose ids occur ``counts`` times in the training texts. ``weights`` is one vector."""
 
@@ -86,6 +120,8 @@ class AttentionModel:
         self.log_within_class = np.log(smoothed / np.bincount(self.class_of, smoothed)[self.class_of])
         scored = np.arange(architecture.overlap, architecture.window)
         self.distances = scored[:, None] - np.arange(architecture.window)
+        cells = np.arange((architecture.embeddings + 1) * architecture.width)
+        self.embedding_cells = cells.reshape(-1, architecture.width)
         size = sum(map(math.prod, architecture.shapes().values()))
         self.weights = np.random.default_rng(seed).normal(0, architecture.width**-0.5, size).astype(np.float32)
         layers = self._layers(self.weights)
@@ -118,12 +154,16 @@ class AttentionModel:
         inputs = sliding_window_view(seen, shape.window)[used * shape.stride - shape.overlap - 1]
         return inputs, wanted.reshape(-1, shape.stride)[used]
 
-    def _forward(self, layers: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+    def work_matrix(self) -> np.ndarray:
+        """Room for the odds of every class after every id of a batch."""
+        return _aligned(BATCH_WINDOWS * self.architecture.stride, self.architecture.classes, self.weights.dtype)
+
+    def _forward(self, layers: dict[str, np.ndarray], inputs: np.ndarray, work: np.ndarray) -> tuple[np.ndarray, ...]:
         shape = self.architecture
         keys = layers["embedding"].take(inputs, axis=0)
         tokens = keys[:, shape.overlap :].reshape(-1, shape.width)
         queries = (tokens @ layers["query"]).reshape(-1, shape.stride, shape.width)
-        attention = queries @ np.ascontiguousarray(keys.mT)
+        attention = queries @ keys.mT
         np.exp(attention.clip(-_MAX_SCORE, _MAX_SCORE, out=attention), out=attention)
         attention *= np.exp(layers["distance"].clip(-_MAX_SCORE, _MAX_SCORE))[self.distances] * (self.distances >= 0)
         attention *= 1 / _row_sums(attention)
@@ -133,14 +173,15 @@ class AttentionModel:
         np.tanh(hidden, out=hidden)
         # The constant unit gives every class a bias.
         hidden[:, 0] = 1
-        odds = _product(hidden, layers["output"] / math.log(2))
+        odds = work[: len(hidden)]
+        np.matmul(_blocks(hidden), layers["output"] / math.log(2), out=_blocks(odds))
         return keys, tokens, queries, attention, context, hidden, np.exp2(odds, out=odds)
 
-    def gradient(self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The gradient of the windows' summed negative log-likelihood."""
+    def gradient(self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray, work: np.ndarray) -> np.ndarray:
+        """The gradient of a batch's summed negative log-likelihood."""
         shape = self.architecture
         layers = self._layers(weights)
-        keys, tokens, queries, attention, context, hidden, odds = self._forward(layers, inputs)
+        keys, tokens, queries, attention, context, hidden, odds = self._forward(layers, inputs, work)
         targets = targets.ravel()
         totals = _row_sums(odds)
         # The logits' gradient is ``odds * scale``; the scale is applied to the narrower side of each product.
@@ -150,7 +191,7 @@ class AttentionModel:
         d_hidden *= scale
         d_hidden *= 1 - hidden * hidden
         d_context = _product(d_hidden, layers["from_context"].T).reshape(queries.shape)
-        d_scores = d_context @ np.ascontiguousarray(keys.mT)
+        d_scores = d_context @ keys.mT
         d_scores -= _row_sums(d_context * context.reshape(queries.shape))
         d_scores *= attention
         d_queries = (d_scores @ keys).reshape(tokens.shape)
@@ -162,13 +203,12 @@ class AttentionModel:
 
         gradient = np.zeros_like(weights)
         parts = self._layers(gradient)
-        cells = np.arange(parts["embedding"].size).reshape(-1, shape.width).take(inputs, axis=0)
-        np.add.at(parts["embedding"].ravel(), cells.ravel(), d_keys.ravel())
+        np.add.at(parts["embedding"].ravel(), self.embedding_cells.take(inputs, axis=0).ravel(), d_keys.ravel())
         np.add.at(parts["distance"], self.distances.ravel(), d_scores.sum(axis=0).ravel())
         parts["query"][:] = tokens.T @ d_queries
         parts["from_token"][:] = tokens.T @ d_hidden
         parts["from_context"][:] = context.T @ d_hidden
-        parts["output"][:] = (_blocks(hidden * scale).mT @ _blocks(odds)).sum(axis=0)
+        parts["output"][:] = (_blocks(hidden * scale, 64).mT @ _blocks(odds, 64)).sum(axis=0)
         return gradient
 
     def trained_on(self, offsets: np.ndarray, ids: np.ndarray, rate: float, seed: int) -> np.ndarray:
@@ -179,16 +219,11 @@ class AttentionModel:
         weights = self.weights.copy()
         output = self._layers(weights)["output"]
         limit = _MAX_LOGIT / self.architecture.hidden
-        mean = np.zeros_like(weights)
-        square = np.zeros_like(weights)
-        for step, batch in enumerate(batches, 1):
-            gradient = self.gradient(weights, inputs.take(batch, axis=0), targets.take(batch, axis=0))
-            # The offset keeps the moments of unused embeddings from decaying into slow subnormal numbers.
-            gradient += 1e-12
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
-            pace = rate * (1 - (step - 1) / len(batches)) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            weights -= pace * mean / (np.sqrt(square) + 1e-4)
+        adam = _Adam(weights)
+        work = self.work_matrix()
+        for done, batch in enumerate(batches):
+            gradient = self.gradient(weights, inputs.take(batch, axis=0), targets.take(batch, axis=0), work)
+            weights -= adam.step(gradient, rate * (1 - done / len(batches)))
             # Hidden units lie within -1 and 1, so this bounds the logits and their exponentials stay finite.
             output.clip(-limit, limit, out=output)
         return weights
@@ -198,9 +233,10 @@ class AttentionModel:
         inputs, targets = self.windows(offsets, ids)
         layers = self._layers(self.weights)
         found = np.empty(targets.shape, self.weights.dtype)
+        work = self.work_matrix()
         for start in range(0, len(inputs), BATCH_WINDOWS):
             batch = slice(start, start + BATCH_WINDOWS)
-            odds = self._forward(layers, inputs[batch])[-1]
+            odds = self._forward(layers, inputs[batch], work)[-1]
             chosen = odds.ravel().take(np.arange(len(odds)) * odds.shape[1] + targets[batch].ravel())
             found[batch] = (np.log(chosen) - np.log(_row_sums(odds).ravel())).reshape(-1, self.architecture.stride)
         return found[targets >= 0] + self.log_within_class.take(ids)

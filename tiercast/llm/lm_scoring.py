@@ -25,6 +25,7 @@ from tiercast.session import ship_package, stored
 
 SHARD_IDS = 2_000_000
 
+_SCORED_BYTES = 1 << 18
 _GROWTH = 6
 _FIRST_RATE = 0.02
 _LATER_RATE = 0.008
@@ -96,14 +97,14 @@ def train_attention(
 
 
 def attention_score(model: Broadcast, ids: Column) -> Column:
-    """The ``score``, log10 of the probability, of packed ids under a broadcast model, and their number ``n_subwords``."""
+    """The log10 probability, ``score``, of packed ids under a broadcast model, and their number ``n_subwords``."""
 
     def score(documents: pa.Array) -> pa.Array:
         offsets, flat = from_blobs(documents, _id_type(len(model.value.class_of)))
         logs = np.add.reduceat(model.value.log_probabilities(offsets, flat), offsets[:-1])
         return as_struct(score=logs / math.log(10), n_subwords=np.diff(offsets))
 
-    return map_slices(score, "score double, n_subwords bigint", ids)
+    return map_slices(score, "score double, n_subwords bigint", ids, _SCORED_BYTES)
 
 
 def score_documents(
@@ -120,12 +121,13 @@ def score_documents(
     ``base_score``, and the attention model's ``score``, ``n_subwords`` and ``perplexity`` per subword. Scores are log10
     probabilities of the text with its end.
 
-    A null text is empty, and a null ``held_out`` is false. Rows with a repeated or null ``doc_id`` are each learned from
-    and scored, other columns are ignored, and an empty table gives no rows.
+    A null text is empty, and a null ``held_out`` is false. Rows with a repeated or null ``doc_id`` are each learned
+    from and scored, other columns are ignored, and an empty table gives no rows.
     """
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     unigram = fit_unigram(rows.where(~F.col("held_out")), frequent_bytes)
-    encoded = rows.select("doc_id", "held_out", unigram.first_look().alias("look"), subword_ids(vocabulary).alias("ids"))
+    look, ids = unigram.first_look().alias("look"), subword_ids(vocabulary).alias("ids")
+    encoded = rows.select("doc_id", "held_out", look, ids)
     encoded = stored(encoded.withColumn("row", F.monotonically_increasing_id()))
     model = train_attention(encoded.where(~F.col("held_out")), vocabulary.size, architecture, shard_ids)
     scored = attention_score(docs.sparkSession.sparkContext.broadcast(model), F.col("ids"))

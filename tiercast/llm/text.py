@@ -30,12 +30,14 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     return (texts[part] for part in bounded_slices(from_blobs(texts)[0], limit))
 
 
-def map_slices(function: Callable[[pa.Array], pa.Array], schema: str, column: Column) -> Column:
+def map_slices(function: Callable[[pa.Array], pa.Array], schema: str, column: Column, limit: int = SLICE_BYTES):
     """Apply ``function``, which gives one value per row, to the slices of a string or binary column without nulls."""
     ship_package(SparkSession.active())
 
     def by_slice(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in slices(values)])
+        results = pa.concat_arrays([function(part) for part in slices(values, limit)])
+        pa.default_memory_pool().release_unused()
+        return results
 
     return F.arrow_udf(by_slice, schema)(column)
 

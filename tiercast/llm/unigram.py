@@ -5,8 +5,10 @@ bound. Its most frequent words, which would be hot keys, are broadcast within a
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +24,15 @@ from tiercast.session import ship_package, stored
 FREQUENT_BYTES = 16 << 20
 
 _BYTES_PER_ENTRY = 12
+_SLICES_PER_COUNT = 64
 
 
-def _count_words(batches):
-    for batch in batches:
-        for texts in slices(batch["text"]):
-            counted = split_words(texts, WHITE_SPACE).values.value_counts()
-            yield pa.record_batch({"word": counted.field("values"), "count": counted.field("counts")})
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count several slices together, since every distinct word of a count is a row to shuffle."""
+    words = (split_words(texts, WHITE_SPACE).values for batch in batches for texts in slices(batch["text"], 1 << 19))
+    while together := list(islice(words, _SLICES_PER_COUNT)):
+        counted = pa.chunked_array(together).value_counts()
+        yield pa.record_batch({"word": counted.field("values"), "count": counted.field("counts")})
 
 
 def _look_up(frequent: Broadcast, texts: pa.Array) -> pa.StructArray:
