@@ -1,7 +1,6 @@
 """The Spark session and the shared folder in which jobs cut their lineage."""
 
 import io
-import tempfile
 import uuid
 import zipfile
 from collections.abc import Callable
@@ -15,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tiercast.schema import KEY
 from tiercast.sources import files
 
+LARGE_VALUES = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _shipped_to: set[str] = set()
@@ -38,13 +39,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without that setting."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session that runs in a single process may do without that setting. It then works inside its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tiercast-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -61,13 +65,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stored(frame: DataFrame) -> DataFrame:
+def stored(frame: DataFrame, large_values: bool = False) -> DataFrame:
     """Like ``materialize``, but as a Parquet table.
 
-    A checkpoint keeps the size estimate of its plan, which a loop of joins would multiply without end.
+    A checkpoint keeps the size estimate of its plan, which a loop of joins would multiply without end. With
+    ``large_values`` of megabytes each, the writer looks at its row group's size after every row.
     """
     path = fresh_folder(frame.sparkSession, "step")
-    frame.write.parquet(path)
+    frame.write.options(**(LARGE_VALUES if large_values else {})).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
