@@ -17,9 +17,10 @@ from tiercast.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """Shards and cells are cut far smaller than usual, so that small tables take the same paths as large ones."""
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "3",
@@ -34,6 +35,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

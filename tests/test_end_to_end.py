@@ -18,17 +18,20 @@ from tiercast.schema import DATA_COLUMNS, KEY, TARGET
 from tiercast.sources.tables import valued_customers
 from tiercast.validation.checks import FAILED, PASSED, SKIPPED, CheckGroup, GateClosed, NotApplicable
 
-QUICK = RunConfig(search_draws=2, finalist_draws=(("poly_ridge", 4), ("random_forest", 1), ("boosting", 1)))
+FINALISTS = (("poly_ridge", 4), ("random_forest", 1), ("boosting", 1))
+QUICK = RunConfig(search_draws=2, finalist_draws=FINALISTS, benchmark_repeats=1)
+THREE_FOLDS = replace(QUICK, folds=3)
 HALVING = RunConfig(search_draws=3, search_method="halving", folds=3)
 DATA_ONLY = ("baselines", "optimization")
 
 JOBS = {
+    gate.gated_run_by_task: {"config": THREE_FOLDS},
     gate.gated_validation_run: {"config": QUICK},
     optimization.optimize_and_select_model: {"config": HALVING},
-    training.train_value_model: {"config": QUICK},
+    training.train_value_model: {"config": THREE_FOLDS},
     optimization.optimize_churn_classifier: {"config": QUICK},
     study.exploratory_study: {},
-    ladders.model_cost_benchmark: {"repeats": 1},
+    ladders.model_cost_benchmark: {"config": QUICK},
     promotion.retrain_and_promote: {},
 }
 
@@ -45,6 +48,22 @@ def test_gate_runs_all_checks_and_writes_every_table(run, customers):
     assert {name: len(result.written(name)) for name in sizes} == sizes
 
 
+def test_the_gate_runs_for_churn_and_for_segments(run, spark, data_dir, customers):
+    result = run(gate.gated_run_by_task, config=THREE_FOLDS)
+    found = result.by("task")
+    for (task, row), rows in zip(found.iterrows(), (shop.labelled(customers), shop.measured(customers)), strict=True):
+        assert (row["train_rows"], row["test_rows"]) == ((rows["fold"] != 0).sum(), (rows["fold"] == 0).sum())
+        assert row["checks"] == row[["passed", "failed", "skipped"]].sum() == 54
+        assert row["exit_code"] == (row["failed"] > 0)
+        assert row["selection_score"] > 0.4 and row["test_score"] == pytest.approx(row["selection_score"], abs=0.07)
+        for name in ("benchmark", "paired_comparison", "search_results"):
+            assert len(result.written(f"{task}/{name}"))
+    assert list(found["skipped"]) == [7, 9] and found.loc["classification", "exit_code"] == 0
+    assert found.loc["clustering", "selection_score"] == result.written("clustering/search_results")["silhouette"].max()
+    with pytest.raises(ValueError, match="ranking"):
+        gate.gated_run_by_task(spark, data_dir, tasks=["ranking"])
+
+
 def test_a_failed_check_still_writes_everything_and_sets_the_exit_code(spark, data_dir, tmp_path):
     settings = {"features": {"derived": "default", "degree": 1}, "expected_widths": [7, 35, 119], "skip": DATA_ONLY}
     (tmp_path / "settings.json").write_text(json.dumps(settings))
@@ -86,7 +105,7 @@ def test_optimization_chooses_the_simplest_model_within_one_standard_error(run,
 
 def test_training_predicts_everyone_and_tiers_the_test_split(run, customers):
     rows = shop.valued(customers)
-    found = run(training.train_value_model, config=QUICK).by(KEY)
+    found = run(training.train_value_model, config=THREE_FOLDS).by(KEY)
     train = found[found["split"] == "train"]
     test = found[found["split"] == "test"]
     assert_array_equal(found["actual"], rows[TARGET])
@@ -98,7 +117,7 @@ def test_training_predicts_everyone_and_tiers_the_test_split(run, customers):
 
 
 def test_training_leaves_a_bundle_that_serves_the_same_values(run, spark, data_dir):
-    result = run(training.train_value_model, config=QUICK)
+    result = run(training.train_value_model, config=THREE_FOLDS)
     bundle = read_bundle(spark, str(result.folder / "bundle.json"))
     found = result.by(KEY)
     served = bundle.score(valued_customers(spark, data_dir)).toPandas().sort_values(KEY)
@@ -107,6 +126,7 @@ def test_training_leaves_a_bundle_that_serves_the_same_values(run, spark, data_d
     report = result.report("modelling_report")
     assert bundle.scores["test_spearman"] == report["test"]["spearman"] > bundle.scores["heuristic_spearman"]
     assert [len(report[part]) for part in ("tuning", "drop_column_importance", "permutation_importance")] == [3, 6, 6]
+    assert [len(trial["fold_scores"]) for trial in report["tuning"].values()] == [3, 3, 3]
 
 
 def test_retraining_serves_whichever_model_ranks_better(run, customers):
@@ -143,7 +163,7 @@ def test_the_deployed_scorer_passes_every_variant(run):
 
 
 def test_cost_benchmark_covers_every_model(run):
-    costs = run(ladders.model_cost_benchmark, repeats=1).by("model")
+    costs = run(ladders.model_cost_benchmark, config=QUICK).by("model")
     assert len(costs) == 10 and (costs[["fit_seconds", "predict_us_per_row", "model_kb"]] > 0).all(axis=None)
     assert costs.loc["mean", "model_kb"] < costs.loc["linear", "model_kb"] < costs.loc["boosting", "model_kb"]
 

@@ -10,16 +10,19 @@ from tests import brute_force, shop
 from tiercast.config import FeatureConfig
 from tiercast.features.training_set import ALL_ROWS, EVERY_ROW, TrainingSet
 from tiercast.functions.columns import id_fold
+from tiercast.models import naive
 from tiercast.models.base import CLASSIFICATION, CLUSTERING, REGRESSION, ModelSpec
 from tiercast.models.boosting import Boosting
 from tiercast.models.catalog import infer_task, named, poly_ridge, task_models
-from tiercast.models.fitting import fit_models, holdout_predictions, predict
+from tiercast.models.fitting import fit_models, fit_one, holdout_predictions, predict
 from tiercast.models.forest import Forest
 from tiercast.models.kernel import KernelSvr
+from tiercast.models.linear import Logistic
 from tiercast.models.network import Network
+from tiercast.operators.iteration import ConvergenceWarning
 from tiercast.plans import churn_models, value_models
-from tiercast.schema import KEY, MEMBERSHIP, NUMERICS, TARGET
-from tiercast.sources.tables import read_table, valued_customers
+from tiercast.schema import CHURNED, KEY, MEMBERSHIP, NUMERICS, TARGET
+from tiercast.sources.tables import churn_customers, read_table, valued_customers
 
 JOBS = {
     churn_models.churn_advanced_models: {},
@@ -72,9 +75,10 @@ def test_network_learns_the_unlogged_value(run, customers):
     )
 
 
+@pytest.mark.filterwarnings("ignore:.*had not converged")
 def test_held_out_targets_and_row_order_change_no_prediction(spark, data_dir):
     learners = [
-        Forest(trees=10, depth=3), Boosting(trees=6, depth=2, waves=2), KernelSvr(landmarks=20), Network(max_epochs=30)
+        Forest(trees=10, depth=3), Boosting(trees=6, depth=2), KernelSvr(landmarks=20), Network(max_epochs=30)
     ]
     specs = [
         ModelSpec(str(at), learner, FeatureConfig(degree=1), log_target=True) for at, learner in enumerate(learners)
@@ -88,17 +92,6 @@ def test_held_out_targets_and_row_order_change_no_prediction(spark, data_dir):
     assert_allclose(once["output"], again["output"], rtol=1e-9)
 
 
-def best_tree(x: np.ndarray, y: np.ndarray, depth: int) -> np.ndarray:
-    """The fitted values of a greedy regression tree that tries every split."""
-    fitted = np.full(len(y), y.mean())
-    sides = [x[:, column] > value for column in range(x.shape[1]) for value in np.unique(x[:, column])[:-1]]
-    if depth and sides:
-        right = min(sides, key=lambda side: y[side].var() * side.sum() + y[~side].var() * (~side).sum())
-        for side in (right, ~right):
-            fitted[side] = best_tree(x[side], y[side], depth - 1)
-    return fitted
-
-
 def test_a_single_tree_finds_the_splits_of_exhaustive_search(spark):
     random = np.random.default_rng(4)
     rows = pd.DataFrame(random.integers(1, 20, (2500, 5)) * 1.0, columns=NUMERICS).rename_axis(KEY)
@@ -108,7 +101,7 @@ def test_a_single_tree_finds_the_splits_of_exhaustive_search(spark):
     data = TrainingSet(spark.createDataFrame(rows.reset_index()))
     fits = fit_models(data, named(task_models(REGRESSION), "tree"), [ALL_ROWS])
     found = predict(data, fits, EVERY_ROW).toPandas().sort_values(KEY)
-    assert_allclose(found["predicted"], best_tree(x, rows[TARGET].to_numpy(), 3), rtol=1e-5)
+    assert_allclose(found["predicted"], brute_force.best_tree(x, rows[TARGET].to_numpy(), 3), rtol=1e-5)
 
 
 def test_approximate_neighbours_are_nearly_all_true_ones(run, customers):
@@ -145,6 +138,22 @@ def test_advanced_churn_models_on_held_out_rows(run, customers, model):
     assert brute_force.f1_macro(labels, found["predicted"]) > 0.65
 
 
+@pytest.mark.parametrize(
+    "learner", [Logistic(max_passes=1), KernelSvr(landmarks=9, max_passes=2), Network(max_epochs=2)]
+)
+def test_a_fit_that_reaches_its_limit_of_passes_says_so(spark, data_dir, learner):
+    data = TrainingSet(churn_customers(spark, data_dir), CHURNED)
+    with pytest.warns(ConvergenceWarning, match="had not converged"):
+        fit_one(data, ModelSpec("hasty", learner, FeatureConfig(degree=1), task=CLASSIFICATION))
+
+
+def test_the_mean_needs_no_quantiles(spark, data_dir, customers, monkeypatch):
+    for module in (naive.__name__, "tiercast.features.cleaning"):
+        monkeypatch.setattr(f"{module}.select_quantiles", None)
+    fit = fit_one(TrainingSet(valued_customers(spark, data_dir)), *named(task_models(REGRESSION), "mean"))
+    assert fit.estimator.value == pytest.approx(shop.valued(customers)[TARGET].mean())
+
+
 def test_the_task_follows_from_the_target(spark):
     rows = spark.range(50).selectExpr(
         "id", "id % 20 AS few", "id / 7 AS value", "id % 2 * 1D AS flag", "string(id) AS text"

@@ -4,10 +4,18 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
 from tests import brute_force, shop
+from tiercast.config import RunConfig
+from tiercast.operators.iteration import ConvergenceWarning
+from tiercast.operators.shards import Shards
 from tiercast.plans import ladders, segmentation
 from tiercast.schema import KEY
 from tiercast.segments.density import density_labels
+from tiercast.segments import methods
 from tiercast.segments.indices import Segmentations
+from tiercast.segments.kmeans import fit_kmeans
+from tiercast.segments.mixture import fit_mixtures
+from tiercast.segments.points import behaviour_points
+from tiercast.sources.tables import measured_customers
 
 JOBS = {
     segmentation.cluster_count_search: {},
@@ -163,6 +171,34 @@ def test_cluster_search(run, points, kmeans_silhouette):
         assert trial["silhouette"] == pytest.approx(brute_force.silhouettes(points, clusters).mean(), abs=0.01)
 
 
+@pytest.fixture(scope="module")
+def shards(spark, data_dir) -> Shards:
+    return Shards.of(behaviour_points(measured_customers(spark, data_dir)))
+
+
+def test_a_fit_that_breaks_down_nulls_only_its_own_trial(shards, monkeypatch):
+    def failing_at_three(failure: Exception):
+        def fit(points, problems, **options):
+            if 3 in (k for k, *_ in problems):
+                raise failure
+            return fit_mixtures(points, problems, starts=1, **options)
+
+        monkeypatch.setattr(methods, "fit_mixtures", fit)
+        settings = [method for method in methods.search_methods(0) if method.name == "mixture_diag"][:3]
+        return methods.search_segmentations(shards, settings, RunConfig())
+
+    trials = failing_at_three(np.linalg.LinAlgError("made up for the test"))
+    assert [(trial.silhouette is None, trial.error is not None) for trial in trials] == [(0, 0), (1, 1), (0, 0)]
+    with pytest.raises(KeyError):
+        failing_at_three(KeyError("made up for the test"))
+
+
+@pytest.mark.parametrize(("fit", "problem"), [(fit_kmeans, (8, None)), (fit_mixtures, (3, "full", None))])
+def test_a_clustering_that_reaches_its_limit_of_passes_says_so(shards, fit, problem):
+    with pytest.warns(ConvergenceWarning):
+        fit(shards, [problem], starts=1, max_passes=1)
+
+
 def test_cluster_stability(run, points, kmeans_silhouette):
     found = run(segmentation.cluster_stability).by("model", "subsample")
     assert len(found) == 10 and (found["sample_rows"] == len(points) * 4 // 5).all() and (found["silhouette"] > 0).all()

@@ -4,13 +4,17 @@ from collections.abc import Collection
 from dataclasses import dataclass, field, fields, is_dataclass, replace
 
 from tiercast.features.derived import resolve_derived
-from tiercast.schema import FLOOR, FOLDS, LOYALTY_LEVELS, MEMBERSHIP, NUMERICS, SEED
+from tiercast.schema import FLOOR, FOLDS, LOYALTY, LOYALTY_LEVELS, MAX_TREE_DEPTH, MEMBERSHIP, NUMERICS, SEED
 
 SELECTION_STRATEGIES = ("none", "variance", "correlation", "mutual_info", "model", "vif")
 FOLD_SCHEMES = ("auto", "kfold", "stratified", "repeated", "shuffle", "timeseries")
+# The schemes that hold every row out exactly once, so that their predictions can be pooled.
+POOLED_SCHEMES = FOLD_SCHEMES[:3]
 SEARCH_METHODS = ("random", "grid", "halving")
 STAGES = ("validation", "baselines", "benchmark", "comparison", "optimization", "tuning", "importance")
 
+Levels = tuple[tuple[str, int], ...]
+
 
 def require_choice(setting: str, value, allowed: Collection) -> None:
     if value not in allowed:
@@ -28,11 +32,16 @@ class CleaningConfig:
 
     By default nothing that a training row holds is changed: an impossible recency is flagged, not repaired, and the
     clip bounds lie outside the training range, so they only keep a polynomial from extrapolating on absurd input.
+
+    ``categories`` lists further columns with the 0/1 codes of their levels, which are treated like the membership.
+    Without ``loyalty_levels`` the membership isn't read, and without a ``floor`` numerics may be negative but not
+    logged.
     """
 
     numerics: tuple[str, ...] = NUMERICS
-    loyalty_levels: tuple[tuple[str, int], ...] = LOYALTY_LEVELS
-    floor: float = FLOOR
+    loyalty_levels: Levels = LOYALTY_LEVELS
+    categories: tuple[tuple[str, Levels], ...] = ()
+    floor: float | None = FLOOR
     recency_policy: str = "flag"
     quality_flags: bool = False
     numeric_fill: str = "median"
@@ -51,12 +60,20 @@ class CleaningConfig:
         low, high = self.outlier_quantiles
         _require(0 <= low < high <= 1, "outlier_quantiles must be two rising shares between 0 and 1")
         _require(self.outlier_margin >= 0, "outlier_margin can't be negative")
-        _require(self.floor > 0, "floor must be positive")
+        _require(self.floor is None or self.floor > 0, "floor must be positive")
+        codes = {code for _, levels in self.coded.values() for _, code in levels}
+        _require(codes <= {0, 1}, "a category's levels must be coded as 0 or 1")
         _require(self.fill_neighbours >= 1, "fill_neighbours must be at least 1")
 
+    @property
+    def coded(self) -> dict[str, tuple[str, Levels]]:
+        """The 0/1 inputs by name, each with the column that it is read from and its levels."""
+        membership = {LOYALTY: (MEMBERSHIP, self.loyalty_levels)} if self.loyalty_levels else {}
+        return membership | {column: (column, levels) for column, levels in self.categories}
+
     @property
     def input_columns(self) -> tuple[str, ...]:
-        return (*self.numerics, MEMBERSHIP)
+        return (*self.numerics, *(column for column, _ in self.coded.values()))
 
 
 @dataclass(frozen=True)
@@ -95,7 +112,9 @@ class RunConfig:
     """The settings of an end-to-end run.
 
     ``skip`` names stages to leave out. ``expected_widths`` (at degrees 1 to 3) and ``expected_cv_r2`` pin the
-    representation: when given, the run fails its gate if it no longer reproduces them.
+    representation: when given, the run fails its gate if it no longer reproduces them. ``max_tree_depth`` limits
+    forests and searched trees, whose size otherwise grows with the rows. ``micro_clusters`` and ``silhouette_anchors``
+    set how closely Ward's hierarchy and the silhouette are approximated.
     """
 
     cleaning: CleaningConfig = field(default_factory=CleaningConfig)
@@ -110,8 +129,13 @@ class RunConfig:
     search_method: str = "random"
     search_draws: int = 15
     tune_advanced: bool = False
+    advanced_draws: int = 20
     finalist_draws: tuple[tuple[str, int], ...] = (("poly_ridge", 25), ("random_forest", 25), ("boosting", 30))
     permutation_repeats: int = 30
+    benchmark_repeats: int = 3
+    max_tree_depth: int = MAX_TREE_DEPTH
+    micro_clusters: int = 1_024
+    silhouette_anchors: int = 512
     skip: tuple[str, ...] = ()
     ignore_failed_checks: bool = False
     expected_widths: tuple[int, int, int] | None = None
@@ -124,13 +148,19 @@ class RunConfig:
             require_choice("stage", stage, STAGES)
         _require(0 < self.test_share < 1, "test_share must lie between 0 and 1")
         _require(self.folds >= 2, "folds must be at least 2")
-        _require(self.strata >= 1, "strata must be at least 1")
-        draws = [self.search_draws, *(count for _, count in self.finalist_draws)]
+        for name in ("strata", "benchmark_repeats", "micro_clusters", "silhouette_anchors"):
+            _require(getattr(self, name) >= 1, f"{name} must be at least 1")
+        _require(1 <= self.max_tree_depth <= MAX_TREE_DEPTH, f"max_tree_depth must lie between 1 and {MAX_TREE_DEPTH}")
+        draws = [self.search_draws, self.advanced_draws, *(count for _, count in self.finalist_draws)]
         _require(min(draws) >= 1, "a search needs at least one draw")
 
     def runs(self, stage: str) -> bool:
         return stage not in self.skip
 
+    def for_pooling(self) -> "RunConfig":
+        """The settings for a run's pooled leaderboards, where its search uses a scheme that can't be pooled."""
+        return self if self.fold_scheme in POOLED_SCHEMES else replace(self, fold_scheme="auto")
+
 
 def config_from_dict(settings: dict, kind: type = RunConfig):
     """Build a configuration from parsed JSON; a name that isn't a setting is an error."""

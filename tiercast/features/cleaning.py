@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 
 from tiercast.config import CleaningConfig
 from tiercast.functions.algebra import Algebra, OnArrays, OnColumns
-from tiercast.functions.columns import finite, loyalty
+from tiercast.functions.columns import category_code, finite
 from tiercast.operators.blocks import Block
 from tiercast.operators.radix_select import select_quantiles
 from tiercast.operators.shards import Passes, Scans
-from tiercast.schema import COUNT, FIRST, LAST, LOYALTY, MEMBERSHIP, require_columns
+from tiercast.schema import COUNT, FIRST, LAST, LOYALTY, require_columns
+from tiercast.sources.files import StoredTable
 
 INVALID_RECENCY = "flag_invalid_recency"
 FRACTIONAL_COUNT = "flag_fractional_count"
@@ -41,11 +42,16 @@ def neighbour_fill_name(numeric: str) -> str:
     return f"neighbour_{numeric}"
 
 
+def neighbour_fill_names(config: CleaningConfig) -> list[str]:
+    return [neighbour_fill_name(name) for name in config.numerics if config.numeric_fill == "knn"]
+
+
 def encoded(rows: DataFrame, config: CleaningConfig) -> dict[str, Column]:
-    """What cleaning reads: numerics that are finite or null, and ``loyalty``. Fails if an input column is absent."""
-    own_fills = [neighbour_fill_name(name) for name in config.numerics if config.numeric_fill == "knn"]
+    """What cleaning reads: numerics that are finite or null, and 0/1 codes. Fails if an input column is absent."""
+    own_fills = neighbour_fill_names(config)
     require_columns(rows, [*config.input_columns, *own_fills])
-    return {name: finite(name) for name in (*config.numerics, *own_fills)} | {LOYALTY: loyalty(config.loyalty_levels)}
+    codes = {name: category_code(*category) for name, category in config.coded.items()}
+    return {name: finite(name) for name in (*config.numerics, *own_fills)} | codes
 
 
 def _flagged_rules(config: CleaningConfig) -> list[str]:
@@ -58,6 +64,8 @@ def floored(raw: Mapping, config: CleaningConfig, ops: Algebra = OnColumns) -> d
     values = {name: raw[name] for name in config.numerics}
     if config.recency_policy == "clip" and FIRST in values and LAST in values:
         values[LAST] = ops.where(breaks(INVALID_RECENCY, raw), raw[FIRST], raw[LAST])
+    if config.floor is None:
+        return values
     return {name: ops.where(value < config.floor, config.floor, value) for name, value in values.items()}
 
 
@@ -81,12 +89,16 @@ class ColumnStatistics:
 
 @dataclass(frozen=True)
 class Cleaner:
-    """Fitted cleaning. Its methods take the ``encoded`` columns, or the same as arrays with ``ops=OnArrays``."""
+    """Fitted cleaning. Its methods take the ``encoded`` columns, or the same as arrays with ``ops=OnArrays``.
+
+    One that fills from neighbours keeps its training numerics as ``donors``.
+    """
 
     config: CleaningConfig
     columns: dict[str, ColumnStatistics]
     rows: int = 0
     invalid_recency: int = 0
+    donors: StoredTable | None = None
 
     @property
     def indicated(self) -> list[str]:
@@ -99,7 +111,8 @@ class Cleaner:
 
     def sources(self) -> dict[str, tuple[str, ...]]:
         """The cleaned columns in order, each with the raw columns that it is made from."""
-        values = {name: (name,) for name in self.config.numerics} | {LOYALTY: (MEMBERSHIP,)}
+        values = {name: (name,) for name in self.config.numerics}
+        values |= {name: (column,) for name, (column, _) in self.config.coded.items()}
         flagged = self.bounds if self.config.outlier_policy == "flag" else ()
         return (
             values
@@ -109,15 +122,16 @@ class Cleaner:
         )
 
     def filled(self, raw: Mapping, ops: Algebra = OnColumns) -> dict:
-        """The floored numerics and loyalty with nothing missing, not yet clipped."""
+        """The floored numerics and the codes with nothing missing, not yet clipped."""
         values = floored(raw, self.config, ops)
         if self.config.numeric_fill == "knn":
             values = {
                 name: ops.where(ops.is_missing(value), raw[neighbour_fill_name(name)], value)
                 for name, value in values.items()
             }
-        values[LOYALTY] = raw[LOYALTY]
-        fills = {name: self.config.floor if seen.fill is None else seen.fill for name, seen in self.columns.items()}
+        values |= {name: raw[name] for name in self.config.coded}
+        lowest = self.config.floor or 0.0
+        fills = {name: lowest if seen.fill is None else seen.fill for name, seen in self.columns.items()}
         return {name: ops.where(ops.is_missing(value), fills[name], value) for name, value in values.items()}
 
     def outside_bounds(self, values: Mapping) -> dict:
@@ -179,17 +193,17 @@ class _Seen:
 
 
 def _learned(config: CleaningConfig, observed: tuple | None, medians: Mapping[int, Sequence[float]]) -> Cleaner:
-    invalid_recency, members, *numerics = observed or (0, *[_Seen()] * (len(config.numerics) + 1))
+    rows, invalid_recency, *inputs = observed or (0, 0, *[_Seen()] * len(config.input_columns))
     columns = {}
-    for position, (name, seen) in enumerate(zip(config.numerics, numerics)):
+    for position, (name, seen) in enumerate(zip(config.numerics, inputs)):
         (fill,) = medians.get(position, [seen.mean])
         statistics = ColumnStatistics(seen.missing, seen.non_positive, fill, skew=seen.skew)
         columns[name] = statistics.bounded(seen.lowest, seen.highest, config) if seen.present else statistics
-    commoner = members.total > members.present / 2
-    columns[LOYALTY] = ColumnStatistics(
-        members.missing, None, float(commoner if config.loyalty_fill is None else config.loyalty_fill)
-    )
-    return Cleaner(config, columns, members.missing + members.present, invalid_recency)
+    for name, seen in zip(config.coded, inputs[len(config.numerics) :]):
+        given = config.loyalty_fill if name == LOYALTY else None
+        commoner = seen.total > seen.present / 2
+        columns[name] = ColumnStatistics(seen.missing, None, float(commoner if given is None else given))
+    return Cleaner(config, columns, rows, invalid_recency)
 
 
 def fit_cleaners(data: Passes, config: CleaningConfig, subsets: Sequence[Callable[[Block], Block]]) -> list[Cleaner]:
@@ -198,8 +212,8 @@ def fit_cleaners(data: Passes, config: CleaningConfig, subsets: Sequence[Callabl
     def observe(subset: Callable, block: Block) -> tuple:
         raw = subset(block)
         invalid = int(breaks(INVALID_RECENCY, raw).sum()) if {FIRST, LAST} <= set(config.numerics) else 0
-        values = {LOYALTY: raw[LOYALTY]} | floored(raw, config, OnArrays)
-        return invalid, *(_Seen.of(raw[name], value) for name, value in values.items())
+        values = floored(raw, config, OnArrays) | {name: raw[name] for name in config.coded}
+        return len(raw), invalid, *(_Seen.of(raw[name], value) for name, value in values.items())
 
     def floored_numerics(subset: Callable, block: Block) -> list[np.ndarray]:
         return list(floored(subset(block), config, OnArrays).values())

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.config import CleaningConfig
-from tiercast.features.cleaning import floored, neighbour_fill_name
+from tiercast.features.cleaning import Cleaner, floored, neighbour_fill_name, neighbour_fill_names
 from tiercast.functions.columns import finite
 from tiercast.operators.joins import attach
 from tiercast.operators.neighbours import mean_value, merged_neighbours, nearest_neighbours
-from tiercast.schema import KEY
+from tiercast.schema import KEY, require_columns
+from tiercast.session import fresh_folder, stored
+from tiercast.sources.files import StoredTable
 from tiercast.sources.reports import report_table
 
 
@@ -80,3 +82,24 @@ def with_neighbour_fills(rows: DataFrame, donors: DataFrame, config: CleaningCon
     fills = neighbour_fills(rows, donors, config, key).groupBy(key)
     wide = fills.agg(*[fill.alias(neighbour_fill_name(name)) for name, fill in of_column.items()])
     return rows.join(wide.hint("merge"), key, "left")
+
+
+def absent_fills(rows: DataFrame, config: CleaningConfig) -> list[str]:
+    return [name for name in neighbour_fill_names(config) if name not in rows.columns]
+
+
+def store_donors(rows: DataFrame, config: CleaningConfig) -> StoredTable:
+    donors = StoredTable(fresh_folder(rows.sparkSession, "donors"))
+    rows.select(KEY, *config.numerics).write.parquet(donors.path)
+    return donors
+
+
+def with_fills_of(cleaner: Cleaner, rows: DataFrame) -> DataFrame:
+    """Any raw rows with the fills from a cleaner's own donors, if it needs some and they aren't there yet."""
+    if not absent_fills(require_columns(rows, cleaner.config.input_columns), cleaner.config):
+        return rows
+    if rows.isStreaming:
+        raise ValueError("filling from neighbours is a join, so score each micro-batch in foreachBatch")
+    numbered = stored(rows.withColumn("_row", F.monotonically_increasing_id()))
+    donors = rows.sparkSession.read.parquet(cleaner.donors.path)
+    return with_neighbour_fills(numbered, donors, cleaner.config, "_row").drop("_row")

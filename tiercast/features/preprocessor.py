@@ -1,7 +1,7 @@
 """The fitted chain from raw columns to features: clean, derive, log, expand, scale, select."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tiercast.config import require_choice
 from tiercast.features.cleaning import Cleaner, encoded
 from tiercast.features.derived import DERIVED, buildable, derive
+from tiercast.features.imputation import absent_fills, with_fills_of
 from tiercast.features.selection import Selection
 from tiercast.functions.algebra import Algebra, OnArrays, OnColumns
 from tiercast.functions.polynomials import Term, expand, polynomial_column
@@ -32,8 +33,12 @@ class Inputs:
         cleaned = self.cleaner.sources()
         return cleaned | {name: DERIVED[name].inputs for name in buildable(self.derived, cleaned)}
 
+    def is_flag(self, name: str) -> bool:
+        """Whether an input is always 0 or 1."""
+        return name not in self.cleaner.config.numerics and (name not in DERIVED or DERIVED[name].is_flag)
+
     def is_logged(self, name: str) -> bool:
-        return self.log and (name in self.cleaner.config.numerics or name in DERIVED and not DERIVED[name].is_flag)
+        return self.log and not self.is_flag(name)
 
     def term_names(self, terms: Sequence[Term]) -> list[str]:
         names = [f"log_{name}" if self.is_logged(name) else name for name in self.sources()]
@@ -76,27 +81,36 @@ class Preprocessor:
         features /= self.spread
         return features
 
-    def batch_column(self, rows: DataFrame, finish, result_type: str) -> Column:
-        """``finish(features)`` as a column. Only the input columns cross to Python, in Arrow batches."""
+    def _with_columns(self, rows: DataFrame, build: Callable[[dict[str, Column]], dict[str, Column]]) -> DataFrame:
+        """Add columns that are built from the encoded inputs of raw rows."""
+        filled = with_fills_of(self.cleaner, rows)
+        columns = build(encoded(filled, self.cleaner.config))
+        return filled.withColumns(columns).drop(*absent_fills(rows, self.cleaner.config))
+
+    def with_batch_column(self, rows: DataFrame, name: str, finish: Callable, result_type: str) -> DataFrame:
+        """Add ``finish(features)``. Only the input columns cross to Python, in Arrow batches."""
         ship_package(rows.sparkSession)
-        raw = encoded(rows, self.cleaner.config)
-        names = list(raw)
 
-        def compute(*columns: pa.Array) -> pa.Array:
-            return to_arrow(finish(self.matrix(dict(zip(names, map(to_numpy, columns))))))
+        def build(raw: dict[str, Column]) -> dict[str, Column]:
+            names = list(raw)
+
+            def compute(*columns: pa.Array) -> pa.Array:
+                return to_arrow(finish(self.matrix(dict(zip(names, map(to_numpy, columns))))))
+
+            return {name: F.arrow_udf(compute, result_type)(*raw.values())}
 
-        return F.arrow_udf(compute, result_type)(*raw.values())
+        return self._with_columns(rows, build)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``features`` to raw rows. Other columns pass through; an absent input column is an error."""
-        return rows.withColumn("features", self.batch_column(rows, np.asarray, "array<double>"))
+        return self.with_batch_column(rows, "features", np.asarray, "array<double>")
 
     def with_inputs(self, rows: DataFrame, until: str = "log") -> DataFrame:
         """Stop the chain after 'clean', 'derive' or 'log', and show its columns in place of the raw ones."""
         require_choice("step", until, ("clean", "derive", "log"))
         derived = () if until == "clean" else self.inputs.derived
         steps = Inputs(self.cleaner, derived, self.inputs.log and until == "log")
-        return rows.withColumns(dict(zip(steps.sources(), steps.values(encoded(rows, self.cleaner.config)))))
+        return self._with_columns(rows, lambda raw: dict(zip(steps.sources(), steps.values(raw))))
 
     def with_weighted_sum(self, rows: DataFrame, name: str, weights: np.ndarray, intercept: float) -> DataFrame:
         """Add a linear function of the features as plain column arithmetic that never leaves the JVM."""
@@ -104,9 +118,9 @@ class Preprocessor:
         polynomial = defaultdict(float, {(): intercept - float(slopes @ self.centre)})
         for term, slope in zip(self.terms, slopes):
             polynomial[term] += slope
-        values = self.inputs.values(encoded(rows, self.cleaner.config))
-        factors = {f"_factor_{position}": value for position, value in enumerate(values)}
-        return rows.withColumns(factors).withColumn(name, polynomial_column(list(factors), polynomial)).drop(*factors)
+        factors = [f"_factor_{position}" for position in range(len(self.inputs.sources()))]
+        rows = self._with_columns(rows, lambda raw: dict(zip(factors, self.inputs.values(raw))))
+        return rows.withColumn(name, polynomial_column(factors, polynomial)).drop(*factors)
 
     def report(self) -> dict:
         """What the chain learned about its training rows."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from copy import copy
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from threading import RLock
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tiercast.config import CleaningConfig, FeatureConfig
 from tiercast.features.cleaning import Cleaner, encoded, fit_cleaners
+from tiercast.features.imputation import absent_fills, store_donors, with_neighbour_fills
 from tiercast.features.preprocessor import Inputs, Preprocessor
 from tiercast.features.selection import mutual_information, select_features
 from tiercast.functions.algebra import OnArrays
@@ -21,6 +22,7 @@ from tiercast.operators.blocks import Block
 from tiercast.operators.moments import Moments
 from tiercast.operators.shards import Shards
 from tiercast.schema import FOLDS, KEY, TARGET
+from tiercast.session import materialize
 
 TRAINED, HELD_OUT, EVERY_ROW = "trained", "held_out", "every_row"
 
@@ -95,7 +97,7 @@ class TrainingSet:
     Whatever has been learned about a split is kept: representations share its cleaning statistics, and lower degrees
     and dropped columns are read off the moments of the widest expansion. Without a ``fold`` column, the fold is the
     customer id modulo five. ``carry`` names further columns that splits refer to. With ``classes``, the target is the
-    position of its label among them.
+    position of its label among them. Fills from neighbours come from all these rows, whatever their fold.
     """
 
     def __init__(
@@ -106,6 +108,9 @@ class TrainingSet:
         carry: Sequence[str] = (),
         classes: Sequence = (),
     ):
+        self._donors = store_donors(rows, cleaning) if cleaning.numeric_fill == "knn" else None
+        if absent_fills(rows, cleaning):
+            rows = materialize(with_neighbour_fills(rows, rows, cleaning))
         outcome = F.array_position(F.lit(list(classes)), F.col(target)) - 1 if classes else F.col(target)
         inputs = [column.alias(name) for name, column in encoded(rows, cleaning).items()]
         fold = F.col("fold") if "fold" in rows.columns else id_fold().alias("fold")
@@ -116,6 +121,7 @@ class TrainingSet:
         self._forget()
 
     def _forget(self) -> None:
+        self._sizes: dict[Split, int] = {ALL_ROWS: self.size}
         self._cleaners: dict[Split, Cleaner] = {}
         self._class_counts: dict[Split, np.ndarray] = {}
         self._expansions: dict[tuple, tuple[_Expansion, Moments]] = {}
@@ -139,8 +145,8 @@ class TrainingSet:
     def sizes(self, splits: Sequence[Split]) -> list[int]:
         """The number of training rows of each split."""
         with self._learning:
-            self._learn_cleaning(splits)
-            return [self._cleaners[split].rows for split in splits]
+            self._learn_cleaning([split for split in splits if split not in self._sizes])
+            return [self._sizes[split] for split in splits]
 
     def class_counts(self, splits: Sequence[Split]) -> list[np.ndarray]:
         """The number of training rows of each class, per split. Without ``classes``, the labels are 0 and 1."""
@@ -175,7 +181,9 @@ class TrainingSet:
         new = [split for split in dict.fromkeys(splits) if split not in self._cleaners]
         if new:
             subsets = [partial(split.side, side=TRAINED) for split in new]
-            self._cleaners.update(zip(new, fit_cleaners(self.shards, self.cleaning, subsets)))
+            for split, cleaner in zip(new, fit_cleaners(self.shards, self.cleaning, subsets)):
+                self._cleaners[split] = replace(cleaner, donors=self._donors)
+                self._sizes[split] = cleaner.rows
 
     def _learn_moments(self, requests: Sequence[tuple[FeatureConfig, Split]]) -> None:
         """Sum, in one pass, the widest expansion that the requests need of each split and set of inputs."""

@@ -47,12 +47,17 @@ def finite(column: ColumnLike) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def loyalty(levels: Sequence[tuple[str, int]] = LOYALTY_LEVELS) -> Column:
-    """The membership as 0 or 1; null for a level that isn't known."""
-    matches, codes = zip(*[(F.col(MEMBERSHIP) == level, float(code)) for level, code in levels])
+def category_code(column: str, levels: Sequence[tuple[str, int]]) -> Column:
+    """The code of a column's level; null for a level that isn't known."""
+    matches, codes = zip(*[(F.col(column) == level, float(code)) for level, code in levels])
     return first_label(matches, [*codes, None])
 
 
+def loyalty(levels: Sequence[tuple[str, int]] = LOYALTY_LEVELS) -> Column:
+    """The membership as 0 or 1."""
+    return category_code(MEMBERSHIP, levels)
+
+
 def whole_division(dividend: ColumnLike, divisor: Column | int) -> Column:
     return F.call_function("div", as_column(dividend).cast("long"), F.lit(divisor).cast("long"))
 

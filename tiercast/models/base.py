@@ -5,13 +5,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass, fields, replace
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiercast.config import FeatureConfig, require_choice
 from tiercast.features.preprocessor import Preprocessor
 from tiercast.features.training_set import TRAINED, Split, TrainingSet
 from tiercast.operators.blocks import Block, Sample
+from tiercast.operators.joins import attach
 from tiercast.operators.moments import Moments
-from tiercast.schema import SEED
+from tiercast.schema import KEY, SEED
+from tiercast.sources.reports import report_table
 
 REGRESSION, CLASSIFICATION, CLUSTERING = "regression", "classification", "clustering"
 
@@ -34,6 +38,28 @@ class Estimator(ABC):
         """1 where a classifier calls the row positive, else 0."""
         return (chance > 0.5).astype(float)
 
+    def portable(self) -> "Estimator":
+        """The same model as plain data that can be saved in a bundle."""
+        return self
+
+
+class TableEstimator(Estimator):
+    """A model that lives in the cluster, and so predicts whole tables and not blocks of rows."""
+
+    def output(self, features, rows=None):
+        raise TypeError(f"{type(self).__name__} doesn't predict row by row")
+
+    def portable(self) -> Estimator:
+        raise ValueError(f"{type(self).__name__} can't be saved in a bundle")
+
+    @abstractmethod
+    def stored_bytes(self, fit: "Fit") -> int: ...
+
+    @classmethod
+    @abstractmethod
+    def predictions(cls, data: TrainingSet, fits: Sequence["Fit"], side: str) -> DataFrame:
+        """The long table of ``fitting.predict`` for fits that all have this kind of estimator."""
+
 
 class Learner(ABC):
     """A family of models with its hyperparameters."""
@@ -75,8 +101,7 @@ class ModelSpec:
 class Fit:
     """One model on one split. A classifier's fit tells the ``positive`` class from all the others.
 
-    Training fills in the ``estimator``, the ``smearing`` factor of a log target, and the wall-clock ``seconds`` of
-    the passes that this fit took part in.
+    Training fills in the ``estimator`` and the ``smearing`` factor of a log target.
     """
 
     spec: ModelSpec
@@ -85,7 +110,6 @@ class Fit:
     positive: int = 1
     estimator: Estimator | None = None
     smearing: float = 1.0
-    seconds: float = 0.0
 
     @property
     def learner(self):
@@ -126,8 +150,20 @@ class Fit:
         return np.exp(np.minimum(output, LARGEST_LOG)) * self.smearing if self.spec.log_target else output
 
 
+def with_predicted(outputs: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+    """Like ``Fit.predicted`` for a table of each row's ``output`` under the fit at position ``owner``."""
+    listed = [(at, f.spec.name, f.split.number, f.positive, f.spec.log_target, f.smearing) for at, f in enumerate(fits)]
+    layout = "owner int, model string, fold int, positive int, log_target boolean, smearing double"
+    output = F.col("output")
+    unlogged = F.exp(F.least(output, F.lit(LARGEST_LOG))) * F.col("smearing")
+    value = F.when(F.col("log_target"), unlogged).otherwise(output)
+    predicted = (output > 0.5).cast("double") if fits[0].classifies else value
+    named = attach(outputs, report_table(outputs.sparkSession, listed, layout), ["owner"], len(fits))
+    return named.select("model", "fold", "positive", KEY, "held_out", "actual", "output", predicted.alias("predicted"))
+
+
 def sample_features(data: TrainingSet, fits: Sequence[Fit], size: int) -> dict[Preprocessor, np.ndarray]:
-    """For each preprocessor, the features of at most ``size`` random training rows, to place bins or landmarks."""
+    """For each preprocessor, the features of at most ``size`` random training rows, to place landmarks."""
 
     def draw(fit: Fit, block: Block) -> Sample:
         rows, features = fit.examples(block)

@@ -1,10 +1,4 @@
-"""Gradient boosting in a few dozen passes, however many trees and models there are.
-
-Growing one tree after the other costs a pass per tree and level: 1,600 for the default model. Here a model's trees
-are cut into *waves* that move through an assembly line. In each pass a new wave starts, the waves ahead of it grow
-one level from the current residuals, and the wave at the end gets its leaf values. These are fitted tree by tree,
-each to the residuals left by all trees before it. Only the choice of splits looks at slightly older residuals.
-"""
+"""Gradient boosting: each tree is fitted to the residuals that all trees before it leave on all training rows."""
 
 import math
 from collections.abc import Sequence
@@ -14,101 +8,106 @@ import numpy as np
 
 from tiercast.features.training_set import EVERY_ROW, TrainingSet
 from tiercast.models.base import Estimator, Fit, Learner
-from tiercast.models.trees import BinnedRows, Binning, Ensemble, Growth, GrowthRules, Trees, fit_binnings
+from tiercast.models.trees import BinnedRows, Ensemble, Growth, GrowthRules, Seedbed, Trees, fit_binnings, on_grid
 from tiercast.operators.blocks import Block
+from tiercast.operators.iteration import Iteration, in_groups, iterate
+from tiercast.operators.shards import Shards
+
+# On a large table, margins are stored with the rows after this many trees; in between, tasks replay the newest ones.
+TREES_PER_CHECKPOINT = 16
+
 
-_THRESHOLDS = 8
+@dataclass
+class _Rows:
+    """A task's training rows, with their margins after the first ``applied`` trees of a stretch."""
 
-# Margins are stored with the rows after this many completed waves; in between, tasks replay the newest trees.
-_WAVES_PER_CHECKPOINT = 6
+    rows: Block
+    binned: BinnedRows
+    margins: np.ndarray
+    applied: int
+    seedbed: Seedbed | None = None
 
 
 @dataclass(frozen=True, eq=False)
-class _Line:
-    """The assembly line of the model at ``position``. A value is fitted standardised, a class as log-odds."""
+class _Stretch(Iteration):
+    """Grows a model's trees from number ``first`` to before ``stop``. A value is fitted standardised."""
 
     position: int
     fit: Fit
-    binning: Binning
-    base: float
-    scale: float
-    started: int = 0
-    waves: tuple[Growth, ...] = ()
-    unstored: tuple[Trees, ...] = ()
-    has_stored: bool = False
+    model: Ensemble
+    first: int
+    stop: int
+    grown: tuple[Trees, ...] = ()
+    growth: Growth | None = None
 
-    @classmethod
-    def open(cls, position: int, fit: Fit, binning: Binning, data: TrainingSet) -> "_Line":
-        target = fit.target_moments(data)
-        if not fit.classifies:
-            return cls(position, fit, binning, target.mean.item(), target.spread.item())
-        share = min(max(target.mean.item(), 1e-9), 1 - 1e-9)
-        return cls(position, fit, binning, math.log(share / (1 - share)), 1.0)
-
-    def with_new_wave(self) -> "_Line":
-        learner = self.fit.learner
-        count = min(math.ceil(learner.trees / learner.waves), learner.trees - self.started)
-        if not count:
-            return self
-        wave = Growth.start(count, self.binning, learner.rules(), (self.fit.spec.seed, self.started))
-        return replace(self, started=self.started + count, waves=(*self.waves, wave))
+    def with_next_tree(self) -> "_Stretch":
+        number = self.first + len(self.grown)
+        growth = Growth.start(1, self.fit.preprocessor.width, self.fit.learner.rules(), (self.fit.spec.seed, number))
+        return replace(self, growth=growth if number < self.stop else None)
+
+    @property
+    def is_done(self) -> bool:
+        return self.growth is None
 
     def _margins(self, rows: Block, binned: BinnedRows) -> np.ndarray:
-        stored = rows.remembered(self.position).astype(float) if self.has_stored else np.zeros(len(rows))
-        return sum((trees.total(binned) for trees in self.unstored), stored)
+        stored = rows.remembered(self.position) if self.first else np.zeros(len(rows))
+        return sum((tree.total(binned.codes) for tree in self.grown), stored)
 
     def all_margins(self, block: Block) -> np.ndarray:
-        return self._margins(*self.binning.examples(self.fit, block, EVERY_ROW))
+        return self._margins(*self.model.binning.examples(self.fit, block, EVERY_ROW))
 
-    def _residuals(self, targets: np.ndarray, margins: np.ndarray) -> tuple:
+    def _residuals(self, local: _Rows) -> tuple:
         """The negative gradient of the loss, and its curvature."""
+        targets = self.fit.targets(local.rows)
         if not self.fit.classifies:
-            return (targets - self.base) / self.scale - margins, np.ones(len(margins))
-        chance = (1 + np.tanh((self.base + margins) / 2)) / 2
+            return (targets - self.model.base) / self.model.scale - local.margins, 1.0
+        chance = (1 + np.tanh((self.model.base + local.margins) / 2)) / 2
         return targets - chance, chance * (1 - chance)
 
-    def _leaf_values(self, sums: np.ndarray) -> np.ndarray:
-        return self.fit.learner.rate * sums[0] / (sums[1] + self.fit.learner.penalty + 1e-9)
-
-    def _leaf_sums(self, wave: Growth, rows: Block, binned: BinnedRows, margins: np.ndarray) -> np.ndarray:
-        """Walk through a full-grown wave, moving ``margins`` by this block's own estimate of each tree's leaves."""
-        targets = self.fit.targets(rows)
-        width = 2**wave.trees.depth
-        sums = np.empty((2, width, wave.trees.count))
-        for tree, (leaves, counted) in enumerate(zip(wave.trees.paths(binned).astype(int), wave.row_weights(rows))):
-            pull, weight = self._residuals(targets, margins)
-            sums[..., tree] = np.bincount(leaves, counted * pull, width), np.bincount(leaves, counted * weight, width)
-            margins += self._leaf_values(sums[..., tree])[leaves]
-        return sums.reshape(2, -1)
-
-    def statistics(self, block: Block) -> tuple:
-        """One array per wave, oldest first: leaf sums if it is full-grown, else a histogram."""
-        rows, binned = self.binning.examples(self.fit, block)
-        targets = self.fit.targets(rows)
-        margins = self._margins(rows, binned)
-        return tuple(
-            self._leaf_sums(wave, rows, binned, margins)
-            if wave.is_full_grown
-            else wave.histogram(rows, binned, *self._residuals(targets, margins))
-            for wave in self.waves
-        )
-
-    def advance(self, totals: tuple) -> tuple[tuple[Trees, ...], tuple[Growth, ...]]:
-        """The trees that this pass completed, and the other waves one level deeper."""
-        completed, deeper = [], []
-        for wave, total in zip(self.waves, totals):
-            if wave.is_full_grown:
-                completed.append(replace(wave.trees, values=self._leaf_values(total).astype(np.float32)))
-            else:
-                deeper.append(wave.deepen(total))
-        return tuple(completed), tuple(deeper)
+    def open(self, block: Block) -> _Rows:
+        rows, binned = self.model.binning.examples(self.fit, block)
+        return _Rows(rows, binned, self._margins(rows, binned), len(self.grown))
+
+    def statistics(self, local: _Rows) -> tuple:
+        if local.applied < len(self.grown):
+            local.margins = local.margins + self.grown[-1].value.take(local.seedbed.leaves(self.grown[-1])[0])
+            local.applied += 1
+            local.seedbed = None
+        local.seedbed = local.seedbed or Seedbed(self.growth, local.rows, local.binned, *self._residuals(local))
+        return local.seedbed.sums(self.growth)
+
+    def advance(self, total: tuple) -> "_Stretch":
+        growth = self.growth.split(*total)
+        if len(growth.open):
+            return replace(self, growth=growth)
+        tree = replace(growth.trees, value=on_grid(self.fit.learner.rate * growth.trees.value))
+        return replace(self, grown=(*self.grown, tree)).with_next_tree()
+
+    def result(self) -> tuple[Trees, ...]:
+        return self.grown
+
+
+def _boost(shards: Shards, group: Sequence[tuple[Fit, Ensemble]]) -> list[Ensemble]:
+    most = max(fit.learner.trees for fit, _ in group)
+    length = most if shards.fits_one_task else TREES_PER_CHECKPOINT
+    trees = [() for _ in group]
+    for first in range(0, most, length):
+        stretches = [
+            _Stretch(position, fit, model, first, min(first + length, fit.learner.trees)).with_next_tree()
+            for position, (fit, model) in enumerate(group)
+        ]
+        stretches = [replace(stretch, grown=grown) for stretch, grown in zip(stretches, iterate(shards, stretches))]
+        trees = [earlier + stretch.grown for earlier, stretch in zip(trees, stretches)]
+        if first + length < most:
+            shards = shards.remember(stretches, _Stretch.all_margins)
+    return [replace(model, batches=grown) for (_, model), grown in zip(group, trees)]
 
 
 @dataclass(frozen=True)
 class Boosting(Learner):
-    """Shallow trees fitted in sequence to the squared error, or to the log loss of a classification.
+    """Trees fitted in sequence to the squared error, or to the log loss of a classification.
 
-    More ``waves`` cost more passes and choose splits from fresher residuals.
+    With ``max_leaves``, a tree grows best leaf first instead of level by level.
     """
 
     trees: int = 400
@@ -118,30 +117,21 @@ class Boosting(Learner):
     feature_share: float = 1.0
     min_leaf: float = 1.0
     penalty: float = 1.0
-    waves: int = 20
+    max_leaves: int | None = None
 
     def rules(self) -> GrowthRules:
-        return GrowthRules(self.depth, _THRESHOLDS, self.min_leaf, self.feature_share, self.row_share, self.penalty)
+        return GrowthRules(self.depth, self.min_leaf, self.feature_share, self.row_share, self.penalty, self.max_leaves)
 
     @classmethod
     def fit_all(cls, data: TrainingSet, fits: Sequence[Fit]) -> list[Estimator]:
         binnings = fit_binnings(data, fits)
-        lines = [_Line.open(at, fit, binnings[fit.preprocessor], data).with_new_wave() for at, fit in enumerate(fits)]
-        shards, batches = data.shards, [[] for _ in fits]
-
-        def running() -> list[_Line | None]:
-            return [line if line.waves else None for line in lines]
-
-        while any(running()):
-            if any(line and len(line.unstored) >= _WAVES_PER_CHECKPOINT for line in running()):
-                shards = shards.remember(running(), _Line.all_margins)
-                lines = [replace(line, unstored=(), has_stored=True) for line in lines]
-            for at, progress in enumerate(shards.total(running(), _Line.statistics, _Line.advance)):
-                if progress:
-                    line, (completed, deeper) = lines[at], progress
-                    lines[at] = replace(line, waves=deeper, unstored=line.unstored + completed).with_new_wave()
-                    batches[at] += completed
-        return [
-            Ensemble(line.binning, tuple(trees), line.base, line.scale, logistic=line.fit.classifies)
-            for line, trees in zip(lines, batches)
-        ]
+
+        def without_trees(fit: Fit) -> Ensemble:
+            target = fit.target_moments(data)
+            if not fit.classifies:
+                return Ensemble(binnings[fit.preprocessor], (), target.mean.item(), target.spread.item())
+            share = min(max(target.mean.item(), 1e-9), 1 - 1e-9)
+            return Ensemble(binnings[fit.preprocessor], (), math.log(share / (1 - share)), 1.0, logistic=True)
+
+        groups = in_groups(data.shards, [(fit, without_trees(fit)) for fit in fits])
+        return [model for group in groups for model in _boost(data.shards, group)]

@@ -18,12 +18,10 @@ from tiercast.models.base import LARGEST_LOG, Estimator, Fit
 from tiercast.models.linear import Weights
 from tiercast.operators.metrics import REGRESSION_METRICS
 from tiercast.operators.quantiles import summarize
-from tiercast.schema import LOYALTY, TARGET, TIER_LABELS, TIER_PERCENTILES
+from tiercast.schema import LOYALTY, PREDICTED, TARGET, TIER_LABELS, TIER_PERCENTILES
 from tiercast.session import materialize
 from tiercast.sources.files import Journal
 
-PREDICTED = "predicted_clv"
-
 
 @dataclass(frozen=True, eq=False)
 class Bundle:
@@ -50,7 +48,7 @@ class Bundle:
         """Add the model's output. A linear model becomes column arithmetic; others run on Arrow batches."""
         if isinstance(self.estimator, Weights):
             return self.preprocessor.with_weighted_sum(rows, name, self.estimator.weights, self.estimator.intercept)
-        return rows.withColumn(name, self.preprocessor.batch_column(rows, self.estimator.output, "double"))
+        return self.preprocessor.with_batch_column(rows, name, self.estimator.output, "double")
 
     def value(self, predicted_log: str = "predicted_log") -> Column:
         return self.smearing * F.exp(F.least(predicted_log, F.lit(LARGEST_LOG)))
@@ -74,7 +72,7 @@ class Bundle:
     @classmethod
     def from_fit(cls, fit: Fit, train: DataFrame, bundle_id: int = 0) -> "Bundle":
         """Complete a fitted log-target model from its raw training rows, through the code that will serve it."""
-        bundle = cls(fit.spec.name, fit.preprocessor, fit.estimator, bundle_id=bundle_id)
+        bundle = cls(fit.spec.name, fit.preprocessor, fit.estimator.portable(), bundle_id=bundle_id)
         logs = materialize(bundle.with_log_prediction(train).select(TARGET, "predicted_log"))
         bundle = replace(bundle, smearing=logs.agg(smearing_factor("predicted_log", TARGET)).first()[0])
         cuts = {f"cut_{percentile}": percentile / 100 for percentile in TIER_PERCENTILES}

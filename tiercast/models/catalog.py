@@ -19,7 +19,7 @@ from tiercast.models.naive import ClassRule, ValueRule
 from tiercast.models.network import Network
 from tiercast.models.search import Choice, Integers, LogUniform, Space, Uniform
 from tiercast.operators.metrics import CLASSIFICATION_METRICS, CLUSTERING_METRICS, REGRESSION_METRICS
-from tiercast.schema import SEED
+from tiercast.schema import MAX_TREE_DEPTH, SEED
 
 TASK_METRICS = {REGRESSION: REGRESSION_METRICS, CLASSIFICATION: CLASSIFICATION_METRICS, CLUSTERING: CLUSTERING_METRICS}
 
@@ -86,7 +86,9 @@ def task_models(task: str, features: FeatureConfig = FeatureConfig(), seed: int
     ]
 
 
-def value_candidates(features: FeatureConfig = FeatureConfig(), seed: int = SEED) -> list[ModelSpec]:
+def value_candidates(
+    features: FeatureConfig = FeatureConfig(), seed: int = SEED, max_depth: int = MAX_TREE_DEPTH
+) -> list[ModelSpec]:
     """The contenders for the deployed model, all of the log value, each on the representation that suits it."""
     model = partial(ModelSpec, log_target=True, seed=seed)
     logs = features.first_order()
@@ -97,8 +99,8 @@ def value_candidates(features: FeatureConfig = FeatureConfig(), seed: int = SEED
         model("poly_ridge", Ridge(1.0), replace(features, degree=min(2, features.degree))),
         model("knn", Lookalikes(10), logs),
         model("svr", KernelSvr(), logs),
-        model("random_forest", Forest(trees=300), raw),
-        model("light_boosting", Boosting(trees=100, depth=5, rate=0.1), raw),
+        model("random_forest", Forest(trees=300, depth=max_depth), raw),
+        model("light_boosting", Boosting(100, MAX_TREE_DEPTH, rate=0.1, min_leaf=20, penalty=0, max_leaves=31), raw),
         model("boosting", Boosting(), raw),
     ]
 
@@ -116,14 +118,18 @@ def named(specs: Sequence[ModelSpec], *names: str) -> list[ModelSpec]:
     return [by_name[name] for name in names]
 
 
-def task_spaces(task: str) -> dict[str, Space]:
+def _depths(limited: Sequence[int], max_depth: int) -> Choice:
+    return Choice(*(depth for depth in limited if depth < max_depth), max_depth)
+
+
+def task_spaces(task: str, max_depth: int = MAX_TREE_DEPTH) -> dict[str, Space]:
     """What to tune in ``task_models``. Naive rules and least squares have nothing to tune."""
     weighting = {"balanced": Choice(False, True)} if task == CLASSIFICATION else {}
     layouts = [(32,), (64,), (64, 32), (128, 64), *([(128, 64, 32)] if task == REGRESSION else [])]
     return {
         "ridge_log": {"alpha": LogUniform(1e-3, 1e3)},
         "logistic": {"cost": LogUniform(1e-3, 1e3), **weighting},
-        "tree": {"depth": Choice(2, 3, 4, 6, 8, 10), "min_leaf": Integers(1, 19), **weighting},
+        "tree": {"depth": _depths((2, 3, 4, 6, 8), max_depth), "min_leaf": Integers(1, 19), **weighting},
         "knn": {"k": Integers(2, 39), "weighted": Choice(False, True)},
         "boosting": {
             "trees": Integers(200, 899),
@@ -135,15 +141,15 @@ def task_spaces(task: str) -> dict[str, Space]:
     }
 
 
-def finalist_spaces(max_degree: int = 3) -> dict[str, Space]:
+def finalist_spaces(max_degree: int = 3, max_depth: int = MAX_TREE_DEPTH) -> dict[str, Space]:
     """What to tune in ``value_candidates``. The polynomial's representation is searched along with its penalty."""
     return {
         "poly_ridge": {"degree": Integers(1, max_degree), "alpha": LogUniform(1e-3, 1e3)},
         "random_forest": {
-            "trees": Choice(100, 200, 300),
-            "depth": Choice(6, 8, 10),
+            "trees": Choice(300, 500, 800),
+            "depth": _depths((6, 10, 16), max_depth),
             "min_leaf": Choice(1, 2, 4, 8),
-            "feature_share": Choice(0.3, 0.5, 1.0),
+            "feature_share": Choice("sqrt", 0.5, 1.0),
         },
         "boosting": {
             "trees": Integers(200, 1199),

@@ -1,23 +1,22 @@
 """Fit many models on many splits, and turn their predictions into tables."""
 
-import time
-from collections import ChainMap
-from collections.abc import Sequence
+from collections import ChainMap, defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.features.training_set import ALL_ROWS, EVERY_ROW, HELD_OUT, HOLDOUT, TRAINED, Split, TrainingSet
 from tiercast.functions.aggregates import r_squared, smearing_factor
-from tiercast.models.base import Fit, Learner, ModelSpec
-from tiercast.models.lookalikes import TrainingRows, lookalike_predictions
+from tiercast.models.base import Fit, Learner, ModelSpec, TableEstimator
 from tiercast.operators.blocks import Block
 from tiercast.operators.joins import union_all
 from tiercast.operators.metrics import label_metrics, spearman
+from tiercast.operators.moments import Moments
 from tiercast.schema import KEY
 from tiercast.session import concurrently
 from tiercast.sources.reports import report_table
@@ -41,7 +40,6 @@ def fit_models(data: TrainingSet, specs: Sequence[ModelSpec], splits: Sequence[S
     Each family trains all its fits together, and the families run side by side. ``smear`` learns the smearing factors
     of log-target models; a score that ignores the level, such as a rank correlation within a fold, can save that pass.
     """
-    start = time.perf_counter()
     splits = [split for split, rows in zip(splits, data.sizes(splits)) if rows]
     representations = list(dict.fromkeys(spec.features for spec in specs))
     ordered = sorted(specs, key=lambda spec: representations.index(spec.features))
@@ -57,9 +55,7 @@ def fit_models(data: TrainingSet, specs: Sequence[ModelSpec], splits: Sequence[S
 
     def train(family: type[Learner]) -> dict[Fit, Fit]:
         members = [fit for fit in planned if type(fit.learner) is family]
-        estimators = family.fit_all(data, members)
-        seconds = time.perf_counter() - start
-        return {fit: replace(fit, estimator=found, seconds=seconds) for fit, found in zip(members, estimators)}
+        return {fit: replace(fit, estimator=found) for fit, found in zip(members, family.fit_all(data, members))}
 
     families = dict.fromkeys(type(fit.learner) for fit in planned)
     trained = ChainMap(*concurrently(data.spark, *[partial(train, family) for family in families]))
@@ -105,11 +101,13 @@ def predict(data: TrainingSet, fits: Sequence[Fit], side: str = HELD_OUT) -> Dat
             "predicted": fit.predicted(output, rows),
         }
 
-    searching = [fit for fit in fits if isinstance(fit.estimator, TrainingRows)]
-    direct = [fit for fit in fits if fit not in searching]
-    parts = [data.shards.emit(direct, produce, _PREDICTIONS)] if direct else []
-    if searching:
-        parts.append(lookalike_predictions(data, searching, side))
+    by_kind = defaultdict(list)
+    for fit in fits:
+        by_kind[type(fit.estimator) if isinstance(fit.estimator, TableEstimator) else None].append(fit)
+    parts = [
+        kind.predictions(data, own, side) if kind else data.shards.emit(own, produce, _PREDICTIONS)
+        for kind, own in by_kind.items()
+    ]
     predictions = union_all(parts) if parts else report_table(data.spark, [], _PREDICTIONS)
     if len(data.classes) <= 2:
         return predictions.drop("positive")
@@ -124,9 +122,34 @@ def holdout_predictions(data: TrainingSet, specs: Sequence[ModelSpec]) -> DataFr
     return predict(data, fit_models(data, specs, [HOLDOUT], smear=False), EVERY_ROW)
 
 
-def score(predictions: DataFrame, metric: str, groups: Sequence[str] = ("model", "fold")) -> DataFrame:
-    """``score`` per group: 'spearman', 'f1_macro', or 'r2_log' for log-target models. Undefined scores are null."""
+@dataclass(frozen=True)
+class Scorer:
+    """A caller's own metric: an ``aggregate`` of the actual and the predicted column, in the target's units."""
+
+    name: str
+    aggregate: Callable[[Column, Column], Column]
+    lower_is_better: bool = False
+
+    @property
+    def sign(self) -> int:
+        """Scores are multiplied by this, so that higher is always better."""
+        return -1 if self.lower_is_better else 1
+
+
+Metric = str | Scorer
+
+
+def reads_level(metric: Metric) -> bool:
+    """Whether a metric may depend on the smearing factor, which the built-in ones don't within a split."""
+    return isinstance(metric, Scorer)
+
+
+def score(predictions: DataFrame, metric: Metric, groups: Sequence[str] = ("model", "fold")) -> DataFrame:
+    """``score`` per group: a ``Scorer``'s, 'spearman', 'f1_macro', or 'r2_log' for log targets. Null if undefined."""
     match metric:
+        case Scorer():
+            signed = metric.sign * metric.aggregate(F.col("actual"), F.col("predicted"))
+            return predictions.groupBy(*groups).agg(signed.alias("score"))
         case "spearman":
             scored = spearman(predictions, groups)
         case "f1_macro":
@@ -140,7 +163,7 @@ def score(predictions: DataFrame, metric: str, groups: Sequence[str] = ("model",
 
 @dataclass(frozen=True)
 class SplitScores:
-    """One score per model and split. An undefined ranking or class score counts as 0; an undefined R2 stays NaN."""
+    """One score per model and split. An undefined ranking or class score counts as 0; any other stays NaN."""
 
     found: dict[tuple[str, int], float]
     undefined: float
@@ -149,9 +172,28 @@ class SplitScores:
         return np.array([self.found.get((model, split.number), self.undefined) for split in splits])
 
 
-def scores_by_split(data: TrainingSet, fits: Sequence[Fit], metric: str, side: str = HELD_OUT) -> SplitScores:
-    found = score(predict(data, fits, side), metric).dropna().collect()
-    return SplitScores({(row.model, row.fold): row.score for row in found}, np.nan if metric == "r2_log" else 0.0)
+def _r2_in_one_pass(data: TrainingSet, fits: Sequence[Fit], side: str) -> dict[tuple[str, int], float]:
+    """R2 needs only sums, so no prediction has to leave its task."""
+
+    def sums(fit: Fit, block: Block) -> tuple:
+        rows, features = fit.examples(block, side)
+        logs = np.log(rows["target"])
+        return ((logs - fit.estimator.output(features, rows)) ** 2).sum(), Moments.of(logs[:, None])
+
+    return {
+        (fit.spec.name, fit.split.number): float(1 - errors / logs.scatter.item())
+        for fit, (errors, logs) in zip(fits, data.shards.total(fits, sums))
+        if logs and logs.varies.item()
+    }
+
+
+def scores_by_split(data: TrainingSet, fits: Sequence[Fit], metric: Metric, side: str = HELD_OUT) -> SplitScores:
+    summable = [fit for fit in fits if metric == "r2_log" and not isinstance(fit.estimator, TableEstimator)]
+    found = _r2_in_one_pass(data, summable, side) if summable else {}
+    if others := [fit for fit in fits if fit not in summable]:
+        scores = score(predict(data, others, side), metric).dropna().collect()
+        found |= {(row.model, row.fold): row.score for row in scores}
+    return SplitScores(found, 0.0 if metric in ("spearman", "f1_macro") else np.nan)
 
 
 def cross_validate(

@@ -1,96 +1,160 @@
-"""Random forests and single decision trees. Training takes one pass per level, however many trees there are."""
+"""Random forests and single decision trees.
 
+A fully grown forest is larger than the table that it learned from. So its trees are written to the shared folder as
+they are finished, and meet the rows to predict in the executors. Only a forest that is to be deployed is collected.
+"""
+
+import pickle
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiercast.features.training_set import TrainingSet
-from tiercast.models.base import Estimator, Fit, Learner
+from tiercast.models.base import Estimator, Fit, Learner, TableEstimator, with_predicted
 from tiercast.models.linear import class_weights
-from tiercast.models.trees import Binning, Ensemble, Growth, GrowthRules, fit_binnings
+from tiercast.models.trees import Binning, Ensemble, Growth, GrowthRules, Seedbed, Trees, fit_binnings, on_grid
 from tiercast.operators.blocks import Block
+from tiercast.operators.iteration import Iteration, iterate_to_table
+from tiercast.operators.joins import attach, union_all
+from tiercast.operators.shards import MAX_SHARD_ROWS
+from tiercast.schema import KEY, MAX_TREE_DEPTH
+from tiercast.session import shuffle_width
+from tiercast.sources.reports import report_table
 
 _TREES_PER_JOB = 10
+_JOBS_PER_TASK = 16
 
 
 @dataclass(frozen=True, eq=False)
-class _Grove:
-    """Some trees of the forest at position ``owner``, fitted to its standardised target."""
+class _Grove(Iteration):
+    """Some trees of a forest, fitted to its standardised target."""
 
-    owner: int
     fit: Fit
+    binning: Binning
     mean: float
     spread: float
-    binning: Binning
     growth: Growth
 
     @property
-    def is_growing(self) -> bool:
-        return not self.growth.is_full_grown and self.growth.splittable.any()
+    def is_done(self) -> bool:
+        return not len(self.growth.open)
 
-    def histogram(self, block: Block) -> np.ndarray:
+    def open(self, block: Block) -> Seedbed:
         rows, binned = self.binning.examples(self.fit, block)
         targets = self.fit.targets(rows)
         weight = class_weights(self.mean, True)[targets.astype(int)] if self.fit.learner.balanced else 1.0
-        return self.growth.histogram(rows, binned, weight * (targets - self.mean) / self.spread, weight)
+        return Seedbed(self.growth, rows, binned, weight * (targets - self.mean) / self.spread, weight)
+
+    def statistics(self, local: Seedbed) -> tuple:
+        return local.sums(self.growth)
+
+    def advance(self, total: tuple) -> "_Grove":
+        return replace(self, growth=self.growth.split(*total))
+
+    def result(self) -> Trees:
+        return replace(self.growth.trees, value=on_grid(self.growth.trees.value))
+
+
+@dataclass(frozen=True, eq=False)
+class StoredForest(TableEstimator):
+    """An ensemble whose trees are the rows ``jobs`` of a stored ``table``."""
+
+    without_trees: Ensemble
+    table: DataFrame
+    jobs: range
 
-    def deepen(self, histogram: np.ndarray) -> Growth:
-        return self.growth.deepen(histogram)
+    def _own_rows(self) -> DataFrame:
+        return self.table.where(F.col("job").between(self.jobs[0], self.jobs[-1]))
+
+    def stored_bytes(self, fit: Fit) -> int:
+        return self._own_rows().agg(F.sum(F.length("payload"))).first()[0]
+
+    def portable(self) -> Ensemble:
+        batches = self._own_rows().orderBy("job").toLocalIterator()
+        return replace(self.without_trees, batches=tuple(pickle.loads(row.payload) for row in batches))
+
+    @classmethod
+    def predictions(cls, data: TrainingSet, fits: Sequence[Fit], side: str) -> DataFrame:
+        """Every part of a forest meets every piece of the rows, both of bounded size, and the votes are added up."""
+        spark = data.spark
+        shared = spark.sparkContext.broadcast([replace(fit, estimator=fit.estimator.without_trees) for fit in fits])
+        parts = [
+            (owner, fit.estimator.table, fit.estimator.jobs[start : start + _JOBS_PER_TASK])
+            for owner, fit in enumerate(fits)
+            for start in range(0, len(fit.estimator.jobs), _JOBS_PER_TASK)
+        ]
+
+        def trees_of(table: DataFrame) -> DataFrame:
+            own = ((part, owner, jobs) for part, (owner, source, jobs) in enumerate(parts) if source is table)
+            listed = [(job, owner, part) for part, owner, jobs in own for job in jobs]
+            return attach(table, report_table(spark, listed, "job int, owner int, part int"), ["job"], len(listed))
+
+        def vote(piece: pa.Table, trees: pa.Table) -> pa.Table:
+            fit = shared.value[trees["owner"][0].as_py()]
+            rows, binned = fit.estimator.binning.examples(fit, Block.of(piece), side)
+            votes = sum(pickle.loads(payload.as_py()).total(binned.codes) for payload in trees["payload"])
+            known = {KEY: rows[KEY].astype(int), "held_out": fit.split.holds_out(rows), "actual": rows["target"]}
+            return pa.table({"owner": pa.repeat(trees["owner"][0], len(rows)), **known, "votes": votes})
+
+        def numbered(count: int):
+            return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+        def grouped(rows: DataFrame):
+            return rows.repartition(4 * shuffle_width(spark), "piece", "part").groupBy("piece", "part")
+
+        pieces = data.size // MAX_SHARD_ROWS + 1
+        rows = data.rows.select("*", F.pmod(F.hash(KEY), pieces).alias("piece"), numbered(len(parts)).alias("part"))
+        trees = union_all(map(trees_of, {table for _, table, _ in parts})).withColumn("piece", numbered(pieces))
+        schema = f"owner int, {KEY} bigint, held_out boolean, actual double, votes double"
+        votes = grouped(rows).cogroup(grouped(trees)).applyInArrow(vote, schema)
+        votes = votes.groupBy("owner", KEY, "held_out", "actual").agg(F.sum("votes").alias("votes"))
+        ensembles = (fit.estimator.without_trees for fit in fits)
+        scales = [(owner, model.base, model.scale, *model.limits) for owner, model in enumerate(ensembles)]
+        layout = "owner int, base double, scale double, low double, high double"
+        output = F.least(F.greatest(F.col("base") + F.col("scale") * F.col("votes"), "low"), "high")
+        scaled = attach(votes, report_table(spark, scales, layout), ["owner"], len(fits))
+        return with_predicted(scaled.withColumn("output", output), fits)
 
 
 @dataclass(frozen=True)
 class Forest(Learner):
-    """The mean of trees that each see a bootstrap sample of all rows and, per node, a share of the features.
+    """The mean of trees that each see a bootstrap sample of all rows and, per node, a share or 'sqrt' of the features.
 
     On 0/1 labels the squared error is the Gini impurity and a leaf's mean is its probability, so the same trees
-    classify. The bound on ``depth`` keeps the model's size independent of the number of rows.
+    classify.
     """
 
     trees: int = 300
-    depth: int = 10
+    depth: int = MAX_TREE_DEPTH
     min_leaf: int = 1
-    feature_share: float = 1.0
+    feature_share: float | str = 1.0
     balanced: bool = False
     bootstrap: bool = True
-    thresholds: int = 8
-
-    def seedlings(self, binning: Binning, seed: int) -> list[Growth]:
-        """The forest's trees in batches, which are grown as separate jobs."""
-        row_share = None if self.bootstrap else 1.0
-        rules = GrowthRules(self.depth, self.thresholds, self.min_leaf, self.feature_share, row_share)
-        firsts = range(0, self.trees, _TREES_PER_JOB)
-        return [Growth.start(min(_TREES_PER_JOB, self.trees - at), binning, rules, (seed, at)) for at in firsts]
 
     @classmethod
     def single_tree(cls, depth: int) -> "Forest":
-        """One tree on all rows that tries every threshold."""
-        return cls(trees=1, depth=depth, bootstrap=False, thresholds=256)
+        return cls(trees=1, depth=depth, bootstrap=False)
+
+    def rules(self) -> GrowthRules:
+        return GrowthRules(self.depth, self.min_leaf, self.feature_share, None if self.bootstrap else 1.0)
 
     @classmethod
     def fit_all(cls, data: TrainingSet, fits: Sequence[Fit]) -> list[Estimator]:
         binnings = fit_binnings(data, fits)
-        targets = [fit.target_moments(data) for fit in fits]
-        growing = [
-            _Grove(owner, fit, target.mean.item(), target.spread.item(), binnings[fit.preprocessor], growth)
-            for owner, (fit, target) in enumerate(zip(fits, targets))
-            for growth in fit.learner.seedlings(binnings[fit.preprocessor], fit.spec.seed)
-        ]
-        grown = [[] for _ in fits]
-        while growing:
-            levels = data.shards.total(growing, _Grove.histogram, _Grove.deepen)
-            deeper = [replace(grove, growth=growth) for grove, growth in zip(growing, levels)]
-            growing = [grove for grove in deeper if grove.is_growing]
-            for grove in deeper:
-                if not grove.is_growing:
-                    grown[grove.owner].append(grove.growth.trees)
-        return [
-            Ensemble(
-                binnings[fit.preprocessor],
-                tuple(batches),
-                target.mean.item(),
-                target.spread.item() / fit.learner.trees,
-                limits=(target.low.item(), target.high.item()),
-            )
-            for fit, target, batches in zip(fits, targets, grown)
-        ]
+        groves = []
+        forests = []
+        for fit in fits:
+            binning, target, count = binnings[fit.preprocessor], fit.target_moments(data), fit.learner.trees
+            mean, spread = target.mean.item(), target.spread.item()
+            first_job = len(groves)
+            for first in range(0, count, _TREES_PER_JOB):
+                size = min(_TREES_PER_JOB, count - first)
+                growth = Growth.start(size, fit.preprocessor.width, fit.learner.rules(), (fit.spec.seed, first))
+                groves.append(_Grove(fit, binning, mean, spread, growth))
+            limits = (target.low.item(), target.high.item())
+            forests.append((Ensemble(binning, (), mean, spread / count, limits), range(first_job, len(groves))))
+        table = iterate_to_table(data.shards, groves)
+        return [StoredForest(ensemble, table, jobs) for ensemble, jobs in forests]

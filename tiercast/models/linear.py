@@ -8,8 +8,8 @@ import numpy as np
 from tiercast.features.training_set import TrainingSet
 from tiercast.models.base import Estimator, Fit, Learner, sigmoid
 from tiercast.operators.blocks import Block
+from tiercast.operators.iteration import report_unconverged
 
-_NEWTON_STEPS = 50
 _NEWTON_TOLERANCE = 1e-6
 _NO_SHARE = 1e-18
 
@@ -105,14 +105,17 @@ class Logistic(Learner):
 
     cost: float = 1.0
     balanced: bool = False
+    max_passes: int = 50
 
     @classmethod
     def fit_all(cls, data: TrainingSet, fits: Sequence[Fit]) -> list[Estimator]:
         solvers = [_Newton.start(data, fit) for fit in fits]
-        for _ in range(_NEWTON_STEPS):
+        limit = max(fit.learner.max_passes for fit in fits)
+        for _ in range(limit):
             active = [solver for solver in solvers if not solver.converged]
             if not active:
                 break
             for solver, derivatives in zip(active, data.shards.total(active, _Newton.derivatives)):
                 solver.advance(*derivatives)
+        report_unconverged("logistic", sum(not solver.converged for solver in solvers), limit)
         return [Weights(solver.coefficients[:-1], float(solver.coefficients[-1]), logistic=True) for solver in solvers]

@@ -1,14 +1,14 @@
 """Nearest-neighbour models. The training rows are the model, so predicting is a distributed neighbour search."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.features.training_set import TRAINED, TrainingSet
-from tiercast.models.base import Estimator, Fit, Learner
+from tiercast.models.base import Estimator, Fit, Learner, TableEstimator, with_predicted
 from tiercast.operators.blocks import Block
 from tiercast.operators.joins import attach
 from tiercast.operators.neighbours import distance_weighted_value, mean_value, nearest_neighbours
@@ -16,15 +16,21 @@ from tiercast.schema import KEY
 from tiercast.session import materialize
 from tiercast.sources.reports import report_table
 
+_BYTES_PER_VALUE = 8
+
 
 @dataclass(frozen=True, eq=False)
-class TrainingRows(Estimator):
+class TrainingRows(TableEstimator):
     """All that a neighbour model learns."""
 
     data: TrainingSet
 
-    def output(self, features, rows=None):
-        raise TypeError("a neighbour model predicts by joining its training rows, not row by row")
+    def stored_bytes(self, fit: Fit) -> int:
+        return self.data.size * (fit.preprocessor.width + 1) * _BYTES_PER_VALUE
+
+    @classmethod
+    def predictions(cls, data: TrainingSet, fits: Sequence[Fit], side: str) -> DataFrame:
+        return _lookalike_predictions(data, fits, side)
 
 
 @dataclass(frozen=True)
@@ -52,53 +58,34 @@ def _as_points(data: TrainingSet, fits: Sequence[Fit], side: str) -> DataFrame:
     return data.shards.emit(jobs, produce, schema)
 
 
-def _settings(data: TrainingSet, spaces: Iterable[Sequence[Fit]]) -> DataFrame:
-    """One row per fit, saying how it turns the neighbours found in its space into a prediction."""
-    rows = [
-        {
-            "space": space,
-            "model": fit.spec.name,
-            "fold": fit.split.number,
-            "positive": fit.positive,
-            "log_target": fit.spec.log_target,
-            "smearing": fit.smearing,
-            **asdict(fit.learner),
-        }
-        for space, sharing in enumerate(spaces)
-        for fit in sharing
-    ]
-    schema = "space int, model string, fold int, positive int, log_target boolean, smearing double"
-    return report_table(data.spark, rows, f"{schema}, k int, weighted boolean")
-
-
 def _vote(near: Column) -> Column:
-    return near.withField("value", (near["value"] == F.col("positive")).cast("double"))
+    return near.withField("value", (near["value"] == F.col("voted_for")).cast("double"))
 
 
-def lookalike_predictions(data: TrainingSet, fits: Sequence[Fit], side: str) -> DataFrame:
+def _lookalike_predictions(data: TrainingSet, fits: Sequence[Fit], side: str) -> DataFrame:
     """Predict one side of ``data``. Fits that differ only in k or weighting share one search for the largest k."""
     spaces = defaultdict(list)
-    for fit in fits:
-        spaces[fit.preprocessor, fit.split, fit.spec.log_target].append(fit)
-    leaders = [sharing[0] for sharing in spaces.values()]
+    for owner, fit in enumerate(fits):
+        spaces[fit.preprocessor, fit.split, fit.spec.log_target].append(owner)
+    leaders = [fits[owners[0]] for owners in spaces.values()]
     queries = materialize(_as_points(data, leaders, side))
     points = _as_points(leaders[0].estimator.data, leaders, TRAINED)
     found = nearest_neighbours(queries, points, max(fit.learner.k for fit in fits))
     asked = found.join(queries.drop("point", "value").hint("merge"), ["space", "id"])
 
+    settings = [
+        (space, owner, fits[owner].positive, fits[owner].learner.k, fits[owner].learner.weighted)
+        for space, owners in enumerate(spaces.values())
+        for owner in owners
+    ]
+    settings = report_table(data.spark, settings, "space int, owner int, voted_for int, k int, weighted boolean")
     chosen = F.slice("neighbours", 1, F.col("k"))
-    nearest, output = F.col("nearest"), F.col("output")
-    if fits[0].classifies:
-        chosen = F.transform(chosen, _vote)
-        predicted = (output > 0.5).cast("double")
-    else:
-        predicted = F.when(F.col("log_target"), F.exp(output) * F.col("smearing")).otherwise(output)
+    nearest = F.col("nearest")
     # Rounding lets equal means tie in a ranking, in whatever order their values were added.
     mean = F.when(F.col("weighted"), distance_weighted_value(nearest)).otherwise(F.round(mean_value(nearest), 10))
-    return (
-        attach(asked, _settings(data, spaces.values()), ["space"], len(fits))
-        .withColumn("nearest", chosen)
-        .withColumn("output", mean)
-        .withColumns({KEY: F.col("id"), "predicted": predicted})
-        .select("model", "fold", "positive", KEY, "held_out", "actual", "output", "predicted")
+    outputs = (
+        attach(asked, settings, ["space"], len(fits))
+        .withColumn("nearest", F.transform(chosen, _vote) if fits[0].classifies else chosen)
+        .withColumns({KEY: F.col("id"), "output": mean})
     )
+    return with_predicted(outputs, fits)

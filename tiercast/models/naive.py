@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tiercast.features.training_set import TRAINED, Split, TrainingSet
+from tiercast.features.training_set import TRAINED, TrainingSet
 from tiercast.models.base import Estimator, Fit, Learner
 from tiercast.operators.blocks import Block
 from tiercast.operators.radix_select import select_quantiles
@@ -59,23 +59,24 @@ class ValueRule(Learner):
 
     @classmethod
     def fit_all(cls, data: TrainingSet, fits: Sequence[Fit]) -> list[Estimator]:
-        def sums(split: Split, block: Block) -> np.ndarray:
-            rows = split.side(block, TRAINED)
-            spend = rows[COUNT] * rows[AOV]
+        def sums(fit: Fit, block: Block) -> np.ndarray:
+            rows = fit.split.side(block, TRAINED)
+            spend = rows[COUNT] * rows[AOV] if fit.learner.rule == "heuristic" else np.empty(0)
             return np.array([rows["target"].sum(), len(rows), np.nansum(spend), np.isfinite(spend).sum()])
 
-        splits = list(dict.fromkeys(fit.split for fit in fits))
-        medians = select_quantiles(
-            data.shards, splits, lambda split, block: [split.side(block, TRAINED)["target"]], [0.5]
-        )
+        def targets(fit: Fit, block: Block) -> list[np.ndarray]:
+            return [fit.split.side(block, TRAINED)["target"]]
+
         rules = {}
-        for split, (value, rows, spend, spenders), middle in zip(splits, data.shards.total(splits, sums), medians):
-            mean = float(value / rows)
-            scale = float(mean / (spend / spenders)) if spend else 1.0
-            rules[split] = {
-                "mean": Constant(mean), "median": Constant(*middle[0]), "heuristic": ScaledSpend(scale, mean)
-            }
-        return [rules[fit.split][fit.learner.rule] for fit in fits]
+        if by_median := [fit for fit in fits if fit.learner.rule == "median"]:
+            medians = select_quantiles(data.shards, by_median, targets, [0.5])
+            rules = {fit: Constant(*middle[0]) for fit, middle in zip(by_median, medians)}
+        if by_mean := [fit for fit in fits if fit not in rules]:
+            for fit, (value, rows, spend, spenders) in zip(by_mean, data.shards.total(by_mean, sums)):
+                mean = float(value / rows)
+                scale = float(mean / (spend / spenders)) if spend else 1.0
+                rules[fit] = {"mean": Constant(mean), "heuristic": ScaledSpend(scale, mean)}[fit.learner.rule]
+        return [rules[fit] for fit in fits]
 
 
 @dataclass(frozen=True)

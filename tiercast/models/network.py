@@ -1,8 +1,7 @@
-"""A small dense ReLU network, trained by local steps and model averaging.
+"""A small dense ReLU network, trained by Adam on gradients that are summed over the cluster.
 
-In each pass every shard takes Adam steps from the shared weights on its own rows, and Spark averages the results.
-The same pass measures the shared weights on a tenth of the training rows, which is never trained on and decides when
-to stop. Shards are random samples of the table, which is what makes their weights safe to average.
+A hash of a row's key and the epoch decides which batch it is in, so the steps don't depend on where rows lie. A tenth
+of the training rows is never trained on; their loss after each epoch decides when to stop and which weights to keep.
 """
 
 import math
@@ -15,16 +14,14 @@ import numpy as np
 from tiercast.features.training_set import TrainingSet
 from tiercast.models.base import Estimator, Fit, Learner, sigmoid
 from tiercast.operators.blocks import Block
-from tiercast.operators.shards import MAX_SHARD_ROWS
+from tiercast.operators.iteration import Iteration, iterate, report_unconverged
 
 _BATCH_ROWS = 200
-_STEPS_PER_PASS = 150
 _SET_ASIDE_ONE_IN = 10
 _MOMENTUM, _MEMORY = 0.9, 0.999
 
-# Training stops when this many passes together have not lowered the loss on the rows set aside by this share.
-_PATIENCE = 3
-_IMPROVEMENT = 0.03
+# Gradients are rounded to this, so that the order of summing leaves no trace for later steps to amplify.
+_GRID = 2.0**-24
 
 
 @dataclass(frozen=True, eq=False)
@@ -64,125 +61,127 @@ def _activations(layers: Sequence[tuple[np.ndarray, np.ndarray]], features: np.n
     return found
 
 
-@dataclass
-class _Descent:
-    """The training state of one network."""
+class _Examples:
+    """A task's training rows. Those set aside are the batch after the last."""
+
+    def __init__(self, features: np.ndarray, targets: np.ndarray, draws: np.ndarray):
+        self._columns = (np.ascontiguousarray(features), targets)
+        self._draws = draws
+        self._epoch = None
+
+    def batch(self, epoch: int, number: int, batches: int) -> list[np.ndarray]:
+        if epoch != self._epoch:
+            multiplier = np.random.default_rng(epoch).integers(2**64, dtype=np.uint64) | 1
+            dealt = np.where(self._draws % _SET_ASIDE_ONE_IN, (self._draws * multiplier >> 32) % batches, batches)
+            self._epoch = epoch
+            self._dealt = dealt.astype(np.int32)
+        members = np.flatnonzero(self._dealt == number)
+        return [column.take(members, axis=0) for column in self._columns]
+
+
+@dataclass(frozen=True, eq=False)
+class _Descent(Iteration):
+    """The training state of one network. An epoch is a step per batch, and then one that measures the loss."""
 
     fit: Fit
     layers: Layers
-    squared_gradients: np.ndarray
-    epochs_per_pass: int
-    epochs: int = 0
-    steps: float = 0.0
+    best: Layers
+    decay: np.ndarray
+    batches: int
+    velocity: np.ndarray | float = 0.0
+    squares: np.ndarray | float = 0.0
+    epoch: int = 0
+    batch: int = 0
+    best_epoch: int = 0
     best_loss: float = math.inf
-    loss_to_beat: float = math.inf
-    stalled: int = 0
 
     @classmethod
     def start(cls, data: TrainingSet, fit: Fit) -> "_Descent":
         sizes = (fit.preprocessor.width, *fit.learner.hidden, 1)
         random = np.random.default_rng(fit.spec.seed)
         drawn = [random.uniform(-1, 1, (a + 1) * b) * math.sqrt(6 / (a + b)) for a, b in pairwise(sizes)]
-        parameters = np.concatenate(drawn).astype(np.float32)
         target = fit.target_moments(data)
         base, scale = (0.0, 1.0) if fit.classifies else (target.mean.item(), target.spread.item())
-        steps_per_epoch = math.ceil(target.rows / data.shards.count / _BATCH_ROWS)
-        layers = Layers(sizes, parameters, base, scale, fit.classifies)
-        return cls(fit, layers, np.zeros_like(parameters), math.ceil(_STEPS_PER_PASS / steps_per_epoch))
+        layers = Layers(sizes, np.concatenate(drawn), base, scale, fit.classifies)
+        # The loss is divided by the squared scale, which only the last layer's weights carry themselves.
+        decay = np.zeros_like(layers.parameters)
+        for depth, (weights, _) in enumerate(layers.views(decay), 2):
+            weights[:] = fit.learner.penalty / _BATCH_ROWS / (1 if depth == len(sizes) else scale**2)
+        return cls(fit, layers, layers, decay, min(math.ceil(target.rows / _BATCH_ROWS), fit.learner.max_batches))
+
+    @property
+    def has_settled(self) -> bool:
+        return self.epoch - self.best_epoch >= self.fit.learner.patience
 
     @property
-    def next_epochs(self) -> int:
-        return min(self.epochs_per_pass, self.fit.learner.max_epochs - self.epochs)
+    def is_done(self) -> bool:
+        return self.has_settled or self.epoch == self.fit.learner.max_epochs
 
-    def _gradient(self, layers: list, into: list, features: np.ndarray, targets: np.ndarray) -> None:
-        """Write the gradient of one batch's penalised mean loss ``into`` the views of a vector."""
+    def open(self, block: Block) -> _Examples:
+        rows, features = self.fit.examples(block)
+        targets = (self.fit.targets(rows) - self.layers.base) / self.layers.scale
+        return _Examples(features, targets, rows.draws(self.fit.spec.seed))
+
+    def _loss(self, features: np.ndarray, targets: np.ndarray) -> float:
+        margins = self.layers.margins(features)
+        losses = np.logaddexp(0, margins) - targets * margins if self.layers.logistic else (margins - targets) ** 2
+        return losses.sum()
+
+    def _gradient(self, features: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        layers = self.layers.views(self.layers.parameters)
         *signals, output = _activations(layers, features)
-        error = ((sigmoid(output) if self.layers.logistic else output) - targets[:, None]) / len(targets)
+        error = (sigmoid(output) if self.layers.logistic else output) - targets[:, None]
         ones = np.ones_like(targets)
-        for signal, (weights, _), (by_weight, by_bias) in reversed(list(zip(signals, layers, into))):
-            np.dot(signal.T, error, out=by_weight)
-            np.dot(ones, error, out=by_bias)
-            by_weight += self.fit.learner.penalty / len(targets) * weights
+        parts = []
+        for signal, (weights, _) in reversed(list(zip(signals, layers))):
+            parts += [ones @ error, (signal.T @ error).ravel()]
             if signal is not features:
                 error = np.dot(error, weights.T)
                 error *= signal > 0
-
-    def _descend(self, features: np.ndarray, targets: np.ndarray) -> tuple:
-        """Adam steps on one shard. The mean of the later iterates is returned, as it is steadier than the last."""
-        random = np.random.default_rng([self.fit.spec.seed, self.epochs])
-        cuts = math.ceil(len(targets) / _BATCH_ROWS)
-        batches = [b for _ in range(self.next_epochs) for b in np.array_split(random.permutation(len(targets)), cuts)]
-        parameters = self.layers.parameters.copy()
-        squares = self.squared_gradients.copy()
-        gradient, velocity, settled = (np.zeros_like(parameters) for _ in range(3))
-        layers = self.layers.views(parameters)
-        gradient_views = self.layers.views(gradient)
-        warm_up = len(batches) // 2
-        for step, batch in enumerate(batches, 1):
-            self._gradient(layers, gradient_views, features[batch], targets[batch])
-            # The small constants keep the weights of dead units from decaying into slow subnormal floats.
-            gradient += 1e-15
-            velocity += (1 - _MOMENTUM) * (gradient - velocity + 1e-25)
-            squares += (1 - _MEMORY) * (gradient * gradient - squares + 1e-25)
-            rate = self.fit.learner.rate * math.sqrt(1 - _MEMORY ** (self.steps + step))
-            parameters -= rate * velocity / (np.sqrt(squares) + 1e-8)
-            if step > warm_up:
-                settled += parameters
-        return settled / max(len(batches) - warm_up, 1), squares, len(batches)
-
-    def work(self, block: Block) -> tuple:
-        """The loss on the rows set aside, then the shard's result weighted by its rows, and their number."""
-        rows, features = self.fit.examples(block)
-        features = np.ascontiguousarray(features, np.float32)
-        targets = ((self.fit.targets(rows) - self.layers.base) / self.layers.scale).astype(np.float32)
-        aside = rows.draws(self.fit.spec.seed) % _SET_ASIDE_ONE_IN == 0
-        margins = self.layers.margins(features[aside])
-        expected = targets[aside]
-        losses = np.logaddexp(0, margins) - expected * margins if self.layers.logistic else (margins - expected) ** 2
-        checked = (losses.sum(dtype=float), len(losses))
-        trained = int((~aside).sum())
-        if not trained:
-            return checked, None
-        result = self._descend(features[~aside], targets[~aside])
-        return checked, (*(trained * np.asarray(part, float) for part in result), trained)
-
-    def record(self, summed_loss: float, rows: int) -> bool:
-        """Record the loss of the shared weights and say whether they are the best so far."""
-        loss = summed_loss / max(rows, 1)
-        self.stalled += 1
-        if loss < self.loss_to_beat:
-            self.stalled = 0
-            self.loss_to_beat = loss * (1 - _IMPROVEMENT)
-        self.best_loss = min(self.best_loss, loss)
-        return loss == self.best_loss
-
-    def adopt(self, parameters: np.ndarray, squares: np.ndarray, steps: float, rows: int) -> None:
-        self.layers = replace(self.layers, parameters=(parameters / rows).astype(np.float32))
-        self.squared_gradients = (squares / rows).astype(np.float32)
-        self.steps += float(steps) / rows
-        self.epochs += self.next_epochs
+        return np.concatenate(parts[::-1])
+
+    def statistics(self, local: _Examples) -> tuple:
+        features, targets = local.batch(self.epoch, self.batch, self.batches)
+        return (self._loss if self.batch == self.batches else self._gradient)(features, targets), len(targets)
+
+    def advance(self, total: tuple) -> "_Descent":
+        summed, rows = total
+        mean = np.rint(summed / (max(rows, 1) * _GRID)) * _GRID
+        if self.batch == self.batches:
+            ended = replace(self, epoch=self.epoch + 1, batch=0)
+            improved = mean < self.best_loss or not rows
+            return replace(ended, best=self.layers, best_epoch=ended.epoch, best_loss=mean) if improved else ended
+        gradient = mean + self.decay * self.layers.parameters
+        velocity = _MOMENTUM * self.velocity + (1 - _MOMENTUM) * gradient
+        squares = _MEMORY * self.squares + (1 - _MEMORY) * gradient * gradient
+        step = self.epoch * self.batches + self.batch + 1
+        rate = self.fit.learner.rate * math.sqrt(1 - _MEMORY**step) / (1 - _MOMENTUM**step)
+        # The smallest addend keeps the weights of dead units from decaying into slow subnormal numbers.
+        parameters = self.layers.parameters - rate * velocity / (np.sqrt(squares) + 1e-8) + 1e-30
+        layers = replace(self.layers, parameters=parameters)
+        return replace(self, layers=layers, velocity=velocity, squares=squares, batch=self.batch + 1)
+
+    def result(self) -> tuple[Layers, bool]:
+        return self.best, self.has_settled
 
 
 @dataclass(frozen=True)
 class Network(Learner):
-    """Minimises the squared error of a value, standardised while training, or the log loss of a class."""
+    """Minimises the squared error in the target's own units, or the log loss of a class, plus a weight ``penalty``.
+
+    Training ends once ``patience`` epochs have brought no improvement. Batches hold about 200 rows, and more where an
+    epoch would otherwise take over ``max_batches`` steps.
+    """
 
     hidden: tuple[int, ...] = (64, 32)
     penalty: float = 0.001
     rate: float = 0.003
     max_epochs: int = 1500
+    patience: int = 25
+    max_batches: int = 64
 
     @classmethod
     def fit_all(cls, data: TrainingSet, fits: Sequence[Fit]) -> list[Estimator]:
-        active = {at: _Descent.start(data, fit) for at, fit in enumerate(fits)}
-        best = [descent.layers for descent in active.values()]
-        while active:
-            results = data.shards.total(list(active.values()), _Descent.work, block_rows=2 * MAX_SHARD_ROWS)
-            for (at, descent), (checked, progress) in zip(list(active.items()), results):
-                if descent.record(*checked):
-                    best[at] = descent.layers
-                if progress and descent.next_epochs and descent.stalled < _PATIENCE:
-                    descent.adopt(*progress)
-                else:
-                    del active[at]
-        return best
+        networks, settled = zip(*iterate(data.shards, [_Descent.start(data, fit) for fit in fits]))
+        report_unconverged("network", settled.count(False), max(fit.learner.max_epochs for fit in fits))
+        return list(networks)

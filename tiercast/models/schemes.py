@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.config import RunConfig
+from tiercast.config import POOLED_SCHEMES, RunConfig, require_choice
 from tiercast.features.training_set import Split, TrainingSet
-from tiercast.functions.columns import finite
+from tiercast.functions.columns import finite, id_fold
 from tiercast.operators import splits
 from tiercast.operators.joins import union_all
 from tiercast.operators.ranking import with_random_position
@@ -58,7 +58,26 @@ def lay_out_folds(
     'auto' and 'stratified' balance the classes or the value deciles, so that fold scores differ because of the model
     and not the draw. 'timeseries' validates on customers acquired later than those learned from.
     """
-    rows, chosen = _assign(rows.drop("fold", "stratum"), target, config, bool(classes))
+    return _laid_out(*_assign(rows.drop("fold", "stratum"), target, config, bool(classes)), target, config, classes)
+
+
+def pooled_folds(
+    rows: DataFrame, target: str, config: RunConfig, classes: Sequence = ()
+) -> tuple[TrainingSet, list[Split]]:
+    """``config.folds`` folds that hold every row out once; a scheme that doesn't is refused.
+
+    Under 'auto', classes are spread evenly and a value's fold follows from its customer id, which needs no shuffle.
+    """
+    require_choice("fold_scheme for pooled predictions", config.fold_scheme, POOLED_SCHEMES)
+    if classes or config.fold_scheme != "auto":
+        return lay_out_folds(materialize(rows), target, config, classes)
+    by_id = rows.withColumn("fold", id_fold(config.folds))
+    return _laid_out(by_id, [Split(fold) for fold in range(config.folds)], target, config, classes)
+
+
+def _laid_out(
+    rows: DataFrame, chosen: list[Split], target: str, config: RunConfig, classes: Sequence
+) -> tuple[TrainingSet, list[Split]]:
     carry = sorted({split.column for split in chosen} - {"fold"})
     if config.search_method == "halving":
         rows = with_random_position(materialize(rows), config.seed + 1)

@@ -1,7 +1,6 @@
 """Hyperparameter search: random, grid and successive halving.
 
-All trials of all models go through ``fit_models`` as one batch, so a search makes as many passes over the data as
-its slowest single fit.
+All trials of all models go through ``fit_models`` as one batch, so the fits of a family share their passes.
 """
 
 import json
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiercast.config import SEARCH_METHODS, require_choice
 from tiercast.features.training_set import Split, TrainingSet
 from tiercast.models.base import Fit, ModelSpec
-from tiercast.models.fitting import fit_models, scores_by_split
+from tiercast.models.fitting import Metric, fit_models, reads_level, scores_by_split
 from tiercast.schema import SEED
 from tiercast.sources.reports import report_table
 
@@ -74,7 +73,7 @@ Space = Mapping[str, Choice | Uniform]
 
 @dataclass(frozen=True, eq=False)
 class Trial:
-    """One setting of a model. Running it adds its fits, its score per split, and the rows it was given."""
+    """One setting of a model. Running it adds its score per split, the rows it was given and, if it won, its fits."""
 
     base: ModelSpec
     number: int
@@ -114,19 +113,18 @@ def grid_trials(spec: ModelSpec, space: Space) -> list[Trial]:
     return [Trial(spec, number, dict(zip(space, chosen))) for number, chosen in enumerate(combinations, 1)]
 
 
-def run_trials(data: TrainingSet, trials: Sequence[Trial], splits: Sequence[Split], metric: str) -> list[Trial]:
+def run_trials(data: TrainingSet, trials: Sequence[Trial], splits: Sequence[Split], metric: Metric) -> list[Trial]:
     """Cross-validate all trials together. A setting that its model doesn't have is rejected before any work."""
     specs = [replace(trial.spec, name=str(index)) for index, trial in enumerate(trials)]
-    fits = fit_models(data, specs, splits, smear=False)
+    fits = fit_models(data, specs, splits, reads_level(metric))
     scores = scores_by_split(data, fits, metric)
+    scored = [replace(t, scores=scores.of(spec.name, splits), rows_used=data.size) for t, spec in zip(trials, specs)]
+    winners = best_trials(scored)
     return [
-        replace(
-            trial,
-            fits=tuple(replace(fit, spec=trial.spec) for fit in fits if fit.spec is spec),
-            scores=scores.of(spec.name, splits),
-            rows_used=data.size,
-        )
-        for trial, spec in zip(trials, specs)
+        replace(trial, fits=tuple(replace(fit, spec=trial.spec) for fit in fits if fit.spec is spec))
+        if trial in winners
+        else trial
+        for trial, spec in zip(scored, specs)
     ]
 
 
@@ -137,7 +135,7 @@ def ranked_by_model(trials: Sequence[Trial]) -> dict[str, list[Trial]]:
     return {model: list(own) for model, own in groupby(ordered, lambda trial: trial.model)}
 
 
-def run_halving(data: TrainingSet, trials: Sequence[Trial], splits: Sequence[Split], metric: str) -> list[Trial]:
+def run_halving(data: TrainingSet, trials: Sequence[Trial], splits: Sequence[Split], metric: Metric) -> list[Trial]:
     """Try everything on few rows, then give each model's best third three times as many, up to all of them.
 
     ``data`` must carry a random ``position``. Returns every trial once per stage that it reached.
@@ -161,7 +159,7 @@ def search(
     specs: Sequence[ModelSpec],
     spaces: Mapping[str, Space],
     splits: Sequence[Split],
-    metric: str,
+    metric: Metric,
     draws: Mapping[str, int],
     method: str = "random",
     seed: int = SEED,

@@ -1,6 +1,11 @@
-"""Fitted objects as JSON files. Loading one builds only this package's dataclasses and runs no stored code."""
+"""Fitted objects as JSON files. Loading one builds only this package's dataclasses and runs no stored code.
 
-from dataclasses import fields, is_dataclass
+A table that belongs to an object is copied beside its file, so a folder with both can be moved anywhere.
+"""
+
+import uuid
+from collections.abc import Callable
+from dataclasses import fields, is_dataclass, replace
 from importlib import import_module
 
 import numpy as np
@@ -43,13 +48,33 @@ def decode(stored):
     return stored
 
 
+def _with_tables(value, moved: Callable[[str], str]):
+    """A fitted object whose tables' paths have gone through ``moved``."""
+    if isinstance(value, files.StoredTable):
+        return files.StoredTable(moved(value.path))
+    if is_dataclass(value):
+        parts = {field.name: _with_tables(getattr(value, field.name), moved) for field in fields(value)}
+        return replace(value, **parts)
+    return value
+
+
+def _beside(path: str, name: str) -> str:
+    return path[: path.rfind("/") + 1] + name
+
+
 def save(spark: SparkSession, path: str, fitted) -> None:
-    """Write a cleaner, a selection, a preprocessor or a bundle to a new file."""
-    files.write_json(spark, path, encode(fitted))
+    """Write a cleaner, a selection, a preprocessor or a bundle to a new file. It appears once its tables are there."""
+
+    def copied(table: str) -> str:
+        name = f"table-{uuid.uuid4().hex[:12]}.parquet"
+        spark.read.parquet(table).write.parquet(_beside(path, name))
+        return name
+
+    files.write_json(spark, path, encode(_with_tables(fitted, copied)))
 
 
 def load(spark: SparkSession, path: str):
-    return decode(files.read_json(spark, path))
+    return _with_tables(decode(files.read_json(spark, path)), lambda name: _beside(path, name))
 
 
 def saved_and_reloaded(spark: SparkSession, path: str, fitted):

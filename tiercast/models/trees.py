@@ -1,261 +1,279 @@
-"""Growing batches of decision trees from histograms that Spark sums over all rows.
+"""Decision trees for the jobs that fit many ensembles at once, grown from sums over all training rows.
 
-One pass adds one level to every tree of every model being trained. Each task counts its rows into per-node
-histograms, the histograms are summed across the cluster, and the best splits are chosen on the executors.
+Spark ML fits one ensemble at a time, with its own passes (``spark_trees``). A search fits hundreds, so here they share
+theirs: a step sums each open node's rows by feature and bin, and splits the node at the best of all thresholds.
+
+Amounts are rounded to a fixed binary grid. Their sums are then exact, so no layout of the rows can change a split.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 import numpy as np
 
 from tiercast.features.preprocessor import Preprocessor
 from tiercast.features.training_set import TRAINED, TrainingSet
-from tiercast.models.base import Estimator, Fit, sample_features, sigmoid
+from tiercast.models.base import Estimator, Fit, sigmoid
 from tiercast.operators.blocks import Block
+from tiercast.operators.radix_select import select_quantiles
+from tiercast.schema import MAX_TREE_DEPTH
 
-_CODES = 256
-_BINNING_ROWS = 8_192
+BINS = 256
 
-# Features share a histogram as long as it has no more slots than this, and keeps this many rows per cell.
-_SHARED_SLOTS = 1_024
-_ROWS_PER_CELL = 3
+_GRID = 2.0**-22
+_POISSON_SHARES = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
 
-# Row weights are looked up in a table of this many equally likely entries.
-_WEIGHT_BITS = 10
-_LEVELS = (np.arange(2**_WEIGHT_BITS) + 0.5) / 2**_WEIGHT_BITS
-_POISSON_WEIGHTS = np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(k) for k in range(9)]), _LEVELS)
 
+def on_grid(amounts: np.ndarray) -> np.ndarray:
+    return np.rint(amounts / _GRID) * _GRID
 
-@dataclass(frozen=True, eq=False)
-class Binning:
-    """Up to 255 thresholds per feature, at its quantiles.
 
-    A *cut* is one threshold of one feature. Cuts are numbered from 1, feature by feature; cut 0 sends no row right.
-    """
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(len(ordered) > 0, ordered[1:] != ordered[:-1]))
 
-    edges: tuple[np.ndarray, ...]
 
-    @classmethod
-    def of(cls, sample: np.ndarray) -> "Binning":
-        def edges_of(values: np.ndarray) -> np.ndarray:
-            marks = np.unique(values)
-            if len(marks) > _CODES:
-                marks = np.unique(np.quantile(values, np.linspace(0, 1, _CODES), method="nearest"))
-            return (marks[1:] + marks[:-1]) / 2
+@dataclass(frozen=True, eq=False)
+class Binning:
+    """Thresholds between each feature's exact quantiles. These include its extremes, so any varying flag has one."""
 
-        return cls(tuple(map(edges_of, sample.T)))
+    edges: tuple[np.ndarray, ...]
 
-    @property
-    def sizes(self) -> np.ndarray:
-        return np.array([len(edges) for edges in self.edges])
+    def codes(self, features: np.ndarray) -> np.ndarray:
+        """Per row and feature, how many thresholds it exceeds."""
+        return np.column_stack(list(map(np.searchsorted, self.edges, features.T))).astype(np.uint8)
 
     def examples(self, fit: Fit, block: Block, side: str = TRAINED) -> tuple[Block, "BinnedRows"]:
         rows, features = fit.examples(block, side)
-        return rows, rows.reuse(self, lambda: BinnedRows(self, features))
+        return rows, rows.reuse(self, lambda: BinnedRows(self.codes(features)))
 
 
 def fit_binnings(data: TrainingSet, fits: Sequence[Fit]) -> dict[Preprocessor, Binning]:
-    return {chain: Binning.of(sample) for chain, sample in sample_features(data, fits, _BINNING_ROWS).items()}
+    def between(quantiles: Sequence[float]) -> np.ndarray:
+        marks = np.unique(quantiles)
+        return (marks[1:] + marks[:-1]) / 2
 
+    distinct = list({fit.preprocessor: fit for fit in fits}.values())
+    levels = np.linspace(0, 1, BINS)
+    found = select_quantiles(data.shards, distinct, lambda fit, block: fit.examples(block)[1].T, levels, False)
+    return {fit.preprocessor: Binning(tuple(map(between, own.values()))) for fit, own in zip(distinct, found)}
 
-class BinnedRows:
-    """A block as trees see it: per feature, how many thresholds each row exceeds; per cut, a bit for every row."""
 
-    def __init__(self, binning: Binning, features: np.ndarray):
-        self.size = len(features)
-        self.codes = np.array(list(map(np.searchsorted, binning.edges, features.T)), np.uint8)
-        self._flags = self.codes[binning.sizes == 1]
-        exceeds = [row > np.arange(cuts, dtype=np.uint8)[:, None] for row, cuts in zip(self.codes, binning.sizes)]
-        self.goes_right = np.concatenate([np.packbits(bits, axis=1) for bits in (self.codes[:1] < 0, *exceeds)])
+class BinnedRows:
+    """A block's ``codes``, and a list of those above zero: a row in the lowest bin lies right of no threshold."""
 
-    @cached_property
-    def flag_patterns(self) -> tuple[np.ndarray, np.ndarray]:
-        """The combinations of the two-valued features that occur, one per column, and which of them each row has."""
-        keys = (1 << np.arange(len(self._flags))) @ self._flags
-        _, first, pattern = np.unique(keys, return_index=True, return_inverse=True)
-        return self._flags[:, first], pattern.astype(np.uint16)
+    def __init__(self, codes: np.ndarray):
+        self.codes = codes
+        self.rows, self.features = map(np.ascontiguousarray, np.nonzero(codes))
+        self.bins = codes[self.rows, self.features].astype(np.int64)
 
 
 @dataclass(frozen=True, eq=False)
 class Trees:
-    """Equally deep trees as the cuts of their nodes, level by level, and the values of the deepest nodes.
+    """The nodes of ``count`` trees, roots first. A row goes to ``left``, or to the node after it if it exceeds the cut.
 
-    Node i belongs to tree ``i % count``. On a level of w nodes, it has the children i (left) and i + w (right).
+    A leaf leads to itself.
     """
 
     count: int
-    cuts: tuple[np.ndarray, ...]
-    values: np.ndarray
-
-    @property
-    def depth(self) -> int:
-        return len(self.cuts)
-
-    def paths(self, rows: BinnedRows) -> np.ndarray:
-        """For each tree and row, the turns taken as the bits of a number. A node's rows are routed as one bit set."""
-        inside = np.empty((self.count << self.depth, rows.goes_right.shape[1]), np.uint8)
-        inside[: self.count] = 255
-        paths = np.zeros((self.count, rows.size), np.uint16)
-        for level, cuts in enumerate(self.cuts):
-            left = inside[: len(cuts)]
-            right = inside[len(cuts) : 2 * len(cuts)]
-            np.bitwise_and(left, rows.goes_right.take(cuts, axis=0, out=right, mode="clip"), out=right)
-            left ^= right
-            turned = np.bitwise_or.reduce(right.reshape(1 << level, self.count, right.shape[1]))
-            paths |= np.unpackbits(turned, axis=1, count=rows.size) * np.uint16(1 << level)
-        return paths
-
-    def leaves(self, rows: BinnedRows) -> np.ndarray:
-        return self.paths(rows) * np.intp(self.count) + np.arange(self.count)[:, None]
-
-    def total(self, rows: BinnedRows) -> np.ndarray:
-        return self.values.take(self.leaves(rows), mode="clip").sum(axis=0, dtype=float)
-
+    depth: int
+    feature: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
 
-@dataclass(frozen=True, eq=False)
-class _Slots:
-    """The slot of each row (per tree, where trees differ), and for each cut the slots that lie right of it."""
+    @classmethod
+    def roots(cls, count: int) -> "Trees":
+        empty = cls(count, 0, *(np.empty(0, kind) for kind in (np.int16, np.uint8, np.int32, float)))
+        return empty.with_leaves(np.zeros(count))
+
+    def with_leaves(self, values: np.ndarray) -> "Trees":
+        """A copy with further nodes."""
+        added = {
+            "feature": np.zeros(len(values), np.int16),
+            "cut": np.full(len(values), BINS - 1, np.uint8),
+            "left": np.arange(len(self.left), len(self.left) + len(values), dtype=np.int32),
+            "value": values,
+        }
+        return replace(self, **{name: np.concatenate([getattr(self, name), new]) for name, new in added.items()})
+
+    def descend(self, codes: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        own = codes.take(self.feature.take(nodes) + np.arange(0, codes.size, codes.shape[1]))
+        return np.add(self.left.take(nodes), own > self.cut.take(nodes), dtype=np.int64)
+
+    def leaves(self, codes: np.ndarray) -> np.ndarray:
+        """For each tree and row, the node where it ends."""
+        nodes = np.arange(self.count)[:, None].repeat(len(codes), axis=1)
+        for _ in range(self.depth):
+            nodes = self.descend(codes, nodes)
+        return nodes
+
+    def total(self, codes: np.ndarray) -> np.ndarray:
+        return self.value.take(self.leaves(codes)).sum(axis=0)
 
-    of_row: np.ndarray
-    right_of_cut: np.ndarray
 
-    @property
-    def count(self) -> int:
-        return self.right_of_cut.shape[1]
+@dataclass(frozen=True, eq=False)
+class Histogram:
+    """The summed pull and weight of the occupied ``cells``, which number an open node, a feature and a bin."""
 
-    def crossed(self, other: "_Slots") -> "_Slots":
-        """Slots for all combinations of both, so that one scatter serves the cuts of several features."""
-        sides = [self.right_of_cut.repeat(other.count, axis=1), np.tile(other.right_of_cut, self.count)]
-        return _Slots(self.of_row * other.count + other.of_row, np.vstack(sides))
+    cells: np.ndarray
+    pull: np.ndarray
+    weight: np.ndarray
 
-    def sums_right(self, nodes: np.ndarray, width: int, amounts: np.ndarray) -> np.ndarray:
-        by_slot = np.zeros((self.count, width), np.complex64)
-        np.add.at(by_slot.ravel(), (nodes + self.of_row * np.uint32(width)).ravel(), amounts)
-        return self.right_of_cut.astype(np.float32) @ by_slot.view(np.float32)
+    @classmethod
+    def of(cls, cells: np.ndarray, pull: np.ndarray, weight: np.ndarray) -> "Histogram":
+        if cells.max(initial=0) < 8 * len(cells):
+            weights = np.bincount(cells, weight)
+            occupied = np.flatnonzero(weights > 0)
+            return cls(occupied, np.bincount(cells, pull).take(occupied), weights.take(occupied))
+        # Sorting the cells with their positions in the low bits is much faster than an argsort.
+        bits = len(cells).bit_length()
+        tagged = np.sort(cells << bits | np.arange(len(cells)))
+        order, ordered = tagged & (1 << bits) - 1, tagged >> bits
+        starts = _starts(ordered)
+        places = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(cells)))
+        return cls(ordered.take(starts), np.bincount(places, pull.take(order)), np.bincount(places, weight.take(order)))
+
+    def __add__(self, other: "Histogram") -> "Histogram":
+        pairs = ((self.cells, other.cells), (self.pull, other.pull), (self.weight, other.weight))
+        return Histogram.of(*map(np.concatenate, pairs))
 
 
 @dataclass(frozen=True)
 class GrowthRules:
-    """``row_share`` of ``None`` means a bootstrap sample. ``thresholds`` is how many a level tries per feature."""
+    """``row_share`` of ``None`` means a bootstrap sample. With ``max_leaves``, a step splits only the best node."""
 
     depth: int
-    thresholds: int
     min_leaf: float
-    feature_share: float = 1.0
+    feature_share: float | str = 1.0
     row_share: float | None = 1.0
     penalty: float = 0.0
+    max_leaves: int | None = None
 
     def __post_init__(self):
-        if not 1 <= self.depth <= 16:
-            raise ValueError("a tree's depth must lie between 1 and 16")
+        if not 1 <= self.depth <= MAX_TREE_DEPTH:
+            raise ValueError(f"a tree's depth must lie between 1 and {MAX_TREE_DEPTH}")
+
+    def features_per_node(self, width: int) -> int:
+        return max(1, math.isqrt(width) if self.feature_share == "sqrt" else int(self.feature_share * width))
 
 
 @dataclass(frozen=True, eq=False)
 class Growth:
-    """Trees under construction. ``splittable`` marks the deepest nodes that hold enough rows to split again.
-
-    Each tree and level tries an evenly spaced subset of the thresholds at a random offset. That keeps histograms
-    small, and an ensemble still uses every threshold. ``sizes`` is the number of thresholds of each feature.
-    """
+    """Trees under construction. Each ``open`` node has a depth, and the features that it is to try."""
 
     trees: Trees
-    sizes: np.ndarray
     rules: GrowthRules
     seed: tuple[int, ...]
-    splittable: np.ndarray
+    open: np.ndarray
+    depths: np.ndarray
+    tried: np.ndarray
+    steps: int = 0
 
     @classmethod
-    def start(cls, count: int, binning: Binning, rules: GrowthRules, seed: tuple[int, ...]) -> "Growth":
-        return cls(Trees(count, (), np.zeros(count, np.float32)), binning.sizes, rules, seed, np.ones(count, bool))
-
-    @property
-    def is_full_grown(self) -> bool:
-        return self.trees.depth == self.rules.depth
-
-    def row_weights(self, rows: Block) -> np.ndarray:
-        """How often each tree counts each row. It follows from the row's key, so every pass sees the same sample."""
+    def start(cls, count: int, width: int, rules: GrowthRules, seed: tuple[int, ...]) -> "Growth":
+        growth = cls(Trees.roots(count), rules, seed, np.arange(count), np.zeros(count, int), np.empty((0, width)))
+        return replace(growth, tried=growth._drawn_features(count, 0))
+
+    def _drawn_features(self, nodes: int, step: int) -> np.ndarray:
+        width = self.tried.shape[1]
+        drawn = np.tile(np.arange(width) < self.rules.features_per_node(width), (nodes, 1))
+        return drawn if drawn.all() else np.random.default_rng([*self.seed, 1, step]).permuted(drawn, axis=1)
+
+    def row_counts(self, rows: Block) -> np.ndarray:
+        """How often each tree counts each row. It follows from the row's key, so every step sees the same sample."""
+        if self.rules.row_share == 1:
+            return np.ones((self.trees.count, len(rows)))
+        multipliers = np.random.default_rng(self.seed).integers(2**64, size=(self.trees.count, 1), dtype=np.uint64) | 1
+        luck = ((multipliers * rows.draws(self.seed[0])) >> 11).astype(np.int64) / 2.0**53
         share = self.rules.row_share
-        shape = (self.trees.count, 1)
-        if share == 1:
-            return np.ones(shape, np.float32)
-        table = (_POISSON_WEIGHTS if share is None else _LEVELS < share).astype(np.float32)
-        multipliers = np.random.default_rng(self.seed).integers(2**32, size=shape, dtype=np.uint32) | 1
-        picks = (multipliers * rows.draws(self.seed[0]).astype(np.uint32)) >> (32 - _WEIGHT_BITS)
-        return table.take(picks, mode="clip")
-
-    def _grid(self) -> list[tuple[int, int, int, np.ndarray]]:
-        """Per many-valued feature: ``(feature, cuts, shift, offsets)``. A row's slot is ``code + offset >> shift``."""
-        source = np.random.default_rng([*self.seed, 1, self.trees.depth])
-        noise = source.integers(_CODES, size=(len(self.sizes), self.trees.count), dtype=np.uint16)
-        grid = []
-        for feature, size in enumerate(self.sizes.tolist()):
-            if size > 1:
-                shift = (size // self.rules.thresholds).bit_length()
-                grid.append((feature, math.ceil(size / 2**shift), shift, noise[feature] % 2**shift))
-        return grid
-
-    def histogram(self, rows: Block, binned: BinnedRows, pull: np.ndarray, weight: np.ndarray | float) -> np.ndarray:
-        """Sums of ``pull`` and ``weight`` per splittable node: over all its rows, then right of each tried cut.
-
-        The two amounts travel as the parts of one complex number, so that one scatter adds both.
-        """
-        width = int(self.splittable.sum()) + 1
-        nodes = (np.cumsum(self.splittable) * self.splittable).take(self.trees.leaves(binned), mode="clip")
-        amounts = (self.row_weights(rows) * (pull + 1j * weight).astype(np.complex64)).ravel()
-        patterns, pattern = binned.flag_patterns
-        groupings = [_Slots(pattern, np.vstack([np.ones(patterns.shape[1]), patterns]))]
-        for feature, cuts, shift, offsets in self._grid():
-            own = _Slots(binned.codes[feature] + offsets[:, None] >> shift, 1 - np.tri(cuts, cuts + 1))
-            if groupings[-1].count * own.count <= min(_SHARED_SLOTS, amounts.size / width / _ROWS_PER_CELL):
-                own = groupings.pop().crossed(own)
-            groupings.append(own)
-        sums = [slots.sums_right(nodes, width, amounts) for slots in groupings]
-        return np.concatenate(sums).reshape(-1, width, 2)[:, 1:].transpose(2, 0, 1).copy()
-
-    def _candidates(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each row of a histogram, its feature and the cut that it stands for in each tree."""
-        before = np.cumsum(self.sizes) - self.sizes
-        flags = np.flatnonzero(self.sizes == 1)
-        features = [0, *flags]
-        cuts = [np.append(0, before[flags] + 1)[:, None].repeat(self.trees.count, axis=1)]
-        for feature, count, shift, offsets in self._grid():
-            features += [feature] * count
-            cuts.append(before[feature] + (np.arange(1, count + 1)[:, None] << shift) - offsets)
-        return np.array(features), np.concatenate(cuts)
-
-    def deepen(self, histogram: np.ndarray) -> "Growth":
-        """Split every node where that lowers the loss most, given the histogram of all rows."""
+        return (np.searchsorted(_POISSON_SHARES, luck) if share is None else luck < share).astype(float)
+
+    def sums(self, binned: BinnedRows, nodes: np.ndarray, pull: np.ndarray, weight: np.ndarray) -> tuple:
+        """The open nodes' total pull and weight, and their histogram. The three arrays have a row per tree."""
+        closed, width = self.tried.shape
+        place_of = np.full(len(self.trees.left), closed)
+        place_of[self.open] = np.arange(closed)
+        places = np.where(weight > 0, place_of.take(nodes), closed)
+        totals = [np.bincount(places.ravel(), amount.ravel(), closed)[:closed] for amount in (pull, weight)]
+        lines = (places * width).take(binned.rows, axis=1) + binned.features
+        live = np.flatnonzero(np.append(self.tried, np.zeros(width, bool)).take(lines))
+        samples = (np.arange(len(nodes))[:, None] * nodes.shape[1] + binned.rows).take(live)
+        return *totals, Histogram.of((lines * BINS + binned.bins).take(live), pull.take(samples), weight.take(samples))
+
+    def _best_splits(self, pull: np.ndarray, weight: np.ndarray, histogram: Histogram) -> tuple[np.ndarray, ...]:
+        """Per open node that gains by a split: the first cell right of its best one, the gain and the right sums."""
+        damping = self.rules.penalty + _GRID**2
+        lines = histogram.cells // BINS
+        places = lines // self.tried.shape[1]
+        starts = _starts(lines)
+        sizes = np.diff(starts, append=len(lines))
+        lasts = np.repeat(starts + sizes - 1, sizes)
+        running = [(np.cumsum(amount), amount) for amount in (histogram.pull, histogram.weight)]
+        right_pull, right_weight = (so_far.take(lasts) - so_far + amount for so_far, amount in running)
+        left_pull, left_weight = pull.take(places) - right_pull, weight.take(places) - right_weight
+        merit = left_pull**2 / (left_weight + damping) + right_pull**2 / (right_weight + damping)
+        merit *= np.minimum(left_weight, right_weight) >= self.rules.min_leaf
+        unsplit = pull**2 / (weight + damping)
+        highest = unsplit * (1 + 1e-12) + _GRID**2
+        np.maximum.at(highest, places, merit)
+        best = np.flatnonzero(merit == highest.take(places))
+        best = best[_starts(places[best])]
+        return best, merit[best] - unsplit[places[best]], right_pull[best], right_weight[best]
+
+    def split(self, pull: np.ndarray, weight: np.ndarray, histogram: Histogram) -> "Growth":
+        """Take one step, given the ``sums`` of all rows. A node that no drawn feature can split tries all next."""
         rules = self.rules
-        trees = self.trees
-        at = np.flatnonzero(self.splittable)
-        features, cuts = self._candidates()
-        right = histogram.copy()
-        right[:, 0] = 0
-        left = histogram[:, :1] - right
-
-        damping = np.float32(rules.penalty + 1e-9)
-        merit = left[0] ** 2 / (np.abs(left[1]) + damping) + right[0] ** 2 / (right[1] + damping)
-        enough = np.minimum(left[1], right[1]) >= np.maximum(rules.min_leaf - 1e-3, 1e-4 * histogram[1, 0])
-        gain = (merit - merit[0]) * enough
-        if rules.feature_share < 1:
-            # A feature that isn't drawn for a node only counts there if no drawn one can split it.
-            luck = np.random.default_rng([*self.seed, 2, trees.depth]).random((len(self.sizes), len(at)))
-            gain *= np.where(luck < rules.feature_share, np.float32(1), np.float32(1e-9))[features]
-        best = gain.argmax(axis=0)
-
-        level = len(self.splittable)
-        chosen = np.zeros(level, np.int32)
-        values = np.tile(trees.values, 2)
-        splittable = np.zeros(2 * level, bool)
-        chosen[at] = cuts[best, at % trees.count]
-        for children, sums in ((at, left), (at + level, right)):
-            pull, weight = sums[:, best, np.arange(len(at))]
-            values[children] = pull / (weight + damping)
-            splittable[children] = weight >= 2 * rules.min_leaf - 1e-3
-        return replace(self, trees=Trees(trees.count, (*trees.cuts, chosen), values), splittable=splittable)
+        best, gain, right_pull, right_weight = self._best_splits(pull, weight, histogram)
+        line, right_bin = np.divmod(histogram.cells[best], BINS)
+        at, feature = np.divmod(line, self.tried.shape[1])
+        left_bin = np.maximum(histogram.cells[best - 1] - line * BINS, 0) * (best > 0)
+
+        waiting = ~self.tried.all(axis=1)
+        retried = np.ones_like(self.tried)
+        retried[at] = self.tried[at]
+        waiting[at] = True
+        chosen = np.argsort(-gain, kind="stable")[:1] if rules.max_leaves else slice(None)
+        at = at[chosen]
+        waiting[at] = False
+
+        damping = rules.penalty + _GRID**2
+        right = (right_pull[chosen], right_weight[chosen])
+        sides = [(pull[at] - right[0], weight[at] - right[1]), right]
+        trees = self.trees.with_leaves(np.column_stack([summed / (mass + damping) for summed, mass in sides]).ravel())
+        children = np.arange(len(self.trees.left), len(trees.left))
+        trees.value[self.open] = pull / (weight + damping)
+        trees.feature[self.open[at]] = feature[chosen]
+        trees.cut[self.open[at]] = (left_bin + right_bin - 1)[chosen] // 2
+        trees.left[self.open[at]] = children[::2]
+
+        depths = np.concatenate([self.depths[waiting], np.repeat(self.depths[at] + 1, 2)])
+        growing = (depths < rules.depth) & (len(trees.left) < 2 * (rules.max_leaves or math.inf) - 1)
+        return replace(
+            self,
+            trees=replace(trees, depth=int(depths.max(initial=trees.depth))),
+            open=np.concatenate([self.open[waiting], children])[growing],
+            depths=depths[growing],
+            tried=np.concatenate([retried[waiting], self._drawn_features(len(children), self.steps + 1)])[growing],
+            steps=self.steps + 1,
+        )
+
+
+class Seedbed:
+    """A task's rows as one ``Growth`` sees them. Between steps they only move down a level."""
+
+    def __init__(self, growth: Growth, rows: Block, binned: BinnedRows, pull: np.ndarray, weight: np.ndarray | float):
+        counts = growth.row_counts(rows)
+        self._binned = binned
+        self._amounts = (counts * on_grid(pull), counts * np.maximum(on_grid(weight), _GRID))
+        self._nodes = growth.trees.leaves(binned.codes)
+
+    def leaves(self, trees: Trees) -> np.ndarray:
+        self._nodes = trees.descend(self._binned.codes, self._nodes)
+        return self._nodes
+
+    def sums(self, growth: Growth) -> tuple:
+        return growth.sums(self._binned, self.leaves(growth.trees), *self._amounts)
 
 
 @dataclass(frozen=True, eq=False)
@@ -270,8 +288,8 @@ class Ensemble(Estimator):
     logistic: bool = False
 
     def output(self, features, rows=None):
-        binned = BinnedRows(self.binning, features)
-        total = self.base + self.scale * sum((batch.total(binned) for batch in self.batches), np.zeros(len(features)))
+        codes = self.binning.codes(features)
+        total = self.base + self.scale * sum((batch.total(codes) for batch in self.batches), np.zeros(len(features)))
         if self.logistic:
             return sigmoid(total)
         return np.clip(total, *self.limits) if self.limits else total

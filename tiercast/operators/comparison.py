@@ -73,23 +73,26 @@ def _corrected_p_value(difference: Column) -> Column:
     )
 
 
-def paired_comparison(board: DataFrame, fold_scores: DataFrame, metric: str, decimals: int = 9) -> DataFrame:
-    """Test each model of kind 'advanced', fold by fold, against the best of kind 'model'.
-
-    ``board`` holds ``model``, ``kind``, ``fit_seconds`` and the pooled ``metric``. Differences are rounded to
-    ``decimals``, so that equal scores don't differ by noise.
-    """
+def _challengers(board: DataFrame, metric: str) -> DataFrame:
+    """Each model of kind 'advanced' beside the best of kind 'model'."""
     simple_score = F.when(F.col("kind") == "model", F.col(metric))
-    challengers = board.withColumn(
-        "rival", over_board(_of_best(F.struct("model", metric, "fit_seconds"), simple_score))
-    )
-    challengers = challengers.where(F.col("kind") == "advanced").select(
+    rival = over_board(_of_best(F.struct("model", metric, "fit_seconds"), simple_score))
+    return board.withColumn("rival", rival).where(F.col("kind") == "advanced").select(
         "model",
         F.col("rival.model").alias("reference_model"),
         F.col(f"rival.{metric}").alias("reference_score"),
         (F.col(metric) - F.col(f"rival.{metric}")).alias("pooled_gap"),
         F.try_divide("fit_seconds", "rival.fit_seconds").alias("fit_time_ratio"),
     )
+
+
+def paired_comparison(board: DataFrame, fold_scores: DataFrame, metric: str, decimals: int = 9) -> DataFrame:
+    """Test each model of kind 'advanced', fold by fold, against the best of kind 'model'.
+
+    ``board`` holds ``model``, ``kind``, ``fit_seconds`` and the pooled ``metric``. Differences are rounded to
+    ``decimals``, so that equal scores don't differ by noise.
+    """
+    challengers = _challengers(board, metric)
     defined = fold_scores.select("model", "fold", "score").dropna()
     paired = challengers.join(defined, "model").join(
         defined.toDF("reference_model", "fold", "rival_score"), ["reference_model", "fold"]
@@ -118,13 +121,41 @@ def paired_comparison(board: DataFrame, fold_scores: DataFrame, metric: str, dec
     )
 
 
+def with_paired_tests(board: DataFrame, fold_scores: DataFrame, metric: str, decimals: int = 9) -> DataFrame:
+    """The board's advanced models with their ``paired_comparison`` and the signed-rank test's ``p_wilcoxon``.
+
+    The lists of scores hold every fold, undefined ones too. A model without any pair of scores has 0 ``folds``.
+    """
+    tested = paired_comparison(board, fold_scores, metric, decimals)
+    challengers = _challengers(board, metric)
+    in_order = F.sort_array(F.collect_list(F.struct("fold", "score")))["score"]
+    listed = fold_scores.groupBy("model").agg(in_order.alias("fold_scores"))
+    ranks = signed_rank_table(fold_scores, 1).select("model_a", "model_b", F.col("p_value").alias("p_wilcoxon"))
+    pair = {"model_a": F.least("model", "reference_model"), "model_b": F.greatest("model", "reference_model")}
+    return (
+        board.join(challengers, "model")
+        .join(tested.drop(*challengers.columns[1:], "fold_scores", "reference_scores"), "model", "left")
+        .join(listed, "model", "left")
+        .join(listed.toDF("reference_model", "reference_scores"), "reference_model", "left")
+        .withColumns(pair)
+        .join(ranks, list(pair), "left")
+        .drop(*pair)
+        .fillna({"folds": 0})
+    )
+
+
 def verdict_sentence() -> Column:
-    """A row of ``paired_comparison`` in words: the gain, the evidence, the cost and what to do."""
+    """A row of ``paired_comparison`` with a ``tuned`` flag in words: gain, evidence, cost and what to do."""
+    subject = F.concat("model", F.when(F.col("tuned"), " (tuned)").otherwise(" (untuned)"))
     advice = F.when(F.col("verdict") == "better", "Adopt it.").otherwise("Keep the baseline.")
     evidence = F.coalesce(F.format_number("p_value", 4), F.lit("undefined"))
     cost = F.coalesce(F.concat(F.format_number("fit_time_ratio", 1), F.lit("x the")), F.lit("an unknown"))
-    template = "%s scores %+.4f against %s and wins %d of %d folds (p %s), at %s fit time. %s"
-    return F.format_string(template, "model", "delta", "reference_model", "folds_won", "folds", evidence, cost, advice)
+    result = F.format_string(
+        "scores %+.4f against %s and wins %d of %d folds (p %s)",
+        "delta", "reference_model", "folds_won", "folds", evidence,
+    )
+    result = F.when(F.col("folds") > 0, result).otherwise("has no fold to compare")
+    return F.format_string("%s %s, at %s fit time. %s", subject, result, cost, advice)
 
 
 def _rank_sum_distribution(doubled_ranks: Column) -> Column:
@@ -137,8 +168,8 @@ def _rank_sum_distribution(doubled_ranks: Column) -> Column:
     return F.aggregate(doubled_ranks, F.array(F.lit(1.0)), add_rank)
 
 
-def signed_rank_table(fold_scores: DataFrame) -> DataFrame:
-    """Wilcoxon's exact signed-rank test between every two models that share at least two scored folds."""
+def signed_rank_table(fold_scores: DataFrame, min_folds: int = 2) -> DataFrame:
+    """Wilcoxon's exact signed-rank test between every two models that share at least ``min_folds`` scored folds."""
     defined = fold_scores.select("model", "fold", "score").dropna()
     pair = ["model_a", "model_b"]
     differences = (
@@ -164,7 +195,7 @@ def signed_rank_table(fold_scores: DataFrame) -> DataFrame:
     testable = F.col("folds") > 0
     at_most = F.aggregate(F.slice("chances", 1, observed + 1), F.lit(0.0), lambda total, chance: total + chance)
     at_least = 1 - at_most + F.col("chances")[observed]
-    return ranked.where(F.col("shared_folds") >= 2).select(
+    return ranked.where(F.col("shared_folds") >= min_folds).select(
         *pair,
         "folds",
         (observed / 2).alias("w_plus"),

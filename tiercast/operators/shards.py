@@ -11,7 +11,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,9 @@ from tiercast.operators.blocks import MEMORY, Block, add, record_batch, to_arrow
 from tiercast.schema import KEY
 from tiercast.session import materialize, ship_package, shuffle_width
 
-# Shards have up to about MAX_SHARD_ROWS rows. They are cut smaller to occupy the cluster, down to the session setting.
+# Shards have up to about MAX_SHARD_ROWS rows, and are cut smaller to occupy the cluster. A session may set both limits.
 MAX_SHARD_ROWS = 200_000
+MAX_SHARD_ROWS_SETTING = "spark.tiercast.maxShardRows"
 MIN_SHARD_ROWS_SETTING = "spark.tiercast.minShardRows"
 BLOCK_ROWS = 8_192
 
@@ -92,7 +93,7 @@ class Scans:
         return list(totals or [None] * len(jobs))
 
 
-class _Dealt:
+class Dealt:
     """Jobs dealt to lanes in turn and packed lane by lane, so that a task unpacks only its own."""
 
     def __init__(self, jobs: Sequence, lanes: int):
@@ -109,19 +110,27 @@ class _Dealt:
     def __getitem__(self, index: int):
         return self.of_lane(index % self.lanes)[index]
 
-    def open(self, batches: Iterator[pa.RecordBatch], block_rows: int) -> tuple[dict[int, object], list[pa.Table]]:
-        """The jobs of the task's lane, and its shard cut into equal pieces of at most ``block_rows``."""
-        received = [batch for batch in batches if len(batch)]
-        if not received:
-            return {}, []
-        shard = pa.Table.from_batches(received).combine_chunks()
-        size = math.ceil(len(shard) / math.ceil(len(shard) / block_rows))
-        return self.of_lane(shard["lane"][0].as_py()), [shard.slice(at, size) for at in range(0, len(shard), size)]
+    def open(self, batches: Iterator[pa.RecordBatch], block_rows: int) -> tuple[dict[int, object], Iterator[pa.Table]]:
+        """The jobs of the task's lane, and its rows as a stream of pieces of at most ``block_rows``."""
+        pieces = _pieces(batches, block_rows)
+        first = next(pieces, None)
+        return ({}, pieces) if first is None else (self.of_lane(first["lane"][0].as_py()), chain([first], pieces))
 
 
-def _layout(size: int, cores: int, smallest: int) -> tuple[int, int]:
+def _pieces(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    waiting = []
+    for batch in filter(len, batches):
+        table = pa.Table.from_batches([*waiting, batch])
+        full = len(table) - len(table) % rows
+        yield from (table.slice(start, rows) for start in range(0, full, rows))
+        waiting = list(filter(len, table.slice(full).to_batches()))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _layout(size: int, cores: int, smallest: int, largest: int) -> tuple[int, int]:
     """The numbers of shards and lanes. Shards are rounded up so that no core idles through a last wave of tasks."""
-    needed = max(1, math.ceil(size / MAX_SHARD_ROWS), min(cores, size // smallest))
+    needed = max(1, math.ceil(size / largest), min(cores, size // smallest))
     lanes = min(max(1, cores // needed), _MAX_LANES)
     wave = cores // lanes
     return min(math.ceil(needed / wave) * wave, 2 * needed), lanes
@@ -139,6 +148,7 @@ class Shards:
     size: int
     count: int
     lanes: int
+    fits_one_task: bool
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Shards":
@@ -146,11 +156,12 @@ class Shards:
         ship_package(spark)
         size = rows.count()
         smallest = int(spark.conf.get(MIN_SHARD_ROWS_SETTING, str(_MIN_SHARD_ROWS)))
-        count, lanes = _layout(size, spark.sparkContext.defaultParallelism, smallest)
+        largest = int(spark.conf.get(MAX_SHARD_ROWS_SETTING, str(MAX_SHARD_ROWS)))
+        count, lanes = _layout(size, spark.sparkContext.defaultParallelism, smallest, largest)
         copies = rows.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         partition = F.pmod(F.xxhash64(KEY), F.lit(count)).cast("int") * lanes + F.col("lane")
         frame = materialize(copies.repartitionById(count * lanes, partition).sortWithinPartitions(KEY))
-        return cls(frame, size, count, lanes)
+        return cls(frame, size, count, lanes, size <= largest)
 
     @property
     def rows(self) -> DataFrame:
@@ -161,15 +172,20 @@ class Shards:
     ) -> list:
         """For each job, the sum of ``partial(job, block)`` over all blocks. A job of ``None`` is skipped.
 
-        With ``finish``, the sum is completed on an executor and only ``finish(job, sum)`` comes back.
+        With ``finish``, the sum is completed on an executor and only ``finish(job, sum)`` comes back. While all
+        jobs' sums fit in memory, a task streams many shards into them, so that partial results follow the cores.
         """
-        dealt, parts = _Dealt(jobs, self.lanes), self.count
+        dealt, frame, parts = Dealt(jobs, self.lanes), self.frame, self.count
+        streams = len(jobs) <= _JOBS_IN_MEMORY
+        if streams and parts > (cores := frame.sparkSession.sparkContext.defaultParallelism):
+            frame, parts = frame.coalesce(cores), cores
         conclude = finish and (lambda index, total: finish(dealt[index], total))
         conclude_in_scan = conclude if parts == 1 else None
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             mine, pieces = dealt.open(batches, block_rows)
             part = TaskContext.get().partitionId() // dealt.lanes
+            pieces = pieces if streams else list(pieces)
             indices = list(mine)
             for start in range(0, len(indices), _JOBS_IN_MEMORY):
                 totals = dict.fromkeys(indices[start : start + _JOBS_IN_MEMORY])
@@ -180,7 +196,7 @@ class Shards:
                 for index, total in totals.items():
                     yield _partial_row(index, part, conclude_in_scan(index, total) if conclude_in_scan else total)
 
-        partials = self.frame.mapInArrow(scan, _PARTIALS)
+        partials = frame.mapInArrow(scan, _PARTIALS)
         while parts > (1 if finish else _FETCHED_PARTS):
             parts = math.ceil(parts / _FAN_IN)
             partials = _merge_level(partials, len(jobs), parts, conclude if parts == 1 else None)
@@ -189,7 +205,7 @@ class Shards:
 
     def emit(self, jobs: Sequence, produce: Callable, schema: str) -> DataFrame:
         """The rows that ``produce(job, block)`` gives, as columns by name, for every job and block."""
-        dealt = _Dealt(jobs, self.lanes)
+        dealt = Dealt(jobs, self.lanes)
         struct = StructType.fromDDL(schema)
         arrow_schema = to_arrow_schema(struct)
 
@@ -203,7 +219,7 @@ class Shards:
 
     def remember(self, jobs: Sequence, compute: Callable) -> "Shards":
         """Store one number per job and row, ``compute(job, block)``, for later passes to read."""
-        dealt = _Dealt(jobs, self.lanes)
+        dealt = Dealt(jobs, self.lanes)
         slots = math.ceil(len(jobs) / self.lanes)
         kept = self.frame.drop(MEMORY).schema
 
@@ -211,12 +227,12 @@ class Shards:
             mine, pieces = dealt.open(batches, BLOCK_ROWS)
             for piece in pieces:
                 block = Block.of(piece, dealt.lanes)
-                memory = np.zeros((len(piece), slots), np.float32)
+                memory = np.zeros((len(piece), slots))
                 for index, job in mine.items():
                     memory[:, index // dealt.lanes] = compute(job, block)
                 yield from piece.select(kept.names).append_column(MEMORY, to_arrow(memory)).to_batches()
 
-        schema = StructType([*kept, *StructType.fromDDL(f"{MEMORY} array<float>")])
+        schema = StructType([*kept, *StructType.fromDDL(f"{MEMORY} array<double>")])
         return replace(self, frame=materialize(self.frame.mapInArrow(scan, schema)))
 
 

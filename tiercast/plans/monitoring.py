@@ -6,17 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiercast.functions.aggregates import sample_skew
-from tiercast.functions.columns import any_of, finite, holds, is_finite, stacked
-from tiercast.models.bundle import PREDICTED, Bundle, live_bundle
+from tiercast.functions.columns import any_of, finite, holds, stacked
+from tiercast.models.bundle import Bundle, live_bundle
 from tiercast.operators import drift
-from tiercast.operators.joins import latest_per_key
 from tiercast.operators.metrics import regression_scorecard
 from tiercast.operators.quantiles import summarize
 from tiercast.plans.scoring import scored_snapshots
-from tiercast.schema import KEY, MEMBERSHIP, NUMERICS, TIER_PERCENTILES
+from tiercast.schema import KEY, MEMBERSHIP, NUMERICS, PREDICTED, TIER_PERCENTILES
 from tiercast.session import materialize
 from tiercast.sources.reports import Reports
-from tiercast.sources.tables import read_table, snapshots
+from tiercast.sources.tables import latest_outcomes, read_table, snapshots
 
 
 def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +94,7 @@ def _week_start() -> Column:
 
 def _weekly_accuracy(spark: SparkSession, data_dir: str, bundle: Bundle) -> DataFrame:
     """Per week of batches, the metrics of the snapshots that have an outcome, and the two alerts."""
-    reported = read_table(spark, data_dir, "realized_values").where(is_finite("actual_value"))
-    outcomes = latest_per_key(reported, ["snapshot_id"], ["observed_at", "report_id"])
-    labelled = scored_snapshots(spark, data_dir, bundle).join(outcomes, "snapshot_id")
+    labelled = scored_snapshots(spark, data_dir, bundle).join(latest_outcomes(spark, data_dir), "snapshot_id")
     labelled = labelled.select(
         _week_start(), "snapshot_id", F.col("actual_value").alias("actual"), F.col(PREDICTED).alias("predicted")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.config import RunConfig
-from tiercast.models.bundle import PREDICTED, Bundle, Registry, live_bundle
+from tiercast.models.bundle import Bundle, Registry, live_bundle
 from tiercast.models.catalog import poly_ridge
 from tiercast.models.fitting import fit_one
 from tiercast.operators.joins import union_all
@@ -12,7 +12,7 @@ from tiercast.operators.metrics import regression_scorecard
 from tiercast.operators.splits import with_id_split
 from tiercast.plans.candidates import rule_board
 from tiercast.plans.preparation import pass_gate, process_splits, with_fills
-from tiercast.schema import KEY, TARGET
+from tiercast.schema import KEY, PREDICTED, TARGET
 from tiercast.session import concurrently
 from tiercast.sources.reports import Reports, report_table
 from tiercast.sources.tables import valued_customers

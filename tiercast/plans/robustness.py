@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tiercast.functions.columns import finite, holds, seeded_hash
 from tiercast.models import storage
-from tiercast.models.bundle import PREDICTED, Bundle, live_bundle
-from tiercast.schema import COUNT, INPUTS, MEMBERSHIP, NUMERICS, SEED, MissingColumnsError
+from tiercast.models.bundle import Bundle, live_bundle
+from tiercast.schema import COUNT, INPUTS, MEMBERSHIP, NUMERICS, PREDICTED, SEED, MissingColumnsError
 from tiercast.session import concurrently, materialize
 from tiercast.sources.reports import Reports, report_table
 from tiercast.sources.tables import snapshots

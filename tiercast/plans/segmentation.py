@@ -1,38 +1,27 @@
 """Behavioural segments. A customer is the point of their five logged, standardised numerics."""
 
-import random
-from functools import partial
+from itertools import product
 
-from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiercast.functions.columns import whole_division
+from tiercast.config import RunConfig
 from tiercast.functions.geometry import paired_squared_distances
-from tiercast.models.search import Integers, Uniform
 from tiercast.operators.blocks import Block
-from tiercast.operators.joins import union_all
-from tiercast.operators.ranking import GROUP_ROWS, with_random_position
 from tiercast.operators.shards import Shards
-from tiercast.schema import KEY, SEED
+from tiercast.schema import KEY
+from tiercast.segments import methods
 from tiercast.segments.density import density_labels
 from tiercast.segments.indices import Segmentations
 from tiercast.segments.kmeans import Centres, fit_kmeans, numbered_by_lowest_id
-from tiercast.segments.mixture import COVARIANCE_FORMS, Mixture, fit_mixtures
-from tiercast.segments.points import behaviour_points, label_points
+from tiercast.segments.methods import SEGMENTS
+from tiercast.segments.mixture import Mixture, fit_mixtures
+from tiercast.segments.points import behaviour_points
 from tiercast.segments.ward import fit_ward
-from tiercast.session import concurrently, materialize, spread
-from tiercast.sources.reports import Reports, report_table
+from tiercast.session import materialize, spread
+from tiercast.sources.reports import Reports
 from tiercast.sources.tables import measured_customers, read_table
 
-SEGMENTS = 4
-
-# The settings that the search tries for each method.
-PARTITION_COUNTS = (2, 3, 4, 5, 6, 8)
-MIXTURE_COUNTS = (2, 3, 4, 5, 6)
-DENSITY_RADIUS = Uniform(0.3, 1.8)
-DENSITY_MIN_POINTS = Integers(3, 19)
-
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour_points(measured_customers(spark, data_dir))
@@ -53,11 +42,13 @@ def kmeans_segments(spark: SparkSession, data_dir: str, k: int = SEGMENTS) -> Da
     return points.emit([centres], produce, f"{KEY} bigint, segment int, distance double")
 
 
-def ward_segments(spark: SparkSession, data_dir: str, cuts: tuple[int, ...] = (2, 4, 8)) -> DataFrame:
+def ward_segments(
+    spark: SparkSession, data_dir: str, cuts: tuple[int, ...] = (2, 4, 8), config: RunConfig = RunConfig()
+) -> DataFrame:
     """Build a nested hierarchy of segments by minimum-variance merging, and cut it at several levels."""
     points = Shards.of(_points(spark, data_dir))
     names = [f"segment_{k}" for k in cuts]
-    levels = numbered_by_lowest_id(points, fit_ward(points, cuts))
+    levels = numbered_by_lowest_id(points, fit_ward(points, cuts, config.micro_clusters, config.seed))
 
     def produce(job: list[Centres], block: Block) -> dict:
         return {KEY: block[KEY]} | {name: level.labels(block["point"]) for name, level in zip(names, job)}
@@ -102,68 +93,24 @@ def segment_silhouette(spark: SparkSession, data_dir: str, anchors: int = 2_048)
     return silhouettes.select("segment", "customers", "silhouette", "overall_silhouette")
 
 
-def _scored_trials(spark: SparkSession, trials: list[tuple], label) -> DataFrame:
-    """The trials of one method with their silhouettes. If the method breaks, they stay, unscored, with the error."""
-    layout = "labelling int, model string, trial int, k int, radius double, min_points int"
-    listed = report_table(spark, [(position, *trial) for position, trial in enumerate(trials)], layout)
-    error = None
-    try:
-        scores = materialize(Segmentations(label()).overall_silhouettes().drop("n"))
-    except (ValueError, PythonException) as failure:
-        scores = report_table(spark, [], "labelling int, n_clusters int, silhouette double")
-        error = repr(failure)
-    return listed.join(scores, "labelling", "left").drop("labelling").withColumn("error", F.lit(error).cast("string"))
-
-
 def cluster_count_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, density_draws: int = 15
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RunConfig = RunConfig()
 ) -> DataFrame:
-    """Search each clustering method's settings, above all the number of segments, by silhouette."""
-    points = Shards.of(_points(spark, data_dir))
-    source = random.Random(SEED)
-    densities = [(DENSITY_RADIUS.draw(source), DENSITY_MIN_POINTS.draw(source)) for _ in range(density_draws)]
-    mixtures = [(k, form, None) for form in COVARIANCE_FORMS for k in MIXTURE_COUNTS]
-
-    def by_count(model: str, counts: tuple[int, ...]) -> list[tuple]:
-        return [(model, trial, k, None, None) for trial, k in enumerate(counts, 1)]
-
-    methods = [
-        (
-            by_count("kmeans", PARTITION_COUNTS),
-            lambda: label_points(points, fit_kmeans(points, [(k, None) for k in PARTITION_COUNTS])),
-        ),
-        (by_count("ward", PARTITION_COUNTS), lambda: label_points(points, fit_ward(points, PARTITION_COUNTS))),
-        (
-            [trial for form in COVARIANCE_FORMS for trial in by_count(f"mixture_{form}", MIXTURE_COUNTS)],
-            lambda: label_points(points, fit_mixtures(points, mixtures)),
-        ),
-        (
-            [("density", trial, None, *settings) for trial, settings in enumerate(densities, 1)],
-            lambda: density_labels(points.rows, densities),
-        ),
-    ]
-    trials = union_all(concurrently(spark, *[partial(_scored_trials, spark, *method) for method in methods]))
-    place = F.row_number().over(Window.partitionBy("model").orderBy(F.col("silhouette").desc_nulls_last(), "trial"))
-    results = trials.withColumn("best", (place == 1) & F.col("silhouette").isNotNull())
-    return Reports(spark, "cluster_count_search", output_dir).table("search_results", results).drop("error")
-
-
-def cluster_stability(spark: SparkSession, data_dir: str, subsamples: int = 5, k: int = SEGMENTS) -> DataFrame:
+    """Search each clustering method's settings, above all the number of segments, by silhouette.
+
+    A trial whose arithmetic breaks down stays unscored, with its error in the written table, and stops no other.
+    """
+    settings = methods.search_methods(config.search_draws, config.seed)
+    trials = methods.search_segmentations(Shards.of(_points(spark, data_dir)), settings, config)
+    return methods.write_trials(trials, Reports(spark, "cluster_count_search", output_dir)).drop("error")
+
+
+def cluster_stability(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """Refit k-means and the mixture on random 80% subsamples, to tell real structure from an accident of the sample."""
-    points = _points(spark, data_dir)
-    numbers = list(range(1, subsamples + 1))
-    subsets = [f"in_subsample_{number}" for number in numbers]
-    draws = with_random_position(points.select(KEY, F.explode(F.lit(numbers)).alias("subsample")), groups=["subsample"])
-    drawn = F.col("position") <= whole_division(F.col(GROUP_ROWS) * 4, 5)
-    flags = [F.bool_or(drawn & (F.col("subsample") == number)).alias(name) for number, name in zip(numbers, subsets)]
-    shards = Shards.of(materialize(points.join(draws.groupBy(KEY).agg(*flags).hint("merge"), KEY)))
-    centres, mixtures = concurrently(
-        spark,
-        lambda: fit_kmeans(shards, [(k, subset) for subset in subsets]),
-        lambda: fit_mixtures(shards, [(k, "full", subset) for subset in subsets]),
-    )
-    labelled = label_points(shards, [*centres, *mixtures], dict(enumerate(subsets * 2)))
-    scores = Segmentations(labelled).overall_silhouettes()
+    subsamples = config.folds
+    points, subsets = methods.with_subsamples(_points(spark, data_dir), subsamples, config.seed)
+    refitted = methods.segmented(points, list(product((methods.KMEANS, methods.MIXTURE), subsets)), config)
+    scores = refitted.overall_silhouettes(config.silhouette_anchors)
     of_model = Window.partitionBy("model")
     return scores.withColumn("model", F.when(F.col("labelling") < subsamples, "kmeans").otherwise("mixture")).select(
         "model",

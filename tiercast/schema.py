@@ -13,6 +13,7 @@ DIVERSITY = "product_category_diversity"
 MEMBERSHIP = "loyalty_program_membership"
 TARGET = "estimated_lifetime_value"
 CHURNED = "churned"
+PREDICTED = "predicted_clv"
 
 NUMERICS = (COUNT, AOV, FIRST, LAST, DIVERSITY)
 INPUTS = (*NUMERICS, MEMBERSHIP)
@@ -34,6 +35,9 @@ TIER_PERCENTILES = (50, 80, 95)
 SEED = 42
 FOLDS = 5
 
+# The deepest tree that Spark ML grows. It stands for unlimited depth.
+MAX_TREE_DEPTH = 30
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that a job needs. An absent column is never imputed."""

@@ -6,19 +6,20 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tiercast.functions.columns import finite, seeded_hash
 from tiercast.functions.geometry import paired_squared_distances, squared_distances
 from tiercast.operators.blocks import to_numpy
-from tiercast.operators.joins import attach, union_all
+from tiercast.operators.joins import attach
 from tiercast.schema import KEY, NUMERICS, SEED
 from tiercast.segments.points import squared_distance
 from tiercast.session import materialize, ship_package
 
-# The points that stand in for a large segment, and how many of those or of centroids are broadcast at a time.
+# The points that stand in for a large segment, and how many of those or of centroids meet in one task.
 ANCHORS = 512
 BROADCAST_POINTS = 250_000
 
@@ -74,34 +75,56 @@ def _worst_ratio(rows: pa.RecordBatch, segments: pa.Table) -> list[np.ndarray]:
     return [worst]
 
 
-def _measure(rows: DataFrame, segments: pa.Table, compute: Callable, keep: list[str], results: str) -> DataFrame:
-    """``compute(rows, segments of their labelling)`` for all rows, against one broadcast batch of segments."""
-    shared = rows.sparkSession.sparkContext.broadcast(segments)
-    added = StructType.fromDDL(results)
+def _measure(
+    rows: DataFrame, segments: DataFrame, parts: int, compute: Callable, keep: list[str], results: str
+) -> DataFrame:
+    """``compute(rows, segments of their labelling)`` for all rows, once for each of the segments' ``parts``.
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A single part is broadcast. Several meet bounded pieces of the rows in tasks of their own.
+    """
+    schema = StructType([*rows.select(keep).schema, *StructType.fromDDL(results)])
+
+    def measured(batches: Iterator[pa.RecordBatch], known: pa.Table) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for labelling in pc.unique(batch["labelling"]):
-                own, others = (side.filter(pc.equal(side["labelling"], labelling)) for side in (batch, shared.value))
+                own, others = (side.filter(pc.equal(side["labelling"], labelling)) for side in (batch, known))
                 step = math.ceil(_MATRIX_CELLS / max(len(others), ANCHORS))
                 for start in range(0, len(own) if len(others) else 0, step):
                     piece = own.slice(start, step)
-                    yield pa.record_batch([*piece.select(keep).columns, *compute(piece, others)], [*keep, *added.names])
+                    yield pa.record_batch([*piece.select(keep).columns, *compute(piece, others)], schema.names)
 
-    return rows.mapInArrow(scan, StructType([*rows.select(keep).schema, *added]))
+    if parts == 1:
+        shared = rows.sparkSession.sparkContext.broadcast(segments.toArrow())
+        return rows.mapInArrow(lambda batches: measured(batches, shared.value), schema)
+
+    def meet(piece: pa.Table, part: pa.Table) -> pa.Table:
+        found = list(measured(piece.to_batches(), part))
+        return pa.Table.from_batches(found) if found else to_arrow_schema(schema).empty_table()
+
+    def dealt(table: DataFrame, by: list[str], own: tuple[str, int], other: tuple[str, int]) -> GroupedData:
+        places = [
+            F.pmod(F.hash(*by), F.lit(own[1])).alias(own[0]),
+            F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))).alias(other[0]),
+        ]
+        return table.select(*[F.col(name).alias(name) for name in table.columns], *places).groupBy("piece", "part")
+
+    pieces = ("piece", rows.count() // BROADCAST_POINTS + 1)
+    meetings = dealt(rows, keep, pieces, ("part", parts)).cogroup(dealt(segments, _SEGMENT, ("part", parts), pieces))
+    return meetings.applyInArrow(meet, schema)
 
 
 class Segmentations:
     """Judges labelled points ``(labelling, customer_id, segment, point)``; each labelling stands alone.
 
-    An index is null for a labelling with fewer than two segments, or with as many as points.
+    An index is null for a labelling with fewer than two segments, or with as many as points. The table is read
+    several times and not stored, since labelling points again is cheaper than keeping a copy per labelling.
     """
 
     def __init__(self, labelled: DataFrame, dimensions: int = len(NUMERICS), broadcast_points: int = BROADCAST_POINTS):
         ship_package(labelled.sparkSession)
         self._axes = range(dimensions)
         self._broadcast_points = broadcast_points
-        labelled = materialize(labelled.select(*_SEGMENT, KEY, "point"))
+        self.labelled = labelled = labelled.select(*_SEGMENT, KEY, "point")
         coordinates = [F.col("point")[axis] for axis in self._axes]
         self.profiles = materialize(
             labelled.groupBy(_SEGMENT).agg(
@@ -115,10 +138,8 @@ class Segmentations:
             "squared_distance", squared_distance("point", "centroid", dimensions)
         )
 
-    def _batches(self, segments: DataFrame, points: int) -> list[DataFrame]:
-        """The segments in parts that are each small enough to broadcast."""
-        count = max(1, math.ceil(points / self._broadcast_points))
-        return [segments.where(F.pmod(F.xxhash64(*_SEGMENT), F.lit(count)) == part) for part in range(count)]
+    def _parts(self, points: int) -> int:
+        return max(1, math.ceil(points / self._broadcast_points))
 
     def _with_overall(self, segments: DataFrame, **indices) -> DataFrame:
         """Add aggregates over all segments of a labelling, null where indices are undefined."""
@@ -156,14 +177,11 @@ class Segmentations:
         customers = F.col("customers")
         anchored = materialize(self._anchored(anchors))
         keep = [*_SEGMENT, KEY, "customers"]
-        batches = self._batches(anchored, anchored.agg(F.sum(F.size("anchors"))).first()[0] or 0)
+        parts = self._parts(anchored.agg(F.sum(F.size("anchors"))).first()[0] or 0)
         points = self.members.select(*keep, "point")
-        parts = (_measure(points, batch.toArrow(), _own_and_next, keep, "own double, next double") for batch in batches)
-        if len(batches) == 1:
-            distances = next(parts)
-        else:
-            closest = [F.min("own").alias("own"), F.min("next").alias("next")]
-            distances = union_all(map(materialize, parts)).groupBy(keep).agg(*closest)
+        distances = _measure(points, anchored, parts, _own_and_next, keep, "own double, next double")
+        if parts > 1:
+            distances = distances.groupBy(keep).agg(F.min("own").alias("own"), F.min("next").alias("next"))
 
         own = F.try_divide(F.col("own") * customers, customers - 1)
         other = F.col("next")
@@ -178,11 +196,8 @@ class Segmentations:
         """Per segment, its ``scatter`` and ``worst_ratio``, and the two indices of its labelling."""
         scatters = self.members.groupBy(_SEGMENT).agg(F.avg(F.sqrt("squared_distance")).alias("scatter"))
         segments = materialize(self.profiles.join(scatters, _SEGMENT))
-        parts = [
-            materialize(_measure(segments, batch.toArrow(), _worst_ratio, _SEGMENT, "ratio double"))
-            for batch in self._batches(segments, segments.count())
-        ]
-        worst = union_all(parts).groupBy(_SEGMENT).agg(F.max(finite("ratio")).alias("worst_ratio"))
+        ratios = _measure(segments, segments, self._parts(segments.count()), _worst_ratio, _SEGMENT, "ratio double")
+        worst = ratios.groupBy(_SEGMENT).agg(F.max(finite("ratio")).alias("worst_ratio"))
 
         size = F.col("customers")
         k = F.count("*")
@@ -197,7 +212,7 @@ class Segmentations:
         )
         return judged.withColumn("worst_ratio", F.when(F.col("defined"), F.col("worst_ratio"))).drop("defined")
 
-    def overall_silhouettes(self) -> DataFrame:
+    def overall_silhouettes(self, anchors: int = ANCHORS) -> DataFrame:
         """One row per labelling: ``n``, ``n_clusters`` and ``silhouette``."""
         overall = F.round("overall_silhouette", 10).alias("silhouette")
-        return self.silhouettes().select("labelling", "n", "n_clusters", overall).distinct()
+        return self.silhouettes(anchors).select("labelling", "n", "n_clusters", overall).distinct()

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from tiercast.functions.geometry import spread_out, squared_distances
 from tiercast.operators.blocks import Block
+from tiercast.operators.iteration import report_unconverged
 from tiercast.operators.shards import Shards
 from tiercast.schema import KEY, SEED
 from tiercast.segments.points import label_points, members, sample_points
 
 STARTING_SAMPLE = 2_048
+MAX_PASSES = 300
 
 _WARM_UP_STEPS = 20
-_MAX_PASSES = 100
 _SETTLED_SHIFT = 1e-5
 
 
@@ -71,7 +72,11 @@ class _Start:
 
 
 def fit_kmeans(
-    points: Shards, problems: Sequence[tuple[int, str | None]], starts: int = 10, seed: int = SEED
+    points: Shards,
+    problems: Sequence[tuple[int, str | None]],
+    starts: int = 10,
+    seed: int = SEED,
+    max_passes: int = MAX_PASSES,
 ) -> list[Centres]:
     """For each ``(k, subset)``, the best of several starts by the sum of squared distances over all its points."""
     samples = sample_points(points, [subset for _, subset in problems], STARTING_SAMPLE, seed)
@@ -79,13 +84,15 @@ def fit_kmeans(
         [_Start(subset, starting_centres(samples[subset], k, (seed, start))) for start in range(starts)]
         for k, subset in problems
     ]
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         moving = [start for group in rivals for start in group if not start.settled]
         if not moving:
             break
         for start, totals in zip(moving, points.total(moving, _Start.tally)):
             start.advance(*totals)
-    return [min(group, key=lambda start: start.cost).centres for group in rivals]
+    best = [min(group, key=lambda start: start.cost) for group in rivals]
+    report_unconverged("k-means", sum(not start.settled for start in best), max_passes)
+    return [start.centres for start in best]
 
 
 def numbered_by_lowest_id(points: Shards, labellers: Sequence[Centres]) -> list[Centres]:

@@ -30,9 +30,9 @@ def standardised(coordinates: Sequence[Column], learn_from: DataFrame) -> Column
     return F.array(*scaled).alias("point")
 
 
-def behaviour_points(customers: DataFrame, *keep: str) -> DataFrame:
-    """Customers with positive numerics as their five standardised logs."""
-    return customers.select(KEY, *keep, standardised([F.log(name) for name in NUMERICS], customers))
+def behaviour_points(customers: DataFrame, *keep: str, learn_from: DataFrame | None = None) -> DataFrame:
+    """Customers with positive numerics as their five logs, standardised by themselves or by other customers."""
+    return customers.select(KEY, *keep, standardised([F.log(name) for name in NUMERICS], learn_from or customers))
 
 
 def squared_distance(left: str, right: str, dimensions: int) -> Column:

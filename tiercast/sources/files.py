@@ -3,12 +3,19 @@
 import json
 import math
 import uuid
-from dataclasses import fields, is_dataclass
+from dataclasses import dataclass, fields, is_dataclass
 
 import numpy as np
 from pyspark.sql import Row, SparkSession
 
 
+@dataclass(frozen=True)
+class StoredTable:
+    """A Parquet table that belongs to a fitted object, and is saved and loaded along with it."""
+
+    path: str
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

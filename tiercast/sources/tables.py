@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiercast.functions.columns import all_of, is_finite, is_positive, loyalty
+from tiercast.operators.joins import latest_per_key
 from tiercast.schema import CHURNED, INPUTS, KEY, LOYALTY, MEMBERSHIP, NUMERICS, TARGET, require_columns
 
 _INPUT_FIELDS = ", ".join(f"{name} double" for name in NUMERICS) + f", {MEMBERSHIP} string"
@@ -74,6 +75,12 @@ def snapshots(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, "scoring_batches").select("snapshot_id", *columns).distinct()
 
 
+def latest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest finite ``actual_value`` reported for each snapshot."""
+    reported = read_table(spark, data_dir, "realized_values").where(is_finite("actual_value"))
+    return latest_per_key(reported, ["snapshot_id"], ["observed_at", "report_id"]).select("snapshot_id", "actual_value")
+
+
 def logged_predictions(spark: SparkSession, data_dir: str, prediction: str = "predicted") -> DataFrame:
     """Each logged forecast once, where both the outcome and ``prediction`` are finite."""
     logged = read_table(spark, data_dir, "value_predictions").where(is_finite("actual") & is_finite(prediction))
