@@ -5,7 +5,7 @@ from tiercast.models.bundle import live_bundle
 from tiercast.plans.ingestion import ingest_customer_files, ingest_lines
 from tiercast.plans.scoring import score_customer_files, score_lines
 from tiercast.schema import AOV, DATA_COLUMNS, INPUTS, MEMBERSHIP, TARGET
-from tiercast.sources.csv_files import read_lines
+from tiercast.sources.csv_files import extra_columns, file_headers, parse_records, read_lines
 from tiercast.sources.reports import Reports
 
 HEADER = ",".join(DATA_COLUMNS)
@@ -53,8 +53,8 @@ def test_each_line_is_judged_by_the_header_of_its_own_file(spark, tmp_path):
 
 
 def test_scoring_files_needs_no_target_and_carries_extra_columns(spark, data_dir, tmp_path):
-    header = ",".join(["remark", "shop", *DATA_COLUMNS])
-    lines = as_lines(spark, {"f": [header, '" say ""hi"", ",north,3,50,200,NA,0.2,Paused,junk', "x,y,z"]})
+    header = ",".join(["remark", "shop", *DATA_COLUMNS, "shop", "Tier", "a.b"])
+    lines = as_lines(spark, {"f": [header, '" say ""hi"", ",north,3,50,200,NA,0.2,Paused,junk,south,gold,c', "x,y,z"]})
     bundle = live_bundle(spark, data_dir)
     good, bad = sorted(score_lines(lines, bundle, Reports(spark, "score", str(tmp_path))).collect())
     typed = spark.createDataFrame([(3.0, 50.0, 200.0, float("nan"), 0.2, "Paused")], INPUTS)
@@ -62,7 +62,16 @@ def test_scoring_files_needs_no_target_and_carries_extra_columns(spark, data_dir
     assert bad[2:] == ("bad_row", None, None, None, None)
     parts = map(pd.read_csv, (tmp_path / "scored_customers").glob("*.csv"))
     (written,) = (record for part in parts for record in part.to_dict("records"))
-    assert written["remark"] == good.remark and written[MEMBERSHIP] == "Paused" and "north" in written["other_fields"]
+    assert written["remark"] == good.remark and written[MEMBERSHIP] == "Paused"
+    extras = {"shop": "north", TARGET: "junk", "shop_": "south", "Tier_": "gold", "a.b": "c"}
+    assert {name: written[name] for name in extras} == extras
+
+
+def test_columns_beyond_the_limit_are_kept_as_json(spark):
+    lines = as_lines(spark, {"one": ["n,x,y", "1,a,b"], "two": ["x,n", "c,2"]})
+    headers = file_headers(lines, ["n"])
+    found = parse_records(lines, headers, ["n"]).withColumns(extra_columns(headers, ["n"], limit=1))
+    assert sorted(found.select("x", "other_fields").collect()) == [("a", '[{"name":"y","text":"b"}]'), ("c", None)]
 
 
 def test_real_files_are_numbered_across_splits(spark, tmp_path):

@@ -8,15 +8,15 @@ from tests.comparing import assert_same_rows, run_duckdb
 from tiercast.jobs import duckdb_statements
 from tiercast.models.bundle import live_bundle
 from tiercast.operators.drift import schema_changes
-from tiercast.plans.scoring import current_values, upsert_scores
+from tiercast.plans.scoring import current_values, nightly_score_upsert, upsert_scores
 from tiercast.schema import AOV, COUNT, KEY, MissingColumnsError
 from tiercast.sources import files
-from tiercast.sources.arrivals import increments
+from tiercast.sources.arrivals import increments, undelivered
 from tiercast.sources.keyed_table import KeyedTable
 from tiercast.sources.tables import read_table
 from tiercast.streaming.customer_summary import running_summary
-from tiercast.streaming.runner import UpsertSink, drain, read_stream, replay
-from tiercast.streaming.scoring import hourly_drift
+from tiercast.streaming.runner import BYTES_PER_TRIGGER_SETTING, UpsertSink, drain, read_stream, replay
+from tiercast.streaming.scoring import hourly_drift, stream_scoring
 
 
 def test_nightly_scores_survive_late_repeated_and_broken_increments(spark, data_dir, tmp_path):
@@ -31,6 +31,35 @@ def test_nightly_scores_survive_late_repeated_and_broken_increments(spark, data_
     assert_same_rows(table.read().select(expected.column_names).toArrow(), expected)
 
 
+@pytest.mark.parametrize("job", [nightly_score_upsert, stream_scoring])
+def test_a_second_run_copies_and_scores_nothing(run, spark, data_dir, job):
+    first = run(job)
+    written = set(first.folder.rglob("*"))
+    assert_same_rows(job(spark, data_dir, str(first.folder)).toArrow(), first.table)
+    assert set(first.folder.rglob("*")) == written
+
+
+def test_only_new_arrivals_are_delivered_unless_old_ones_turn_up(spark, tmp_path):
+    def delivered(*days: int) -> list[int]:
+        log = spark.createDataFrame([[day] for day in days], "day int")
+        log = log.withColumn("arrived_at", F.expr("make_timestamp_ntz(2025, 1, day, 0, 0, 0.000001)"))
+        parts = undelivered(log, 2, files.Journal(spark, str(tmp_path)))
+        return sorted(row.day for part in parts for row in part.collect())
+
+    found = [delivered(*days) for days in ((), (1, 3), (1, 3), (1, 3, 4, 5), (1, 2, 3, 4, 5), (1, 2, 3, 4, 5))]
+    assert found == [[], [1, 3], [], [4, 5], [1, 2, 3, 4, 5], []]
+
+
+def test_a_stream_follows_a_live_folder_in_bounded_batches(spark, data_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BYTES_PER_TRIGGER_SETTING, "1")
+    for arrivals in increments(read_table(spark, data_dir, "scoring_batches"), 2):
+        arrivals.repartition(2).write.mode("append").parquet(str(tmp_path / "live"))
+        found = stream_scoring(session, data_dir, str(tmp_path / "run"), source_dir=str(tmp_path / "live"))
+    assert_same_rows(found.toArrow(), run_duckdb(duckdb_statements()["stream_scoring"], data_dir))
+    assert len(list((tmp_path / "run" / "checkpoint" / "commits").glob("[0-9]*"))) == 4
+
+
 def test_a_keyed_table_compacts_and_ignores_unfinished_writes(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], ["version"], max_folders=2)
     for version in (2, 3, 1):

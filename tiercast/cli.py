@@ -13,7 +13,7 @@ from tiercast.config import config_from_dict
 from tiercast.jobs import all_jobs
 from tiercast.models.bundle import read_bundle
 from tiercast.plans.ingestion import ingest_lines
-from tiercast.plans.scoring import score_lines, score_table
+from tiercast.plans.scoring import TOP_PLACES, report_lines, report_scores, score_table
 from tiercast.session import build_session
 from tiercast.sources.csv_files import read_lines
 from tiercast.sources.files import read_json
@@ -31,11 +31,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="the folder that holds the input tables")
     run.add_argument("--config", help="a JSON file of run settings")
     run.add_argument("--registry", help="the folder that keeps bundles between retraining runs")
+    run.add_argument("--source", help="a live folder of Parquet files for a stream to follow")
 
     score = commands.add_parser("score", help="score customers with a bundle")
     score.add_argument("--input", required=True, help="a Parquet table or a folder of CSV files")
     score.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     score.add_argument("--bundle", required=True, help="a bundle.json file or a Parquet table of bundles")
+    score.add_argument("--top", type=int, default=TOP_PLACES, help="how many of the most valuable customers to list")
 
     ingest = commands.add_parser("ingest", help="validate and load training CSV files")
     ingest.add_argument("--input", required=True, help="a folder of CSV files")
@@ -53,11 +55,22 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace, reports: Report
         options["config"] = config_from_dict(read_json(spark, arguments.config))
     if arguments.registry:
         options["registry_dir"] = arguments.registry
+    if arguments.source:
+        options["source_dir"] = arguments.source
     if refused := sorted(options.keys() - accepted.keys()):
         raise ValueError(f"{arguments.job} takes no {', '.join(refused)}")
     return reports.table(f"result-{datetime.now(UTC):%Y%m%dT%H%M%S}", job(spark, arguments.data, **options))
 
 
+def _score(spark: SparkSession, arguments: argparse.Namespace, reports: Reports) -> DataFrame:
+    """Write the scored rows, and return the report on them."""
+    bundle = read_bundle(spark, arguments.bundle)
+    if arguments.format == "csv":
+        return report_lines(read_lines(spark, arguments.input), bundle, reports, arguments.top)
+    scored = score_table(spark, arguments.input, arguments.bundle, reports.folder)
+    return report_scores(scored, bundle, reports, arguments.top)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Returns the exit code: 1 if a gate stayed closed or the input was refused, else 0."""
     arguments = _parser().parse_args(argv)
@@ -73,13 +86,11 @@ def main(argv: Sequence[str] | None = None) -> int:
             result = _run_job(spark, arguments, reports)
         elif arguments.command == "ingest":
             result = ingest_lines(read_lines(spark, arguments.input), reports)
-        elif arguments.format == "csv":
-            result = score_lines(read_lines(spark, arguments.input), read_bundle(spark, arguments.bundle), reports)
         else:
-            result = score_table(spark, arguments.input, arguments.bundle, reports.folder)
+            result = _score(spark, arguments, reports)
     except (GateClosed, ValueError, FileExistsError, AnalysisException) as refusal:
         print(f"stopped: {refusal}", file=sys.stderr)
         return 1
     result.show()
     print(f"outputs are in {reports.folder}")
-    return result.first().exit_code if "exit_code" in result.columns else 0
+    return max(row.exit_code for row in result.collect()) if "exit_code" in result.columns else 0

@@ -2,19 +2,31 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiercast.models.bundle import PREDICTED, Bundle, live_bundle, read_bundle
+from tiercast.config import CleaningConfig
+from tiercast.features.cleaning import neighbour_fill_names
+from tiercast.features.imputation import with_fills_of
+from tiercast.features.training_set import TrainingSet
+from tiercast.models import storage
+from tiercast.models.bundle import Bundle, live_bundle, read_bundle
+from tiercast.models.catalog import poly_ridge
+from tiercast.models.fitting import fit_one
 from tiercast.operators.joins import latest_per_key
-from tiercast.schema import KEY, require_columns
+from tiercast.operators.score_report import score_summary, top_scored
+from tiercast.schema import KEY, PREDICTED, TARGET, require_columns
 from tiercast.session import concurrently, materialize
 from tiercast.sources import csv_files
-from tiercast.sources.arrivals import increments
+from tiercast.sources.arrivals import undelivered
+from tiercast.sources.files import Journal
 from tiercast.sources.keyed_table import KeyedTable
 from tiercast.sources.reports import Reports
-from tiercast.sources.tables import read_table
+from tiercast.sources.tables import read_table, valued_customers
 
+TOP_PLACES = 10
+
+_PARSING = ("status", "missing_columns", "reason", "line_text")
 _SNAPSHOT_ORDER = ("extracted_at", "snapshot_id")
 
 
@@ -39,29 +51,86 @@ def score_customers(spark: SparkSession, data_dir: str, output_dir: str | None =
     return scored.select("snapshot_id", KEY, "batch_date", "campaign", "note", PREDICTED, "tier")
 
 
-def score_lines(lines: DataFrame, bundle: Bundle, reports: Reports) -> DataFrame:
-    """Score lines of CSV files. Scored rows are written as CSV; bad rows and rejected files are written apart.
+def score_with_neighbour_fill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train and save a bundle that fills gaps from the most similar training customers, and score with that alone.
+
+    ``filled_values`` lists what each snapshot's missing numerics were filled with.
+    """
+    reports = Reports(spark, "score_with_neighbour_fill", output_dir)
+    train, cleaning = valued_customers(spark, data_dir), CleaningConfig(numeric_fill="knn")
+    fitted = Bundle.from_fit(fit_one(TrainingSet(train, TARGET, cleaning), poly_ridge()), train)
+    bundle = storage.saved_and_reloaded(spark, reports.path("bundle.json"), fitted)
+
+    filled = with_fills_of(bundle.cleaner, read_table(spark, data_dir, "scoring_batches").distinct())
+    fills = neighbour_fill_names(cleaning)
+    scored = bundle.score(filled).withColumn("filled_values", F.array_compact(F.array(*fills))).drop(*fills)
+    return reports.table("scored_customers", scored).select("snapshot_id", "filled_values", PREDICTED, "tier")
+
+
+def report_scores(scored: DataFrame, bundle: Bundle, reports: Reports, places: int = TOP_PLACES) -> DataFrame:
+    """Write the summary and the most valuable rows of any scored table, and return the summary."""
+    reports.table("top_customers", top_scored(scored, places, ties=bundle.input_columns))
+    return reports.table("report", score_summary(scored, bundle.tier_labels))
+
 
-    Files differ in their extra columns, so the output has the customer id and the remark as columns, and any further
-    fields, untouched and by name, as JSON in ``other_fields``.
+def _scored_records(lines: DataFrame, bundle: Bundle, reports: Reports) -> DataFrame:
+    """Every line with its status. A scored one has its inputs, value and tier, and its other columns in ``carried``.
+
+    Scored rows are written as CSV; bad rows and rejected files are written apart.
     """
-    carried = {"customer_ref": KEY, "remark": "remark"}
-    headers = csv_files.file_headers(lines, bundle.input_columns, list(carried.values()))
+    known = (KEY, "remark")
+    headers = csv_files.file_headers(lines, bundle.input_columns, known)
     scored = bundle.score(csv_files.parse_records(lines, headers, bundle.input_columns))
+    taken = ("file_name", "line_no", *bundle.input_columns, *known, PREDICTED, "tier", "place")
+    carried = {name: csv_files.field_named(name) for name in known} | csv_files.extra_columns(headers, taken)
+    fields = F.struct([F.nullif(text, F.lit("")).alias(name) for name, text in carried.items()])
 
     accepted = F.col("status") == csv_files.OK
-    outputs = {name: F.nullif(csv_files.field_named(field), F.lit("")) for name, field in carried.items()}
-    outputs |= {PREDICTED: F.col(PREDICTED), "tier": F.col("tier"), "other_fields": csv_files.other_fields()}
+    outputs = {PREDICTED: F.col(PREDICTED), "tier": F.col("tier"), "carried": fields}
     withheld = scored.withColumns({name: F.when(accepted, value) for name, value in outputs.items()})
     records = materialize(withheld.drop(*csv_files.LAYOUT))
-    written = records.where(accepted).select("file_name", "line_no", *bundle.input_columns, *outputs)
     concurrently(
         reports.spark,
-        lambda: reports.csv("scored_customers", written),
+        lambda: reports.csv("scored_customers", _as_delivered(records.where(accepted))),
         lambda: reports.table("bad_rows", csv_files.bad_rows(records)),
         lambda: reports.table("rejected_files", csv_files.rejected_files(headers)),
     )
-    return records.select("file_name", "line_no", "status", *carried, PREDICTED, "tier")
+    return records
+
+
+def _as_delivered(records: DataFrame) -> DataFrame:
+    return records.select(*records.drop(*_PARSING, "carried").columns, "carried.*")
+
+
+def score_lines(lines: DataFrame, bundle: Bundle, reports: Reports) -> DataFrame:
+    """Score lines of CSV files. The written rows have every column of every file, untouched and under its own name."""
+    reference = F.col("carried")[KEY].alias("customer_ref")
+    records = _scored_records(lines, bundle, reports)
+    return records.select("file_name", "line_no", "status", reference, "carried.remark", PREDICTED, "tier")
+
+
+def report_lines(lines: DataFrame, bundle: Bundle, reports: Reports, places: int = TOP_PLACES) -> DataFrame:
+    """Score lines of CSV files, and write and return a report for every file, also for one without a scored row."""
+    records = _scored_records(lines, bundle, reports)
+    leaders = reports.table("top_customers", _as_delivered(top_scored(records, places, ["file_name"], ["line_no"])))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "line_no", PREDICTED)))
+    tops = leaders.groupBy("file_name").agg(in_order["line_no"], in_order[PREDICTED])
+    tops = tops.toDF("file_name", "top_lines", "top_values")
+    summary = score_summary(records, bundle.tier_labels, ["file_name"])
+    report = lines.select("file_name").distinct().join(summary, "file_name", "left").join(tops, "file_name", "left")
+    no_tiers = [0] * len(bundle.tier_labels)
+    nothing = {"customers": 0, "unscored": 0, "total_predicted": 0, "top_lines": [], "top_values": []}
+    nothing |= {"tier_customers": no_tiers, "tier_value_shares": no_tiers}
+    completed = report.withColumns({name: F.coalesce(name, F.lit(none)) for name, none in nothing.items()})
+    return reports.table("report", completed)
+
+
+def scored_file_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, places: int = TOP_PLACES
+) -> DataFrame:
+    """Score each uploaded file and report its predicted value in summary, by tier, and for its best customers."""
+    reports = Reports(spark, "scored_file_report", output_dir)
+    return report_lines(read_table(spark, data_dir, "upload_lines"), live_bundle(spark, data_dir), reports, places)
 
 
 def score_customer_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,12 +163,13 @@ def nightly_score_upsert(
 ) -> DataFrame:
     """Keep a table of every customer's current value and tier, merging the extracts in order of arrival.
 
-    Running it again on the same ``output_dir``, also after a stop, gives the same table.
+    Running it again on the same ``output_dir``, also after a stop, scores only what hasn't been merged yet.
     """
-    table = current_values(spark, Reports(spark, "nightly_score_upsert", output_dir).path("current_values"))
-    upsert_scores(
-        increments(read_table(spark, data_dir, "scoring_batches"), parts), live_bundle(spark, data_dir), table
-    )
+    reports = Reports(spark, "nightly_score_upsert", output_dir)
+    table = current_values(spark, reports.path("current_values"))
+    delivered = Journal(spark, reports.path("delivered"))
+    arrivals = undelivered(read_table(spark, data_dir, "scoring_batches"), parts, delivered)
+    upsert_scores(arrivals, live_bundle(spark, data_dir), table)
     return table.read().select(KEY, "snapshot_id", "batch_date", PREDICTED, "tier", "bundle_id")
 
 
@@ -125,8 +195,7 @@ def batch_tier_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """List the snapshots with the highest predicted value in every batch. Each task keeps only its own leaders."""
+    """List the snapshots with the highest predicted value in every batch."""
     bundle = live_bundle(spark, data_dir)
-    place = F.row_number().over(Window.partitionBy("batch_date").orderBy(F.desc(PREDICTED), "snapshot_id"))
-    leaders = scored_snapshots(spark, data_dir, bundle, KEY).withColumn("place", place).where(F.col("place") <= places)
+    leaders = top_scored(scored_snapshots(spark, data_dir, bundle, KEY), places, ["batch_date"], ["snapshot_id"])
     return leaders.select("batch_date", "place", "snapshot_id", KEY, PREDICTED, bundle.tier().alias("tier"))

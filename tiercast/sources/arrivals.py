@@ -1,8 +1,12 @@
 """A stored log, cut back into the increments in which it arrived."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiercast.sources.files import Journal
+
 
 def increments(log: DataFrame, parts: int, arrival: str = "arrived_at") -> list[DataFrame]:
     """Up to ``parts`` consecutive stretches of arrival days, of about equal size, that together hold every row once.
@@ -17,3 +21,22 @@ def increments(log: DataFrame, parts: int, arrival: str = "arrived_at") -> list[
         stretches.append(log.where(earlier))
         log = log.where(~earlier)
     return [*stretches, log]
+
+
+def undelivered(log: DataFrame, parts: int, journal: Journal, arrival: str = "arrived_at") -> Iterator[DataFrame]:
+    """The increments of a log that the journal doesn't list. Each is recorded when the caller asks for the next.
+
+    So a stop repeats at most one increment. If rows have turned up among those already delivered, all are given again.
+    """
+    done = journal.latest()
+    if done and done["rows"]:
+        delivered = F.col(arrival) <= F.lit(done["until"]).cast(log.schema[arrival].dataType)
+        done, log = (done, log.where(~delivered)) if log.where(delivered).count() == done["rows"] else (None, log)
+    if done and log.isEmpty():
+        return
+    rows = done["rows"] if done else 0
+    for increment in increments(log, parts, arrival):
+        added, until = increment.agg(F.count("*"), F.max(arrival).cast("string")).first()
+        yield increment
+        rows += added
+        journal.append({"until": until, "rows": rows})

@@ -17,6 +17,7 @@ from tiercast.session import materialize
 
 OK, BAD_ROW, REJECTED_FILE = "ok", "bad_row", "rejected_file"
 LAYOUT = ("fields", "positions", "others")
+MAX_EXTRA_COLUMNS = 500
 
 # Field contents that mean "no value".
 MISSING_WORDS = ("", "NA", "N/A", "NaN", "null")
@@ -85,20 +86,42 @@ def field_named(name: str) -> Column:
     return F.get("fields", F.col("positions")[name])
 
 
-def other_fields() -> Column:
-    """In a parsed record, the names and texts of all further columns as JSON; null if the file has none."""
+def extra_columns(headers: DataFrame, taken: Sequence[str], limit: int = MAX_EXTRA_COLUMNS) -> dict[str, Column]:
+    """In a parsed record, the untouched text of every other column that an accepted file has, under its own name.
+
+    A name that is repeated or ``taken``, in any case, gets underscores appended. Beyond the ``limit`` most common
+    columns, the remaining fields are kept as JSON in ``other_fields``.
+    """
+    entries = headers.where(F.col("missing_columns").isNull()).select("file_name", F.inline("others"))
+    turn = F.row_number().over(Window.partitionBy("file_name", "name").orderBy("position")) - 1
+    counted = entries.withColumn("turn", turn).groupBy("name", "turn").count()
+    listed = counted.orderBy("turn", F.desc("count"), "name").take(limit + 1)
+
+    def position(name: str, turn: int) -> Column:
+        return F.get(F.filter("others", lambda entry: entry["name"] == name), turn)["position"]
 
     def filled(entry: Column) -> Column:
         return F.struct(entry["name"].alias("name"), F.get("fields", entry["position"]).alias("text"))
 
-    return F.when(F.size("others") > 0, F.to_json(F.transform("others", filled)))
+    positions = [position(name, turn) for name, turn, _ in listed[:limit]]
+    texts = [(row.name, F.get("fields", place)) for row, place in zip(listed, positions)]
+    if len(listed) > limit:
+        shown = F.array_compact(F.array(*positions))
+        rest = F.filter("others", lambda entry: ~F.array_contains(shown, entry["position"]))
+        texts.append(("other_fields", F.when(F.size(rest) > 0, F.to_json(F.transform(rest, filled)))))
+    columns = {}
+    for name, text in texts:
+        while not name or name.lower() in map(str.lower, [*taken, *columns]):
+            name += "_"
+        columns[name] = text
+    return columns
 
 
 def parse_records(lines: DataFrame, headers: DataFrame, required: Sequence[str]) -> DataFrame:
     """One row per non-empty line after the header, with its ``status``, the ``reason`` for it and its values.
 
     The ``required`` columns are typed, and null unless the status is ok; otherwise ``line_text`` keeps the line.
-    The ``LAYOUT`` columns serve ``field_named`` and ``other_fields``.
+    The ``LAYOUT`` columns serve ``field_named`` and ``extra_columns``.
     """
     body = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
     records = (

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tiercast.operators.orders import is_attributed
 from tiercast.schema import KEY
 from tiercast.sources.reports import Reports
-from tiercast.sources.tables import read_table
-from tiercast.streaming.runner import UpsertSink, once_each, replay
+from tiercast.streaming.runner import UpsertSink, catch_up, once_each
 
 
 def running_summary(lines: DataFrame, horizon: str | None = None) -> DataFrame:
@@ -34,13 +33,12 @@ def running_summary(lines: DataFrame, horizon: str | None = None) -> DataFrame:
 
 
 def stream_customer_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, parts: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, source_dir: str | None = None, parts: int = 3
 ) -> DataFrame:
     """Stream the order log into a stored summary of every buyer. Each line counts once, however late it comes."""
     reports = Reports(spark, "stream_customer_summary", output_dir)
     sink = UpsertSink(spark, reports.path("customer_summary"), [KEY])
-    lines = read_table(spark, data_dir, "purchase_lines")
-    replay(lines, "purchase_lines", lambda stream: sink.writer(running_summary(stream)), reports.folder, parts)
+    catch_up(reports, data_dir, "purchase_lines", lambda lines: sink.writer(running_summary(lines)), source_dir, parts)
     average = (F.col("net_spend") / F.col("order_count")).alias("average_order_value")
     buyers = sink.read().where(F.col("order_count") > 0)
     return buyers.select(KEY, "order_count", "net_spend", average, "first_purchase", "last_purchase")

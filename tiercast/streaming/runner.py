@@ -11,21 +11,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tiercast.schema import require_columns
-from tiercast.sources.arrivals import increments
+from tiercast.sources.arrivals import undelivered
+from tiercast.sources.files import Journal
 from tiercast.sources.keyed_table import KeyedTable
-from tiercast.sources.tables import declared_schema
+from tiercast.sources.reports import Reports
+from tiercast.sources.tables import declared_schema, read_table
 
+BYTES_PER_TRIGGER_SETTING = "spark.tiercast.maxBytesPerTrigger"
+
+_BYTES_PER_TRIGGER = 8 << 30
 _BATCH = "micro_batch"
 
 
 def read_stream(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    """Follow a folder of Parquet files under the table's declared schema.
+    """Follow a folder of Parquet files under the table's declared schema, in micro-batches of bounded size.
 
     A declared schema would turn an absent column into nulls, so the files that are there are checked first.
     """
     schema = declared_schema(table)
     require_columns(spark.read.parquet(landing_dir), schema.names)
-    return spark.readStream.schema(schema).parquet(landing_dir)
+    limit = spark.conf.get(BYTES_PER_TRIGGER_SETTING, str(_BYTES_PER_TRIGGER))
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(landing_dir)
 
 
 def once_each(stream: DataFrame, key: Sequence[str], horizon: str | None = None) -> DataFrame:
@@ -69,9 +75,24 @@ class UpsertSink:
 def replay(log: DataFrame, table: str, job: Callable[[DataFrame], DataStreamWriter], folder: str, parts: int) -> None:
     """Backfill a stream from a stored log: deliver it in order of arrival, and run the job after each increment.
 
-    Every run is a restart from the checkpoint in ``folder``.
+    Every run is a restart from the checkpoint in ``folder``. What an earlier call delivered isn't delivered again.
     """
     landing = f"{folder}/landing"
-    for increment in increments(log, parts):
+    for increment in undelivered(log, parts, Journal(log.sparkSession, f"{folder}/delivered")):
         increment.select(declared_schema(table).names).write.mode("append").parquet(landing)
         drain(job(read_stream(log.sparkSession, landing, table)), f"{folder}/checkpoint")
+
+
+def catch_up(
+    reports: Reports,
+    data_dir: str,
+    table: str,
+    job: Callable[[DataFrame], DataStreamWriter],
+    source_dir: str | None,
+    parts: int,
+) -> None:
+    """Run a job on all that is new in the live folder ``source_dir``; without one, in the stored ``table``."""
+    if source_dir:
+        drain(job(read_stream(reports.spark, source_dir, table)), reports.path("checkpoint"))
+    else:
+        replay(read_table(reports.spark, data_dir, table), table, job, reports.folder, parts)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiercast.models.bundle import PREDICTED, Bundle, live_bundle
+from tiercast.models.bundle import Bundle, live_bundle
 from tiercast.operators import drift
-from tiercast.schema import KEY
+from tiercast.schema import KEY, PREDICTED
 from tiercast.sources.reports import Reports
-from tiercast.sources.tables import read_table
-from tiercast.streaming.runner import UpsertSink, append_to, once_each, replay
+from tiercast.streaming.runner import UpsertSink, append_to, catch_up, once_each
 
+_LOG = "scoring_batches"
 _WINDOW = ("window_date", "window_hour")
 
 
@@ -47,23 +47,23 @@ def hourly_drift(snapshots: DataFrame, bundle: Bundle, horizon: str | None = Non
     return windows.withColumn("alert", too_clipped | (F.col("newly_missing_rows") > 0) | (F.col("unseen_rows") > 0))
 
 
-def stream_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None, parts: int = 3) -> DataFrame:
+def stream_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, source_dir: str | None = None, parts: int = 3
+) -> DataFrame:
     """Score snapshots as they arrive, and append each to a stored table exactly once."""
     reports = Reports(spark, "stream_scoring", output_dir)
     bundle = live_bundle(spark, data_dir)
-    log = read_table(spark, data_dir, "scoring_batches")
     sink = reports.path("scored_snapshots")
-    replay(log, "scoring_batches", lambda stream: append_to(scored_once(stream, bundle), sink), reports.folder, parts)
+    catch_up(reports, data_dir, _LOG, lambda stream: append_to(scored_once(stream, bundle), sink), source_dir, parts)
     return spark.read.parquet(sink)
 
 
 def stream_drift_windows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, parts: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, source_dir: str | None = None, parts: int = 3
 ) -> DataFrame:
     """Watch input and prediction drift in hourly event-time windows, upserting each window that changes."""
     reports = Reports(spark, "stream_drift_windows", output_dir)
     bundle = live_bundle(spark, data_dir)
-    log = read_table(spark, data_dir, "scoring_batches")
     sink = UpsertSink(spark, reports.path("drift_windows"), _WINDOW)
-    replay(log, "scoring_batches", lambda stream: sink.writer(hourly_drift(stream, bundle)), reports.folder, parts)
+    catch_up(reports, data_dir, _LOG, lambda stream: sink.writer(hourly_drift(stream, bundle)), source_dir, parts)
     return sink.read()
