@@ -10,7 +10,7 @@ from tiercast.config import FeatureConfig
 from tiercast.features.training_set import TrainingSet
 from tiercast.functions.aggregates import mean_absolute_error, r_squared, smearing_factor
 from tiercast.functions.columns import rank_bucket, stacked
-from tiercast.models.base import CLASSIFICATION, LARGEST_LOG, ModelSpec
+from tiercast.models.base import CLASSIFICATION, LARGEST_LOG, Fit, ModelSpec
 from tiercast.models.bundle import live_bundle
 from tiercast.models.fitting import fit_one
 from tiercast.models.linear import Logistic, Ridge
@@ -98,16 +98,22 @@ def calibration_holdout_split(
     return Reports(spark, "calibration_holdout_split", output_dir).table("labelled_customers", labelled)
 
 
-def rfm_decile_scores(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Score every buyer from 1 to 10 on recency, frequency and spend: the ranking that a value model must beat."""
+def with_rfm_scores(histories: DataFrame) -> DataFrame:
+    """Add to purchase histories their recency and spend, their three decile scores, and the sum of these."""
     recency = F.datediff("cutoff", "last_purchase")
-    buyers = _histories(spark, data_dir, cutoff).select(
-        KEY, recency.alias("recency_days"), "order_count", F.col("net_spend").cast("double").alias("spend")
-    )
+    spend = F.col("net_spend").cast("double")
+    buyers = histories.withColumns({"recency_days": recency, "freshness": -recency, "spend": spend})
     scored_by = {"r_score": "freshness", "f_score": "order_count", "m_score": "spend"}
-    ranked = with_ranks(buyers.withColumn("freshness", -F.col("recency_days")), list(scored_by.values()))
     scores = [rank_bucket(f"{column}_rank", GROUP_ROWS).alias(score) for score, column in scored_by.items()]
-    return ranked.select(*buyers.columns, *scores).withColumn("rfm_score", sum(map(F.col, scored_by)))
+    ranked = with_ranks(buyers, list(scored_by.values())).select(*buyers.drop("freshness").columns, *scores)
+    return ranked.withColumn("rfm_score", sum(map(F.col, scored_by)))
+
+
+def rfm_decile_scores(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Score every buyer from 1 to 10 on recency, frequency and spend: the ranking that a value model must beat."""
+    buyers = _histories(spark, data_dir, cutoff).select(KEY, "cutoff", "last_purchase", "order_count", "net_spend")
+    scores = ("r_score", "f_score", "m_score", "rfm_score")
+    return with_rfm_scores(buyers).select(KEY, "recency_days", "order_count", "spend", *scores)
 
 
 def rolling_origin_baselines(
@@ -168,40 +174,51 @@ def forward_value_tiers(
     return Reports(spark, "forward_value_tiers", output_dir).table("tiers", tiers)
 
 
-def two_stage_value_model(
-    spark: SparkSession, data_dir: str, trained_at: date = TRAINING_CUTOFF, cutoff: date = CUTOFF
-) -> DataFrame:
-    """Forecast next year's spend, where many spend nothing, as the chance of buying times the spend of a buyer.
-
-    Both stages learn from the customers of an earlier cut-off and the year after it, so the forecast is out of time.
-    """
+def past_and_present_customers(spark: SparkSession, data_dir: str, trained_at: date, cutoff: date) -> list[DataFrame]:
+    """The customers of both cut-offs: their histories, model inputs, and whether they ``bought`` in the next year."""
     if orders.years_later(trained_at) > cutoff:
         raise ValueError("the training year must end by the cut-off")
 
     def customers_at(day: date) -> DataFrame:
         labelled = _with_inputs(_labelled_histories(spark, data_dir, day), data_dir, day)
-        return materialize(labelled.select(KEY, *INPUTS, "holdout_spend", (F.col("holdout_spend") > 0).alias("bought")))
+        history = ("cutoff", "last_purchase", "order_count", "net_spend", "past_year_spend", "holdout_spend")
+        return materialize(labelled.select(KEY, *INPUTS, *history, (F.col("holdout_spend") > 0).alias("bought")))
+
+    return concurrently(spark, lambda: customers_at(trained_at), lambda: customers_at(cutoff))
 
-    past, rows = concurrently(spark, lambda: customers_at(trained_at), lambda: customers_at(cutoff))
+
+def with_linear_value(rows: DataFrame, name: str, fit: Fit) -> DataFrame:
+    """Add the value that a linear fit of the log target predicts."""
+    logged = fit.preprocessor.with_weighted_sum(rows, name, fit.estimator.weights, fit.estimator.intercept)
+    return logged.withColumn(name, fit.smearing * F.exp(F.least(name, F.lit(LARGEST_LOG))))
+
+
+def with_two_stage_forecast(rows: DataFrame, past: DataFrame) -> DataFrame:
+    """Add the chance of buying, the spend of a buyer and their product, as learned from the ``past`` customers."""
     features = FeatureConfig(degree=1)
     log_odds = ModelSpec("log_odds", Logistic(), features, task=CLASSIFICATION)
     log_spend = ModelSpec("log_spend", Ridge(1.0), features, log_target=True)
     buying, spending = concurrently(
-        spark,
+        rows.sparkSession,
         lambda: fit_one(TrainingSet(past, "bought"), log_odds),
         lambda: fit_one(TrainingSet(past.where("bought"), "holdout_spend"), log_spend, smear=True),
     )
-    for fit in (buying, spending):
-        rows = fit.preprocessor.with_weighted_sum(rows, fit.spec.name, fit.estimator.weights, fit.estimator.intercept)
+    rows = buying.preprocessor.with_weighted_sum(rows, "log_odds", buying.estimator.weights, buying.estimator.intercept)
     chance = 1 / (1 + F.exp(-F.col("log_odds")))
-    spend = spending.smearing * F.exp(F.least("log_spend", F.lit(LARGEST_LOG)))
-    return rows.select(
-        KEY,
-        "holdout_spend",
-        chance.alias("p_purchase"),
-        spend.alias("spend_if_purchase"),
-        (chance * spend).alias("expected_value"),
-    )
+    forecasts = {"p_purchase": chance, "expected_value": chance * F.col("spend_if_purchase")}
+    return with_linear_value(rows, "spend_if_purchase", spending).withColumns(forecasts)
+
+
+def two_stage_value_model(
+    spark: SparkSession, data_dir: str, trained_at: date = TRAINING_CUTOFF, cutoff: date = CUTOFF
+) -> DataFrame:
+    """Forecast next year's spend, where many spend nothing, as the chance of buying times the spend of a buyer.
+
+    Both stages learn from the customers of an earlier cut-off and the year after it, so the forecast is out of time.
+    """
+    past, present = past_and_present_customers(spark, data_dir, trained_at, cutoff)
+    forecasts = with_two_stage_forecast(present, past)
+    return forecasts.select(KEY, "holdout_spend", "p_purchase", "spend_if_purchase", "expected_value")
 
 
 def cohort_value_models(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
