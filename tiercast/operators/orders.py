@@ -26,9 +26,9 @@ def is_attributed() -> Column:
 
 
 def attributed_lines(lines: DataFrame, before: date) -> DataFrame:
-    """Each attributed line booked before a day, once."""
+    """Each attributed line booked before a day, once. They are partitioned by order, ready to be summed."""
     kept = lines.where(is_attributed() & (F.col("booked_at") < midnight(before)))
-    return kept.select("line_id", "order_id", KEY, "booked_at", "amount").distinct()
+    return kept.select("line_id", "order_id", KEY, "booked_at", "amount").repartition(KEY, "order_id").distinct()
 
 
 def epoch_micros(timestamp: str) -> Column:
