@@ -30,6 +30,22 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def distinct_counts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and how often each occurs."""
+    ordered = np.sort(values, axis=None)
+    starts = run_starts(ordered)
+    return ordered.take(starts), np.diff(starts, append=len(ordered))
+
+
+def absorbed(state: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The next states of unsigned 64-bit hashes that take in ``values`` (the SplitMix64 finaliser)."""
+    bits = state ^ values
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits ^= bits >> shift
+        bits *= multiplier
+    return bits ^ bits >> 31
+
+
 def hashed(keys: np.ndarray, bits: int) -> np.ndarray:
     """Spread 64-bit integers evenly over ``bits`` bits, by multiplication with the golden ratio."""
     return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).view(np.int64)

@@ -1,8 +1,8 @@
 """A small causal self-attention language model in NumPy: the part of training and scoring that runs inside a task.
 
-One masked attention head with a learned weight per distance feeds a tanh layer and a class-factored softmax:
-P(id | context) = P(class of id | context) * P(id | class). Frequent ids have an embedding and a class to themselves;
-rare ones share them. Every id of the vocabulary has a positive probability, and they sum to one.
+One masked attention head with a learned weight per distance feeds a tanh layer and a hierarchical softmax:
+P(id | context) = P(group | context) * P(class | group, context) * P(id | class). Frequent ids have an embedding and a
+class to themselves; rare ones share them. Every id of the vocabulary has a positive probability, and they sum to one.
 """
 
 import math
@@ -13,52 +13,59 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tiercast.llm.arrays import offsets_of, ranges
 
-BATCH_WINDOWS = 128
+# As many as BLAS multiplies without repacking them.
+BATCH_WINDOWS = 224
 
-_MAX_SCORE = 25
-_MAX_LOGIT = 80
+_BLOCK_ROWS = 32
+_MAX_SCORE = 30
+_MAX_LOGIT = 60
 _MOMENTUM = 0.9
 _MEMORY = 0.99
-_CACHE_LINE = 64
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """A window scores ``stride`` ids and also sees the ``overlap`` ids before them, which the window before scored."""
+    """A window scores ``stride`` ids and also sees the ``overlap`` ids before them, which the window before scored.
+
+    The softmax has ``fanout`` groups of as many classes each. The embeddings' ``width`` is even.
+    """
 
     stride: int = 16
     overlap: int = 8
     embeddings: int = 1024
     width: int = 16
     hidden: int = 16
-    classes: int = 128
+    fanout: int = 16
 
     @property
     def window(self) -> int:
         return self.overlap + self.stride
 
     def shapes(self) -> dict[str, tuple[int, ...]]:
-        """With one head, ``query`` stands for query times key, and ``from_context`` for value times projection."""
+        """With one head, ``query`` stands for query times key, and ``from_context`` for value times projection.
+
+        The first ``output`` matrix chooses the group, and each of the others a class in one group.
+        """
         return {
             "embedding": (self.embeddings + 1, self.width),
             "query": (self.width, self.width),
             "distance": (self.window,),
             "from_token": (self.width, self.hidden),
             "from_context": (self.width, self.hidden),
-            "output": (self.hidden, self.classes),
+            "output": (1 + self.fanout, self.hidden, self.fanout),
         }
 
 
-def frequency_groups(counts: np.ndarray, groups: int) -> np.ndarray:
-    """Deal the ids, most frequent first, into groups that each take an equal share of the counts that are left."""
+def frequency_classes(counts: np.ndarray, classes: int) -> np.ndarray:
+    """Deal the ids, most frequent first, into classes that each take an equal share of the counts that are left."""
     order = np.argsort(-counts, kind="stable")
     reached = offsets_of(counts[order])
-    found = np.full(len(counts), groups - 1, np.int32)
+    found = np.full(len(counts), classes - 1, np.int32)
     start = 0
-    for group in range(min(groups - 1, len(counts))):
-        share = (reached[-1] - reached[start]) / (groups - group)
+    for number in range(min(classes - 1, len(counts))):
+        share = (reached[-1] - reached[start]) // (classes - number)
         stop = min(len(counts), max(start + 1, np.searchsorted(reached, reached[start] + share, "right") - 1))
-        found[order[start:stop]] = group
+        found[order[start:stop]] = number
         start = stop
     return found
 
@@ -69,19 +76,109 @@ def _row_sums(matrix: np.ndarray) -> np.ndarray:
     return (matrix.reshape(-1, columns) @ np.ones(columns, matrix.dtype)).reshape(*matrix.shape[:-1], 1)
 
 
-def _blocks(matrix: np.ndarray, rows: int = 256) -> np.ndarray:
-    """The rows in blocks that are small enough for BLAS to multiply without repacking them."""
-    return matrix.reshape(-1, math.gcd(len(matrix), rows), matrix.shape[1])
-
-
-def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    return (_blocks(rows) @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
-
-
-def _aligned(rows: int, columns: int, dtype) -> np.ndarray:
-    """A work matrix that starts on a cache line, where vector instructions run a quarter faster."""
-    buffer = np.empty(rows * columns + _CACHE_LINE, dtype)
-    return buffer[-buffer.ctypes.data % _CACHE_LINE // buffer.itemsize :][: rows * columns].reshape(rows, columns)
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    """A transposed copy, since BLAS multiplies small matrices much faster when the second lies in rows."""
+    return np.ascontiguousarray(matrices.mT)
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``np.add.at(table, rows, values)``. NumPy is fast only on flat arrays, and adds two floats as one complex."""
+    pairs = table.view(np.result_type(table, 1j))
+    cells = np.arange(pairs.size).reshape(pairs.shape).take(rows, axis=0)
+    np.add.at(pairs.ravel(), cells.ravel(), values.view(pairs.dtype).ravel())
+
+
+class _Attention:
+    """A batch of windows taken through the attention head and the tanh layer. All exponentials are to base two."""
+
+    def __init__(self, layers: dict[str, np.ndarray], inputs: np.ndarray, distances: np.ndarray):
+        self.layers = layers
+        self.inputs = inputs
+        self.distances = distances
+        self.keys = layers["embedding"].take(inputs, axis=0)
+        self.shape = (len(inputs), distances.shape[1], self.keys.shape[2])
+        self.tokens = self.keys[:, -distances.shape[1] :].reshape(-1, self.shape[2])
+        self.queries = (self.tokens @ layers["query"]).reshape(self.shape)
+        odds = self.keys @ _transposed(self.queries)
+        np.exp2(odds.clip(-_MAX_SCORE, _MAX_SCORE, out=odds), out=odds)
+        odds *= np.exp2(layers["distance"].clip(-_MAX_SCORE, _MAX_SCORE))[distances] * (distances >= 0)
+        self.odds = odds
+        self.scale = 1 / (odds.mT @ np.ones(self.keys.shape[1:], odds.dtype)).reshape(self.tokens.shape)
+        self.context = (odds.mT @ self.keys).reshape(self.tokens.shape)
+        self.context *= self.scale
+        self.hidden = self.tokens @ layers["from_token"]
+        self.hidden += self.context @ layers["from_context"]
+        np.tanh(self.hidden, out=self.hidden)
+        # The constant unit gives every group and class a bias.
+        self.hidden[:, 0] = 1
+
+    def backward(self, d_hidden: np.ndarray, into: dict[str, np.ndarray]) -> None:
+        d_hidden *= 1 - self.hidden * self.hidden
+        d_context = d_hidden @ _transposed(self.layers["from_context"])
+        d_context *= self.scale
+        d_scores = self.keys @ _transposed(d_context.reshape(self.shape))
+        means = _row_sums(d_context * self.context).reshape(self.shape[0], 1, -1)
+        d_scores -= means.repeat(len(self.distances), axis=1)
+        d_scores *= self.odds
+        d_scores *= math.log(2)
+        d_queries = (d_scores.mT @ self.keys).reshape(self.tokens.shape)
+        d_tokens = d_hidden @ _transposed(self.layers["from_token"])
+        d_tokens += d_queries @ _transposed(self.layers["query"])
+        d_keys = self.odds @ d_context.reshape(self.shape)
+        d_keys += d_scores @ self.queries
+        d_keys[:, -self.shape[1] :] += d_tokens.reshape(self.shape)
+        _add_rows(into["embedding"], self.inputs, d_keys)
+        by_place = np.ones(self.shape[0], d_scores.dtype) @ d_scores.reshape(self.shape[0], -1)
+        np.add.at(into["distance"], self.distances.ravel(), by_place)
+        into["query"][:] = self.tokens.T @ d_queries
+        into["from_token"][:] = self.tokens.T @ d_hidden
+        into["from_context"][:] = self.context.T @ d_hidden
+
+
+class _Softmax:
+    """The odds of every group, and of the classes in the target's own, after each row of ``hidden``.
+
+    Rows are gathered into blocks that share a group, so that one batched product serves all groups.
+    """
+
+    def __init__(self, output: np.ndarray, hidden: np.ndarray, targets: np.ndarray):
+        fanout = output.shape[2]
+        classes = np.maximum(targets, 0)
+        groups = (classes // fanout).astype(np.uint8)
+        order = np.argsort(groups, kind="stable")
+        counts = np.bincount(groups, minlength=fanout)
+        padding = -counts % _BLOCK_ROWS
+        self.block_groups = np.repeat(np.arange(fanout), (counts + padding) // _BLOCK_ROWS)
+        self.places = np.empty_like(order)
+        self.places[order] = np.arange(len(order)) + np.repeat(np.cumsum(padding) - padding, counts)
+        rows = np.zeros(len(self.block_groups) * _BLOCK_ROWS, np.int64)
+        rows[self.places] = np.arange(len(order))
+        self.blocks = hidden.take(rows, axis=0).reshape(-1, _BLOCK_ROWS, hidden.shape[1])
+        self.matrices = np.concatenate([np.broadcast_to(output[0], output[1:].shape), output[1:]], axis=2)
+        self.odds = (self.blocks @ self.matrices.take(self.block_groups, axis=0)).reshape(-1, fanout)
+        self.totals = _row_sums(np.exp2(self.odds, out=self.odds)).ravel()
+        self.real = targets >= 0
+        self.lines = np.stack([2 * self.places, 2 * self.places + 1])
+        self.chosen = self.lines * fanout + np.stack([groups, classes - groups.astype(classes.dtype) * fanout])
+
+    def bits(self) -> np.ndarray:
+        """Minus log2 of the probability of each target's class."""
+        return np.log2(self.totals.take(self.lines) / self.odds.take(self.chosen)).sum(axis=0)
+
+    def backward(self, into: np.ndarray) -> np.ndarray:
+        """Write the gradient of the real targets' summed ``bits`` by the output, and return that by ``hidden``."""
+        totals = self.totals.take(self.lines)
+        self.odds.ravel()[self.chosen] -= totals
+        scale = np.zeros_like(self.totals)
+        scale[self.lines] = self.real / totals
+        self.odds *= scale[:, None]
+        d_logits = self.odds.reshape(len(self.blocks), _BLOCK_ROWS, -1)
+        membership = (self.block_groups == np.arange(len(self.matrices))[:, None]).astype(d_logits.dtype)
+        by_group = (membership @ (self.blocks.mT @ d_logits).reshape(len(d_logits), -1)).reshape(self.matrices.shape)
+        of_groups, into[1:] = np.split(by_group, 2, axis=2)
+        into[0] = of_groups.sum(axis=0)
+        d_blocks = d_logits @ _transposed(self.matrices).take(self.block_groups, axis=0)
+        return d_blocks.reshape(-1, d_blocks.shape[2]).take(self.places, axis=0)
 
 
 class _Adam:
@@ -115,17 +212,15 @@ class AttentionModel:
     def __init__(self, counts: np.ndarray, architecture: Architecture = Architecture(), seed: int = 0):
         self.architecture = architecture
         smoothed = counts + 1
-        self.embedding_of = frequency_groups(smoothed, architecture.embeddings)
-        self.class_of = frequency_groups(smoothed, architecture.classes)
+        self.embedding_of = frequency_classes(smoothed, architecture.embeddings)
+        self.class_of = frequency_classes(smoothed, architecture.fanout**2)
         self.log_within_class = np.log(smoothed / np.bincount(self.class_of, smoothed)[self.class_of])
         scored = np.arange(architecture.overlap, architecture.window)
-        self.distances = scored[:, None] - np.arange(architecture.window)
-        cells = np.arange((architecture.embeddings + 1) * architecture.width)
-        self.embedding_cells = cells.reshape(-1, architecture.width)
+        self.distances = scored - np.arange(architecture.window)[:, None]
         size = sum(map(math.prod, architecture.shapes().values()))
         self.weights = np.random.default_rng(seed).normal(0, architecture.width**-0.5, size).astype(np.float32)
         layers = self._layers(self.weights)
-        layers["distance"][:] = -0.5 * np.abs(np.arange(architecture.window) - 1)
+        layers["distance"][:] = -0.35 * np.abs(np.arange(architecture.window) - 1)
         layers["output"][:] = 0
 
     def _layers(self, vector: np.ndarray) -> dict[str, np.ndarray]:
@@ -154,61 +249,13 @@ class AttentionModel:
         inputs = sliding_window_view(seen, shape.window)[used * shape.stride - shape.overlap - 1]
         return inputs, wanted.reshape(-1, shape.stride)[used]
 
-    def work_matrix(self) -> np.ndarray:
-        """Room for the odds of every class after every id of a batch."""
-        return _aligned(BATCH_WINDOWS * self.architecture.stride, self.architecture.classes, self.weights.dtype)
-
-    def _forward(self, layers: dict[str, np.ndarray], inputs: np.ndarray, work: np.ndarray) -> tuple[np.ndarray, ...]:
-        shape = self.architecture
-        keys = layers["embedding"].take(inputs, axis=0)
-        tokens = keys[:, shape.overlap :].reshape(-1, shape.width)
-        queries = (tokens @ layers["query"]).reshape(-1, shape.stride, shape.width)
-        attention = queries @ keys.mT
-        np.exp(attention.clip(-_MAX_SCORE, _MAX_SCORE, out=attention), out=attention)
-        attention *= np.exp(layers["distance"].clip(-_MAX_SCORE, _MAX_SCORE))[self.distances] * (self.distances >= 0)
-        attention *= 1 / _row_sums(attention)
-        context = (attention @ keys).reshape(-1, shape.width)
-        hidden = tokens @ layers["from_token"]
-        hidden += context @ layers["from_context"]
-        np.tanh(hidden, out=hidden)
-        # The constant unit gives every class a bias.
-        hidden[:, 0] = 1
-        odds = work[: len(hidden)]
-        np.matmul(_blocks(hidden), layers["output"] / math.log(2), out=_blocks(odds))
-        return keys, tokens, queries, attention, context, hidden, np.exp2(odds, out=odds)
-
-    def gradient(self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray, work: np.ndarray) -> np.ndarray:
-        """The gradient of a batch's summed negative log-likelihood."""
-        shape = self.architecture
-        layers = self._layers(weights)
-        keys, tokens, queries, attention, context, hidden, odds = self._forward(layers, inputs, work)
-        targets = targets.ravel()
-        totals = _row_sums(odds)
-        # The logits' gradient is ``odds * scale``; the scale is applied to the narrower side of each product.
-        odds.ravel()[np.arange(len(targets)) * shape.classes + np.maximum(targets, 0)] -= totals.ravel()
-        scale = (targets >= 0)[:, None] / totals
-        d_hidden = _product(odds, layers["output"].T)
-        d_hidden *= scale
-        d_hidden *= 1 - hidden * hidden
-        d_context = _product(d_hidden, layers["from_context"].T).reshape(queries.shape)
-        d_scores = d_context @ keys.mT
-        d_scores -= _row_sums(d_context * context.reshape(queries.shape))
-        d_scores *= attention
-        d_queries = (d_scores @ keys).reshape(tokens.shape)
-        d_tokens = _product(d_hidden, layers["from_token"].T)
-        d_tokens += _product(d_queries, layers["query"].T)
-        d_keys = attention.mT @ d_context
-        d_keys += d_scores.mT @ queries
-        d_keys[:, shape.overlap :] += d_tokens.reshape(queries.shape)
-
+    def gradient(self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The gradient of the bits that a batch's targets cost."""
         gradient = np.zeros_like(weights)
-        parts = self._layers(gradient)
-        np.add.at(parts["embedding"].ravel(), self.embedding_cells.take(inputs, axis=0).ravel(), d_keys.ravel())
-        np.add.at(parts["distance"], self.distances.ravel(), d_scores.sum(axis=0).ravel())
-        parts["query"][:] = tokens.T @ d_queries
-        parts["from_token"][:] = tokens.T @ d_hidden
-        parts["from_context"][:] = context.T @ d_hidden
-        parts["output"][:] = (_blocks(hidden * scale, 64).mT @ _blocks(odds, 64)).sum(axis=0)
+        layers, parts = self._layers(weights), self._layers(gradient)
+        attention = _Attention(layers, inputs, self.distances)
+        d_hidden = _Softmax(layers["output"], attention.hidden, targets.ravel()).backward(parts["output"])
+        attention.backward(d_hidden, parts)
         return gradient
 
     def trained_on(self, offsets: np.ndarray, ids: np.ndarray, rate: float, seed: int) -> np.ndarray:
@@ -220,9 +267,8 @@ class AttentionModel:
         output = self._layers(weights)["output"]
         limit = _MAX_LOGIT / self.architecture.hidden
         adam = _Adam(weights)
-        work = self.work_matrix()
         for done, batch in enumerate(batches):
-            gradient = self.gradient(weights, inputs.take(batch, axis=0), targets.take(batch, axis=0), work)
+            gradient = self.gradient(weights, inputs.take(batch, axis=0), targets.take(batch, axis=0))
             weights -= adam.step(gradient, rate * (1 - done / len(batches)))
             # Hidden units lie within -1 and 1, so this bounds the logits and their exponentials stay finite.
             output.clip(-limit, limit, out=output)
@@ -232,11 +278,9 @@ class AttentionModel:
         """The natural log of each id's probability, given the ids before it in its window."""
         inputs, targets = self.windows(offsets, ids)
         layers = self._layers(self.weights)
-        found = np.empty(targets.shape, self.weights.dtype)
-        work = self.work_matrix()
+        bits = np.empty(targets.shape, self.weights.dtype)
         for start in range(0, len(inputs), BATCH_WINDOWS):
             batch = slice(start, start + BATCH_WINDOWS)
-            odds = self._forward(layers, inputs[batch], work)[-1]
-            chosen = odds.ravel().take(np.arange(len(odds)) * odds.shape[1] + targets[batch].ravel())
-            found[batch] = (np.log(chosen) - np.log(_row_sums(odds).ravel())).reshape(-1, self.architecture.stride)
-        return found[targets >= 0] + self.log_within_class.take(ids)
+            hidden = _Attention(layers, inputs[batch], self.distances).hidden
+            bits[batch] = _Softmax(layers["output"], hidden, targets[batch].ravel()).bits().reshape(-1, bits.shape[1])
+        return self.log_within_class.take(ids) - math.log(2) * bits[targets >= 0]

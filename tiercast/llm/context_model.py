@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tiercast.llm.arrays import hashed, offsets_of, run_starts
+from tiercast.llm.arrays import distinct_counts, hashed, offsets_of, run_starts
 
 ID_BITS = 20
 ESCAPE = -1
@@ -35,20 +35,14 @@ class _Counts:
     shorter: np.ndarray
 
 
-def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    ordered = np.sort(grams, axis=None)
-    starts = run_starts(ordered)
-    return ordered.take(starts), np.diff(starts, append=len(ordered))
-
-
 def _count_orders(history: np.ndarray) -> list[_Counts]:
     """Orders 0, 1 and 2. A lower order is only asked after an escape, so it counts distinct contexts, not ids.
 
     A pair of ids becomes a context once it has been seen often enough to predict better than its last id alone.
     """
-    trigrams, counts = _distinct(history)
-    bigrams, bigram_counts = _distinct(last_ids(trigrams, 2))
-    ids, id_counts = _distinct(last_ids(bigrams, 1))
+    trigrams, counts = distinct_counts(history)
+    bigrams, bigram_counts = distinct_counts(last_ids(trigrams, 2))
+    ids, id_counts = distinct_counts(last_ids(bigrams, 1))
     orders = [_Counts(ids, id_counts, ids), _Counts(bigrams, bigram_counts, np.searchsorted(ids, last_ids(bigrams, 1)))]
     starts = run_starts(trigrams >> ID_BITS)
     trusted = np.repeat(np.add.reduceat(counts, starts) >= _MIN_SIGHTINGS, np.diff(starts, append=len(trigrams)))

@@ -19,7 +19,7 @@ from tiercast.llm.arrays import as_blobs, as_struct, from_blobs
 from tiercast.llm.attention import Architecture, AttentionModel
 from tiercast.llm.text import map_slices, slices, whole_text
 from tiercast.llm.tokens import Vocabulary
-from tiercast.llm.unigram import FREQUENT_BYTES, fit_unigram
+from tiercast.llm.unigram import BROADCAST_SLOTS, fit_unigram
 from tiercast.schema import SEED
 from tiercast.session import ship_package, stored
 
@@ -76,7 +76,7 @@ def train_attention(
     shard_ids: int = SHARD_IDS,
     seed: int = SEED,
 ) -> AttentionModel:
-    """Train on all stored rows of ``doc_id`` and packed ``ids``. Without rows, the model stays as it starts."""
+    """Train on all stored rows of packed ``ids`` with a random ``draw``. Without rows, the model stays as it starts."""
     context = documents.sparkSession.sparkContext
     ship_package(documents.sparkSession)
     partial_counts = documents.select("ids").mapInArrow(partial(_count_ids, vocabulary_size), "id bigint, count bigint")
@@ -86,8 +86,7 @@ def train_attention(
 
     model = AttentionModel(counts, architecture, seed)
     shards = -(-int(counts.sum()) // shard_ids)
-    dealt = documents.select("ids", F.xxhash64("doc_id", "ids", F.lit(seed)).alias("draw"))
-    dealt = dealt.withColumn("shard", F.pmod("draw", F.lit(shards)))
+    dealt = documents.select("ids", "draw", F.pmod("draw", F.lit(shards)).alias("shard"))
     first = 0
     while first < shards:
         in_round = dealt.where(F.col("shard").between(first, _GROWTH * first))
@@ -113,7 +112,7 @@ def score_documents(
     vocabulary: Vocabulary,
     architecture: Architecture = Architecture(),
     shard_ids: int = SHARD_IDS,
-    frequent_bytes: int = FREQUENT_BYTES,
+    broadcast_slots: int = BROADCAST_SLOTS,
 ) -> DataFrame:
     """Learn from all documents that aren't ``held_out``, and score every whole ``text``.
 
@@ -125,10 +124,10 @@ def score_documents(
     from and scored, other columns are ignored, and an empty table gives no rows.
     """
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    unigram = fit_unigram(rows.where(~F.col("held_out")), frequent_bytes)
+    unigram = fit_unigram(rows.where(~F.col("held_out")), broadcast_slots)
     look, ids = unigram.first_look().alias("look"), subword_ids(vocabulary).alias("ids")
     encoded = rows.select("doc_id", "held_out", look, ids)
-    encoded = stored(encoded.withColumn("row", F.monotonically_increasing_id()))
+    encoded = stored(encoded.withColumns({"row": F.monotonically_increasing_id(), "draw": F.xxhash64("doc_id", "ids")}))
     model = train_attention(encoded.where(~F.col("held_out")), vocabulary.size, architecture, shard_ids)
     scored = attention_score(docs.sparkSession.sparkContext.broadcast(model), F.col("ids"))
     both = encoded.select("row", "doc_id", "held_out", scored.alias("model")).join(unigram.scores(encoded), "row")

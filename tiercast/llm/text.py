@@ -5,10 +5,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tiercast.llm.arrays import as_blobs, as_lists, bounded_slices, from_blobs, offsets_of
+from tiercast.llm.arrays import absorbed, as_blobs, as_lists, bounded_slices, from_blobs, offsets_of
 from tiercast.session import ship_package
 
 SLICE_BYTES = 4 << 20
@@ -18,6 +19,8 @@ WHITE_SPACE = b" \t\n\v\f\r"
 NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 _UPPER = string.ascii_uppercase.encode()
+_LEADING_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_VECTORIZED_BYTES = 32
 
 
 def whole_text(column: Column | str = "text") -> Column:
@@ -42,8 +45,8 @@ def map_slices(function: Callable[[pa.Array], pa.Array], schema: str, column: Co
     return F.arrow_udf(by_slice, schema)(column)
 
 
-def split_words(texts: pa.Array, separators: bytes) -> pa.ListArray:
-    """The words of each text, with A-Z in lower case: the longest runs without any of the ASCII ``separators``."""
+def _word_spans(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, ...]:
+    """Each text's first word, the bytes with A-Z in lower case and separators as spaces, and the words' spans."""
     bounds, content = from_blobs(texts)
     table = bytes.maketrans(_UPPER + separators, _UPPER.lower() + b" " * len(separators))
     content = np.frombuffer(content.tobytes().translate(table), np.uint8)
@@ -51,7 +54,25 @@ def split_words(texts: pa.Array, separators: bytes) -> pa.ListArray:
     joined = np.zeros(len(content) + 1, bool)
     np.logical_and(inside[1:], inside[:-1], out=joined[1:-1])
     joined[bounds] = False
-    firsts = np.flatnonzero(inside & ~joined[:-1])
-    lasts = np.flatnonzero(inside & ~joined[1:])
-    words = as_blobs(offsets_of(lasts + 1 - firsts), content[inside], pa.string())
-    return as_lists(np.searchsorted(firsts, bounds), words)
+    starts = np.flatnonzero(inside & ~joined[:-1])
+    return np.searchsorted(starts, bounds), content, starts, np.flatnonzero(inside & ~joined[1:]) + 1 - starts
+
+
+def split_words(texts: pa.Array, separators: bytes) -> pa.ListArray:
+    """The words of each text, with A-Z in lower case: the longest runs without any of the ASCII ``separators``."""
+    offsets, content, _, sizes = _word_spans(texts, separators)
+    return as_lists(offsets, as_blobs(offsets_of(sizes), content[content != ord(" ")], pa.string()))
+
+
+def word_hashes(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and 64-bit hashes of the words of ``split_words``. Short words are hashed eight bytes at a time."""
+    offsets, content, starts, sizes = _word_spans(texts, separators)
+    eights = np.ndarray(len(content), "<u8", np.pad(content, (0, 8)), strides=1)
+    hashes = sizes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    longer = slice(None)
+    for done in range(0, _VECTORIZED_BYTES, 8):
+        chunks = eights[starts[longer] + done] & _LEADING_BYTES.take(sizes[longer] - done, mode="clip")
+        hashes[longer] = absorbed(hashes[longer], chunks)
+        longer = np.flatnonzero(sizes > done + 8)
+    hashes[longer] = np.fromiter((xxhash.xxh3_64_intdigest(content[starts[at] :][: sizes[at]]) for at in longer), "u8")
+    return offsets, hashes.view(np.int64)

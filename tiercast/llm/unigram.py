@@ -1,7 +1,8 @@
 """The add-one word unigram model: the plain baseline that a language model's scores are read against.
 
-Tokens are the words between white space, with A-Z in lower case, and one end token per text. The vocabulary has no
-bound. Its most frequent words, which would be hot keys, are broadcast within a byte budget; the rest are joined.
+Tokens are the words between white space, with A-Z in lower case, and one end token per text; words travel as 64-bit
+hashes. The vocabulary has no bound. A table of fixed size is broadcast, in which each slot holds the most frequent of
+the words that hash to it. The other words are joined.
 """
 
 import math
@@ -12,70 +13,66 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.llm.arrays import as_lists, as_struct
-from tiercast.llm.text import WHITE_SPACE, map_slices, slices, split_words, whole_text
+from tiercast.llm.arrays import as_lists, as_struct, distinct_counts
+from tiercast.llm.joins import join_salted
+from tiercast.llm.text import WHITE_SPACE, map_slices, slices, whole_text, word_hashes
 from tiercast.session import ship_package, stored
 
-FREQUENT_BYTES = 16 << 20
+BROADCAST_SLOTS = 1 << 20
 
-_BYTES_PER_ENTRY = 12
-_SLICES_PER_COUNT = 64
+_SLICE_BYTES = 1 << 18
+_SLICES_PER_COUNT = 128
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count several slices together, since every distinct word of a count is a row to shuffle."""
-    words = (split_words(texts, WHITE_SPACE).values for batch in batches for texts in slices(batch["text"], 1 << 19))
-    while together := list(islice(words, _SLICES_PER_COUNT)):
-        counted = pa.chunked_array(together).value_counts()
-        yield pa.record_batch({"word": counted.field("values"), "count": counted.field("counts")})
+    """Count many slices together, since every distinct word of a count is a row to shuffle."""
+    hashes = (word_hashes(texts, WHITE_SPACE)[1] for batch in batches for texts in slices(batch["text"], _SLICE_BYTES))
+    while together := list(islice(hashes, _SLICES_PER_COUNT)):
+        yield pa.record_batch(list(distinct_counts(np.concatenate(together))), ["word", "count"])
 
 
 def _look_up(frequent: Broadcast, texts: pa.Array) -> pa.StructArray:
-    split = split_words(texts, WHITE_SPACE)
-    words = split.values.dictionary_encode()
-    offsets = split.offsets.to_numpy().astype(np.int64)
-    logs = np.zeros(len(words.dictionary) + 1)
-    places = pc.index_in(frequent.value["word"], words.dictionary).fill_null(-1).to_numpy()
-    logs[places] = frequent.value["log_count"].to_numpy()
-    logs = logs.take(words.indices.to_numpy())
+    words, log_counts = frequent.value
+    offsets, hashes = word_hashes(texts, WHITE_SPACE)
+    slots = hashes % len(words)
+    logs = log_counts.take(slots) * (words.take(slots) == hashes)
     rare = np.flatnonzero(logs == 0)
     lengths = np.diff(offsets)
     sums = np.zeros(len(texts))
     sums[lengths > 0] = np.add.reduceat(logs, offsets[:-1][lengths > 0])
-    rare_words = as_lists(np.searchsorted(rare, offsets), split.values.take(rare))
-    return as_struct(n_words=lengths, frequent_logs=sums, rare=rare_words)
+    return as_struct(n_words=lengths, frequent_logs=sums, rare=as_lists(np.searchsorted(rare, offsets), hashes[rare]))
 
 
 @dataclass(frozen=True)
 class UnigramModel:
-    """``tokens`` and ``distinct`` count the end token too. Both word tables hold ``log_count``, log10(count + 1)."""
+    """``tokens`` and ``distinct`` count the end token too. ``counts`` has every ``word`` with its ``count``."""
 
     texts: int
     tokens: int
     distinct: int
+    counts: DataFrame
     frequent: Broadcast
-    rare: DataFrame
 
     def first_look(self, text: Column | str = "text") -> Column:
         """What a text's frequent words add up to, and the list of its other words, for ``scores``."""
-        schema = "n_words bigint, frequent_logs double, rare array<string>"
-        return map_slices(partial(_look_up, self.frequent), schema, whole_text(text))
+        schema = "n_words bigint, frequent_logs double, rare array<bigint>"
+        return map_slices(partial(_look_up, self.frequent), schema, whole_text(text), _SLICE_BYTES)
 
     def scores(self, looks: DataFrame) -> DataFrame:
         """For stored rows of a unique ``row`` and a first ``look``: ``n_tokens``, ``n_known`` and ``base_score``."""
-        known = looks.select("row", F.explode("look.rare").alias("word")).join(self.rare, "word")
+        rare = looks.select("row", F.explode("look.rare").alias("word"))
+        known = join_salted(rare, self.counts, "word", sizes=self.counts)
         own = looks.select(
             "row",
             (F.col("look.n_words") + 1).alias("n_tokens"),
             (F.col("look.n_words") - F.size("look.rare") + int(self.texts > 0)).alias("n_known"),
             (F.col("look.frequent_logs") + math.log10(self.texts + 1)).alias("logs"),
         )
-        parts = own.union(known.select("row", F.lit(0), F.lit(1), "log_count"))
+        parts = own.union(known.select("row", F.lit(0), F.lit(1), F.log10(F.col("count") + 1)))
         return parts.groupBy("row").agg(
             F.sum("n_tokens").alias("n_tokens"),
             F.sum("n_known").alias("n_known"),
@@ -83,27 +80,18 @@ class UnigramModel:
         )
 
 
-def fit_unigram(docs: DataFrame, frequent_bytes: int = FREQUENT_BYTES) -> UnigramModel:
+def fit_unigram(docs: DataFrame, slots: int = BROADCAST_SLOTS) -> UnigramModel:
     """Count every word of every ``text``; a null text is empty. Without rows, every token has probability one."""
     spark = docs.sparkSession
     ship_package(spark)
-    partial_counts = docs.select(whole_text().alias("text")).mapInArrow(_count_words, "word string, count bigint")
+    partial_counts = docs.select(whole_text().alias("text")).mapInArrow(_count_words, "word bigint, count bigint")
     counts = stored(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-    magnitude = F.floor(2 * F.log2("count"))
-    census = counts.groupBy(magnitude.alias("magnitude")).agg(
-        F.count("*").alias("words"),
-        F.sum("count").alias("tokens"),
-        F.sum(F.octet_length("word") + _BYTES_PER_ENTRY).alias("bytes"),
-    )
-    levels = sorted(census.collect(), reverse=True)
-    fitting = np.searchsorted(np.cumsum([level.bytes for level in levels]), frequent_bytes, "right")
-    is_rare = magnitude <= (levels[fitting].magnitude if fitting < len(levels) else -1)
-    entry = ("word", F.log10(F.col("count") + 1).alias("log_count"))
+    by_slot = counts.where(F.col("count") > 1).groupBy(F.pmod("word", F.lit(slots)))
+    holders = by_slot.agg(F.max_by("word", "count"), F.log10(F.max("count") + 1)).toArrow()
+    places, *columns = (column.to_numpy() for column in holders.columns)
+    words, log_counts = np.zeros(slots, np.int64), np.zeros(slots)
+    words[places], log_counts[places] = columns
+    distinct, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     texts = docs.count()
-    return UnigramModel(
-        texts=texts,
-        tokens=texts + sum(level.tokens for level in levels),
-        distinct=int(texts > 0) + sum(level.words for level in levels),
-        frequent=spark.sparkContext.broadcast(counts.where(~is_rare).select(*entry).toArrow().combine_chunks()),
-        rare=counts.where(is_rare).select(*entry),
-    )
+    frequent = spark.sparkContext.broadcast((words, log_counts))
+    return UnigramModel(texts, tokens + texts, distinct + int(texts > 0), counts, frequent)
