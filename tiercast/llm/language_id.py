@@ -22,8 +22,8 @@ from tiercast.llm.addresses import document_number, host_name, public_suffix, re
 from tiercast.llm.arrays import as_lists, as_struct, bounded_slices, from_blobs
 from tiercast.llm.columns import bind, carrying, restored
 from tiercast.llm.joins import join_narrow, row_key
-from tiercast.llm.text import map_slices, slices, whole_text
-from tiercast.session import ship_package, stored
+from tiercast.llm.text import map_slices, prepare_workers, whole_text
+from tiercast.session import stored
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -47,8 +47,9 @@ COUNTRY_SUFFIXES = {
 }
 
 _BUCKET_BITS = 16
-_UNSEEN_SHARE = 0.001
-_SLICE_BYTES = 1 << 20
+# The chance that a language leaves to names, loan words and noise. A text is only foreign if most trigrams are new.
+_UNSEEN_SHARE = 0.1
+_SLICE_BYTES = 1 << 18
 _LETTERS = bytes(code if code > 127 or chr(code).isalpha() else 0 for code in range(256)).lower()
 
 
@@ -105,18 +106,14 @@ class TextModel:
 
     def evidence(self, text: Column | str = "text") -> Column:
         """The number of bytes of ``letters`` in a whole text, and its ``log_likelihoods`` by language."""
-
-        def score(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._score(part) for part in slices(texts, _SLICE_BYTES)])
-
-        return map_slices(score, "letters bigint, log_likelihoods array<double>", whole_text(text))
+        return map_slices(self._score, "letters bigint, log_likelihoods array<double>", whole_text(text), _SLICE_BYTES)
 
 
 def fit_text_model(docs: DataFrame, label: str = "lang") -> TextModel:
     """Count the trigrams of every ``text`` whose ``label`` isn't null. Without any, the model only knows ``und``."""
     spark = docs.sparkSession
-    ship_package(spark)
-    labelled = docs.select(F.col(label).alias("label"), whole_text().alias("text")).where(F.col("label") != UNDETERMINED)
+    prepare_workers(spark)
+    labelled = docs.where(F.col(label) != UNDETERMINED).select(F.col(label).alias("label"), whole_text().alias("text"))
     languages = sorted(row.label for row in labelled.select("label").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"{label} holds more than {MAX_LANGUAGES} languages")
@@ -171,11 +168,12 @@ def _host_priors(voters: DataFrame, languages: Sequence[str], fusion: Fusion) ->
     suffixes = stored(domains.groupBy("suffix").agg(summed("domain_votes").alias("suffix_votes")))
     country = F.substring_index("suffix", ".", -1)
     tilted = [
-        F.when(country.isin(*COUNTRY_SUFFIXES.get(language, ())), fusion.suffix_odds).otherwise(1.0) * ((votes or 0) + 1)
+        F.when(country.isin(*COUNTRY_SUFFIXES.get(language, ())), fusion.suffix_odds).otherwise(1) * ((votes or 0) + 1)
         for language, votes in zip(languages, suffixes.agg(summed("suffix_votes")).first()[0])
     ]
     to_domain = _smoothed(F.col("suffix_votes"), F.col("domain_votes"), _normalized(F.array(*tilted)), fusion.smoothing)
-    domains = stored(join_narrow(domains, suffixes, "suffix").select("domain", "domain_votes", to_domain.alias("prior")))
+    domains = join_narrow(domains, suffixes, "suffix")
+    domains = stored(domains.select("domain", "domain_votes", to_domain.alias("prior")))
     to_host = _smoothed(F.col("domain_votes"), F.col("host_votes"), F.col("prior"), fusion.smoothing)
     return stored(join_narrow(hosts, domains, "domain").select("host", "host_votes", to_host.alias("inherited")))
 
@@ -183,10 +181,10 @@ def _host_priors(voters: DataFrame, languages: Sequence[str], fusion: Fusion) ->
 def fuse_evidence(rows: DataFrame, languages: Sequence[str], fusion: Fusion = Fusion()) -> DataFrame:
     """Add ``language``, its posterior ``confidence``, ``text_language`` (by the text alone) and ``accepted``.
 
-    ``rows`` has the ``evidence`` of a ``TextModel``, a ``host`` name and a ``declared`` language, and is read twice. Rows
-    with a null host share one, and a null or unknown declared language counts for nothing. A text without letters, or
-    unlike every known language, is ``und``. That is never accepted; nor is a confidence below the minimum. Ties go to
-    the first language. Repeated rows all stay and vote, and the new columns replace any of the same name.
+    ``rows`` has the ``evidence`` of a ``TextModel``, a ``host`` name and a ``declared`` language, and is read twice.
+    Rows with a null host share one, and a null or unknown declared language counts for nothing. A text without letters,
+    or unlike every known language, is ``und``. That is never accepted; nor is a confidence below the minimum. Ties go
+    to the first language. Repeated rows all stay and vote, and the new columns replace any of the same name.
     """
     has_letters = F.col("evidence.letters") > 0
     likelihoods = F.col("evidence.log_likelihoods")

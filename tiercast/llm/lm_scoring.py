@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from tiercast.llm.arrays import as_blobs, as_struct, from_blobs
 from tiercast.llm.attention import Architecture, AttentionModel
-from tiercast.llm.text import map_slices, slices, whole_text
+from tiercast.llm.text import map_slices, prepare_workers, slices, whole_text
 from tiercast.llm.tokens import Vocabulary
 from tiercast.llm.unigram import BROADCAST_SLOTS, fit_unigram
 from tiercast.schema import SEED
-from tiercast.session import ship_package, stored
+from tiercast.session import stored
 
 SHARD_IDS = 2_000_000
 
@@ -78,7 +78,7 @@ def train_attention(
 ) -> AttentionModel:
     """Train on all stored rows of packed ``ids`` with a random ``draw``. Without rows, the model stays as it starts."""
     context = documents.sparkSession.sparkContext
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     partial_counts = documents.select("ids").mapInArrow(partial(_count_ids, vocabulary_size), "id bigint, count bigint")
     found = partial_counts.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(vocabulary_size, np.int64)

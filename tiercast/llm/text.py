@@ -23,6 +23,15 @@ _LEADING_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint6
 _VECTORIZED_BYTES = 32
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package to the Python workers, and lower the session's Arrow batches to the size of a slice.
+
+    Spark's default batch of documents is tens of megabytes, of which an executor holds several copies off its heap.
+    """
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(SLICE_BYTES))
+
+
 def whole_text(column: Column | str = "text") -> Column:
     """The text as every operator reads it: null is empty, and bytes that aren't UTF-8 are replacement characters."""
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
@@ -35,12 +44,10 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
 
 def map_slices(function: Callable[[pa.Array], pa.Array], schema: str, column: Column, limit: int = SLICE_BYTES):
     """Apply ``function``, which gives one value per row, to the slices of a string or binary column without nulls."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def by_slice(values: pa.Array) -> pa.Array:
-        results = pa.concat_arrays([function(part) for part in slices(values, limit)])
-        pa.default_memory_pool().release_unused()
-        return results
+        return pa.concat_arrays([function(part) for part in slices(values, limit)])
 
     return F.arrow_udf(by_slice, schema)(column)
 

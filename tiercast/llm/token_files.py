@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from tiercast.llm.arrays import as_lists, bounded_slices, from_blobs, offsets_of
 from tiercast.llm.joins import join_narrow
 from tiercast.llm.range_coder import decode_block, encode_block
-from tiercast.llm.text import SLICE_BYTES, whole_text
+from tiercast.llm.text import SLICE_BYTES, prepare_workers, whole_text
 from tiercast.llm.tokens import Vocabulary
-from tiercast.session import ship_package, stored
+from tiercast.session import LARGE_VALUES, stored
 
 BLOCK_IDS = 4_000_000
 BLOCK_SCHEMA = (
@@ -28,13 +28,7 @@ BLOCK_SCHEMA = (
     "block binary"
 )
 
-# Blocks are megabytes each, so the writer must look at its row group's size after every one.
-_WRITER_OPTIONS = {
-    "compression": "none",
-    "parquet.enable.dictionary": "false",
-    "parquet.block.size": str(16 << 20),
-    "parquet.page.size.row.check.min": "1",
-}
+_WRITER_OPTIONS = LARGE_VALUES | {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
 def _filled(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, block_ids: int) -> Iterator[pa.RecordBatch]:
@@ -76,7 +70,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: Vocabulary, block_
     in the order of a hash of their text; a null ``doc_id`` comes first. Other columns are ignored. An empty table
     gives files without blocks.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     order = ("doc_id", F.xxhash64("text"))
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -103,7 +97,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
 
     ``start`` counts the ids of all earlier documents. A damaged block fails the job with ``CorruptBlockError``.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
     shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))
     earlier = F.sum("n_ids").over(Window.orderBy("shard")) - F.col("n_ids")

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tiercast.llm.arrays import as_lists, as_struct, distinct_counts
 from tiercast.llm.joins import join_salted
-from tiercast.llm.text import WHITE_SPACE, map_slices, slices, whole_text, word_hashes
-from tiercast.session import ship_package, stored
+from tiercast.llm.text import WHITE_SPACE, map_slices, prepare_workers, slices, whole_text, word_hashes
+from tiercast.session import stored
 
 BROADCAST_SLOTS = 1 << 20
 
@@ -83,7 +83,7 @@ class UnigramModel:
 def fit_unigram(docs: DataFrame, slots: int = BROADCAST_SLOTS) -> UnigramModel:
     """Count every word of every ``text``; a null text is empty. Without rows, every token has probability one."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     partial_counts = docs.select(whole_text().alias("text")).mapInArrow(_count_words, "word bigint, count bigint")
     counts = stored(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
     by_slot = counts.where(F.col("count") > 1).groupBy(F.pmod("word", F.lit(slots)))
