@@ -6,7 +6,9 @@ into all its pairs:
 1. Documents with equal sets become one node.
 2. Every node is verified against the most central node of its buckets. That joins a group of near copies of any size
    with one comparison per member.
-3. Where a bucket still holds several components, its members outside the largest one meet the others in tiles of
+3. Crowded buckets lose the members that have too many shingles of their own to be similar to any other component, such
+   as texts that only have a long passage in common.
+4. Where a bucket still holds several components, its members outside the largest one meet the others in tiles of
    bounded size. A parity bitmap rules out most of these pairs and never a similar one. Each node's most promising
    partners are verified, and the step is repeated with more partners until none is left out.
 """
@@ -29,10 +31,14 @@ TILE_NODES = 256
 _PARTNER_GROWTH = 8
 
 
-def _similar(differing: Column, sizes: Column, similarity: float) -> Column:
-    """Whether two sets with ``sizes`` shingles in all, of which ``differing`` aren't shared, are similar. It is exact."""
+def _slack(differing: Column, sizes: Column, similarity: float) -> Column:
+    """A whole number that is negative if sets of ``sizes`` shingles in all differ in too many. It adds up over sets."""
     least = Fraction(similarity).limit_denominator(1_000_000)
-    return (sizes - differing) * least.denominator >= (sizes + differing) * least.numerator
+    return (sizes - differing) * least.denominator - (sizes + differing) * least.numerator
+
+
+def _similar(differing: Column, sizes: Column, similarity: float) -> Column:
+    return _slack(differing, sizes, similarity) >= 0
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -77,7 +83,7 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets with several components, and per bucket the ``largest`` one and how many are ``outside``."""
+    """The members of buckets with several components, with the ``largest`` one and how many are ``outside`` it."""
     members = stored(_with_component(members.select("bucket", "node"), components))
     parts = members.groupBy("bucket", "component").count()
     buckets = parts.groupBy("bucket").agg(
@@ -89,6 +95,26 @@ def _open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     return stored(join_narrow(members, buckets, "bucket", sizes=buckets))
 
 
+def _without_loners(members: DataFrame, sets: DataFrame, similarity: float, is_crowded: Column) -> DataFrame:
+    """Take out of crowded buckets the nodes that are provably similar to no member of another component.
+
+    A shingle that only one component has counts against every such pair. So a node is out if it fails even against
+    its other shingles alone, or against the member with the most slack.
+    """
+    crowded = members.where(is_crowded).select("bucket", "node")
+    nodes = members.where(is_crowded).select("node", "component").distinct().join(sets, "node")
+    shingles = nodes.select("node", "component", "size", F.explode("shingles").alias("shingle"))
+    spread = shingles.groupBy("shingle").agg(F.count("*").alias("count"), F.min("component") < F.max("component"))
+    shared = stored(spread.toDF("shingle", "count", "shared").where("shared"))
+    overlaps = join_narrow(shingles, shared.select("shingle"), "shingle", sizes=shared).groupBy("node", "size").count()
+    size, own = F.col("size"), F.col("size") - F.col("count")
+    hopeful = overlaps.where(_similar(own, size + F.col("count"), similarity))
+    crowded = stored(crowded.join(hopeful.select("node", _slack(own, size, similarity).alias("slack")), "node"))
+    most = stored(crowded.groupBy("bucket").agg(F.max("slack").alias("most")))
+    staying = join_narrow(crowded, most, "bucket").where(F.col("slack") + F.col("most") >= 0)
+    return members.where(~is_crowded).select("bucket", "node").union(staying.select("bucket", "node"))
+
+
 def _promising_pairs(members: DataFrame, sets: DataFrame, similarity: float, partners: int, tile: int) -> DataFrame:
     """For the nodes of open buckets, the ``partners`` closest of other components that the bitmaps can't rule out.
 
@@ -124,8 +150,11 @@ def _components(members: DataFrame, sets: DataFrame, similarity: float, tile: in
 
     links = _verified(_hub_pairs(members), sets, similarity)
     components = settled(links)
+    is_crowded = F.col("outside") > tile
     for attempt in count(1):
         members = _open_buckets(members, components)
+        if not members.where(is_crowded).isEmpty():
+            members = _open_buckets(_without_loners(members, sets, similarity, is_crowded), components)
         partners = _PARTNER_GROWTH**attempt
         pairs = _promising_pairs(members, sets, similarity, partners, tile)
         most_partners = pairs.agg(F.max("place")).first()[0] or 0
@@ -142,12 +171,12 @@ def near_duplicate_groups(
     """Link documents whose whole texts' shingle sets have a Jaccard similarity of ``similarity`` or more.
 
     Words lie between white space, with A-Z in lower case. Returns per row ``doc_id``, ``n_shingles``, ``component_id``
-    (the smallest ``doc_id`` that links reach), ``kept`` (whether that is its own), and the row keys of the ``row`` and of
-    its group's ``leader``. A pair at the threshold shares no bucket about once in a million; no link is ever false.
+    (the smallest ``doc_id`` that links reach), ``kept`` (whether that is its own), and the row keys of the ``row`` and
+    of its group's ``leader``. A pair at the threshold shares no bucket about once in a million; no link is ever false.
 
     A text with fewer words than a shingle is one shingle. A null text, like one without words, is linked with nothing.
-    Rows with the same ``doc_id`` are separate documents, and a null id counts as the largest. Other columns are ignored,
-    and an empty table gives no rows.
+    Rows with the same ``doc_id`` are separate documents, and a null id counts as the largest. Other columns are
+    ignored, and an empty table gives no rows.
     """
     minhash = minhash or CirculantMinHash.for_similarity(similarity)
     sketches = docs.select(row_key().alias("row"), minhash.sketch().alias("sketch")).select("row", "sketch.*")
