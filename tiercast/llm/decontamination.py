@@ -75,7 +75,7 @@ def _match_shard(benchmark: Broadcast, texts: pa.Array) -> pa.StructArray:
 
 
 def _matched(docs: DataFrame, benchmark: DataFrame, min_words: int, part_bytes: int) -> DataFrame:
-    """The carried documents with ``n_words`` and ``matches``. Each further part of the benchmark costs one more pass."""
+    """The carried documents with ``n_words`` and ``matches``. Each part of the benchmark costs one pass."""
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     items = benchmark.select(item_id.alias("item_id"), whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()[0] or 1
@@ -86,7 +86,8 @@ def _matched(docs: DataFrame, benchmark: DataFrame, min_words: int, part_bytes:
         search = partial(_match_shard, docs.sparkSession.sparkContext.broadcast(_Items.of(chosen, min_words)))
         found = map_slices(search, f"n_words bigint, matches {_MATCHES}", whole_text(f"{CARRIED}.text"))
         rows = (stored(rows) if part else rows).withColumn("found", found)
-        rows = rows.select(CARRIED, "found.n_words", F.sort_array(F.concat("matches", "found.matches")).alias("matches"))
+        matches = F.sort_array(F.concat("matches", "found.matches"))
+        rows = rows.select(CARRIED, "found.n_words", matches.alias("matches"))
     return rows
 
 

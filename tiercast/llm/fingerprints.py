@@ -1,7 +1,7 @@
 """Document fingerprints: the smallest hashes of a text's word shingles, as plain column expressions.
 
-A fingerprint is an ascending ``array<bigint>`` of at most ``size`` distinct hashes. One with fewer holds every shingle of
-its text, and estimates from such fingerprints are exact. Otherwise their error is about ``1 / sqrt(size)`` or less.
+A fingerprint is an ascending ``array<bigint>`` of at most ``size`` distinct hashes. One with fewer holds every shingle
+of its text, and estimates from such fingerprints are exact. Otherwise their error is about ``1 / sqrt(size)`` or less.
 Fingerprints that are compared or merged must have been made with the same settings.
 """
 
@@ -30,7 +30,7 @@ def fingerprint(text: Column | str = "text", size: int = SIZE, shingle_words: in
     def shingle_hashes(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
         hashes = F.transform(
-            starts, lambda start: F.shiftrightunsigned(F.xxhash64(F.slice(words, start, shingle_words)), 64 - _HASH_BITS)
+            starts, lambda at: F.shiftrightunsigned(F.xxhash64(F.slice(words, at, shingle_words)), 64 - _HASH_BITS)
         )
         return F.when(F.size(words) > 0, hashes).otherwise(F.array())
 

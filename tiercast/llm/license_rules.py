@@ -170,7 +170,7 @@ _SIGNATURES = {
         (NAME, "licencia", "licencia mit"),
         (LINK, "spdx", "spdx license identifier mit"),
         (LINK, "opensource", f"{_OSI} mit"),
-        (QUOTE, "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+        (QUOTE, "hereby", "is hereby granted free of charge to any person obtaining a copy of this software"),
         (QUOTE, "substantial", "shall be included in all copies or substantial portions of the software"),
     ),
     "mit-0": (

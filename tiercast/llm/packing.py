@@ -27,7 +27,7 @@ CAPACITY = 2048
 
 
 class Slots(NamedTuple):
-    """The pieces of ``length`` from ``first_rank`` on fill consecutive sequences, ``per_sequence`` each from ``filled``."""
+    """From ``first_rank`` on, pieces of ``length`` go to consecutive sequences that already hold ``filled`` ids."""
 
     length: int
     first_rank: int

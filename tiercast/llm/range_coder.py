@@ -52,7 +52,7 @@ class _Lanes:
         return self.spans[lanes] // self.model.totals.take(self.states[lanes])
 
     def narrow(self, lanes, units: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Take ``entries``. Gives their ids, the rise of the lower ends, the lanes widened by a word, and the escaped."""
+        """Take ``entries``. Gives their ids, the lower ends' rise, the lanes widened by a word, and the escaped."""
         lows, widths, ids, self.states[lanes] = self.model.entries.take(entries, axis=0).T
         self.spans[lanes] = spans = units * widths
         numbers = self.numbers[lanes]

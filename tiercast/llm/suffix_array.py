@@ -40,7 +40,7 @@ class SuffixArray:
         return low
 
     def search(self, query: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each suffix of ``query`` at ``starts``, the range of suffixes that share its first ``lengths`` symbols."""
+        """For each suffix of ``query`` at ``starts``, the range of those that share its first ``lengths`` symbols."""
         low = np.zeros(len(starts), np.int64)
         high = np.full(len(starts), len(self.symbols))
         for depth in range(lengths.max(initial=0)):
