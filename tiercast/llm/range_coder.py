@@ -16,7 +16,7 @@ import numpy as np
 from tiercast.llm.context_model import ESCAPE, ID_BITS, UNIFORM_STATE, ContextModel, EntryById, EntryByPoint, last_ids
 
 MAGIC = b"TCR1"
-STEPS = 500
+STEPS = 1000
 
 _REFRESH_STEPS = frozenset(3**power for power in range(6))
 _WORD_BITS = 32
@@ -36,7 +36,7 @@ class _Lanes:
     def __init__(self, count: int, vocabulary_size: int, finder: type[EntryById] | type[EntryByPoint]):
         self.steps = min(count, STEPS)
         self.numbers = np.arange(-(-count // STEPS))
-        self.trigrams = np.zeros((self.steps, len(self.numbers)), np.int64)
+        self.trigrams = np.zeros((max(_REFRESH_STEPS), len(self.numbers)), np.int64)
         self.states = np.full(len(self.numbers), UNIFORM_STATE)
         self.spans = np.full(len(self.numbers), 1 << _WORD_BITS)
         self._vocabulary_size = vocabulary_size
@@ -55,13 +55,16 @@ class _Lanes:
         """Take ``entries``. Gives their ids, the lower ends' rise, the lanes widened by a word, and the escaped."""
         lows, widths, ids, self.states[lanes] = self.model.entries.take(entries, axis=0).T
         self.spans[lanes] = spans = units * widths
-        numbers = self.numbers[lanes]
-        widened = numbers.take(np.flatnonzero(spans < _MIN_SPAN))
+        ids = np.ascontiguousarray(ids)
+        (widened,), (escaped,) = (spans < _MIN_SPAN).nonzero(), (ids == ESCAPE).nonzero()
+        if lanes is not _ALL_LANES:
+            widened, escaped = lanes.take(widened), lanes.take(escaped)
         self.spans[widened] <<= _WORD_BITS
-        return ids, units * lows, widened, numbers.take(np.flatnonzero(ids == ESCAPE))
+        return ids, units * lows, widened, escaped
 
     def finish_step(self, step: int, ids: np.ndarray) -> None:
-        self.trigrams[step] = last_ids(self.trigrams[step - 1], 2) << ID_BITS | ids
+        if step < len(self.trigrams):
+            self.trigrams[step] = last_ids(self.trigrams[step - 1], 2) << ID_BITS | ids
         if step + 1 in _REFRESH_STEPS:
             self._learn(step + 1)
             self.states = self.model.states_after(self.trigrams[step])
@@ -83,7 +86,7 @@ def encode_block(ids: np.ndarray, vocabulary_size: int) -> bytes:
     if vocabulary_size > 1 << ID_BITS or ids.max(initial=0) >= vocabulary_size:
         raise ValueError(f"ids must lie below the vocabulary size, which may be at most {1 << ID_BITS}")
     lanes = _Lanes(len(ids), vocabulary_size, EntryById)
-    grid = np.pad(ids, (0, lanes.trigrams.size - len(ids))).reshape(len(lanes.numbers), lanes.steps)
+    grid = np.pad(ids, (0, lanes.steps * len(lanes.numbers) - len(ids))).reshape(len(lanes.numbers), lanes.steps)
     narrowings = []
     for step, wanted in enumerate(np.ascontiguousarray(grid.T)):
         active = _ALL_LANES
@@ -106,7 +109,7 @@ def decode_block(block: bytes) -> np.ndarray:
     vocabulary_size, count, checksum = _HEADER.unpack_from(body)
     lanes = _Lanes(count, vocabulary_size, EntryByPoint)
     values, words = np.split(np.frombuffer(body, "<u4", offset=_HEADER.size).astype(np.int64), [len(lanes.numbers)])
-    grid = np.empty(lanes.trigrams.shape, "<i4")
+    grid = np.empty((lanes.steps, len(lanes.numbers)), "<i4")
     for step, found in enumerate(grid):
         active = _ALL_LANES
         while active is _ALL_LANES or len(active):

@@ -22,7 +22,7 @@ from tiercast.llm.text import SLICE_BYTES, prepare_workers, whole_text
 from tiercast.llm.tokens import Vocabulary
 from tiercast.session import LARGE_VALUES, stored
 
-BLOCK_IDS = 4_000_000
+BLOCK_IDS = 8_000_000
 BLOCK_SCHEMA = (
     "shard int, start_in_shard bigint, n_ids bigint, vocabulary string, doc_ids array<bigint>, lengths array<bigint>, "
     "block binary"

@@ -20,13 +20,13 @@ END_ID = 0
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 _SLOT_BITS = 21
-_CACHED_IDS = 8_000_000
+_CACHED_IDS = 16_000_000
 _SLICE_BYTES = 1 << 19
 _CACHED_BYTES = 15
 _WORDS_PER_CALL = 4096
 # A space and Latin or Cyrillic letters. No token joins two such words, so a run of them needs no splitting.
 _PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
-_WORDS_PER_RUN = 32
+_WORDS_PER_RUN = 128
 # In UTF-8, the last byte but one of every white space character beyond ASCII is one of these.
 _IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
