@@ -4,13 +4,15 @@ from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
 from tests.brute_force import best_tree
+from tests.comparing import assert_same_rows
 from tiercast.config import CleaningConfig, FeatureConfig
-from tiercast.features.training_set import ALL_ROWS, EVERY_ROW, TrainingSet
-from tiercast.models import boosting
+from tiercast.features.training_set import ALL_ROWS, EVERY_ROW, HELD_OUT, ID_FOLDS, TRAINED, TrainingSet
+from tiercast.models import boosting, forest
 from tiercast.models.base import ModelSpec
 from tiercast.models.boosting import Boosting
 from tiercast.models.fitting import fit_models, fit_one, predict
@@ -71,12 +73,26 @@ def test_a_tree_equals_that_of_spark_ml(data, depth):
     assert_allclose(*fitted_values(data, Forest.single_tree(depth), SparkTrees(Forest.single_tree(depth))), atol=1e-4)
 
 
-def test_a_forest_is_close_to_that_of_spark_ml_and_can_be_collected(data, table):
+def test_a_forest_is_close_to_that_of_spark_ml(data, table):
     learner = Forest(trees=170, feature_share="sqrt", min_leaf=2)
     own, whole, spark_ml = fitted_values(data, learner, Forest(trees=60), SparkTrees(Forest(trees=60)))
     assert np.abs(whole - spark_ml).mean() < 0.02 * table["y"].std() and np.corrcoef(own, table["y"])[0, 1] > 0.97
-    portable = fit_one(data, ModelSpec("forest", learner, RAW)).estimator.portable()
-    assert_allclose(portable.output(table[["a", "b", "code"]].to_numpy()), own)
+
+
+def test_a_forest_too_large_to_collect_predicts_the_same(data, table, monkeypatch):
+    specs = [ModelSpec(str(trees), Forest(trees=trees, depth=6), RAW) for trees in (3, 170)]
+
+    def predictions(side: str) -> pa.Table:
+        return predict(data, fit_models(data, specs, [*ID_FOLDS[:2], ALL_ROWS]), side).toArrow()
+
+    collected = {side: predictions(side) for side in (TRAINED, HELD_OUT)}
+    (expected,) = fitted_values(data, specs[1].learner)
+    monkeypatch.setattr(forest, "COLLECTED_BYTES", 0)
+    for side, rows in collected.items():
+        assert_same_rows(predictions(side), rows)
+    stored = fit_one(data, specs[1]).estimator
+    assert isinstance(stored, forest.StoredForest)
+    assert_allclose(stored.portable().output(table[["a", "b", "code"]].to_numpy()), expected)
 
 
 def test_a_tree_with_a_number_of_leaves_grows_the_best_one_first(data):

@@ -1,18 +1,21 @@
 """Random forests and single decision trees.
 
-A fully grown forest is larger than the table that it learned from. So its trees are written to the shared folder as
-they are finished, and meet the rows to predict in the executors. Only a forest that is to be deployed is collected.
+A fully grown forest is larger than the table that it learned from, so trees are written to the shared folder as they
+are finished. If they turn out small, they are sent to the rows like any other model. Otherwise both meet in a join.
 """
 
 import pickle
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.features.training_set import TrainingSet
+from tiercast.features.training_set import EVERY_ROW, HELD_OUT, TRAINED, TrainingSet
 from tiercast.models.base import Estimator, Fit, Learner, TableEstimator, with_predicted
 from tiercast.models.linear import class_weights
 from tiercast.models.trees import Binning, Ensemble, Growth, GrowthRules, Seedbed, Trees, fit_binnings, on_grid
@@ -24,6 +27,8 @@ from tiercast.schema import KEY, MAX_TREE_DEPTH
 from tiercast.session import shuffle_width
 from tiercast.sources.reports import report_table
 
+COLLECTED_BYTES = 64 << 20
+
 _TREES_PER_JOB = 10
 _JOBS_PER_TASK = 16
 
@@ -58,6 +63,48 @@ class _Grove(Iteration):
         return replace(self.growth.trees, value=on_grid(self.growth.trees.value))
 
 
+def _stored_bytes(trees: DataFrame) -> int:
+    return trees.agg(F.sum(F.length("payload"))).first()[0]
+
+
+class _Part(NamedTuple):
+    """As many trees of the fit at position ``owner`` as one task takes."""
+
+    owner: int
+    fit: Fit
+    jobs: range
+
+
+def _trees_by_part(parts: Sequence[_Part]) -> DataFrame:
+    listed = defaultdict(list)
+    for number, part in enumerate(parts):
+        listed[part.fit.estimator.table] += [(job, part.owner, number) for job in part.jobs]
+    return union_all(
+        attach(table, report_table(table.sparkSession, own, "job int, owner int, part int"), ["job"], len(own))
+        for table, own in listed.items()
+    )
+
+
+def _rows_by_part(rows: DataFrame, parts: Sequence[_Part], side: str) -> DataFrame:
+    """Each row once for every part that is to predict it."""
+    numbers = defaultdict(list)
+    for number, part in enumerate(parts):
+        numbers[part.fit.split].append(number)
+    wanted = [
+        F.when({TRAINED: split.trains(rows), HELD_OUT: split.holds_out(rows), EVERY_ROW: F.lit(True)}[side], F.lit(own))
+        for split, own in numbers.items()
+    ]
+    return rows.withColumn("part", F.explode(F.flatten(F.array_compact(F.array(*wanted)))))
+
+
+def _vote(fits: Broadcast, piece: pa.Table, trees: pa.Table) -> pa.Table:
+    fit = fits.value[trees["owner"][0].as_py()]
+    rows, binned = fit.estimator.binning.examples(fit, Block.of(piece), EVERY_ROW)
+    votes = sum(pickle.loads(payload.as_py()).total(binned.codes) for payload in trees["payload"])
+    known = {KEY: rows[KEY].astype(int), "held_out": fit.split.holds_out(rows), "actual": rows["target"]}
+    return pa.table({"owner": pa.repeat(trees["owner"][0], len(rows)), **known, "votes": votes})
+
+
 @dataclass(frozen=True, eq=False)
 class StoredForest(TableEstimator):
     """An ensemble whose trees are the rows ``jobs`` of a stored ``table``."""
@@ -70,7 +117,7 @@ class StoredForest(TableEstimator):
         return self.table.where(F.col("job").between(self.jobs[0], self.jobs[-1]))
 
     def stored_bytes(self, fit: Fit) -> int:
-        return self._own_rows().agg(F.sum(F.length("payload"))).first()[0]
+        return _stored_bytes(self._own_rows())
 
     def portable(self) -> Ensemble:
         batches = self._own_rows().orderBy("job").toLocalIterator()
@@ -82,34 +129,17 @@ class StoredForest(TableEstimator):
         spark = data.spark
         shared = spark.sparkContext.broadcast([replace(fit, estimator=fit.estimator.without_trees) for fit in fits])
         parts = [
-            (owner, fit.estimator.table, fit.estimator.jobs[start : start + _JOBS_PER_TASK])
+            _Part(owner, fit, fit.estimator.jobs[start : start + _JOBS_PER_TASK])
             for owner, fit in enumerate(fits)
             for start in range(0, len(fit.estimator.jobs), _JOBS_PER_TASK)
         ]
-
-        def trees_of(table: DataFrame) -> DataFrame:
-            own = ((part, owner, jobs) for part, (owner, source, jobs) in enumerate(parts) if source is table)
-            listed = [(job, owner, part) for part, owner, jobs in own for job in jobs]
-            return attach(table, report_table(spark, listed, "job int, owner int, part int"), ["job"], len(listed))
-
-        def vote(piece: pa.Table, trees: pa.Table) -> pa.Table:
-            fit = shared.value[trees["owner"][0].as_py()]
-            rows, binned = fit.estimator.binning.examples(fit, Block.of(piece), side)
-            votes = sum(pickle.loads(payload.as_py()).total(binned.codes) for payload in trees["payload"])
-            known = {KEY: rows[KEY].astype(int), "held_out": fit.split.holds_out(rows), "actual": rows["target"]}
-            return pa.table({"owner": pa.repeat(trees["owner"][0], len(rows)), **known, "votes": votes})
-
-        def numbered(count: int):
-            return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-        def grouped(rows: DataFrame):
-            return rows.repartition(4 * shuffle_width(spark), "piece", "part").groupBy("piece", "part")
-
         pieces = data.size // MAX_SHARD_ROWS + 1
-        rows = data.rows.select("*", F.pmod(F.hash(KEY), pieces).alias("piece"), numbered(len(parts)).alias("part"))
-        trees = union_all(map(trees_of, {table for _, table, _ in parts})).withColumn("piece", numbered(pieces))
+        rows = _rows_by_part(data.rows, parts, side).withColumn("piece", F.pmod(F.hash(KEY), pieces))
+        trees = _trees_by_part(parts).withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
+        keys = ("piece", "part")
+        rows, trees = (table.repartition(4 * shuffle_width(spark), *keys).groupBy(*keys) for table in (rows, trees))
         schema = f"owner int, {KEY} bigint, held_out boolean, actual double, votes double"
-        votes = grouped(rows).cogroup(grouped(trees)).applyInArrow(vote, schema)
+        votes = rows.cogroup(trees).applyInArrow(lambda piece, part: _vote(shared, piece, part), schema)
         votes = votes.groupBy("owner", KEY, "held_out", "actual").agg(F.sum("votes").alias("votes"))
         ensembles = (fit.estimator.without_trees for fit in fits)
         scales = [(owner, model.base, model.scale, *model.limits) for owner, model in enumerate(ensembles)]
@@ -157,4 +187,7 @@ class Forest(Learner):
             limits = (target.low.item(), target.high.item())
             forests.append((Ensemble(binning, (), mean, spread / count, limits), range(first_job, len(groves))))
         table = iterate_to_table(data.shards, groves)
-        return [StoredForest(ensemble, table, jobs) for ensemble, jobs in forests]
+        if _stored_bytes(table) > COLLECTED_BYTES:
+            return [StoredForest(ensemble, table, jobs) for ensemble, jobs in forests]
+        batches = tuple(pickle.loads(row.payload) for row in sorted(table.collect()))
+        return [replace(ensemble, batches=batches[jobs.start : jobs.stop]) for ensemble, jobs in forests]

@@ -58,7 +58,8 @@ def lay_out_folds(
     'auto' and 'stratified' balance the classes or the value deciles, so that fold scores differ because of the model
     and not the draw. 'timeseries' validates on customers acquired later than those learned from.
     """
-    return _laid_out(*_assign(rows.drop("fold", "stratum"), target, config, bool(classes)), target, config, classes)
+    rows, chosen = _assign(rows.drop("fold", "stratum"), target, config, bool(classes))
+    return _laid_out(materialize(rows), chosen, target, config, classes)
 
 
 def pooled_folds(
@@ -80,9 +81,9 @@ def _laid_out(
 ) -> tuple[TrainingSet, list[Split]]:
     carry = sorted({split.column for split in chosen} - {"fold"})
     if config.search_method == "halving":
-        rows = with_random_position(materialize(rows), config.seed + 1)
+        rows = materialize(with_random_position(rows, config.seed + 1))
         carry = [*carry, "position"]
-    return TrainingSet(materialize(rows), target, config.cleaning, carry, classes), chosen
+    return TrainingSet(rows, target, config.cleaning, carry, classes), chosen
 
 
 def fold_report(data: TrainingSet, chosen: list[Split]) -> DataFrame:
