@@ -1,6 +1,6 @@
 """Finding and removing training documents that quote a benchmark.
 
-Every task builds suffix arrays over the words of its documents, one shard of a few megabytes after the other, and
+Every task builds suffix arrays over the words of its documents, one shard of bounded size after the other, and
 binary-searches each suffix of each benchmark item in them. The corpus is never shuffled: the benchmark travels to it,
 in parts of bounded size. Words are compared themselves, not their hashes, so every match is verbatim.
 
@@ -24,6 +24,7 @@ from tiercast.llm.text import NON_ALPHANUMERIC, map_slices, split_words, whole_t
 from tiercast.session import stored
 
 MIN_WORDS = 10
+SHARD_BYTES = 2 << 20
 PART_BYTES = 16 << 20
 
 _MATCHES = "array<struct<start bigint, length bigint, item_id string, item_start bigint>>"
@@ -84,7 +85,7 @@ def _matched(docs: DataFrame, benchmark: DataFrame, min_words: int, part_bytes:
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
         search = partial(_match_shard, docs.sparkSession.sparkContext.broadcast(_Items.of(chosen, min_words)))
-        found = map_slices(search, f"n_words bigint, matches {_MATCHES}", whole_text(f"{CARRIED}.text"))
+        found = map_slices(search, f"n_words bigint, matches {_MATCHES}", whole_text(f"{CARRIED}.text"), SHARD_BYTES)
         rows = (stored(rows) if part else rows).withColumn("found", found)
         matches = F.sort_array(F.concat("matches", "found.matches"))
         rows = rows.select(CARRIED, "found.n_words", matches.alias("matches"))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tiercast.llm.arrays import absorbed, as_blobs, as_lists, bounded_slices, from_blobs, offsets_of
 from tiercast.session import ship_package
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 
 # The two ways to separate words. Characters beyond ASCII always belong to a word.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -24,12 +25,12 @@ _VECTORIZED_BYTES = 32
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Send the package to the Python workers, and lower the session's Arrow batches to the size of a slice.
+    """Send the package to the Python workers, and lower the session's Arrow batches to a few slices.
 
     Spark's default batch of documents is tens of megabytes, of which an executor holds several copies off its heap.
     """
     ship_package(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(SLICE_BYTES))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def whole_text(column: Column | str = "text") -> Column:
@@ -42,11 +43,22 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     return (texts[part] for part in bounded_slices(from_blobs(texts)[0], limit))
 
 
+def _release_free_memory() -> None:
+    """Workers are reused, so their allocators would otherwise go on holding the peak of every earlier task."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_slices(function: Callable[[pa.Array], pa.Array], schema: str, column: Column, limit: int = SLICE_BYTES):
     """Apply ``function``, which gives one value per row, to the slices of a string or binary column without nulls."""
     prepare_workers(SparkSession.active())
+    has_started = False
 
     def by_slice(values: pa.Array) -> pa.Array:
+        nonlocal has_started
+        if not has_started:
+            has_started = True
+            _release_free_memory()
         return pa.concat_arrays([function(part) for part in slices(values, limit)])
 
     return F.arrow_udf(by_slice, schema)(column)

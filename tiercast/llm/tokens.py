@@ -19,8 +19,8 @@ from tiercast.llm.text import slices
 END_ID = 0
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_SLOT_BITS = 21
-_CACHED_IDS = 16_000_000
+_SLOT_BITS = 20
+_CACHED_IDS = 12_000_000
 _SLICE_BYTES = 1 << 19
 _CACHED_BYTES = 15
 _WORDS_PER_CALL = 4096
@@ -92,7 +92,7 @@ class _Encoder:
     def _forget(self, room: int) -> None:
         """Empty the cache. A slot holds the key of a word, and the start and number of its ids in ``self.ids``."""
         self.slots = np.zeros((1 << _SLOT_BITS, 4), np.int64)
-        self.ids = np.empty(max(_CACHED_IDS, room), np.int32)
+        self.ids = np.empty(max(_CACHED_IDS, room), np.min_scalar_type(len(self.token_bytes)))
         self.used = 0
 
     def _ask(self, words: pa.Array, plain: bool) -> np.ndarray:
