@@ -34,7 +34,7 @@ _PARTNER_GROWTH = 8
 def _slack(differing: Column, sizes: Column, similarity: float) -> Column:
     """A whole number that is negative if sets of ``sizes`` shingles in all differ in too many. It adds up over sets."""
     least = Fraction(similarity).limit_denominator(1_000_000)
-    return (sizes - differing) * least.denominator - (sizes + differing) * least.numerator
+    return sizes * (least.denominator - least.numerator) - differing * (least.denominator + least.numerator)
 
 
 def _similar(differing: Column, sizes: Column, similarity: float) -> Column:
@@ -120,7 +120,9 @@ def _promising_pairs(members: DataFrame, sets: DataFrame, similarity: float, par
 
     ``place`` numbers a node's partners, so that the caller can tell whether any node may have more.
     """
-    members = members.join(sets.select("node", "size", "parity"), "node")
+    # On plain columns that can't be null, the comparison of bitmaps compiles to a method small enough for the JIT.
+    words = {f"parity_{at}": F.coalesce(F.get("parity", at), F.lit(0)) for at in range(PARITY_WORDS)}
+    members = members.join(sets.withColumns(words).select("node", "size", *words), "node")
     width = shuffle_width(members.sparkSession)
 
     def tiled(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
@@ -133,7 +135,7 @@ def _promising_pairs(members: DataFrame, sets: DataFrame, similarity: float, par
     outsiders = tiled(members.where(F.col("component") != F.col("largest")), "outside", "count").alias("a")
     met = outsiders.join(tiled(members, "count", "outside").alias("b").hint("merge"), tile_key)
     once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.component") < F.col("b.component"))
-    flipped = sum(F.bit_count(F.col("a.parity")[at].bitwiseXOR(F.col("b.parity")[at])) for at in range(PARITY_WORDS))
+    flipped = sum(F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in words).cast("long")
     sizes = F.col("a.size") + F.col("b.size")
     close_in_size = _similar(F.abs(F.col("a.size") - F.col("b.size")), sizes, similarity)
     possible = met.where(once & close_in_size & _similar(flipped, sizes, similarity))
