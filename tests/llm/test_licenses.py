@@ -33,7 +33,7 @@ STATEMENTS = {
     "Copyright (c) 2021. Alle Rechte vorbehalten.": ["all-rights-reserved", "copyright"],
     "This file is not licensed under the MIT License.": [],
     "Our terms are GPL-compatible, and the photo is not in the public domain.": [],
-    "Er kam mit dem Apache helicopter and a driver's license; submit licenses here.": [],
+    "Er kam mit dem Apache helicopter and a fishing license; submit licenses here.": [],
 }
 
 

@@ -1,5 +1,6 @@
 """Subword ids from a ``tokenizers`` vocabulary file. Each worker caches the ids of the words that it has seen."""
 
+import json
 import os
 import re
 from functools import lru_cache
@@ -148,7 +149,8 @@ class Vocabulary:
 
     def __init__(self, spark: SparkSession, path: str | None = None, end_id: int = END_ID):
         definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
-        self.size = max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1)
+        listed = json.loads(definition)
+        self.size = 1 + max(len(listed["model"]["vocab"]) - 1, end_id, *(own["id"] for own in listed["added_tokens"]))
         self.digest = xxhash.xxh3_64_hexdigest(definition.encode())
         self.end_id = end_id
         self._definition = spark.sparkContext.broadcast(definition)
