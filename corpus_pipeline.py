@@ -15,7 +15,7 @@ from tiercast.llm.packing import pack_documents
 from tiercast.llm.personal_data import redact_personal_data
 from tiercast.llm.queries import corpus_table
 from tiercast.llm.tokens import Vocabulary
-from tiercast.session import stored
+from tiercast.sources.reports import Reports
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +40,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of at most 2,048 tokens."""
-    return pack_documents(docs, Vocabulary(spark))
+    """Give every piece of every document, with its ids, its place in a sequence of at most 2,048 tokens."""
+    return pack_documents(docs, Vocabulary(spark), with_ids=True)
 
 
 STAGES = [
@@ -53,9 +53,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. ``packing.assemble_sequences`` turns the result into training sequences.
+
+    Each stage is written as Parquet under its name, in the new ``output_dir`` or else in the shared folder, and read
+    again by the next.
+    """
+    reports = Reports(spark, "corpus_pipeline", output_dir)
     docs = corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = reports.table(name, stage(spark, docs, sf_dir))
     return docs
