@@ -1,5 +1,7 @@
 from collections import Counter
 
+import numpy as np
+
 import corpus_pipeline
 from tests.llm import corpus
 from tiercast.session import stored
@@ -31,6 +33,8 @@ def test_an_empty_table_passes_every_stage(spark, no_docs, corpus_dir):
         assert stored(stage(spark, no_docs, corpus_dir)).count() == 0
 
 
-def test_the_whole_run_packs_most_of_a_corpus(spark, sample_root):
-    pieces = corpus_pipeline.run(spark, str(sample_root / "sf0.001")).toPandas()
+def test_the_whole_run_packs_the_redacted_texts_of_most_of_a_corpus(spark, sample_root, token_ids, tmp_path):
+    pieces = corpus_pipeline.run(spark, str(sample_root / "sf0.001"), str(tmp_path)).toPandas().sort_values("piece")
     assert 150 < pieces["doc_id"].nunique() < 190 and pieces.groupby("sequence_id")["length"].sum().max() <= 2048
+    packed = {doc_id: np.concatenate(list(own)).tolist() for doc_id, own in pieces.groupby("doc_id")["ids"]}
+    assert packed == {row.doc_id: token_ids(row.text) for row in spark.read.parquet(str(tmp_path / "pii")).collect()}
