@@ -15,7 +15,7 @@ from tiercast.config import CleaningConfig
 from tiercast.functions.algebra import Algebra, OnArrays, OnColumns
 from tiercast.functions.columns import category_code, finite
 from tiercast.operators.blocks import Block
-from tiercast.operators.radix_select import select_quantiles
+from tiercast.operators.radix_select import quantiles_with_sums, select_quantiles
 from tiercast.operators.shards import Passes, Scans
 from tiercast.schema import COUNT, FIRST, LAST, LOYALTY, require_columns
 from tiercast.sources.files import StoredTable
@@ -222,9 +222,11 @@ def fit_cleaners(data: Passes, config: CleaningConfig, subsets: Sequence[Callabl
         subset, cleaner = job
         return list(cleaner.filled(subset(block), OnArrays).values())[: len(config.numerics)]
 
-    by_median = config.numeric_fill == "median"
-    medians = select_quantiles(data, subsets, floored_numerics, [0.5]) if by_median else [{}] * len(subsets)
-    cleaners = [_learned(config, *found) for found in zip(data.total(subsets, observe), medians)]
+    if config.numeric_fill == "median":
+        observed, medians = quantiles_with_sums(data, subsets, floored_numerics, [0.5], observe)
+    else:
+        observed, medians = data.total(subsets, observe), [{}] * len(subsets)
+    cleaners = [_learned(config, *found) for found in zip(observed, medians)]
     if config.outlier_quantiles == (0, 1):
         return cleaners
     # Inner quantiles describe the filled column, so they can only be taken once the fills are known.

@@ -118,18 +118,28 @@ def select_quantiles(
     NaN is skipped, and a column without any value has no entry. Without ``interpolate``, a quantile is the smallest
     value that the given share of the rows doesn't exceed.
     """
+    return quantiles_with_sums(data, jobs, columns, levels, lambda job, block: None, interpolate)[1]
+
+
+def quantiles_with_sums(
+    data: Passes, jobs: Sequence, columns: Callable, levels: Sequence[float], sums: Callable, interpolate: bool = True
+) -> tuple[list, list[dict[int, list[float]]]]:
+    """Each job's total of ``sums(job, block)``, which the first pass takes along, and its ``select_quantiles``."""
 
     def count(job, block: Block) -> tuple:
-        return tuple(_Buckets.of(values, -math.inf, math.inf, _FIRST_IGNORED_BITS) for values in columns(job, block))
+        own = (_Buckets.of(values, -math.inf, math.inf, _FIRST_IGNORED_BITS) for values in columns(job, block))
+        return sums(job, block), *own
 
+    totals = [total or (None,) for total in data.total(jobs, count)]
     wanted = [
         {
             column: [_Quantile.locate(column, buckets, level, interpolate) for level in levels]
-            for column, buckets in enumerate(counted or ())
+            for column, buckets in enumerate(counted)
             if buckets.counts.size
         }
-        for counted in data.total(jobs, count)
+        for _, *counted in totals
     ]
     ends = [[end for found in chain(*of_job.values()) for end in (found.below, found.above)] for of_job in wanted]
     _resolve(data, jobs, columns, ends)
-    return [{column: [found.value for found in own] for column, own in of_job.items()} for of_job in wanted]
+    quantiles = [{column: [found.value for found in own] for column, own in of_job.items()} for of_job in wanted]
+    return [summed for summed, *_ in totals], quantiles
