@@ -56,6 +56,14 @@ class Architecture:
         }
 
 
+@dataclass(frozen=True)
+class Pace:
+    """The rate at which a training pass starts, and the windows that each of its steps takes."""
+
+    rate: float
+    batch_windows: int = BATCH_WINDOWS
+
+
 def frequency_classes(counts: np.ndarray, classes: int) -> np.ndarray:
     """Deal the ids, most frequent first, into classes that each take an equal share of the counts that are left."""
     order = np.argsort(-counts, kind="stable")
@@ -222,6 +230,10 @@ class AttentionModel:
         layers = self._layers(self.weights)
         layers["distance"][:] = -0.35 * np.abs(np.arange(architecture.window) - 1)
         layers["output"][:] = 0
+        # The biases start at the class frequencies, which the hidden units would otherwise saturate to express.
+        masses = np.bincount(self.class_of, smoothed, architecture.fanout**2).reshape(architecture.fanout, -1) + 1e-9
+        masses = np.vstack([masses.sum(axis=1), masses])
+        layers["output"][:, 0] = np.log2(masses / masses.max(axis=1, keepdims=True)).clip(-_MAX_SCORE)
 
     def _layers(self, vector: np.ndarray) -> dict[str, np.ndarray]:
         layers = {}
@@ -258,18 +270,19 @@ class AttentionModel:
         attention.backward(d_hidden, parts)
         return gradient
 
-    def trained_on(self, offsets: np.ndarray, ids: np.ndarray, rate: float, seed: int) -> np.ndarray:
+    def trained_on(self, offsets: np.ndarray, ids: np.ndarray, pace: Pace, seed: int) -> np.ndarray:
         """The weights after one pass of Adam over all windows of the documents, at a rate that falls to zero."""
         inputs, targets = self.windows(offsets, ids)
         order = np.random.default_rng(seed).permutation(len(inputs))
-        batches = np.array_split(order, -(-len(order) // BATCH_WINDOWS))
+        batches = np.array_split(order, -(-len(order) // pace.batch_windows))
         weights = self.weights.copy()
         output = self._layers(weights)["output"]
-        limit = _MAX_LOGIT / self.architecture.hidden
+        limit = np.full_like(output, _MAX_LOGIT / self.architecture.hidden)
+        limit[:, 0] = _MAX_SCORE
         adam = _Adam(weights)
         for done, batch in enumerate(batches):
             gradient = self.gradient(weights, inputs.take(batch, axis=0), targets.take(batch, axis=0))
-            weights -= adam.step(gradient, rate * (1 - done / len(batches)))
+            weights -= adam.step(gradient, pace.rate * (1 - done / len(batches)))
             # Hidden units lie within -1 and 1, so this bounds the logits and their exponentials stay finite.
             output.clip(-limit, limit, out=output)
         return weights

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.llm.arrays import as_blobs, as_struct, from_blobs
-from tiercast.llm.attention import Architecture, AttentionModel
+from tiercast.llm.attention import Architecture, AttentionModel, Pace
 from tiercast.llm.text import map_slices, prepare_workers, slices, whole_text
 from tiercast.llm.tokens import Vocabulary
 from tiercast.llm.unigram import BROADCAST_SLOTS, fit_unigram
@@ -27,8 +27,9 @@ SHARD_IDS = 2_000_000
 
 _SCORED_BYTES = 1 << 18
 _GROWTH = 6
-_FIRST_RATE = 0.02
-_LATER_RATE = 0.008
+# The first shard starts from random weights and needs many steps; later ones refine a shared model.
+_FIRST_PACE = Pace(0.02, batch_windows=48)
+_LATER_PACE = Pace(0.008)
 # Weights are summed as integers of this resolution, so that the order of summing can't change the model.
 _WEIGHT_UNIT = 2.0**-24
 
@@ -55,11 +56,11 @@ def _count_ids(vocabulary_size: int, batches: Iterator[pa.RecordBatch]) -> Itera
     yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
 
-def _averaged_round(shards: DataFrame, model: Broadcast, rate: float, seed: int) -> np.ndarray:
+def _averaged_round(shards: DataFrame, model: Broadcast, pace: Pace, seed: int) -> np.ndarray:
     def train_shard(shard: pa.Table) -> pa.Table:
         documents = shard.sort_by("draw")["ids"].combine_chunks()
         offsets, ids = from_blobs(documents, _id_type(len(model.value.class_of)))
-        weights = model.value.trained_on(offsets, ids, rate, seed + shard["shard"][0].as_py())
+        weights = model.value.trained_on(offsets, ids, pace, seed + shard["shard"][0].as_py())
         return pa.table({"place": np.arange(len(weights)), "units": np.rint(weights / _WEIGHT_UNIT).astype(np.int64)})
 
     copies = shards.groupBy("shard").applyInArrow(train_shard, "place bigint, units bigint")
@@ -86,12 +87,13 @@ def train_attention(
 
     model = AttentionModel(counts, architecture, seed)
     shards = -(-int(counts.sum()) // shard_ids)
-    dealt = documents.select("ids", "draw", F.pmod("draw", F.lit(shards)).alias("shard"))
+    dealt = documents.select("ids", "draw", F.pmod("draw", F.lit(shards)).cast("int").alias("shard"))
     first = 0
     while first < shards:
-        in_round = dealt.where(F.col("shard").between(first, _GROWTH * first))
-        model.weights = _averaged_round(in_round, context.broadcast(model), _LATER_RATE if first else _FIRST_RATE, seed)
-        first = _GROWTH * first + 1
+        stop = min(_GROWTH * first + 1, shards)
+        in_round = dealt.where(F.col("shard").between(first, stop - 1)).repartitionById(stop - first, "shard")
+        model.weights = _averaged_round(in_round, context.broadcast(model), _LATER_PACE if first else _FIRST_PACE, seed)
+        first = stop
     return model
 
 
