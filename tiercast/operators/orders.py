@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from tiercast.functions.columns import whole_division
 from tiercast.operators.joins import attach, latest_per_key
 from tiercast.schema import AOV, COUNT, DIVERSITY, FIRST, KEY, LAST, MEMBERSHIP, NOT_ENROLLED
+from tiercast.session import bounded_width
+
+# A line takes a few bytes in a shuffle, but kilobytes once its order is summed for several cut-offs.
+LINES_PER_TASK = 150_000
 
 
 def midnight(day: date | Column) -> Column:
@@ -28,7 +32,9 @@ def is_attributed() -> Column:
 def attributed_lines(lines: DataFrame, before: date) -> DataFrame:
     """Each attributed line booked before a day, once. They are partitioned by order, ready to be summed."""
     kept = lines.where(is_attributed() & (F.col("booked_at") < midnight(before)))
-    return kept.select("line_id", "order_id", KEY, "booked_at", "amount").repartition(KEY, "order_id").distinct()
+    kept = kept.select("line_id", "order_id", KEY, "booked_at", "amount")
+    tasks = bounded_width(lines.sparkSession, lines.count(), LINES_PER_TASK)
+    return (kept.repartition(tasks, KEY, "order_id") if tasks else kept.repartition(KEY, "order_id")).distinct()
 
 
 def epoch_micros(timestamp: str) -> Column:
