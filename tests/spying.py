@@ -1,5 +1,8 @@
 """Watching how much a job stores."""
 
+import tracemalloc
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,3 +17,13 @@ def checkpoints(spark: SparkSession, monkeypatch) -> list[DataFrame]:
 
     monkeypatch.setattr(kind, "checkpoint", recorded)
     return tables
+
+
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy hold at once for ``work``."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
