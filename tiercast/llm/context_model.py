@@ -128,23 +128,25 @@ class EntryById:
     """For the encoder: the entry of an id in a state, or else the state's escape.
 
     Where entries share a slot of the hash table, the widest keeps it. The others escape, which costs a few bits and
-    decodes all the same.
+    decodes all the same. An id has another slot in every state, so an entry with the right id has the right state
+    too, and the slots of a frequent id stay together in the CPU cache.
     """
 
     def __init__(self, model: ContextModel):
+        uniform_escape = model.escapes[UNIFORM_STATE]
         states = np.repeat(np.arange(len(model.totals)), np.diff(model.escapes, prepend=-1))
+        bits = (4 * len(model.entries)).bit_length()
         self._escapes = model.escapes
-        self._keys = states << ID_BITS | model.entries[:, 2]
-        self._bits = (4 * len(self._keys)).bit_length()
-        self._table = np.zeros(1 << self._bits, np.int32)
-        learned = np.flatnonzero(self._keys >> ID_BITS > UNIFORM_STATE)
+        self._ids = model.entries.ravel()[2:]
+        self._first_slots = hashed(np.arange(uniform_escape), bits)
+        self._table = np.full((1 << bits) + len(model.totals), uniform_escape, np.int32)
+        learned = np.flatnonzero((states > UNIFORM_STATE) & (model.entries[:, 2] != ESCAPE))
         by_width = learned[np.argsort(np.minimum(model.entries[learned, 1], 255).astype(np.uint8), kind="stable")]
-        self._table.put(hashed(self._keys[by_width], self._bits), by_width)
+        self._table.put(self._first_slots.take(model.entries[by_width, 2]) + states[by_width], by_width)
 
     def __call__(self, states: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        keys = states << ID_BITS | ids
-        entries = self._table.take(hashed(keys, self._bits)).astype(np.int64)
-        missed = np.flatnonzero(self._keys.take(entries) != keys)
+        entries = self._table.take(self._first_slots.take(ids) + states).astype(np.int64)
+        (missed,) = (self._ids.take(4 * entries) != ids).nonzero()
         states = states[missed]
         entries[missed] = np.where(states == UNIFORM_STATE, ids[missed], self._escapes[states])
         return entries

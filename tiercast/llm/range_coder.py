@@ -88,7 +88,7 @@ def encode_block(ids: np.ndarray, vocabulary_size: int) -> bytes:
     lanes = _Lanes(len(ids), vocabulary_size, EntryById)
     grid = np.pad(ids, (0, lanes.steps * len(lanes.numbers) - len(ids))).reshape(len(lanes.numbers), lanes.steps)
     narrowings = []
-    for step, wanted in enumerate(np.ascontiguousarray(grid.T)):
+    for step, wanted in enumerate(np.ascontiguousarray(grid.T, np.int32)):
         active = _ALL_LANES
         while active is _ALL_LANES or len(active):
             entries = lanes.find(lanes.states[active], wanted[active])

@@ -20,6 +20,7 @@ from tiercast.llm.joins import join_narrow
 from tiercast.llm.range_coder import decode_block, encode_block
 from tiercast.llm.text import SLICE_BYTES, prepare_workers, whole_text
 from tiercast.llm.tokens import Vocabulary
+from tiercast.operators.workers import spare_loaded_modules
 from tiercast.session import LARGE_VALUES, stored
 
 BLOCK_IDS = 8_000_000
@@ -37,14 +38,19 @@ def _filled(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, block_ids
     for batch in batches:
         for part in bounded_slices(from_blobs(batch["text"])[0], SLICE_BYTES):
             ids = as_lists(*vocabulary.encode(batch["text"][part]))
-            documents = pa.concat_batches([*waiting, pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids})])
-            *full, last = bounded_slices(documents["ids"].offsets.to_numpy(), block_ids)
-            yield from (documents[run] for run in full)
-            waiting = [documents[last]]
+            waiting.append(pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids}))
+            if sum(len(run["ids"].flatten()) for run in waiting) > block_ids:
+                documents = pa.concat_batches(waiting)
+                *full, last = bounded_slices(documents["ids"].offsets.to_numpy(), block_ids)
+                yield from (documents[run] for run in full)
+                waiting = [documents[last]]
+    if waiting:
+        waiting = [pa.concat_batches(waiting)]
     yield from waiting
 
 
 def _encode_shard(vocabulary: Vocabulary, block_ids: int, batches: Iterator[pa.RecordBatch]):
+    spare_loaded_modules()
     start = 0
     for documents in _filled(batches, vocabulary, block_ids):
         ids = documents["ids"].flatten().to_numpy()
@@ -79,6 +85,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: Vocabulary, block_
 
 
 def _decode_blocks(with_ids: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    spare_loaded_modules()
     for batch in batches:
         for start, doc_ids, lengths, block in zip(*batch.columns):
             ids = decode_block(block.as_py())
