@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tiercast.models.sprouts import Sprout, node_sums, rows_on
-from tiercast.models.trees import Growth, GrowthRules, on_grid
+from tiercast.models.trees import Growth, GrowthRules, Trees, on_grid
 
 ROWS = 6000
 THRESHOLDS = [255, 255, 6, 1, 0]
@@ -45,3 +45,19 @@ def test_growing_best_leaf_first_takes_far_fewer_passes_than_leaves():
 )
 def test_wide_trees_and_drawn_features_give_the_same_splits(rules):
     assert rows_summed_by_pass(rules)
+
+
+def test_replaying_a_tree_takes_about_three_array_steps_per_split():
+    steps = []
+
+    class Counted(np.ndarray):
+        def __array_ufunc__(self, ufunc, method, *inputs, out=None):
+            steps.append(ufunc)
+            return ufunc(*map(np.asarray, inputs)).view(Counted)
+
+    random, nodes = np.random.default_rng(9), np.arange(255)
+    features, cuts = random.integers(3, size=255), np.where(nodes < 127, random.integers(255, size=255), 255)
+    tree = Trees(1, 7, features, cuts.astype(np.uint8), np.where(nodes < 127, 2 * nodes + 1, nodes), nodes * 1.0)
+    codes = random.integers(256, size=(ROWS, 3), dtype=np.uint8)
+    assert tree.leaves_by_column(codes.T.view(Counted)).tolist() == tree.leaves(codes)[0].tolist()
+    assert len(steps) <= 3 * 127
