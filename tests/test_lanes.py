@@ -3,9 +3,27 @@
 import pytest
 
 from tests.large_tables import wavy_rows
+from tiercast.config import FeatureConfig
+from tiercast.features.training_set import ID_FOLDS
+from tiercast.models.base import ModelSpec
+from tiercast.models.boosting import Boosting
+from tiercast.models.fitting import fit_models
 from tiercast.operators import prepared
 
 
+@pytest.fixture
+def passes(monkeypatch) -> list[int]:
+    """A list that receives the number of tasks of every pass."""
+    total, tasks = prepared.Prepared.total, []
+
+    def counted(pieces: prepared.Prepared, *arguments) -> list:
+        tasks.append(pieces._streams.getNumPartitions())
+        return total(pieces, *arguments)
+
+    monkeypatch.setattr(prepared.Prepared, "total", counted)
+    return tasks
+
+
 @pytest.mark.parametrize("sum_bytes", [8, prepared.FETCHED_BYTES])
 def test_in_lanes_a_job_sees_every_row_once_in_few_pieces(spark, sum_bytes):
     shards = wavy_rows(spark).shards
@@ -13,3 +31,10 @@ def test_in_lanes_a_job_sees_every_row_once_in_few_pieces(spark, sum_bytes):
         pieces.update([1, 1, 1, 1, 10], lambda factor, kept: factor * kept)
         totals = pieces.total([1, 1, None, 1, 1], lambda _, kept: (kept, 1), sum_bytes)
     assert totals == [(0, 2), (shards.size, 2), None, (3 * shards.size, 2), (40 * shards.size, 2)]
+
+
+def test_the_trials_of_all_lanes_share_their_passes(spark, passes):
+    specs = [ModelSpec(str(at), Boosting(2, 2, rate=at / 10), FeatureConfig().for_trees()) for at in range(1, 7)]
+    fits = fit_models(wavy_rows(spark, shard_rows=800), specs, ID_FOLDS)
+    assert [len(fit.estimator.batches) for fit in fits] == [2] * 30
+    assert len(passes) == 4
