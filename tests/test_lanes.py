@@ -5,6 +5,7 @@ import pytest
 from tests.large_tables import wavy_rows
 from tiercast.config import FeatureConfig
 from tiercast.features.training_set import ID_FOLDS
+from tiercast.models import network
 from tiercast.models.base import ModelSpec
 from tiercast.models.boosting import Boosting
 from tiercast.models.fitting import fit_models
@@ -38,3 +39,14 @@ def test_the_trials_of_all_lanes_share_their_passes(spark, passes):
     fits = fit_models(wavy_rows(spark, shard_rows=800), specs, ID_FOLDS)
     assert [len(fit.estimator.batches) for fit in fits] == [2] * 30
     assert len(passes) == 4
+
+
+@pytest.mark.filterwarnings("ignore:.*had not converged")
+def test_networks_occupy_more_cores_than_there_are_teams_and_learn_the_same(spark, monkeypatch, passes):
+    monkeypatch.setattr(network, "TEAMS_ABOVE_ROWS", 1000)
+    monkeypatch.setattr(network, "TEAM_ROWS", 800)
+    data, spec = wavy_rows(spark), ModelSpec("mlp", network.Network((8,), max_epochs=2), FeatureConfig(degree=1))
+    *_, last = fit_models(data, [spec], ID_FOLDS)
+    assert set(passes) == {spark.sparkContext.defaultParallelism}
+    (alone,) = fit_models(data, [spec], ID_FOLDS[-1:])
+    assert alone.estimator.parameters.tolist() == last.estimator.parameters.tolist()
