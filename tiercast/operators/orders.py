Sum each customer's orders before shuffling them again

Symptom: rolling_origin_baselines shuffled 322 MB for a 56 MB order log.
Evidence: The sum per customer wrote 155 MB in 4.1 million rows for 200,000 customers. Lines were dealt out by order, so a customer's orders seldom shared a task, and each order became a row per cut-off.
Fix: A customer now crosses that shuffle as one row: lines are dealt out by customer, and the cut-offs are summed side by side. Busy accounts, found by a sample in the scan that counted the lines, are still dealt out by order; beyond 1,000 of them, everyone is.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1419 -> 1268 s, shuffle 3.62 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.45 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 436 -> 250 MB; at 6 GB of input CPU 6624 -> 4641 s, shuffle 21.87 -> 9.16 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 2.69 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 403 -> 352 MB; with hot keys, at 1 GB of input CPU 1930 -> 1172 s, shuffle 3.58 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.44 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 403 -> 348 MB.

@@ -13,12 +13,18 @@ from pyspark.sql import functions as F
 
 from tiercast.functions.columns import whole_division
 from tiercast.operators.joins import attach, latest_per_key
-from tiercast.schema import AOV, COUNT, DIVERSITY, FIRST, KEY, LAST, MEMBERSHIP, NOT_ENROLLED
+from tiercast.schema import AOV, COUNT, DIVERSITY, FIRST, KEY, LAST, MEMBERSHIP, NOT_ENROLLED, SEED
 from tiercast.session import bounded_width
 
 # A line takes a few bytes in a shuffle, but kilobytes once its order is summed for several cut-offs.
 LINES_PER_TASK = 150_000
 
+# A customer is busy whose lines fill this share of a task. With more busy customers than are listed, all count as busy.
+BUSY_SHARE = 0.01
+MAX_BUSY_CUSTOMERS = 1_000
+
+_SAMPLED_PER_TASK = 2_000
+
 
 def midnight(day: date | Column) -> Column:
     return F.lit(day).cast("timestamp_ntz")
@@ -29,12 +35,30 @@ def is_attributed() -> Column:
     return F.col(KEY).isNotNull() & F.col("booked_at").isNotNull() & F.col("amount").isNotNull()
 
 
+def _size_and_busy_customers(lines: DataFrame) -> tuple[int, list[int]]:
+    """About how many lines there are, and who has many. The sample decides the tasks' balance, never a result."""
+    share = min(1.0, _SAMPLED_PER_TASK / LINES_PER_TASK)
+    counts = lines.select(KEY).sample(share, SEED).rollup(KEY).count()
+    large = counts.where(F.col("count") >= share * BUSY_SHARE * LINES_PER_TASK)
+    # Room for the total, the lines without a customer, and the one customer who shows that there are too many.
+    largest = large.orderBy(F.desc("count")).take(MAX_BUSY_CUSTOMERS + 3)
+    size = round(largest[0]["count"] / share) if largest else 0
+    return size, [row[KEY] for row in largest if row[KEY] is not None]
+
+
 def attributed_lines(lines: DataFrame, before: date) -> DataFrame:
-    """Each attributed line booked before a day, once. They are partitioned by order, ready to be summed."""
+    """Each attributed line booked before a day, once. They are partitioned by customer, ready to be summed.
+
+    The lines of a busy customer are dealt out by order instead: ``busy_order`` is their order, and null for all others.
+    """
     kept = lines.where(is_attributed() & (F.col("booked_at") < midnight(before)))
     kept = kept.select("line_id", "order_id", KEY, "booked_at", "amount")
-    tasks = bounded_width(lines.sparkSession, lines.count(), LINES_PER_TASK)
-    return (kept.repartition(tasks, KEY, "order_id") if tasks else kept.repartition(KEY, "order_id")).distinct()
+    size, busy = _size_and_busy_customers(lines)
+    is_busy = F.col(KEY).isin(busy) if len(busy) <= MAX_BUSY_CUSTOMERS else F.lit(True)
+    kept = kept.withColumn("busy_order", F.when(is_busy, F.col("order_id")))
+    keys = [KEY, "busy_order"] if busy else [KEY]
+    tasks = bounded_width(lines.sparkSession, size, LINES_PER_TASK)
+    return (kept.repartition(tasks, *keys) if tasks else kept.repartition(*keys)).distinct()
 
 
 def epoch_micros(timestamp: str) -> Column:
@@ -58,41 +82,50 @@ def _order_as_of(cutoff: date) -> list[Column]:
     booked, amount = F.col("booked_at"), F.col("amount")
     past = booked < midnight(cutoff)
     purchase_time = F.when(past & (amount > 0), booked)
-    return [
-        F.lit(cutoff).alias("cutoff"),
-        F.min(purchase_time).alias("ordered_at"),
-        F.max(purchase_time).alias("last_line_at"),
-        F.sum(F.when(past, amount)).alias("value"),
-        F.sum(F.when(past & (booked >= midnight(years_later(cutoff, -1))), amount)).alias("past_year"),
-        F.sum(F.when(~past & (booked < midnight(years_later(cutoff))), amount)).alias("next_year"),
-    ]
+    figures = {
+        "ordered_at": F.min(purchase_time),
+        "last_line_at": F.max(purchase_time),
+        "value": F.sum(F.when(past, amount)),
+        "past_year": F.sum(F.when(past & (booked >= midnight(years_later(cutoff, -1))), amount)),
+        "next_year": F.sum(F.when(~past & (booked < midnight(years_later(cutoff))), amount)),
+    }
+    return [figure.alias(f"{name}_{cutoff:%Y%m%d}") for name, figure in figures.items()]
+
+
+def _history_as_of(cutoff: date) -> dict[str, Column]:
+    """Aggregates of one customer's orders, from the columns that ``_order_as_of`` gives for the same cut-off."""
+    names = ("ordered_at", "last_line_at", "value", "past_year", "next_year")
+    ordered_at, last_line_at, value, past_year, next_year = (F.col(f"{name}_{cutoff:%Y%m%d}") for name in names)
+    in_order_of_time = F.when(ordered_at.isNotNull(), F.struct(ordered_at, "order_id"))
+    return {
+        "order_count": F.count(ordered_at),
+        "first_purchase": F.to_date(F.min(ordered_at)),
+        "last_order": F.to_date(F.max(ordered_at)),
+        "last_purchase": F.to_date(F.max(last_line_at)),
+        "net_spend": F.sum(value),
+        "ordered_spend": F.sum(F.when(ordered_at.isNotNull(), value)),
+        "first_order_value": F.min_by(value, in_order_of_time),
+        "last_order_value": F.max_by(value, in_order_of_time),
+        "past_year_spend": F.coalesce(F.sum(past_year), F.lit(0)),
+        "holdout_spend": F.coalesce(F.sum(next_year), F.lit(0)),
+    }
 
 
 def purchase_histories(lines: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """One row per cut-off and customer with a purchase before it, from ``attributed_lines``.
 
     Only ``holdout_spend``, the net spend in the twelve months from the cut-off, sees later lines. Aggregates that a
-    caller doesn't select are pruned from the plan.
+    caller doesn't select are pruned from the plan. The cut-offs are summed side by side and become rows at the end.
     """
-    by_order = lines.groupBy(KEY, "order_id")
-    if len(cutoffs) == 1:
-        orders = by_order.agg(*_order_as_of(*cutoffs))
-    else:
-        versions = F.array(*[F.struct(_order_as_of(cutoff)) for cutoff in cutoffs])
-        orders = by_order.agg(versions.alias("versions")).select(KEY, "order_id", F.inline("versions"))
-    in_order_of_time = F.when(F.col("ordered_at").isNotNull(), F.struct("ordered_at", "order_id"))
-    histories = orders.groupBy("cutoff", KEY).agg(
-        F.count("ordered_at").alias("order_count"),
-        F.to_date(F.min("ordered_at")).alias("first_purchase"),
-        F.to_date(F.max("ordered_at")).alias("last_order"),
-        F.to_date(F.max("last_line_at")).alias("last_purchase"),
-        F.sum("value").alias("net_spend"),
-        F.sum(F.when(F.col("ordered_at").isNotNull(), F.col("value"))).alias("ordered_spend"),
-        F.min_by("value", in_order_of_time).alias("first_order_value"),
-        F.max_by("value", in_order_of_time).alias("last_order_value"),
-        F.coalesce(F.sum("past_year"), F.lit(0)).alias("past_year_spend"),
-        F.coalesce(F.sum("next_year"), F.lit(0)).alias("holdout_spend"),
-    )
+    cutoffs = list(dict.fromkeys(cutoffs))
+    # Grouping by ``busy_order`` splits no order, and lets Spark sum the lines where they lie.
+    by_order = lines.groupBy(KEY, "order_id", *{"busy_order"}.intersection(lines.columns))
+    orders = by_order.agg(*[figure for cutoff in cutoffs for figure in _order_as_of(cutoff)])
+    versions = [_history_as_of(cutoff) for cutoff in cutoffs]
+    names = list(versions[0])
+    customers = orders.groupBy(KEY).agg(*[F.array([own[name] for own in versions]).alias(name) for name in names])
+    dated = customers.select("*", F.posexplode(F.lit(cutoffs)).alias("version", "cutoff"))
+    histories = dated.select("cutoff", KEY, *[F.col(name)[F.col("version")].alias(name) for name in names])
     return histories.where(F.col("order_count") > 0)
 
 
