@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tiercast.operators import orders
+from tiercast.operators import orders, ranking
+from tiercast.plans import order_log
 from tiercast.schema import KEY
 from tiercast.sources.tables import SCHEMAS
 
@@ -94,3 +95,35 @@ def test_histories_of_odd_lines_do_not_depend_on_who_is_busy(odd_log, monkeypatc
 
 def test_an_empty_log_has_no_histories(odd_log):
     assert orders.purchase_histories(orders.attributed_lines(odd_log.limit(0), END), CUTOFFS).isEmpty()
+
+
+def baselines_of(lines, folder) -> dict[str, tuple]:
+    lines.write.parquet(f"{folder}/purchase_lines.parquet")
+    scores = order_log.rolling_origin_baselines(lines.sparkSession, str(folder), CUTOFFS)
+    return {row.baseline: row[2:] for row in scores.collect() if row.cutoff == CUTOFFS[0]}
+
+
+def test_each_outcome_is_ranked_once_for_all_baselines(odd_log, monkeypatch, tmp_path):
+    outcomes = []
+
+    def counting(rows, values, groups):
+        outcomes.append(rows.count() * values.count("actual"))
+        return ranking.with_ranks(rows, values, groups)
+
+    monkeypatch.setattr(order_log, "with_ranks", counting)
+    customers, *_ = baselines_of(odd_log, tmp_path)["persistence"]
+    assert sum(outcomes) == customers * len(CUTOFFS)
+
+
+def test_baselines_rank_buyers_among_themselves_beside_zeros_and_returns(odd_log, tmp_path):
+    found = baselines_of(odd_log, tmp_path)
+    assert found["first_order"] == pytest.approx((4, 2, 0.4**0.5, -1, 4 / 28, 14.5))
+
+
+def test_baselines_without_buyers_have_no_correlations(odd_log, tmp_path):
+    found = baselines_of(odd_log.where(F.year("booked_at") == 2022), tmp_path)
+    assert found["last_order"] == (4, 0, None, None, None, 10)
+
+
+def test_an_empty_log_has_no_baselines(odd_log, tmp_path):
+    assert baselines_of(odd_log.limit(0), tmp_path) == {}

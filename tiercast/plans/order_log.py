Rank the outcome once for all rolling baselines

Symptom: rolling_origin_baselines still shuffled 204 MB for a 56 MB order log.
Evidence: Ranking next year's spend wrote 69 MB in 2.7 million rows for 626,000 outcomes, because each was ranked for three baselines and again among buyers.
Fix: The outcome is ranked once per cut-off, before the baselines become rows. Buyers have the highest outcomes, so their rank among themselves follows from their distance to the top.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1419 -> 1268 s, shuffle 3.62 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.45 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 436 -> 250 MB; at 6 GB of input CPU 6624 -> 4641 s, shuffle 21.87 -> 9.16 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 2.69 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 403 -> 352 MB; with hot keys, at 1 GB of input CPU 1930 -> 1172 s, shuffle 3.58 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.44 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 403 -> 348 MB.

@@ -121,19 +121,22 @@ def rolling_origin_baselines(
 ) -> DataFrame:
     """Score the naive forecasts of next year's spend at several cut-offs, so that no single lucky window decides.
 
-    The log is read once for all cut-offs. Buyers are ranked a second time among themselves.
+    The log is read once for all cut-offs, and the outcome is ranked once for all baselines. Buyers lead that ranking,
+    so each is as far from the top among buyers as among all. Only their forecasts are ranked a second time.
     """
     forecasts = {"persistence": "past_year_spend", "first_order": "first_order_value", "last_order": "last_order_value"}
-    as_rows = stacked(
-        {name: F.col(column).cast("double") for name, column in forecasts.items()}, "baseline", "predicted"
-    )
-    rows = _labelled_histories(spark, data_dir, *cutoffs).select(
-        "cutoff", KEY, F.col("holdout_spend").alias("actual"), as_rows
+    side_by_side = [F.col(column).cast("double").alias(name) for name, column in forecasts.items()]
+    customers = _labelled_histories(spark, data_dir, *cutoffs).select(
+        "cutoff", KEY, F.col("holdout_spend").alias("actual"), *side_by_side
     )
+    from_top = (F.col(GROUP_ROWS) - F.col("actual_rank_avg")).alias("from_top")
+    as_rows = stacked({name: name for name in forecasts}, "baseline", "predicted")
+    rows = with_ranks(customers, ["actual"], ["cutoff"]).select("cutoff", KEY, "actual", from_top, as_rows)
     circles = F.when(F.col("actual") > 0, F.lit([False, True])).otherwise(F.lit([False]))
     groups = ["cutoff", "baseline", "buyers_only"]
     scores = (
-        with_ranks(rows.withColumn("buyers_only", F.explode(circles)), ["actual", "predicted"], groups)
+        with_ranks(rows.withColumn("buyers_only", F.explode(circles)), ["predicted"], groups)
+        .withColumn("actual_rank_avg", F.col(GROUP_ROWS) - F.col("from_top"))
         .groupBy(groups)
         .agg(
             F.count("*").alias("n"),
